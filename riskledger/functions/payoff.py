@@ -14,7 +14,7 @@ LOW_RISK = 1
 HIGH_RISK = -1
 
 
-def _factor(rate: float) -> Fraction:
+def growth_factor(rate: float) -> Fraction:
     return 1 + Fraction(rate).limit_denominator(1_000_000)
 
 
@@ -35,7 +35,7 @@ def _years_to_settle(factor: Fraction) -> int:
 
 def try_amount_after(amount: Column, years: Column, rate: float) -> Column:
     """The value after some years of growth, or null if it does not fit 64 bits."""
-    factor = _factor(rate)
+    factor = growth_factor(rate)
     settled = _years_to_settle(factor)
     steps = F.when(years > settled, settled).when(years < 0, 0).otherwise(years).cast("int")
     return F.aggregate(
@@ -49,7 +49,7 @@ def or_overflow_error(amount: Column) -> Column:
 
 def yearly_amounts(amount: Column, tenure: Column, rate: float) -> Column:
     """The values of policy years 1 to ``tenure``; empty for a tenure below 1."""
-    factor = _factor(rate)
+    factor = growth_factor(rate)
 
     def add_year(values: Column, _: Column) -> Column:
         grown = or_overflow_error(_grow(F.element_at(values, -1), factor))

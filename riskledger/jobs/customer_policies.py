@@ -12,7 +12,7 @@ from riskledger.sources.commits import CommitTable
 from riskledger.sources.outputs import publish_table
 from riskledger.sources.schemas import BOOK_TABLES
 from riskledger.sources.scratch import scratch_folder
-from riskledger.sources.tables import check_schema, read_book, table_path
+from riskledger.sources.tables import check_schema, current_paths, read_book
 
 TABLE_NAME = "customer_policies"
 
@@ -51,10 +51,11 @@ def run_customer_policies(
     for table in BOOK_TABLES:
         check_schema(spark, data_dir, table)
     book = read_book(spark, data_dir)
-    inputs = [
-        (sorted(rows.inputFiles()), filesystem.size_and_time(spark, table_path(data_dir, table)))
-        for table, rows in book._asdict().items()
-    ]
+    paths = [path for table in BOOK_TABLES for path in current_paths(spark, data_dir, table)]
+    inputs = _fingerprint(
+        [sorted(rows.inputFiles()) for rows in book],
+        [filesystem.size_and_time(spark, path) for path in paths],
+    )
 
     first = _fingerprint(inputs, rules.payment_threshold)
     transactions = build_transactions(book, rules.payment_threshold)

@@ -16,13 +16,12 @@ from riskledger.sources.quarantine import Quarantine
 from riskledger.sources.scratch import scratch_folder
 from riskledger.sources.tables import read_tables
 
-_OPENING = "opening-balance"
-
 
 def _open_table(opening: DataFrame, folder: str, table: str) -> CommitTable:
-    """The merged table, which the first merge starts off with the opening rows."""
+    """The table to merge into; if it does not exist yet, it starts off with the opening rows."""
     target = CommitTable(opening.sparkSession, f"{folder}/{table}", opening.schema)
-    target.replace(opening, _OPENING)
+    if not target.labels():
+        target.replace(opening)
     return target
 
 
@@ -37,7 +36,7 @@ def _screen(lines: DataFrame, folder: str, table: str, label: str) -> DataFrame:
 def run_policy_upsert(
     opening: DataFrame, lines: DataFrame, folder: str, delivery: str
 ) -> DataFrame:
-    """Merge a delivered policies file into ``<folder>/merged_policies``, the latest line winning.
+    """Merge a delivered policies file into ``<folder>/policies``, the latest line winning.
 
     Args:
         opening: The policies before any delivery; read by the first merge only.
@@ -46,8 +45,8 @@ def run_policy_upsert(
     Returns:
         The table afterwards, with the ``action`` that the last merge took on each row.
     """
-    label = f"delivery-{delivery}"
-    target = _open_table(opening.withColumn("action", F.lit("kept")), folder, "merged_policies")
+    label = f"merge-{delivery}"
+    target = _open_table(opening.withColumn("action", F.lit("kept")), folder, "policies")
     if label not in target.labels():
         delivered = _screen(lines, folder, "policies", label)
         target.replace(upsert(target.read().drop("action"), delivered, "policies"), label)
@@ -57,7 +56,7 @@ def run_policy_upsert(
 def run_payment_merge(
     opening: DataFrame, lines: DataFrame, folder: str, delivery: str
 ) -> DataFrame:
-    """Add a delivery's payments to ``<folder>/merged_payments``, booking no id a second time.
+    """Add a delivery's payments to ``<folder>/payments``, booking no id a second time.
 
     Only the added rows are written; stored rows never change.
 
@@ -66,14 +65,14 @@ def run_payment_merge(
         lines: The numbered lines of the export.
 
     Returns:
-        The table afterwards, with whether each row was ``inserted`` from a delivery.
+        The table afterwards, with whether each row was ``inserted`` by a merge.
     """
-    label = f"delivery-{delivery}"
-    target = _open_table(opening.withColumn("inserted", F.lit(False)), folder, "merged_payments")
+    label = f"merge-{delivery}"
+    target = _open_table(opening.withColumn("inserted", F.lit(False)), folder, "payments")
     if label not in target.labels():
         added = unseen_rows(target.read(), _screen(lines, folder, "payments", label), "payments")
         target.append(added.withColumn("inserted", F.lit(True)), label)
-    return target.read()
+    return target.read().fillna(False, "inserted")
 
 
 def upsert_policies(spark: SparkSession, data_dir: str) -> DataFrame:

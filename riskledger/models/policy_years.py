@@ -13,7 +13,7 @@ from riskledger.models.classifier import Backtest, backtest, with_prior
 from riskledger.operators.customers import AGES, FAMILY_SIZES, profiles
 from riskledger.operators.skew import split_join, stack
 from riskledger.operators.transactions import count_payments
-from riskledger.rules import REPORTING_YEAR
+from riskledger.rules import REPORTING_RULES, RiskRules
 from riskledger.sources.scratch import materialize, scratch_folder
 from riskledger.sources.tables import read_tables
 
@@ -100,11 +100,13 @@ def backtest_claim_propensity(
     return _backtest_year(panel, [*map(F.col, TRAITS), *history], "claimed", year, folder)
 
 
-def claim_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each policy in force in the reporting year: whether it claimed, and how likely that was."""
+def claim_propensity_model(
+    spark: SparkSession, data_dir: str, rules: RiskRules = REPORTING_RULES
+) -> DataFrame:
+    """Each policy in force in the as-of year: whether it claimed, and how likely that was."""
     tables = read_tables(spark, data_dir, "customers", "policies", "claims")
     folder = scratch_folder(spark, "claim-propensity")
-    return backtest_claim_propensity(*tables, REPORTING_YEAR, folder).scores
+    return backtest_claim_propensity(*tables, rules.as_of_year, folder).scores
 
 
 def backtest_missed_payments(
@@ -142,8 +144,10 @@ def backtest_missed_payments(
     return _backtest_year(panel, [*map(F.col, TRAITS), *history], "missed", year, folder)
 
 
-def missed_payment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each policy paying in the reporting year: whether it missed, and how likely that was."""
+def missed_payment_model(
+    spark: SparkSession, data_dir: str, rules: RiskRules = REPORTING_RULES
+) -> DataFrame:
+    """Each policy paying in the as-of year: whether it missed, and how likely that was."""
     tables = read_tables(spark, data_dir, "customers", "policies", "payments")
     folder = scratch_folder(spark, "missed-payments")
-    return backtest_missed_payments(*tables, REPORTING_YEAR, folder).scores
+    return backtest_missed_payments(*tables, rules.as_of_year, folder).scores

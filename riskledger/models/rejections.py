@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskledger.functions.text import is_rejected, terms
 from riskledger.models.classifier import Backtest, backtest, with_prior
-from riskledger.rules import REPORTING_YEAR
+from riskledger.rules import REPORTING_RULES, RiskRules
 from riskledger.sources.scratch import materialize, scratch_folder
 from riskledger.sources.tables import read_table
 
@@ -44,8 +44,10 @@ def backtest_rejections(complaints: DataFrame, first_year: int, folder: str) ->
     return backtest(learner, with_wording(training), with_wording(recent), "rejected", folder)
 
 
-def complaint_rejection_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_rejection_model(
+    spark: SparkSession, data_dir: str, rules: RiskRules = REPORTING_RULES
+) -> DataFrame:
     """The last two years' complaints: whether each was rejected, and how likely that was."""
     complaints = read_table(spark, data_dir, "complaints")
     folder = scratch_folder(spark, "rejections")
-    return backtest_rejections(complaints, REPORTING_YEAR - 1, folder).scores
+    return backtest_rejections(complaints, rules.as_of_year - 1, folder).scores

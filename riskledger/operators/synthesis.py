@@ -6,7 +6,7 @@ seed gives the same rows however the work is divided.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -63,9 +63,14 @@ class LookupList:
 
 
 def lookup_list(lookup_lines: DataFrame, list_name: str) -> LookupList:
+    """One of the lists in a ``lookup_lines`` table."""
     return LookupList(lookup_lines.where(F.col("list_name") == list_name))
 
 
+def literal_list(spark: SparkSession, entries: Sequence[str]) -> LookupList:
+    return LookupList(spark.tvf.posexplode(F.lit(list(entries))).toDF("line_id", "line"))
+
+
 @dataclass(frozen=True)
 class Synthesizer:
     """Makes the rows of linked datasets.

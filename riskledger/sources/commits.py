@@ -81,7 +81,7 @@ class CommitTable:
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add rows. Returns false, and changes nothing, if the label was committed before."""
         written = self._commit(rows, "append", label)
-        if self._merge and len(self._current()) >= COMPACT_AFTER:
+        if self._merge and len(self.folders()) >= COMPACT_AFTER:
             self.replace(self.read())
         return written
 
@@ -91,9 +91,9 @@ class CommitTable:
 
     def read(self) -> DataFrame:
         """The table as of now. Later commits do not disturb the returned rows."""
-        commits = self._current()
-        rows = self._scan([f"{self.path}/{commit.name}" for commit in commits])
-        if self._merge and len(commits) > 1:
+        folders = self.folders()
+        rows = self._scan(folders)
+        if self._merge and len(folders) > 1:
             rows = self._merge(rows)
         return rows.select(*self.schema.names)
 
@@ -101,6 +101,12 @@ class CommitTable:
         """The rows that one commit wrote."""
         return self._scan([self.folder_of(label)]).drop(_NUMBER)
 
+    def folders(self) -> list[str]:
+        """The subfolders that make up the table now; a retention rule may drop the others."""
+        commits = self._commits()
+        replaced = [at for at, commit in enumerate(commits) if commit.action == "replace"]
+        return [f"{self.path}/{commit.name}" for commit in commits[max(replaced, default=0) :]]
+
     def folder_of(self, label: str) -> str:
         return {commit.label: f"{self.path}/{commit.name}" for commit in self._commits()}[label]
 
@@ -122,11 +128,6 @@ class CommitTable:
         names = filesystem.list_names(self.spark, f"{self.path}/_commits")
         return [_Commit(*name.split(".")) for name in names]
 
-    def _current(self) -> list[_Commit]:
-        commits = self._commits()
-        replaced = [at for at, commit in enumerate(commits) if commit.action == "replace"]
-        return commits[max(replaced, default=0) :]
-
     def _scan(self, folders: list[str]) -> DataFrame:
         stored = StructType([*self.schema, StructField(_NUMBER, LongType())])
         return self.spark.read.schema(stored).parquet(*folders)

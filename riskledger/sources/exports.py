@@ -7,6 +7,7 @@ Reruns are appended with the header again, so it can turn up anywhere.
 
 from collections.abc import Iterable
 from functools import reduce
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -48,20 +49,20 @@ def data_lines(lines: DataFrame, table: str) -> DataFrame:
     return own if first is None else own.where(is_data_line(F.col("line"), first.line))
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, names: Iterable[str]) -> DataFrame:
-    """Some files of a folder as numbered lines, with the parts of a file in order of name.
+def read_numbered_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Text files as numbered lines, with the parts of a file in order of name.
 
     Tasks count the lines of their own splits, and a running total over the splits turns those
     counts into offsets. No line is sorted.
     """
     scans = [
-        spark.read.text(f"{folder}/{name}").select(
-            F.lit(name).alias("file_name"),
+        spark.read.text(path).select(
+            F.lit(PurePosixPath(path).name).alias("file_name"),
             F.col("_metadata.file_path").alias("part"),
             F.col("_metadata.file_block_start").alias("split"),
             F.col("value").alias("line"),
         )
-        for name in names
+        for path in paths
     ]
     counted = reduce(DataFrame.union, scans).withColumn("position", F.monotonically_increasing_id())
     lines = materialize(counted, "lines")

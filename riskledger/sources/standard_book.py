@@ -2,6 +2,10 @@
 
 from riskledger.sources.descriptions import Dataset, FieldRule
 
+# Invented names and reserved example domains, for users who bring no lookup lists.
+SAMPLE_NAMES = ("Alvo", "Brenna", "Corin", "Delka", "Emrys", "Faro", "Gwyla", "Hanno", "Ilse")
+SAMPLE_DOMAINS = ("post.example", "mail.example", "inbox.example", "letters.test", "home.test")
+
 _YEARS = "2015-NOW"
 
 _COMPLAINT_SUBJECTS = (

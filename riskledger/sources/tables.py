@@ -1,10 +1,15 @@
-"""The Parquet tables of a data folder, each a file or folder called ``<table>.parquet``."""
+"""The tables of a data folder.
+
+A table is a Parquet file or folder called ``<table>.parquet``. Once a load or a merge has committed
+to ``<table>`` in the same data folder, that commit table takes its place.
+"""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.sources import filesystem
+from riskledger.sources.commits import CommitTable
 from riskledger.sources.schemas import BOOK_TABLES, EVENT_KINDS, SCHEMAS
 
 
@@ -30,8 +35,14 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def current_paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
+    """Where the table's rows lie now."""
+    committed = CommitTable(spark, f"{data_dir}/{table}", SCHEMAS[table]).folders()
+    return committed or [table_path(data_dir, table)]
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    return spark.read.schema(SCHEMAS[table]).parquet(*current_paths(spark, data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -50,7 +61,7 @@ def read_book(spark: SparkSession, data_dir: str) -> Book:
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table as a stream: first the files it has, then each file added to it."""
+    """``<table>.parquet`` as a stream: first the files it has, then each file added to it."""
     path = table_path(data_dir, table)
     if filesystem.is_file(spark, path):
         # A file stream takes a folder or a pattern, so name the one file by a pattern.
@@ -63,7 +74,7 @@ def stream_table(
 
 def check_schema(spark: SparkSession, data_dir: str, table: str) -> None:
     """Fail unless the stored table has every expected column; further columns are allowed."""
-    stored = dict(spark.read.parquet(table_path(data_dir, table)).dtypes)
+    stored = dict(spark.read.parquet(*current_paths(spark, data_dir, table)).dtypes)
     expected = {field.name: field.dataType.simpleString() for field in SCHEMAS[table]}
     faults = [
         f"{name} should be {kind} but is {stored.get(name, 'missing')}"

@@ -25,6 +25,11 @@ from riskledger.streaming.runtime import StreamJob, commit_batches, first_arriva
 PAYMENTS_HEADER = FIELD_SEPARATOR.join(SCHEMAS["payments"].names)
 
 
+def payment_lines(lines: DataFrame) -> DataFrame:
+    """Of the lines of a whole export, those of the payments file."""
+    return lines.where(F.col("file_name") == file_name("payments"))
+
+
 class PaymentIngest(StreamJob):
     """Appends the payment of each raw ``line`` to a typed table, and quarantines bad lines.
 
@@ -52,9 +57,8 @@ class PaymentIngest(StreamJob):
 
 def stream_payment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct readable payments of the export's lines, loaded as a stream."""
-    lines = stream_table(spark, data_dir, "csv_lines")
-    own = lines.where(F.col("file_name") == file_name("payments"))
-    return PaymentIngest(own, scratch_folder(spark, "payment-ingest")).drain()
+    lines = payment_lines(stream_table(spark, data_dir, "csv_lines"))
+    return PaymentIngest(lines, scratch_folder(spark, "payment-ingest")).drain()
 
 
 _PAYMENT_LINES_SQL = f"""
