@@ -15,14 +15,20 @@ HIGH_RISK = -1
 
 
 def growth_factor(rate: float) -> Fraction:
+    """One plus the rate, as the fraction that was meant: 0.1 is a tenth, not its binary value."""
     return 1 + Fraction(rate).limit_denominator(1_000_000)
 
 
 def _grow(amount: Column, factor: Fraction) -> Column:
     """``amount * factor`` cut toward zero, or null beyond 64 bits."""
     above, below = F.lit(factor.numerator), F.lit(factor.denominator)
-    whole = F.try_multiply(F.call_function("div", amount, below), above)
-    return F.try_add(whole, F.call_function("div", amount % below * above, below))
+
+    def divided(value: Column) -> Column:
+        return F.call_function("div", value, below)
+
+    # Dividing first is several times slower, and is needed only where the product overflows.
+    in_parts = F.try_add(F.try_multiply(divided(amount), above), divided(amount % below * above))
+    return F.coalesce(divided(F.try_multiply(amount, above)), in_parts)
 
 
 def _years_to_settle(factor: Fraction) -> int:
@@ -49,17 +55,9 @@ def or_overflow_error(amount: Column) -> Column:
 
 def yearly_amounts(amount: Column, tenure: Column, rate: float) -> Column:
     """The values of policy years 1 to ``tenure``; empty for a tenure below 1."""
-    factor = growth_factor(rate)
-
-    def add_year(values: Column, _: Column) -> Column:
-        grown = or_overflow_error(_grow(F.element_at(values, -1), factor))
-        return F.concat(values, F.array(grown))
-
-    return F.aggregate(
+    return F.transform(
         F.array_repeat(F.lit(0), F.when(amount.isNotNull(), tenure)),
-        F.array(amount).cast("array<long>"),
-        add_year,
-        lambda values: F.slice(values, 2, F.size(values)),
+        lambda _, index: or_overflow_error(try_amount_after(amount, index + 1, rate)),
     )
 
 

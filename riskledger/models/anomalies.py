@@ -11,12 +11,14 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskledger.functions.literals import array_literal
 from riskledger.functions.text import fold_ascii
 from riskledger.operators.claims import with_cover_verdict
 from riskledger.operators.customers import AGES, profiles
 from riskledger.operators.risk import payments_so_far
 from riskledger.operators.sequences import KeyedSequence
 from riskledger.operators.skew import split_join
+from riskledger.sources.schemas import BIGINT, TEXT
 from riskledger.sources.scratch import materialize
 from riskledger.sources.tables import read_tables
 
@@ -97,13 +99,11 @@ def rank_anomalies(described: DataFrame) -> DataFrame:
     described = materialize(described, "circumstances")
     claims = described.count()
     classes = described.select(F.explode("circumstances")).groupBy("col").count().collect()
-    surprise = F.map_from_arrays(
-        F.lit([text for text, _ in classes]).cast("array<string>"),
-        F.lit([int(math.log2(claims / size) * _UNITS_PER_BIT) for _, size in classes]).cast(
-            "array<long>"
-        ),
+    surprise = {text: int(math.log2(claims / size) * _UNITS_PER_BIT) for text, size in classes}
+    units_of = F.map_from_arrays(
+        array_literal(list(surprise), TEXT), array_literal(list(surprise.values()), BIGINT)
     )
-    units = F.transform("circumstances", lambda text: surprise[text])
+    units = F.transform("circumstances", lambda text: units_of[text])
     scored = described.withColumn("units", units).select(
         *described.drop("circumstances").columns,
         F.aggregate("units", F.lit(0).cast("long"), lambda total, one: total - one).alias("order"),

@@ -32,8 +32,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     remaining = None
     while remaining != 0:
+        salt = F.lit(f"pass {len(merges)}")
         ranked = [
-            F.struct(F.xxhash64(F.lit(len(merges)), end).alias("rank"), F.col(end).alias("id"))
+            F.struct(F.xxhash64(salt, end).alias("rank"), F.col(end).alias("id"))
             for end in ("node", "other")
         ]
         lowest = F.min(F.least(*ranked)).id.alias("component")

@@ -21,7 +21,11 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", split_fields(F.col("line")))
+    """Split each line once.
+
+    Behind a plain projection, the optimizer would copy the split into every test of a later filter.
+    """
+    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
 
 
 def _field(table: str, column: str) -> Column:

@@ -6,15 +6,14 @@ then hands totals and edge rows on to the neighbouring stretches. The cuts come
 they only divide the work: every choice of cuts gives the same, exact result.
 """
 
-import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from riskledger.functions.draws import draw_fraction
+from riskledger.functions.literals import array_literal
 
 STRETCHES_PER_PARTITION = 8
 
@@ -77,17 +76,15 @@ class KeyedSequence:
 
     def with_stretch(self, rows: DataFrame) -> DataFrame:
         """Add the number of each row's stretch; a key that is not cut has the one stretch 0."""
-        listed = json.dumps([cut.asDict() for cut in self._cuts], default=str)
-        cuts = F.from_json(F.lit(listed), ArrayType(self._position_type))
-        position = F.struct(self._key, *self._order)
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.try_element_at(cuts, passed + step) <= position
-            return F.when(reached, passed + step).otherwise(passed)
-
-        halving = [2**bit for bit in range(len(self._cuts).bit_length(), -1, -1)]
-        cuts_passed = F.aggregate(F.lit(halving), F.lit(0), advance)
-        return rows.withColumn(_STRETCH, F.when(self._is_cut(), cuts_passed).otherwise(0))
+        position = F.when(self._is_cut(), F.struct(self._key, *self._order))
+        rows = rows.withColumns({"_position": position, _STRETCH: F.lit(0)})
+        # A binary search among the cuts, in which every step settles one more bit of the number.
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            pivots = [cut.asDict() for cut in self._cuts[2**bit - 1 :: 2 ** (bit + 1)]]
+            pivot = F.get(array_literal(pivots, self._position_type), _STRETCH)
+            passed = F.when(F.col("_position") >= pivot, 1).otherwise(0)
+            rows = rows.withColumn(_STRETCH, F.col(_STRETCH) * 2 + passed)
+        return rows.drop("_position")
 
     def _is_cut(self) -> Column:
         return F.col(self._key).isin(sorted({cut[self._key] for cut in self._cuts}))

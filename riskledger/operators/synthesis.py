@@ -5,7 +5,6 @@ number by arithmetic. So any number of rows is made without a shuffle or a list
 seed gives the same rows however the work is divided.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,9 +14,11 @@ from pyspark.sql import functions as F
 
 from riskledger.functions.draws import draw_below
 from riskledger.functions.fields import FIELD_SEPARATOR
+from riskledger.functions.literals import array_literal
 from riskledger.operators.sequences import KeyedSequence
 from riskledger.operators.skew import split_join
 from riskledger.sources.descriptions import Dataset, DescriptionError, FieldRule
+from riskledger.sources.schemas import TEXT
 from riskledger.sources.scratch import materialize
 
 ROWS_PER_TASK = 2_000_000
@@ -58,8 +59,7 @@ class LookupList:
         if self._inline is None:
             entries = self._indexed.toDF("_index", name)
             return split_join(rows.withColumn("_index", index), entries, "_index").drop("_index")
-        inline = F.from_json(F.lit(json.dumps(self._inline)), "ARRAY<STRING>")
-        return rows.withColumn(name, F.get(inline, index.cast("int")))
+        return rows.withColumn(name, F.get(array_literal(self._inline, TEXT), index.cast("int")))
 
 
 def lookup_list(lookup_lines: DataFrame, list_name: str) -> LookupList:

@@ -4,6 +4,7 @@ Parquet is the default. Sequence files, with the record as key and 1 as value, a
 older jobs. Spark has no DataFrame source for them, so they alone pass through an RDD.
 """
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,12 @@ def read_records(spark: SparkSession, folder: str, record_format: str = PARQUET)
     _check_format(record_format)
     if record_format == PARQUET:
         return spark.read.parquet(folder).select("record")
-    entries = spark.sparkContext.sequenceFile(folder)
+    try:
+        entries = spark.sparkContext.sequenceFile(folder)
+    except UnsupportedOperationException as error:
+        # The reader learns the types from the first entry, and fails if the files hold none.
+        if "empty collection" not in str(error):
+            raise
+        entries = spark.sparkContext.emptyRDD()
     pairs = spark.createDataFrame(entries, "record STRING, one INT", verifySchema=False)
     return pairs.select("record")
