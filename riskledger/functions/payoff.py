@@ -55,10 +55,14 @@ def or_overflow_error(amount: Column) -> Column:
 
 def yearly_amounts(amount: Column, tenure: Column, rate: float) -> Column:
     """The values of policy years 1 to ``tenure``; empty for a tenure below 1."""
-    return F.transform(
-        F.array_repeat(F.lit(0), F.when(amount.isNotNull(), tenure)),
-        lambda _, index: or_overflow_error(try_amount_after(amount, index + 1, rate)),
-    )
+    factor = growth_factor(rate)
+
+    def add_year(amounts: Column, _: Column) -> Column:
+        previous = F.coalesce(F.try_element_at(amounts, F.lit(-1)), amount)
+        return F.array_append(amounts, or_overflow_error(_grow(previous, factor)))
+
+    years = F.array_repeat(F.lit(0), F.when(amount.isNotNull(), tenure))
+    return F.aggregate(years, F.array().cast("array<bigint>"), add_year)
 
 
 def payoff_schedule(amount: Column, tenure: Column, start_year: Column, rate: float) -> Column:

@@ -94,6 +94,10 @@ def follow_up_period(day: Column, within_days: int) -> Column:
     return F.floor(F.unix_date(day) / (within_days + 1))
 
 
+def first_day_of_period(period: int, within_days: int) -> Column:
+    return F.date_from_unix_date(F.lit(period * (within_days + 1)))
+
+
 def match_complaints(
     claims: DataFrame, complaints: DataFrame, within_days: int = FOLLOW_UP_DAYS
 ) -> DataFrame:

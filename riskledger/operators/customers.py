@@ -9,6 +9,7 @@ from riskledger.operators import risk
 from riskledger.operators.skew import split_join, stack
 from riskledger.operators.transactions import LINK_KEY, count_events
 from riskledger.rules import RiskRules
+from riskledger.sources.scratch import materialize
 from riskledger.sources.tables import Book
 
 # The least and greatest value that the insurer accepts.
@@ -38,16 +39,47 @@ def demographics(customers: DataFrame) -> DataFrame:
     return profiles(valid).select("customerid", "gender", band.alias("age_band")).fillna("unknown")
 
 
+def claims_per_holding(policies: DataFrame, claims: DataFrame) -> DataFrame:
+    """Each distinct ``policyid`` and ``customerid``, with the policy's distinct ``claims``."""
+    counts = claims.groupBy("policyid").agg(F.count_distinct("claimid").alias("claims"))
+    holdings = policies.select(*LINK_KEY).distinct()
+    return split_join(holdings, counts, "policyid", "left").fillna(0, "claims")
+
+
 def count_holdings(customers: DataFrame, policies: DataFrame, claims: DataFrame) -> DataFrame:
-    """Each customer's profile, distinct policies, and distinct claims summed over the policies."""
-    claim_counts = claims.groupBy("policyid").agg(F.count_distinct("claimid").alias("claims"))
-    held = (
-        split_join(policies.select(*LINK_KEY).distinct(), claim_counts, "policyid", "left")
+    """Each customer's profile, distinct policies, and the distinct claim ids on all of them.
+
+    A claim id may stand on several policies, so their counts cannot simply be added. A customer's
+    busiest policy enters by its count, and only the claims of the others are looked at one by one.
+    The many claims of a group policy are thus never paired with its many holders.
+    """
+    held = materialize(claims_per_holding(policies, claims), "holdings")
+    totals = held.groupBy("customerid").agg(
+        F.count("*").alias("policy_count"), F.max(F.struct("claims", "policyid")).alias("busiest")
+    )
+    totals = materialize(totals, "holders")
+    others = split_join(
+        held.where(F.col("claims") > 0), totals.where(F.col("policy_count") > 1), "customerid"
+    ).where(F.col("policyid") != F.col("busiest.policyid"))
+    filed = claims.select("policyid", "claimid").distinct()
+    elsewhere = split_join(others, filed, "policyid").select(
+        "customerid", "busiest.policyid", "claimid"
+    )
+    further = (
+        split_join(elsewhere, filed, ["policyid", "claimid"], "left_anti")
         .groupBy("customerid")
-        .agg(F.count("*").alias("policy_count"), F.sum("claims").alias("claim_count"))
+        .agg(F.count_distinct("claimid").alias("further"))
+    )
+    known = profiles(customers)
+    return (
+        known.join(totals, "customerid", "left")
+        .join(further, "customerid", "left")
+        .select(
+            *known.columns,
+            F.zeroifnull("policy_count").alias("policy_count"),
+            (F.zeroifnull("busiest.claims") + F.zeroifnull("further")).alias("claim_count"),
+        )
     )
-    everyone = profiles(customers).join(held, "customerid", "left")
-    return everyone.fillna(0, ["policy_count", "claim_count"])
 
 
 def overview(book: Book, rules: RiskRules) -> DataFrame:

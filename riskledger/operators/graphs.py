@@ -29,6 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     removes a constant share of the nodes on average (Boegeholz, Brand and Todor, "In-database
     connected component analysis", 2020). ``component`` is some node of the group.
     """
+    edges = materialize(edges, "edges")
     merges: list[DataFrame] = []
     remaining = None
     while remaining != 0:
@@ -77,7 +78,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         F.col("improved"),
         "labels",
     )
-    routes = _routes_through_chains(edges, labels.select("node"))
+    routes = _routes_through_chains(materialize(edges, "edges"), labels.select("node"))
     while improved:
         frontier = labels.where("improved").withColumnRenamed("node", "end")
         offers = split_join(routes, frontier, "end").select(

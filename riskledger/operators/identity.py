@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskledger.functions.fields import empty_to_null
 from riskledger.functions.text import fold_ascii, phone_digits
 from riskledger.operators.graphs import connected_components, nearest_sources
-from riskledger.operators.skew import split_join
+from riskledger.operators.skew import possibly_recurring, split_join
 from riskledger.sources.scratch import materialize
 
 _CUSTOMER = "customer:"
@@ -20,30 +20,30 @@ _STEP_LENGTH = 2
 
 
 def contacts(customers: DataFrame) -> DataFrame:
-    """The distinct pairs of ``customerid`` and normalised ``contact``, tagged with its kind."""
+    """``customerid`` with each normalised ``contact`` of each row, tagged with its kind."""
     details = F.array(
         F.concat(F.lit("identity:"), empty_to_null(F.col("uniqueid"))),
         F.concat(F.lit("address:"), empty_to_null(fold_ascii(F.col("emailid")))),
         F.concat(F.lit("phone:"), phone_digits(F.col("phonenos"))),
     )
-    return customers.select("customerid", F.explode(details).alias("contact")).dropna().distinct()
+    return customers.select("customerid", F.explode(details).alias("contact")).dropna()
 
 
 def _ties(customers: DataFrame) -> DataFrame:
     """Each holder of a shared contact, with the contact's ``holders`` and the ``least`` of them."""
-    held = contacts(customers)
+    held = materialize(possibly_recurring(contacts(customers), "contact").distinct(), "contacts")
     shared = (
         held.groupBy("contact")
         .agg(F.count("*").alias("holders"), F.min("customerid").alias("least"))
         .where(F.col("holders") > 1)
     )
-    return materialize(split_join(held, shared, "contact"), "ties")
+    return split_join(held, shared, "contact")
 
 
 def group_identities(customers: DataFrame) -> DataFrame:
     """Every customer id with the least id and the size of its connected group."""
     edges = _ties(customers).select(F.col("customerid").alias("a"), F.col("least").alias("b"))
-    members = materialize(connected_components(edges), "members")
+    members = materialize(connected_components(edges.where(F.col("a") != F.col("b"))), "members")
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.functions.sketches import distinct_sketch
-from riskledger.operators.skew import split_join, stack
+from riskledger.operators.skew import possibly_recurring, split_join, stack
 from riskledger.operators.transactions import LINK_KEY, with_known_holder
 from riskledger.sources.descriptions import Dataset, FieldRule
 from riskledger.sources.schemas import EVENT_KINDS, id_column
@@ -66,11 +66,7 @@ def find_repeated_ids(book: Book) -> DataFrame:
 def find_double_bookings(
     claims: DataFrame, complaints: DataFrame, payments: DataFrame
 ) -> DataFrame:
-    """Each table's ``transactionref`` values that stand on two or more different records.
-
-    Nearly all values occur once. Counting their 8-byte hashes rules those out cheaply, and only
-    the rest are compared in full, so a hash collision costs a little time and changes nothing.
-    """
+    """Each table's ``transactionref`` values that stand on two or more different records."""
     bookings = stack(
         rows.where(F.col("transactionref") != "").select(
             F.lit(table).alias("table_name"),
@@ -80,10 +76,9 @@ def find_double_bookings(
             "datetime",
         )
         for table, rows in zip(EVENT_KINDS, (claims, complaints, payments))
-    ).withColumn("digest", F.xxhash64("table_name", "transactionref"))
-    recurring = bookings.groupBy("digest").count().where(F.col("count") > 1)
+    )
     return (
-        split_join(bookings, recurring, "digest", "left_semi")
+        possibly_recurring(bookings, "table_name", "transactionref")
         .groupBy("table_name", "transactionref")
         .agg(
             F.count_distinct("record_id").alias("record_count"),

@@ -31,34 +31,41 @@ def is_scorable() -> Column:
     return amount & tenure & start_year
 
 
-def with_outlook(terms: DataFrame, rules: RiskRules, year: Column | None = None) -> DataFrame:
-    """Add ``current_amount``, ``matured_amount``, ``fair_risk`` and ``unfair_risk``.
+def with_outlook(terms: DataFrame, rules: RiskRules, years: Column | None = None) -> DataFrame:
+    """Add ``year``, ``current_amount``, ``matured_amount``, ``fair_risk`` and ``unfair_risk``.
 
-    All four are null if one of the ``TERMS`` is. An amount that the schedule lacks is 0, so a
-    policy of positive value is low risk before its first and after its last year. An amount
+    Amounts and scores are null if one of the ``TERMS`` is. An amount that the schedule lacks is 0,
+    so a policy of positive value is low risk before its first and after its last year. An amount
     beyond 64 bits fails a job that asks for it, whereas the scores then go by an estimate.
 
     Args:
-        year: The year to score, if not the rules' as-of year.
+        years: An array of years to score, each in a row of its own; by default the as-of year.
     """
     amount, tenure, start_year = (F.col(name) for name in TERMS)
-    age = F.try_subtract(F.lit(rules.as_of_year) if year is None else year, start_year)
+    age = F.try_subtract("year", start_year)
+    scorable = is_scorable()
 
-    def scheduled(years: Column) -> Column:
-        grown = try_amount_after(amount, years, rules.growth_rate)
-        return F.when(is_scorable(), F.when(years.between(1, tenure), grown).otherwise(0))
+    def scheduled(policy_year: Column) -> Column:
+        grown = try_amount_after(amount, policy_year, rules.growth_rate)
+        return F.when(scorable, F.when(policy_year.between(1, tenure), grown).otherwise(0))
 
-    def or_estimate(exact: str, years: Column) -> Column:
-        estimate = amount * F.pow(F.lit(1 + rules.growth_rate), years)
-        return F.coalesce(F.col(exact).cast("double"), F.when(is_scorable(), estimate))
+    def or_estimate(exact: str, policy_year: Column) -> Column:
+        estimate = amount * F.pow(F.lit(1 + rules.growth_rate), policy_year)
+        return F.coalesce(F.col(exact).cast("double"), F.when(scorable, estimate))
 
     current, matured = or_estimate("_current", age), or_estimate("_matured", tenure)
-    return terms.withColumns({"_current": scheduled(age), "_matured": scheduled(tenure)}).select(
-        *terms.columns,
-        F.when(is_scorable(), or_overflow_error(F.col("_current"))).alias("current_amount"),
-        F.when(is_scorable(), or_overflow_error(F.col("_matured"))).alias("matured_amount"),
-        risk_score(current, matured, rules.fair_rate).alias("fair_risk"),
-        risk_score(current, matured, rules.unfair_rate).alias("unfair_risk"),
+    return (
+        terms.withColumn("_matured", scheduled(tenure))
+        .withColumn("year", F.explode(F.lit([rules.as_of_year]) if years is None else years))
+        .withColumn("_current", scheduled(age))
+        .select(
+            "*",
+            F.when(scorable, or_overflow_error(F.col("_current"))).alias("current_amount"),
+            F.when(scorable, or_overflow_error(F.col("_matured"))).alias("matured_amount"),
+            risk_score(current, matured, rules.fair_rate).alias("fair_risk"),
+            risk_score(current, matured, rules.unfair_rate).alias("unfair_risk"),
+        )
+        .drop("_current", "_matured")
     )
 
 
@@ -115,10 +122,10 @@ def score_held_policies(
     return _score(held, _unfair_policy_ids(payments, rules), rules)
 
 
-def _lowest_outlook(scored: DataFrame, *keys: str) -> DataFrame:
+def _lowest_outlook(scored: DataFrame, *within: str) -> DataFrame:
     """The lower scores among a policy's rows. Without a known holder it is never unfair."""
     fair, unfair = F.min("fair_risk"), F.min("unfair_risk")
-    return scored.groupBy(*keys).agg(
+    return scored.groupBy("policyid", *within).agg(
         fair.alias("fair_risk"),
         F.when(F.bool_or("known_holder"), unfair).otherwise(fair).alias("unfair_risk"),
     )
@@ -127,7 +134,7 @@ def _lowest_outlook(scored: DataFrame, *keys: str) -> DataFrame:
 def policy_outlooks(customers: DataFrame, policies: DataFrame, rules: RiskRules) -> DataFrame:
     """One row per policy id: the risk it has with fair payments, and with unfair ones."""
     terms = with_known_holder(with_start_year(policies), customers)
-    return _lowest_outlook(with_outlook(terms, rules), "policyid")
+    return _lowest_outlook(with_outlook(terms, rules))
 
 
 def policy_risks(
@@ -139,16 +146,9 @@ def policy_risks(
     return marked.select("policyid", choose_risk(F.col("unfair")))
 
 
-def _yearly_outlooks(
-    customers: DataFrame, policies: DataFrame, years: DataFrame, rules: RiskRules
+def payments_so_far(
+    payments: DataFrame, moments: DataFrame, period: Column, *further: Column
 ) -> DataFrame:
-    """``policy_outlooks`` for each distinct ``policyid`` and ``year`` in ``years``."""
-    terms = with_known_holder(with_start_year(policies), customers)
-    scored = with_outlook(split_join(terms, years, "policyid"), rules, F.col("year"))
-    return _lowest_outlook(scored, "policyid", "year")
-
-
-def payments_so_far(payments: DataFrame, moments: DataFrame, period: Column) -> DataFrame:
     """Each distinct ``policyid`` and ``period`` of ``moments``, with the payments up to then.
 
     Payments are counted per period first, so the running total of even the largest policy spans
@@ -156,28 +156,34 @@ def payments_so_far(payments: DataFrame, moments: DataFrame, period: Column) ->
 
     Args:
         period: The period of a payment, such as its day or its year.
+        further: Aggregates over other columns of the moments, to be returned as well.
     """
     dated = payments.select(
         "policyid", period.alias("period"), is_invalid_payment(F.col("status")).alias("invalid")
     )
     per_period = (
-        stack([dated, moments.select("policyid", "period", F.lit(True).alias("asked"))])
+        stack([dated, moments.withColumn("asked", F.lit(True))])
         .dropna(subset=["policyid", "period"])
         .groupBy("policyid", "period")
         .agg(
             F.count("invalid").alias("payments"),
             F.count_if("invalid").alias("invalid"),
             F.bool_or("asked").alias("asked"),
+            *further,
         )
     )
-    so_far = Window.partitionBy("policyid").orderBy("period")
+    so_far = (
+        Window.partitionBy("policyid")
+        .orderBy("period")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     running = per_period.withColumns(
         {
             "payments_so_far": F.sum("payments").over(so_far),
             "invalid_so_far": F.sum("invalid").over(so_far),
         }
     )
-    return running.where("asked").select("policyid", "period", "payments_so_far", "invalid_so_far")
+    return running.where("asked").drop("payments", "invalid", "asked")
 
 
 def _risk_so_far(rules: RiskRules) -> Column:
@@ -196,11 +202,13 @@ def score_claims_when_filed(
     dated = claims.select("claimid", "policyid", F.col("datetime").alias("period")).dropna(
         subset=["policyid", "period"]
     )
-    years = dated.select("policyid", F.year("period").alias("year")).distinct()
+    years = dated.select("policyid", F.year("period").alias("claim_year")).distinct()
+    terms = split_join(with_known_holder(with_start_year(policies), customers), years, "policyid")
+    outlooks = _lowest_outlook(with_outlook(terms, rules, F.array("claim_year")), "year")
     days = (
         payments_so_far(payments, dated, F.col("datetime"))
         .withColumn("year", F.year("period"))
-        .join(_yearly_outlooks(customers, policies, years, rules), ["policyid", "year"], "left")
+        .join(outlooks, ["policyid", "year"], "left")
     )
     return split_join(dated, days, ["policyid", "period"]).select(
         "claimid",
@@ -217,21 +225,31 @@ def backfill_risk(
 ) -> DataFrame:
     """Each policy's periods of unchanged risk, from its start to the as-of year.
 
-    A year is scored with the payments dated up to its end.
+    A year is scored with the payments dated up to its end. Nothing changes once the policy's last
+    term has run out, so the first year after it stands for all later ones.
     """
-    years = (
-        with_start_year(policies)
-        .where(is_scorable() & (F.col("start_year") <= rules.as_of_year))
+    terms = with_start_year(policies)
+    run_out = F.max(F.col("start_year") + F.greatest("tenure", F.lit(0)).cast("long") + 1)
+    lives = (
+        with_known_holder(terms, customers)
         .groupBy("policyid")
-        .agg(F.min("start_year").alias("first"))
-        .select("policyid", F.explode(F.sequence("first", F.lit(rules.as_of_year))).alias("year"))
+        .agg(
+            F.min(F.when(is_scorable(), F.col("start_year"))).alias("first"),
+            F.least(run_out, F.lit(rules.as_of_year)).cast("int").alias("last"),
+            F.bool_or("known_holder").alias("linked"),
+        )
+        .where(F.col("first") <= rules.as_of_year)
     )
-    paid = payments_so_far(payments, years.withColumnRenamed("year", "period"), F.year("datetime"))
-    yearly = (
-        paid.withColumnRenamed("period", "year")
-        .join(_yearly_outlooks(customers, policies, years, rules), ["policyid", "year"])
-        .select("policyid", "year", _risk_so_far(rules))
+    outlooks = with_outlook(
+        split_join(terms.where(is_scorable()), lives, "policyid"), rules, F.sequence("first", "last")
     )
+    yearly = payments_so_far(
+        payments,
+        outlooks.withColumnRenamed("year", "period"),
+        F.year("datetime"),
+        F.min("fair_risk").alias("fair_risk"),
+        F.min(choose_risk(F.col("linked"))).alias("unfair_risk"),
+    ).select("policyid", F.col("period").alias("year"), _risk_so_far(rules))
     by_year = Window.partitionBy("policyid").orderBy("year")
     changes = yearly.withColumn("before", F.lag("risk").over(by_year)).where(
         ~F.col("before").eqNullSafe(F.col("risk"))

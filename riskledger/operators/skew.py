@@ -28,6 +28,17 @@ def split_join(
     return joined.drop("_route")
 
 
+def possibly_recurring(rows: DataFrame, *columns: str) -> DataFrame:
+    """All rows whose values in these columns occur more than once, and very rarely another.
+
+    Where nearly all values occur once, counting their 8-byte hashes rules those out cheaply, and
+    only the rest need comparing in full.
+    """
+    hashed = rows.withColumn("_digest", F.xxhash64(*columns))
+    recurring = hashed.groupBy("_digest").count().where(F.col("count") > 1)
+    return split_join(hashed, recurring, "_digest", "left_semi").drop("_digest")
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its positive ``times`` column says, without that column.
 

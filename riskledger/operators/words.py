@@ -84,17 +84,17 @@ def find_frequent_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
 
 def estimate_vocabularies(lines: DataFrame) -> DataFrame:
     """Estimated different words per file and, by merging the files' sketches, in the corpus."""
-    is_corpus = F.grouping("file_name") == 1
-    return (
+    files = (
         explode_words(lines, "file_name")
         .groupBy("file_name")
-        .agg(F.count("*").alias("words"), distinct_sketch(F.col("word")).alias("sketch"))
-        .rollup("file_name")
-        .agg(
-            F.when(is_corpus, "corpus").otherwise("file").alias("scope"),
-            F.sum("words").alias("total_words"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_words"),
-        )
-        .select("scope", "file_name", "total_words", "distinct_words")
-        .fillna("", "file_name")
+        .agg(F.count("*").alias("total_words"), distinct_sketch(F.col("word")).alias("sketch"))
+    )
+    corpus = files.agg(
+        F.lit("corpus").alias("scope"),
+        F.lit("").alias("file_name"),
+        F.coalesce(F.sum("total_words"), F.lit(0)).alias("total_words"),
+        F.hll_union_agg("sketch").alias("sketch"),
+    )
+    return corpus.unionByName(files.withColumn("scope", F.lit("file"))).select(
+        "scope", "file_name", "total_words", F.hll_sketch_estimate("sketch").alias("distinct_words")
     )
