@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskledger.concurrency import side_by_side
 from riskledger.operators.skew import stack
 from riskledger.operators.synthesis import LookupList, Synthesizer, lookup_list
 from riskledger.rules import REPORTING_YEAR, current_year
@@ -47,9 +48,13 @@ def run_generate(
     sizes = {dataset: dataset.row_count(customers) for dataset in datasets}
     synthesizer = Synthesizer(spark, sizes, seed, as_of_year or current_year(), names, domains)
     made = {dataset: synthesizer.lines(dataset) for dataset in datasets}
-    for dataset, lines in made.items():
+
+    def write(dataset: Dataset) -> None:
         logger.info("writing %d rows of %s", sizes[dataset], dataset.name)
-        append_export(lines, output, dataset.name, [rule.field_name for rule in dataset.fields])
+        field_names = [rule.field_name for rule in dataset.fields]
+        append_export(made[dataset], output, dataset.name, field_names)
+
+    side_by_side(spark, write, datasets)
     return stack(made.values())
 
 

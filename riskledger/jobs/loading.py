@@ -1,11 +1,14 @@
 """Loading delivered exports into typed, stored tables."""
 
 from collections.abc import Sequence
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from riskledger.concurrency import side_by_side
 from riskledger.operators.parsing import accepted, parse_table
 from riskledger.operators.skew import stack
 from riskledger.plans.deliveries import parsed_table_sql
@@ -31,6 +34,15 @@ def load_quarantine(spark: SparkSession, folder: str) -> Quarantine:
     return Quarantine(spark, folder, "load")
 
 
+def _require_readable(parsed: Sequence[DataFrame], folder: str, delivery: str) -> None:
+    """The bad lines of a refused delivery are kept apart from those of the loaded ones."""
+    refused = Quarantine(parsed[0].sparkSession, folder, "refused")
+    rejects = refused.rejects_of(*parsed)
+    if not rejects.isEmpty():
+        refused.replace(rejects)
+        raise RejectedLinesError(f"{delivery} has unreadable lines; see {refused.path}")
+
+
 def run_load(
     lines: DataFrame, tables: Sequence[str], folder: str, delivery: str, strict: bool = False
 ) -> None:
@@ -40,19 +52,24 @@ def run_load(
         lines: The numbered lines of the export.
         delivery: The export's name. Loading a table from the same delivery again adds nothing,
             so a stopped load can simply be rerun.
-        strict: Load nothing, and raise ``RejectedLinesError``, if any line is unreadable.
+        strict: Load nothing, and raise ``RejectedLinesError``, if any line is unreadable. The
+            delivery can then be corrected and loaded under the same name.
     """
     spark = lines.sparkSession
-    parsed = {table: parse_table(data_lines(lines, table), table) for table in tables}
-    quarantine = load_quarantine(spark, folder)
-    for table, rows in parsed.items():
-        quarantine.append(quarantine.rejects_of(rows), f"{delivery}-{table}")
+    parsed = side_by_side(spark, lambda table: parse_table(data_lines(lines, table), table), tables)
     if strict:
-        rejects = sum(quarantine.read_commit(f"{delivery}-{table}").count() for table in tables)
-        if rejects:
-            raise RejectedLinesError(f"{rejects} lines are unreadable; see {quarantine.path}")
-    for table, rows in parsed.items():
-        loaded_table(spark, folder, table).append(accepted(rows), delivery)
+        _require_readable(parsed, folder, delivery)
+    quarantine = load_quarantine(spark, folder)
+
+    def set_aside() -> None:
+        for table, rows in zip(tables, parsed):
+            quarantine.append(quarantine.rejects_of(rows), f"{delivery}-{table}")
+
+    loads = [
+        partial(loaded_table(spark, folder, table).append, accepted(rows), delivery)
+        for table, rows in zip(tables, parsed)
+    ]
+    side_by_side(spark, call, loads if strict else [*loads, set_aside])
 
 
 def _load_and_account(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

@@ -20,7 +20,7 @@ from riskledger.sources.tables import read_tables
 def _open_table(opening: DataFrame, folder: str, table: str) -> CommitTable:
     """The table to merge into; if it does not exist yet, it starts off with the opening rows."""
     target = CommitTable(opening.sparkSession, f"{folder}/{table}", opening.schema)
-    if not target.labels():
+    if not target.folders():
         target.replace(opening)
     return target
 
@@ -47,7 +47,7 @@ def run_policy_upsert(
     """
     label = f"merge-{delivery}"
     target = _open_table(opening.withColumn("action", F.lit("kept")), folder, "policies")
-    if label not in target.labels():
+    if not target.has_commit(label):
         delivered = _screen(lines, folder, "policies", label)
         target.replace(upsert(target.read().drop("action"), delivered, "policies"), label)
     return target.read()
@@ -69,7 +69,7 @@ def run_payment_merge(
     """
     label = f"merge-{delivery}"
     target = _open_table(opening.withColumn("inserted", F.lit(False)), folder, "payments")
-    if label not in target.labels():
+    if not target.has_commit(label):
         added = unseen_rows(target.read(), _screen(lines, folder, "payments", label), "payments")
         target.append(added.withColumn("inserted", F.lit(True)), label)
     return target.read().fillna(False, "inserted")

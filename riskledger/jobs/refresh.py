@@ -45,7 +45,7 @@ class TransactionStore:
         self, increment: str, claims: DataFrame, complaints: DataFrame, payments: DataFrame
     ) -> bool:
         """Count new events in. Returns false if an increment of this name was counted before."""
-        if _FIRST_STATE not in self._table.labels():
+        if not self._table.has_commit(_FIRST_STATE):
             raise FileNotFoundError(f"{self._table.path} holds no first state to refresh")
         new = count_events(claims, complaints, payments).select(
             "policyid", F.struct(*EVENT_COUNTS).alias("new")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskledger.concurrency import side_by_side
 from riskledger.operators.packing import pack_transactions
 from riskledger.operators.parsing import accepted, pick_fields
 from riskledger.operators.transactions import build_transactions
@@ -10,6 +11,7 @@ from riskledger.sources import filesystem
 from riskledger.sources.exports import read_data_lines
 from riskledger.sources.quarantine import Quarantine
 from riskledger.sources.records import PARQUET, TRANSACTIONS_FOLDER, read_records, write_records
+from riskledger.sources.schemas import BOOK_TABLES
 from riskledger.sources.tables import Book
 
 # A line counts if it reaches these fields, whatever else is wrong with it.
@@ -40,14 +42,15 @@ def run_transactions(
     """
     target = f"{data_dir}/{TRANSACTIONS_FOLDER}"
     filesystem.require_absent(spark, target)
-    parsed = {
-        table: pick_fields(read_data_lines(spark, data_dir, table), table, fields)
-        for table, fields in REQUIRED_FIELDS.items()
-    }
+
+    def parse(table: str) -> DataFrame:
+        return pick_fields(read_data_lines(spark, data_dir, table), table, REQUIRED_FIELDS[table])
+
+    parsed = side_by_side(spark, parse, BOOK_TABLES)
     quarantine = Quarantine(spark, data_dir, TRANSACTIONS_FOLDER)
-    quarantine.replace(quarantine.rejects_of(*parsed.values()))
+    quarantine.replace(quarantine.rejects_of(*parsed))
 
-    book = Book(**{table: accepted(lines) for table, lines in parsed.items()})
+    book = Book(*map(accepted, parsed))
     records = pack_transactions(build_transactions(book, payment_threshold))
     write_records(records, target, record_format)
     return read_records(spark, target, record_format)

@@ -8,7 +8,7 @@ overwritten or removed, which also suits object stores. A table has one writer a
 import re
 import uuid
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from riskledger.sources import filesystem
 
-# A table whose commits are merged on reading is rewritten in full once it has this many.
+# So many commits of the same standing are compacted into one.
 COMPACT_AFTER = 32
 
+# Commits are filed in subfolders of this many, so that no listing grows with a stream's age.
+COMMITS_PER_SHELF = 100
+
 _NUMBER = "commit_no"
 _LABEL = re.compile(r"[\w-]+", re.ASCII)
 
@@ -46,14 +49,21 @@ def summed_by(*keys: str) -> Merge:
 
 
 class _Commit(NamedTuple):
-    number: str
-    action: str
+    """A commit whose rows take the place of those of all commits ``since`` the one so numbered."""
+
+    number: int
+    since: int
     label: str
     attempt: str
 
+    @classmethod
+    def from_name(cls, name: str) -> Self:
+        number, since, label, attempt = name.split(".")
+        return cls(int(number), int(since), label, attempt)
+
     @property
     def name(self) -> str:
-        return ".".join(self)
+        return f"{self.number:012d}.{self.since}.{self.label}.{self.attempt}"
 
 
 class CommitTable:
@@ -73,61 +83,90 @@ class CommitTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._merge = merge
+        self._seen: list[_Commit] = []
+        self._by_label: dict[str, _Commit] = {}
 
-    def labels(self) -> list[str]:
-        """The labels of the finished commits, oldest first."""
-        return [commit.label for commit in self._commits()]
+    def has_commit(self, label: str) -> bool:
+        self._commits()
+        return label in self._by_label
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add rows. Returns false, and changes nothing, if the label was committed before."""
-        written = self._commit(rows, "append", label)
-        if self._merge and len(self.folders()) >= COMPACT_AFTER:
-            self.replace(self.read())
-        return written
+        return self._commit(rows, len(self._commits()), label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> bool:
         """Make these rows the whole table, unless the label was committed before."""
-        return self._commit(rows, "replace", label)
+        return self._commit(rows, 0, label)
+
+    def compact(self) -> None:
+        """Keep the folders few for a table that is appended to all the time.
+
+        The newest commits are combined when enough of them have gathered, and such combinations
+        in turn. The times that a row is rewritten thus grow with the logarithm of the commits.
+        """
+        while len(newest := self._live()[-COMPACT_AFTER:]) == COMPACT_AFTER:
+            if len({commit.number - commit.since for commit in newest}) > 1:
+                return
+            self._commit(self._rows(newest), newest[0].since, None)
 
     def read(self) -> DataFrame:
         """The table as of now. Later commits do not disturb the returned rows."""
-        folders = self.folders()
-        rows = self._scan(folders)
-        if self._merge and len(folders) > 1:
-            rows = self._merge(rows)
-        return rows.select(*self.schema.names)
+        return self._rows(self._live())
 
     def read_commit(self, label: str) -> DataFrame:
         """The rows that one commit wrote."""
-        return self._scan([self.folder_of(label)]).drop(_NUMBER)
+        return self.spark.read.schema(self.schema).parquet(self.folder_of(label))
 
     def folders(self) -> list[str]:
-        """The subfolders that make up the table now; a retention rule may drop the others."""
-        commits = self._commits()
-        replaced = [at for at, commit in enumerate(commits) if commit.action == "replace"]
-        return [f"{self.path}/{commit.name}" for commit in commits[max(replaced, default=0) :]]
+        """The subfolders that make up the table now."""
+        return [self._folder(commit) for commit in self._live()]
 
     def folder_of(self, label: str) -> str:
-        return {commit.label: f"{self.path}/{commit.name}" for commit in self._commits()}[label]
+        if not self.has_commit(label):
+            raise FileNotFoundError(f"{self.path} has no commit {label}")
+        return self._folder(self._by_label[label])
 
-    def _commit(self, rows: DataFrame, action: str, label: str | None) -> bool:
+    def _commit(self, rows: DataFrame, since: int, label: str | None) -> bool:
         attempt = uuid.uuid4().hex
         label = attempt if label is None else label
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label holds only letters, digits, _ and -, not {label!r}")
-        earlier = self.labels()
-        if label in earlier:
+        if self.has_commit(label):
             return False
-        commit = _Commit(f"{len(earlier):012d}", action, label, attempt)
-        numbered = rows.select(*self.schema.names, F.lit(len(earlier)).cast("long").alias(_NUMBER))
-        numbered.write.parquet(f"{self.path}/{commit.name}")
-        filesystem.create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
+        commit = _Commit(len(self._seen), since, label, attempt)
+        number = F.lit(commit.number).cast("long").alias(_NUMBER)
+        rows.select(*self.schema.names, number).write.parquet(self._folder(commit))
+        filesystem.create_marker(self.spark, f"{self._shelf(commit.number)}/_commits/{commit.name}")
         return True
 
     def _commits(self) -> list[_Commit]:
-        names = filesystem.list_names(self.spark, f"{self.path}/_commits")
-        return [_Commit(*name.split(".")) for name in names]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
+        """All finished commits. Markers never change, so a full shelf is listed only once."""
+        while True:
+            known = len(self._seen)
+            names = filesystem.list_names(self.spark, f"{self._shelf(known)}/_commits")
+            for commit in map(_Commit.from_name, names[known % COMMITS_PER_SHELF :]):
+                self._seen.append(commit)
+                self._by_label[commit.label] = commit
+            if len(names) < COMMITS_PER_SHELF:
+                return self._seen
+
+    def _live(self) -> list[_Commit]:
+        commits, live = self._commits(), []
+        before = len(commits)
+        while before > 0:
+            live.append(commits[before - 1])
+            before = live[-1].since
+        return live[::-1]
+
+    def _rows(self, commits: list[_Commit]) -> DataFrame:
         stored = StructType([*self.schema, StructField(_NUMBER, LongType())])
-        return self.spark.read.schema(stored).parquet(*folders)
+        rows = self.spark.read.schema(stored).parquet(*map(self._folder, commits))
+        if self._merge and len(commits) > 1:
+            rows = self._merge(rows)
+        return rows.select(*self.schema.names)
+
+    def _shelf(self, number: int) -> str:
+        return f"{self.path}/{number // COMMITS_PER_SHELF:06d}"
+
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self._shelf(commit.number)}/{commit.name}"

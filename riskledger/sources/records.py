@@ -14,6 +14,10 @@ PARQUET = "parquet"
 SEQUENCE = "sequence"
 RECORD_FORMATS = (PARQUET, SEQUENCE)
 
+_SEQUENCE_WRITER = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
+_KEY_TYPE = "org.apache.hadoop.io.Text"
+_VALUE_TYPE = "org.apache.hadoop.io.IntWritable"
+
 
 def _check_format(record_format: str) -> None:
     if record_format not in RECORD_FORMATS:
@@ -31,7 +35,8 @@ def write_records(records: DataFrame, folder: str, record_format: str = PARQUET)
     if record_format == PARQUET:
         records.select("record").write.parquet(folder)
     else:
-        records.select("record", F.lit(1)).rdd.map(tuple).saveAsSequenceFile(folder)
+        entries = records.select("record", F.lit(1)).rdd.map(tuple)
+        entries.saveAsNewAPIHadoopFile(folder, _SEQUENCE_WRITER, _KEY_TYPE, _VALUE_TYPE)
 
 
 def read_records(spark: SparkSession, folder: str, record_format: str = PARQUET) -> DataFrame:

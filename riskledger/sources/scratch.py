@@ -5,6 +5,7 @@ written step.
 """
 
 import tempfile
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +44,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, measure: Column, purpose: str) -> tuple[DataFrame, Any]:
+    """Like ``materialize``, and take an aggregate of the rows in the same pass."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, measure.alias("measure")), purpose)
+    return stored, seen.get["measure"]
+
+
 def materialize_counting(rows: DataFrame, condition: Column, purpose: str) -> tuple[DataFrame, int]:
     """Like ``materialize``, and count the rows that meet a condition in the same pass."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.count_if(condition).alias("rows")), purpose)
-    return stored, seen.get["rows"]
+    return materialize_measuring(rows, F.count_if(condition), purpose)

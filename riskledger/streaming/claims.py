@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskledger.operators.activity import (
     FOLLOW_UP_DAYS,
     dated_events,
+    first_day_of_period,
     follow_up_period,
     match_complaints,
 )
@@ -96,8 +97,14 @@ class ComplaintMatcher(StreamJob):
         return self.matches.read()
 
     def _match_again(self, arrived: DataFrame, label: str) -> None:
-        period = follow_up_period(F.col("event_date"), self._within_days)
-        history = self._events.read().withColumn("period", period)
+        day = F.col("event_date")
+        period = follow_up_period(day, self._within_days)
+        first, last = arrived.agg(F.min(period), F.max(period)).first()
+        if first is None:
+            return
+        # Constant bounds let the scan skip the files of all other days.
+        start, end = (first_day_of_period(at, self._within_days) for at in (first - 1, last + 2))
+        history = self._events.read().where((day >= start) & (day < end)).withColumn("period", period)
 
         def near_arrivals(kind: str, periods_back: int) -> DataFrame:
             periods = F.explode(F.sequence(period - periods_back, period + 1)).alias("period")
@@ -107,6 +114,7 @@ class ComplaintMatcher(StreamJob):
 
         # A claim reaches into the next period, and a complaint looks back into the previous one.
         claims, complaints = near_arrivals("claim", 1), near_arrivals("complaint", 0)
+        self.matches.compact()
         self.matches.append(match_complaints(claims, complaints, self._within_days), label)
 
 

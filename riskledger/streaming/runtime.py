@@ -16,6 +16,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -96,6 +98,7 @@ def commit_batches(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
+        table.compact()
         if not table.append(prepare(batch) if prepare else batch, label):
             # Stored before the stop, but the query's state only advances if the batch runs.
             batch.write.format("noop").mode("append").save()

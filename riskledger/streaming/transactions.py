@@ -62,6 +62,7 @@ class TransactionTracker(StreamJob):
     def _upsert(self, changed: DataFrame, label: str) -> None:
         links = self.transactions.read_commit(_WITHOUT_EVENTS).select(*LINK_KEY, "link_count")
         updated = split_join(links, changed, "policyid").select(*self._columns)
+        self.transactions.compact()
         self.transactions.append(updated, label)
 
 

@@ -48,12 +48,29 @@ def test_merged_commits_read_the_same_after_compaction(spark, folder, monkeypatc
     table = CommitTable(spark, folder, SCHEMA, merge)
     table.append(amounts(spark, a=1, b=7), "first")
     for amount in (9, 3, 2):
+        table.compact()
         table.append(amounts(spark, a=amount))
     assert len(table.folders()) == 2
     assert not table.append(amounts(spark, a=1, b=7), "first")
     assert rows_of(table.read()) == [("a", merged), ("b", 7)]
 
 
+def test_compaction_leaves_old_rows_alone_until_their_turn(spark, folder, monkeypatch):
+    monkeypatch.setattr(commits, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(commits, "COMMITS_PER_SHELF", 3)
+    table, oldest = CommitTable(spark, folder, SCHEMA), []
+    for amount in range(7):
+        table.append(amounts(spark, a=amount), f"batch-{amount}")
+        table.compact()
+        oldest.append(table.folders()[0])
+    assert len(set(oldest[3:])) == 1
+
+    reopened = CommitTable(spark, folder, SCHEMA)
+    assert len(reopened.folders()) == 3
+    assert not reopened.append(amounts(spark, a=0), "batch-0")
+    assert rows_of(reopened.read()) == [("a", amount) for amount in range(7)]
+
+
 def test_working_data_goes_to_the_session_s_checkpoint_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)

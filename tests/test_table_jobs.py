@@ -17,7 +17,7 @@ from tests.worked_example import CUSTOMER_POLICIES, RULES, TABLES, TRANSACTIONS
 
 
 def attempts(folder):
-    return sorted(path.name for path in Path(folder).glob("0*"))
+    return sorted(path.name for path in Path(folder).glob("0*/0*"))
 
 
 def test_a_stopped_run_resumes_after_its_finished_stage(spark, folder):
