@@ -34,7 +34,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
     """Run a report over the stored tables, and write it or show its first rows."""
     function = find_reports()[args.name]
     takes = inspect.signature(function).parameters
-    settings = {"rules": rules_of(args), "seed": args.seed}
+    settings = {"rules": rules_of(args), "seed": args.seed, "model_dir": args.model_dir}
     taken = {name: value for name, value in settings.items() if name in takes}
     rows = function(spark, args.data_dir, **taken)
     if args.output:
@@ -53,5 +53,6 @@ def add_commands(commands: Commands) -> None:
     command.add_argument("name", choices=sorted(reports), metavar="name", help="see below")
     command.add_argument("data_dir", help="folder of the stored tables")
     command.add_argument("--output", help="new Parquet folder for all rows")
-    command.add_argument("--seed", type=int, default=0, help="for samples and synthetic rows")
+    command.add_argument("--seed", type=int, default=0, help="for whatever is drawn at random")
+    command.add_argument("--model-dir", help="new folder in which to keep a fitted model")
     add_rules(command, defaults=REPORTING_RULES)

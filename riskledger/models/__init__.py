@@ -1 +1,5 @@
-"""Statistical models of the book: pricing factors, predictions, segments and outliers."""
+"""Statistical models of the book: pricing factors, predictions, segments and outliers.
+
+A report that takes a ``model_dir`` keeps its fitted model there, for scoring new rows later.
+Without one, the model lasts until the application ends.
+"""

@@ -3,11 +3,15 @@
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 
+from riskledger.concurrency import side_by_side
+
 
 def fit_best_of(points: DataFrame, starts: int, seed: int, **settings: object) -> KMeansModel:
     """The tightest of several fits to ``features`` and ``weight``; one start may settle badly."""
-    fits = (
-        KMeans(weightCol="weight", seed=seed + start, **settings).fit(points)
-        for start in range(starts)
-    )
+
+    def fit(start: int) -> KMeansModel:
+        # The block solver fails if there are fewer distinct points than clusters.
+        return KMeans(weightCol="weight", seed=seed + start, solver="row", **settings).fit(points)
+
+    fits = side_by_side(points.sparkSession, fit, range(starts))
     return min(fits, key=lambda model: model.summary.trainingCost)

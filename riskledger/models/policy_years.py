@@ -101,11 +101,14 @@ def backtest_claim_propensity(
 
 
 def claim_propensity_model(
-    spark: SparkSession, data_dir: str, rules: RiskRules = REPORTING_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: RiskRules = REPORTING_RULES,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Each policy in force in the as-of year: whether it claimed, and how likely that was."""
     tables = read_tables(spark, data_dir, "customers", "policies", "claims")
-    folder = scratch_folder(spark, "claim-propensity")
+    folder = model_dir or scratch_folder(spark, "claim-propensity")
     return backtest_claim_propensity(*tables, rules.as_of_year, folder).scores
 
 
@@ -145,9 +148,12 @@ def backtest_missed_payments(
 
 
 def missed_payment_model(
-    spark: SparkSession, data_dir: str, rules: RiskRules = REPORTING_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: RiskRules = REPORTING_RULES,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Each policy paying in the as-of year: whether it missed, and how likely that was."""
     tables = read_tables(spark, data_dir, "customers", "policies", "payments")
-    folder = scratch_folder(spark, "missed-payments")
+    folder = model_dir or scratch_folder(spark, "missed-payments")
     return backtest_missed_payments(*tables, rules.as_of_year, folder).scores

@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.operators.customers import AGES, FAMILY_SIZES, count_holdings, decade
+from riskledger.operators.customers import AGES, FAMILY_SIZES, claims_per_holding, decade, profiles
+from riskledger.operators.skew import split_join
 from riskledger.sources.scratch import materialize
 from riskledger.sources.tables import read_tables
 
@@ -35,12 +36,13 @@ def balance_claim_rates(customers: DataFrame, policies: DataFrame, claims: DataF
 
     Spark reduces the book to at most 40 cells, on which the factors are then solved.
     """
+    rated = profiles(customers).where(
+        F.col("age").between(*AGES) & F.col("sizeoffamily").between(*FAMILY_SIZES)
+    )
     cells = materialize(
-        count_holdings(customers, policies, claims)
-        .where(F.col("age").between(*AGES) & F.col("sizeoffamily").between(*FAMILY_SIZES))
-        .where(F.col("policy_count") > 0)
+        split_join(claims_per_holding(policies, claims), rated, "customerid")
         .groupBy(decade(F.col("age")).alias("age_band"), F.col("sizeoffamily").alias("family_size"))
-        .agg(*[F.sum(name).alias(name) for name in ("policy_count", "claim_count")]),
+        .agg(F.count("*").alias("policy_count"), F.sum("claims").alias("claim_count")),
         "rating-cells",
     )
     exposure, observed = np.zeros(_SHAPE), np.zeros(_SHAPE)

@@ -1,53 +1,67 @@
 """Predicting from a complaint's wording whether it will be rejected."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.functions.text import is_rejected, terms
-from riskledger.models.classifier import Backtest, backtest, with_prior
+from riskledger.models.classifier import Backtest, backtest, score, with_prior
+from riskledger.models.wording import collect_wordings
 from riskledger.rules import REPORTING_RULES, RiskRules
-from riskledger.sources.scratch import materialize, scratch_folder
+from riskledger.sources.scratch import scratch_folder
 from riskledger.sources.tables import read_table
 
-# Terms are hashed into this many features, so the model does not grow with the vocabulary.
-HASHED_FEATURES = 2**15
+# Strength of the Gaussian prior on the standardised weights. It fades as the examples grow.
+PRIOR_PRECISION = 150
 
-# Strength of the Gaussian prior on the weights. It is fixed, so it fades as examples grow.
-PRIOR_PRECISION = 0.5
+# No text yields this term. It keeps the model defined where no other term recurs.
+_PLACEHOLDER_TERM = "?"
 
 
-def with_wording(complaints: DataFrame) -> DataFrame:
-    """Add ``features``: the terms of the whole ``description``, scaled to length 1."""
-    hashing = HashingTF(inputCol="terms", outputCol="held", numFeatures=HASHED_FEATURES)
-    hashed = hashing.transform(complaints.withColumn("terms", terms(F.col("description"))))
-    return Normalizer(inputCol="held", outputCol="features").transform(hashed).drop("terms", "held")
+def _with_terms(complaints: DataFrame) -> DataFrame:
+    return complaints.withColumn("terms", terms(F.col("description")))
+
+
+def _with_features(complaints: DataFrame, folder: str) -> DataFrame:
+    counter = CountVectorizerModel.load(f"{folder}/vocabulary")
+    return counter.transform(_with_terms(complaints)).drop("terms")
 
 
 def backtest_rejections(complaints: DataFrame, first_year: int, folder: str) -> Backtest:
     """Learn from the decided complaints before ``first_year``, and score all from then on."""
     outcomes = complaints.withColumn("rejected", is_rejected(F.col("status")))
     year = F.year("datetime")
-    past = materialize(
-        outcomes.where((year < first_year) & F.col("rejected").isNotNull())
-        .groupBy("description", F.col("rejected").cast("double").alias("label"))
-        .agg(F.count("*").cast("double").alias("weight")),
-        "examples",
-    )
-    training = with_prior(past)
-    examples = training.agg(F.sum("weight")).first()[0]
-    learner = LogisticRegression(
-        regParam=PRIOR_PRECISION / examples, standardization=False, tol=1e-4
-    )
+    decided = outcomes.where((year < first_year) & F.col("rejected").isNotNull())
+    labelled = _with_terms(decided).withColumn("label", F.col("rejected").cast("double"))
+    past = collect_wordings(labelled, "label")
+
+    vocabulary = [*past.vocabulary, _PLACEHOLDER_TERM]
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    counter.save(f"{folder}/vocabulary")
+    training = with_prior(past.rows).withColumn("terms", F.coalesce("terms", F.array()))
     recent = outcomes.where(year >= first_year).select("compliantid", "description", "rejected")
-    return backtest(learner, with_wording(training), with_wording(recent), "rejected", folder)
+    return backtest(
+        LogisticRegression(regParam=PRIOR_PRECISION / (past.complaints + 1), tol=1e-4),
+        counter.transform(training),
+        _with_features(recent, folder),
+        "rejected",
+        folder,
+    )
+
+
+def score_complaints(complaints: DataFrame, folder: str) -> DataFrame:
+    """Add the ``score`` that a stored model gives to the ``description`` of new complaints."""
+    return score(_with_features(complaints, folder), folder)
 
 
 def complaint_rejection_model(
-    spark: SparkSession, data_dir: str, rules: RiskRules = REPORTING_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: RiskRules = REPORTING_RULES,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The last two years' complaints: whether each was rejected, and how likely that was."""
     complaints = read_table(spark, data_dir, "complaints")
-    folder = scratch_folder(spark, "rejections")
+    folder = model_dir or scratch_folder(spark, "rejections")
     return backtest_rejections(complaints, rules.as_of_year - 1, folder).scores

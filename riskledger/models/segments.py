@@ -56,12 +56,14 @@ def assign_segments(holdings: DataFrame, folder: str) -> DataFrame:
     return model.transform(_with_features(holdings, folder)).drop("features")
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, seed: int = 0, model_dir: str | None = None
+) -> DataFrame:
     """Every customer with the figures that describe them, and one of five segments."""
     tables = read_tables(spark, data_dir, "customers", "policies", "claims")
     holdings = materialize(count_holdings(*tables).select("customerid", *FIGURES), "holdings")
     if holdings.isEmpty():
         return holdings.withColumn("segment", F.lit(0))
-    folder = scratch_folder(spark, "segments")
-    fit_segments(holdings, folder)
+    folder = model_dir or scratch_folder(spark, "segments")
+    fit_segments(holdings, folder, seed=seed)
     return assign_segments(holdings, folder)

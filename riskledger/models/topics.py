@@ -1,78 +1,61 @@
 """Recurring themes in the wording of complaints, by spherical k-means on TF-IDF vectors."""
 
-import math
-
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.functions.text import terms
+from riskledger.functions.text import complaint_subject, terms
 from riskledger.models.clustering import fit_best_of
-from riskledger.sources.scratch import materialize
+from riskledger.models.wording import Wordings, collect_wordings, known_terms
 from riskledger.sources.tables import read_table
 
 # The topic of a complaint that holds no recurring term, such as one without text.
 NO_TOPIC = -1
 
-# A term recurs if at least this share of the complaints hold it.
-MIN_TERM_SHARE = 0.005
-
-# The most frequent recurring terms form the model; this bounds its size.
-MAX_TERMS = 2**15
-
 TERMS_PER_LABEL = 5
+STARTS = 8
 
 
-def _weigh_terms(wordings: DataFrame) -> dict[str, float]:
-    """The recurring terms with their inverse document frequency."""
-    total = wordings.agg(F.sum("weight")).first()[0] or 0
-    recurring = (
-        wordings.select(F.explode("terms").alias("term"), "weight")
-        .groupBy("term")
-        .agg(F.sum("weight").alias("complaints"))
-        .where(F.col("complaints") >= max(2, MIN_TERM_SHARE * total))
-        .orderBy(F.desc("complaints"), "term")
-    )
-    return {term: math.log1p(total / held) for term, held in recurring.take(MAX_TERMS)}
+def _with_terms(complaints: DataFrame) -> DataFrame:
+    """The opening words say what a complaint is about, so they count twice."""
+    text = F.col("description")
+    return complaints.withColumn("terms", F.concat(terms(complaint_subject(text)), terms(text)))
 
 
-def _with_features(rows: DataFrame, weights: dict[str, float]) -> DataFrame:
-    counter = CountVectorizerModel.from_vocabulary(list(weights), "terms", "held")
+def _with_features(rows: DataFrame, wordings: Wordings) -> DataFrame:
+    rarity = np.log1p(wordings.complaints / np.array(list(wordings.vocabulary.values())))
+    counter = CountVectorizerModel.from_vocabulary(list(wordings.vocabulary), "terms", "held")
     scaler = ElementwiseProduct(
-        scalingVec=Vectors.dense(list(weights.values())), inputCol="held", outputCol="features"
+        scalingVec=Vectors.dense(rarity), inputCol="held", outputCol="features"
     )
     return scaler.transform(counter.transform(rows))
 
 
 def discover_topics(complaints: DataFrame, topics: int = 12, seed: int = 0) -> DataFrame:
-    """Every complaints row with its ``topic``, and the ``topic_terms`` that mark that topic.
-
-    Complaints with the same terms are one weighted point, so stock phrases are clustered once.
-    """
-    worded = complaints.withColumn("terms", F.sort_array(terms(F.col("description"))))
-    wordings = materialize(worded.groupBy("terms").agg(F.count("*").alias("weight")), "wordings")
-    weights = _weigh_terms(wordings)
-    if not weights:
+    """Every complaints row with its ``topic``, and the ``topic_terms`` that mark that topic."""
+    wordings = collect_wordings(_with_terms(complaints))
+    vocabulary = list(wordings.vocabulary)
+    if not vocabulary:
         return complaints.withColumns({"topic": F.lit(NO_TOPIC), "topic_terms": F.lit("")})
 
-    vocabulary = list(weights)
-    has_topic = F.exists("terms", lambda term: term.isin(vocabulary))
-    points = _with_features(wordings.where(has_topic), weights)
-    model = fit_best_of(points, 2, seed, k=topics, distanceMeasure="cosine", tol=1e-3)
+    points = _with_features(wordings.rows.where(F.size("terms") > 0), wordings)
+    model = fit_best_of(points, STARTS, seed, k=topics, distanceMeasure="cosine", tol=1e-3)
     labels = [
         " ".join(vocabulary[at] for at in np.argsort(-centre)[:TERMS_PER_LABEL] if centre[at] > 0)
         for centre in model.clusterCenters()
     ]
-    assigned = model.transform(_with_features(worded, weights))
-    topic = F.when(has_topic, F.col("prediction")).otherwise(NO_TOPIC)
-    return assigned.select(*complaints.columns, topic.alias("topic")).withColumn(
-        "topic_terms", F.coalesce(F.get(F.lit(labels), "topic"), F.lit(""))
+    worded = _with_terms(complaints).withColumn("terms", known_terms(wordings.vocabulary))
+    topic = F.when(F.size("terms") > 0, F.col("prediction")).otherwise(NO_TOPIC)
+    return (
+        model.transform(_with_features(worded, wordings))
+        .select(*complaints.columns, topic.alias("topic"))
+        .withColumn("topic_terms", F.coalesce(F.get(F.lit(labels), "topic"), F.lit("")))
     )
 
 
-def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_topics(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Each complaint with the theme of its text, and the words that characterise that theme."""
     complaints = read_table(spark, data_dir, "complaints")
-    return discover_topics(complaints.select("compliantid", "policyid", "description"))
+    return discover_topics(complaints.select("compliantid", "policyid", "description"), seed=seed)

@@ -1,0 +1,57 @@
+"""The wording of complaints, reduced to the terms that recur.
+
+Names, numbers and typing errors make most texts unique. Without them, complaints fall into far
+fewer distinct wordings, and the repeated passes of a model cover only those, each with a weight.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskledger.sources.scratch import materialize, materialize_measuring
+
+# A term recurs if at least this share of the complaints hold it.
+MIN_TERM_SHARE = 0.005
+
+# The most frequent recurring terms form a model's vocabulary; this bounds its size.
+MAX_TERMS = 2**15
+
+
+class Wordings(NamedTuple):
+    """What ``collect_wordings`` found.
+
+    Attributes:
+        rows: Each distinct list of recurring ``terms``, with its complaints as ``weight``.
+        vocabulary: For each recurring term, the number of complaints that hold it.
+        complaints: The number of all complaints.
+    """
+
+    rows: DataFrame
+    vocabulary: dict[str, int]
+    complaints: int
+
+
+def known_terms(vocabulary: dict[str, int]) -> Column:
+    """The sorted ``terms`` that are in a vocabulary."""
+    return F.sort_array(F.filter("terms", lambda term: term.isin(list(vocabulary))))
+
+
+def collect_wordings(complaints: DataFrame, *within: str) -> Wordings:
+    """Group complaints by the recurring ones of their ``terms``, and by any further columns."""
+    texts, total = materialize_measuring(
+        complaints.groupBy("terms", *within).agg(F.count("*").alias("weight")),
+        F.zeroifnull(F.sum("weight")),
+        "texts",
+    )
+    recurring = (
+        texts.select(F.explode("terms").alias("term"), "weight")
+        .groupBy("term")
+        .agg(F.sum("weight").alias("complaints"))
+        .where(F.col("complaints") >= max(2, MIN_TERM_SHARE * total))
+    )
+    vocabulary = dict(recurring.orderBy(F.desc("complaints"), "term").take(MAX_TERMS))
+    rows = texts.groupBy(known_terms(vocabulary).alias("terms"), *within).agg(
+        F.sum("weight").cast("double").alias("weight")
+    )
+    return Wordings(materialize(rows, "wordings"), vocabulary, total)
