@@ -6,12 +6,20 @@ one pass at most. A node with very many edges is only ever reduced by partial ag
 in a join that can be split.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.operators.skew import split_join, stack
 from riskledger.sources.scratch import materialize, materialize_counting
 
+# A task holds at most this many Arrow batches of edges at a time, by default 10,000 edges each.
+BATCHES_AT_ONCE = 100
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Edges ``(a, b)`` as arcs ``(node, other)`` in both directions, keeping further columns."""
@@ -22,24 +30,53 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(arcs), *edges.drop("a", "b").columns)
 
 
+def _lowest_in_reach(edges: DataFrame, salt: str) -> DataFrame:
+    """For each ``node``, the ``component``: the node of lowest hash that some task can reach.
+
+    A task follows only the edges that it happens to hold, so each node reaches its neighbours at
+    least, and more the fewer tasks the edges take.
+    """
+
+    def follow_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in batched(batches, BATCHES_AT_ONCE):
+            held = pa.Table.from_batches(portion)
+            ends = pa.concat_arrays(held["a"].chunks + held["b"].chunks).dictionary_encode()
+            ranks = np.empty(len(ends.dictionary), np.int64)
+            ranks[ends.indices] = np.concatenate([held["rank_a"], held["rank_b"]])
+            by_rank = np.argsort(ranks)
+            a, b = np.split(np.argsort(by_rank)[ends.indices], 2)
+
+            lowest = np.arange(len(ranks))
+            while (lowest[a] != lowest[b]).any():
+                higher, lower = np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b])
+                np.minimum.at(lowest, higher, lower)
+                while (lowest != lowest[lowest]).any():
+                    lowest = lowest[lowest]
+
+            nodes = ends.dictionary.take(by_rank)
+            found = [nodes, nodes.take(lowest), pa.array(ranks[by_rank][lowest])]
+            yield pa.record_batch(found, ["node", "reached", "rank"])
+
+    return (
+        edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(salt), end) for end in ("a", "b")})
+        .mapInArrow(follow_edges, "node STRING, reached STRING, rank BIGINT")
+        .groupBy("node")
+        .agg(F.min_by("reached", "rank").alias("component"))
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every end of the edges ``(a, b)``.
 
-    In each pass every node merges into the member of its neighbourhood with the lowest hash, which
-    removes a constant share of the nodes on average (Boegeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). ``component`` is some node of the group.
+    In each pass every node merges into the node of lowest hash in its reach, which removes at least
+    a constant share of the nodes on average (Boegeholz, Brand and Todor, "In-database connected
+    component analysis", 2020). ``component`` is some node of the group.
     """
     edges = materialize(edges, "edges")
     merges: list[DataFrame] = []
     remaining = None
     while remaining != 0:
-        salt = F.lit(f"pass {len(merges)}")
-        ranked = [
-            F.struct(F.xxhash64(salt, end).alias("rank"), F.col(end).alias("id"))
-            for end in ("node", "other")
-        ]
-        lowest = F.min(F.least(*ranked)).id.alias("component")
-        merge = materialize(_both_ways(edges).groupBy("node").agg(lowest), "merge")
+        merge = materialize(_lowest_in_reach(edges, f"pass {len(merges)}"), "merge")
         merges.append(merge)
         for end in ("a", "b"):
             edges = split_join(edges, merge.withColumnRenamed("node", end), end)

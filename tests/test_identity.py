@@ -8,7 +8,7 @@ import pytest
 
 from riskledger.operators import graphs
 from riskledger.plans.customers import customer_identity_groups, suspect_contact_distance
-from tests.support import in_order, rows_of, sql_rows
+from tests.support import in_order, rows_of, settings, sql_rows
 
 SUSPECTS_SQL = """
 SELECT DISTINCT customerid FROM customers JOIN policies USING (customerid)
@@ -98,8 +98,14 @@ def neighbours_of(edges):
     return neighbours
 
 
-def test_components_of_a_long_chain_take_few_passes(spark, shapes, passes):
-    found = dict(rows_of(graphs.connected_components(spark.createDataFrame(shapes, ["a", "b"]))))
+@pytest.mark.parametrize("edges_at_once", [1, 10_000])
+def test_components_of_a_long_chain_take_few_passes(
+    spark, shapes, passes, monkeypatch, edges_at_once
+):
+    monkeypatch.setattr(graphs, "BATCHES_AT_ONCE", 1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_at_once}):
+        components = graphs.connected_components(spark.createDataFrame(shapes, ["a", "b"]))
+    found = dict(rows_of(components))
     neighbours = neighbours_of(shapes)
     members = {name: search(neighbours, [name]) for name in set(found.values())}
     assert sum(map(len, members.values())) == len(found) == len(neighbours)
