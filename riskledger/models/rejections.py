@@ -19,13 +19,9 @@ PRIOR_PRECISION = 150
 _PLACEHOLDER_TERM = "?"
 
 
-def _with_terms(complaints: DataFrame) -> DataFrame:
-    return complaints.withColumn("terms", terms(F.col("description")))
-
-
 def _with_features(complaints: DataFrame, folder: str) -> DataFrame:
-    counter = CountVectorizerModel.load(f"{folder}/vocabulary")
-    return counter.transform(_with_terms(complaints)).drop("terms")
+    worded = complaints.withColumn("terms", terms(F.col("description")))
+    return CountVectorizerModel.load(f"{folder}/vocabulary").transform(worded).drop("terms")
 
 
 def backtest_rejections(complaints: DataFrame, first_year: int, folder: str) -> Backtest:
@@ -33,8 +29,8 @@ def backtest_rejections(complaints: DataFrame, first_year: int, folder: str) ->
     outcomes = complaints.withColumn("rejected", is_rejected(F.col("status")))
     year = F.year("datetime")
     decided = outcomes.where((year < first_year) & F.col("rejected").isNotNull())
-    labelled = _with_terms(decided).withColumn("label", F.col("rejected").cast("double"))
-    past = collect_wordings(labelled, "label")
+    labelled = decided.withColumn("label", F.col("rejected").cast("double"))
+    past = collect_wordings(labelled, terms(F.col("description")), "label")
 
     vocabulary = [*past.vocabulary, _PLACEHOLDER_TERM]
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")

@@ -1,9 +1,13 @@
-"""Recurring themes in the wording of complaints, by spherical k-means on TF-IDF vectors."""
+"""Recurring themes in the wording of complaints, by spherical k-means on weighted term counts.
+
+How many themes there are is not known beforehand. So more clusters are fitted than are likely to
+be needed, and those whose centres point the same way form one topic.
+"""
 
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.functions.text import complaint_subject, terms
@@ -14,18 +18,26 @@ from riskledger.sources.tables import read_table
 # The topic of a complaint that holds no recurring term, such as one without text.
 NO_TOPIC = -1
 
+# The opening words say what a complaint is about; this keeps a long aside from drowning them.
+SUBJECT_WEIGHT = 3
+
+# The cosine from which two centres count as the same topic.
+SAME_TOPIC = 0.5
+
 TERMS_PER_LABEL = 5
-STARTS = 8
 
 
-def _with_terms(complaints: DataFrame) -> DataFrame:
-    """The opening words say what a complaint is about, so they count twice."""
-    text = F.col("description")
-    return complaints.withColumn("terms", F.concat(terms(complaint_subject(text)), terms(text)))
+def _stressed_terms(text: Column) -> Column:
+    repeats = F.array_repeat(terms(complaint_subject(text)), SUBJECT_WEIGHT - 1)
+    return F.concat(F.flatten(repeats), terms(text))
 
 
 def _with_features(rows: DataFrame, wordings: Wordings) -> DataFrame:
-    rarity = np.log1p(wordings.complaints / np.array(list(wordings.vocabulary.values())))
+    """A term weighs as much as the share of complaints without it.
+
+    That mutes filler words, whereas inverse document frequency would also make themes of rare ones.
+    """
+    rarity = 1 - np.array(list(wordings.vocabulary.values())) / (wordings.complaints + 1)
     counter = CountVectorizerModel.from_vocabulary(list(wordings.vocabulary), "terms", "held")
     scaler = ElementwiseProduct(
         scalingVec=Vectors.dense(rarity), inputCol="held", outputCol="features"
@@ -33,23 +45,41 @@ def _with_features(rows: DataFrame, wordings: Wordings) -> DataFrame:
     return scaler.transform(counter.transform(rows))
 
 
-def discover_topics(complaints: DataFrame, topics: int = 12, seed: int = 0) -> DataFrame:
+def _merge_alike(centres: list[np.ndarray]) -> tuple[list[int], list[np.ndarray]]:
+    """The topic of each centre of length 1, and the sum of each topic's centres."""
+    topic_of, sums = [], []
+    for centre in centres:
+        cosines = [centre @ total / np.linalg.norm(total) for total in sums]
+        if max(cosines, default=0) >= SAME_TOPIC:
+            topic_of.append(int(np.argmax(cosines)))
+            sums[topic_of[-1]] = sums[topic_of[-1]] + centre
+        else:
+            topic_of.append(len(sums))
+            sums.append(centre)
+    return topic_of, sums
+
+
+def _label(weights: np.ndarray, vocabulary: list[str]) -> str:
+    heaviest = np.argsort(-weights, kind="stable")[:TERMS_PER_LABEL]
+    return " ".join(vocabulary[at] for at in heaviest if weights[at] >= weights.max() / 2)
+
+
+def discover_topics(complaints: DataFrame, max_topics: int = 24, seed: int = 0) -> DataFrame:
     """Every complaints row with its ``topic``, and the ``topic_terms`` that mark that topic."""
-    wordings = collect_wordings(_with_terms(complaints))
-    vocabulary = list(wordings.vocabulary)
-    if not vocabulary:
+    stressed = _stressed_terms(F.col("description"))
+    wordings = collect_wordings(complaints, stressed)
+    if not wordings.vocabulary:
         return complaints.withColumns({"topic": F.lit(NO_TOPIC), "topic_terms": F.lit("")})
 
     points = _with_features(wordings.rows.where(F.size("terms") > 0), wordings)
-    model = fit_best_of(points, STARTS, seed, k=topics, distanceMeasure="cosine", tol=1e-3)
-    labels = [
-        " ".join(vocabulary[at] for at in np.argsort(-centre)[:TERMS_PER_LABEL] if centre[at] > 0)
-        for centre in model.clusterCenters()
-    ]
-    worded = _with_terms(complaints).withColumn("terms", known_terms(wordings.vocabulary))
-    topic = F.when(F.size("terms") > 0, F.col("prediction")).otherwise(NO_TOPIC)
+    model = fit_best_of(points, 2, seed, k=max_topics, distanceMeasure="cosine", tol=1e-3)
+    topic_of, topic_weights = _merge_alike(model.clusterCenters())
+    labels = [_label(weights, list(wordings.vocabulary)) for weights in topic_weights]
+
+    known = complaints.withColumn("terms", known_terms(stressed, wordings.vocabulary))
+    topic = F.when(F.size("terms") > 0, F.get(F.lit(topic_of), "prediction")).otherwise(NO_TOPIC)
     return (
-        model.transform(_with_features(worded, wordings))
+        model.transform(_with_features(known, wordings))
         .select(*complaints.columns, topic.alias("topic"))
         .withColumn("topic_terms", F.coalesce(F.get(F.lit(labels), "topic"), F.lit("")))
     )

@@ -32,15 +32,20 @@ class Wordings(NamedTuple):
     complaints: int
 
 
-def known_terms(vocabulary: dict[str, int]) -> Column:
-    """The sorted ``terms`` that are in a vocabulary."""
-    return F.sort_array(F.filter("terms", lambda term: term.isin(list(vocabulary))))
+def known_terms(terms: Column | str, vocabulary: dict[str, int]) -> Column:
+    """Those terms that are in a vocabulary, sorted."""
+    return F.sort_array(F.filter(terms, lambda term: term.isin(list(vocabulary))))
 
 
-def collect_wordings(complaints: DataFrame, *within: str) -> Wordings:
-    """Group complaints by the recurring ones of their ``terms``, and by any further columns."""
+def collect_wordings(complaints: DataFrame, terms: Column, *within: str) -> Wordings:
+    """Group complaints by the recurring terms of their text, and by any further columns.
+
+    Args:
+        terms: The terms of a ``description``. They are worked out once for equal texts.
+    """
+    distinct = complaints.groupBy("description", *within).agg(F.count("*").alias("weight"))
     texts, total = materialize_measuring(
-        complaints.groupBy("terms", *within).agg(F.count("*").alias("weight")),
+        distinct.select(terms.alias("terms"), *within, "weight"),
         F.zeroifnull(F.sum("weight")),
         "texts",
     )
@@ -51,7 +56,7 @@ def collect_wordings(complaints: DataFrame, *within: str) -> Wordings:
         .where(F.col("complaints") >= max(2, MIN_TERM_SHARE * total))
     )
     vocabulary = dict(recurring.orderBy(F.desc("complaints"), "term").take(MAX_TERMS))
-    rows = texts.groupBy(known_terms(vocabulary).alias("terms"), *within).agg(
+    rows = texts.groupBy(known_terms("terms", vocabulary).alias("terms"), *within).agg(
         F.sum("weight").cast("double").alias("weight")
     )
     return Wordings(materialize(rows, "wordings"), vocabulary, total)

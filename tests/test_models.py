@@ -111,6 +111,12 @@ def test_rejection_scores_ignore_case_padding_and_held_out_statuses(spark, sampl
     assert sorted(score for (score,) in rows_of(other, "score")) == pytest.approx(expected)
 
 
+def test_a_stored_rejection_model_scores_new_complaints(spark, awkward_dir, folder):
+    held_out = rejections.complaint_rejection_model(spark, awkward_dir, model_dir=folder)
+    again = rejections.score_complaints(held_out.select("description"), folder)
+    assert_same_scores(held_out, again, "description")
+
+
 def test_factors_reproduce_every_marginal_total(spark, data_dir):
     cells_sql = f"""
     SELECT age // 10 * 10, sizeoffamily, sum(policies)::BIGINT, sum(claims_by_policy)::BIGINT
