@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskledger.cli.options import Commands, add_command, add_rules, rules_of
 from riskledger.jobs.claim_risk import run_claim_risk
 from riskledger.jobs.customer_policies import TABLE_NAME, run_customer_policies
+from riskledger.jobs.exchange import export_transactions, import_transactions
 from riskledger.jobs.generate import run_generate
 from riskledger.jobs.loading import run_load
 from riskledger.jobs.merging import run_payment_merge, run_policy_upsert
@@ -15,15 +16,17 @@ from riskledger.jobs.refresh import TransactionStore
 from riskledger.jobs.transactions import run_transactions
 from riskledger.jobs.word_statistics import run_word_statistics
 from riskledger.operators.synthesis import LookupList, literal_list
+from riskledger.operators.transactions import build_transactions
 from riskledger.sources.descriptions import BASE_CUSTOMERS, read_description
 from riskledger.sources.exports import file_name, read_numbered_lines
 from riskledger.sources.records import PARQUET, RECORD_FORMATS
 from riskledger.sources.schemas import BOOK_TABLES
 from riskledger.sources.standard_book import SAMPLE_DOMAINS, SAMPLE_NAMES, STANDARD_BOOK
-from riskledger.sources.tables import read_book, read_events, read_table
+from riskledger.sources.tables import read_book, read_events, read_table, table_path
 
 EXPORT_DIR = "folder of the raw <table>.csv files"
 DATA_DIR = "folder of the stored tables"
+EXCHANGE_DIR = "folder whose subfolder transactions holds the sequence files"
 
 
 def transactions(spark: SparkSession, args: Namespace) -> None:
@@ -41,6 +44,22 @@ def customer_policies(spark: SparkSession, args: Namespace) -> None:
     run_customer_policies(spark, args.data_dir, args.work_dir, rules_of(args), args.table)
 
 
+def export_records(spark: SparkSession, args: Namespace) -> None:
+    """Write the transactions of the stored tables as sequence files, for older jobs."""
+    book = read_book(spark, args.data_dir)
+    export_transactions(build_transactions(book, args.payment_threshold), args.exchange_dir)
+
+
+def import_records(spark: SparkSession, args: Namespace) -> None:
+    """Read sequence files of packed transactions into typed columns."""
+    import_transactions(spark, args.exchange_dir).write.parquet(args.output)
+
+
+def number_lines(spark: SparkSession, args: Namespace) -> None:
+    """Store text files as a table of numbered lines, for the reports on deliveries and words."""
+    read_numbered_lines(spark, args.files).write.parquet(table_path(args.data_dir, args.table))
+
+
 def word_statistics(spark: SparkSession, args: Namespace) -> None:
     """Count the words of text files, store the counts, and tell how many words there are."""
     print(f"Distinct words: {run_word_statistics(spark, args.corpus, args.output)}")
@@ -108,6 +127,17 @@ def add_commands(commands: Commands) -> None:
     command.add_argument("--table", default=TABLE_NAME, help="default: %(default)s")
     add_rules(command)
 
+    paths = {"data_dir": DATA_DIR, "exchange_dir": EXCHANGE_DIR}
+    command = add_command(commands, "export-transactions", export_records, **paths)
+    add_rules(command, "payment_threshold")
+
+    paths = {"exchange_dir": EXCHANGE_DIR, "output": "new Parquet folder for the transactions"}
+    add_command(commands, "import-transactions", import_records, **paths)
+
+    command = add_command(commands, "number-lines", number_lines, data_dir=DATA_DIR)
+    command.add_argument("table", choices=("csv_lines", "text_lines"))
+    command.add_argument("files", nargs="+", help="text files, or folders of their parts")
+
     paths = {"corpus": "text file or folder", "output": "new folder for the counts"}
     add_command(commands, "word-statistics", word_statistics, **paths)
 

@@ -74,6 +74,11 @@ def stream_words(spark: SparkSession, args: Namespace) -> None:
     _run(BatchWordCounts(lines, args.output, args.interval), args)
 
 
+def stream_payments(spark: SparkSession, args: Namespace) -> None:
+    """Load the raw payment files dropped into a folder, without copies and unreadable lines."""
+    _run(PaymentIngest(folder_lines(spark, args.folder), args.output), args)
+
+
 def stream_tables(spark: SparkSession, args: Namespace) -> None:
     """Follow the files added to the tables of a data folder with one of the streaming jobs."""
     _run(_table_job(spark, args), args)
@@ -92,6 +97,9 @@ def add_commands(commands: Commands) -> None:
     source.add_argument("--socket", metavar="HOST:PORT", help="peer that sends lines")
     _add_run_options(command)
 
+    dropped = "folder into which payment files are dropped"
+    _add_run_options(add_command(commands, "stream-payments", stream_payments, folder=dropped))
+
     command = add_command(commands, "stream", stream_tables)
     command.add_argument("job", choices=TABLE_STREAMS)
     command.add_argument("data_dir", help="folder of the stored tables")

@@ -7,8 +7,8 @@ from riskledger.cli.streams import TABLE_STREAMS
 from riskledger.sources.commits import CommitTable
 from riskledger.sources.outputs import read_csv
 from riskledger.sources.tables import read_table
-from tests.support import rows_of, write_export, write_tables
-from tests.worked_example import TABLES
+from tests.support import in_order, rows_of, write_export, write_tables
+from tests.worked_example import TABLES, TRANSACTIONS
 
 
 def run(command):
@@ -48,6 +48,25 @@ def test_merges_and_increments_reach_the_stored_tables(spark, tmp_path):
     ]
 
 
+def test_transactions_survive_an_exchange(spark, tmp_path):
+    run(f"export-transactions {write_tables(tmp_path / 'data', **TABLES)} {tmp_path}/exchange")
+    run(f"import-transactions {tmp_path}/exchange {tmp_path}/back")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/back").drop("record")) == in_order(TRANSACTIONS)
+
+
+def test_a_raw_file_can_be_audited_and_streamed(spark, tmp_path):
+    export = write_export(tmp_path / "export", payments=["PAY-1,P1,,,", "PAY-1,P1,,,", "PAY-2"])
+    run(f"number-lines {tmp_path}/data csv_lines {export}/payments.csv")
+    run(f"report csv_line_audit {tmp_path}/data --output {tmp_path}/audit")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/audit").drop("file_name")) == [
+        ("complete", 2, 2),
+        ("header", 1, 1),
+        ("short", 1, 4),
+    ]
+    run(f"stream-payments {export} {tmp_path}/loaded --drain")
+    assert rows_of(read_table(spark, f"{tmp_path}/loaded", "payments"), "paymentid") == [("PAY-1",)]
+
+
 def test_words_at_rest_and_in_a_stream(spark, tmp_path, capsys):
     (tmp_path / "text").mkdir()
     (tmp_path / "text" / "play.txt").write_text("to be or not to be\n")

@@ -80,8 +80,8 @@ def test_foreign_sequence_files_are_read_and_screened(spark, folder):
 
 def test_word_statistics_lose_no_word(spark, tmp_path):
     corpus, output = tmp_path / "play.txt", str(tmp_path / "counts")
-    corpus.write_text('to be or  not to be\n\na\tb "\\ ﻿x 7\n', encoding="utf-8")
-    counts = {"": 2, "be": 2, "not": 1, "or": 1, "to": 2, "a\tb": 1, '"\\': 1, "﻿x": 1, "7": 1}
+    corpus.write_text('to be or  not to be\n\na\tb "\\ \ufeffx 7\n', encoding="utf-8")
+    counts = {"": 2, "be": 2, "not": 1, "or": 1, "to": 2, "a\tb": 1, '"\\': 1, "\ufeffx": 1, "7": 1}
     assert run_word_statistics(spark, str(corpus), output) == len(counts)
     assert dict(rows_of(read_word_counts(spark, output))) == counts
     with pytest.raises(FileExistsError):
