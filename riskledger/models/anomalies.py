@@ -16,10 +16,9 @@ from riskledger.functions.text import fold_ascii
 from riskledger.operators.claims import with_cover_verdict
 from riskledger.operators.customers import AGES, profiles
 from riskledger.operators.risk import payments_so_far
-from riskledger.operators.sequences import KeyedSequence
 from riskledger.operators.skew import split_join
 from riskledger.sources.schemas import BIGINT, TEXT
-from riskledger.sources.scratch import materialize
+from riskledger.sources.scratch import materialize, materialize_counting
 from riskledger.sources.tables import read_tables
 
 # Scores are added up as whole millionths of a bit, so that equal circumstances tie exactly.
@@ -96,8 +95,7 @@ def rank_anomalies(described: DataFrame) -> DataFrame:
 
     Rank 1 is the most unusual; rows with equal scores share a rank.
     """
-    described = materialize(described, "circumstances")
-    claims = described.count()
+    described, claims = materialize_counting(described, F.lit(True), "circumstances")
     classes = described.select(F.explode("circumstances")).groupBy("col").count().collect()
     surprise = {text: int(math.log2(claims / size) * _UNITS_PER_BIT) for text, size in classes}
     units_of = F.map_from_arrays(
@@ -106,19 +104,17 @@ def rank_anomalies(described: DataFrame) -> DataFrame:
     units = F.transform("circumstances", lambda text: units_of[text])
     scored = described.withColumn("units", units).select(
         *described.drop("circumstances").columns,
-        F.aggregate("units", F.lit(0).cast("long"), lambda total, one: total - one).alias("order"),
+        F.aggregate("units", F.lit(0).cast("long"), lambda total, one: total + one).alias("units"),
         F.array_max(F.arrays_zip("units", "circumstances")).circumstances.alias("main_reason"),
     )
 
-    levels = materialize(scored.groupBy("order").count().withColumn("all", F.lit(0)), "levels")
-    ranks = (
-        KeyedSequence(levels, "all", ["order"])
-        .scan(levels, totals={"through": F.col("count")})
-        .select("order", (F.col("through") - F.col("count") + 1).alias("anomaly_rank"))
-    )
-    return split_join(scored, ranks, "order").select(
+    # There are no more distinct scores than combinations of classes, however many claims there are.
+    through = F.sum("count").over(Window.orderBy(F.desc("units")))
+    levels = scored.groupBy("units").count()
+    ranks = levels.select("units", (through - F.col("count") + 1).alias("anomaly_rank"))
+    return split_join(scored, materialize(ranks, "ranks"), "units").select(
         *described.drop("circumstances").columns,
-        (-F.col("order") / _UNITS_PER_BIT).alias("anomaly_score"),
+        (F.col("units") / _UNITS_PER_BIT).alias("anomaly_score"),
         "anomaly_rank",
         "main_reason",
     )
