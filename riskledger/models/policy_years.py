@@ -26,6 +26,9 @@ PLAUSIBLE = {
 }
 TRAITS = (*PLAUSIBLE, "male")
 
+# Examples are alike if their traits round to the same whole number, and their history to this.
+HISTORY_STEP = 0.25
+
 # A payment history starts out as if it had these, so that a short one is not taken at face value.
 PRIOR_INVALID_PAYMENTS = 0.3
 PRIOR_PAYMENTS = 4
@@ -57,21 +60,39 @@ def _earlier(aggregate: Column, years_back: int = Window.unboundedPreceding) ->
     return F.coalesce(aggregate.over(years), F.lit(0))
 
 
+def _merge_examples(panel: DataFrame, history: list[Column], outcome: str, year: int) -> DataFrame:
+    """The mean ``features`` and the ``weight`` of examples that are alike; unknown features are 0.
+
+    The passes of the fit then cover a table that stops growing with the book. Each example of
+    ``year`` stays alone, and only those keep their ``policyid``.
+    """
+    traits = [F.zeroifnull(name) for name in TRAITS]
+    history = [F.zeroifnull(feature.cast("double")) for feature in history]
+    cell = [*map(F.rint, traits), *[F.rint(feature / HISTORY_STEP) for feature in history]]
+    own_id = F.when(F.col("year") == year, F.col("policyid")).alias("policyid")
+    return (
+        panel.groupBy(own_id, outcome, *cell)
+        .agg(
+            F.array(*map(F.avg, traits + history)).alias("features"),
+            F.count("*").cast("double").alias("weight"),
+        )
+        .select("policyid", outcome, "features", "weight")
+    )
+
+
 def _backtest_year(
-    panel: DataFrame, features: list[Column], outcome: str, year: int, folder: str
+    panel: DataFrame, history: list[Column], outcome: str, year: int, folder: str
 ) -> Backtest:
-    """Learn from the panel's years before ``year``, and score that one. Unknown features are 0."""
-    names = [f"feature_{at}" for at in range(len(features))]
-    values = [feature.cast("double").alias(name) for feature, name in zip(features, names)]
-    examples = materialize(panel.select("policyid", "year", outcome, *values), "examples")
-    vector = array_to_vector(F.array(*[F.coalesce(name, F.lit(0.0)) for name in names]))
-    past = examples.where(F.col("year") < year).withColumns(
-        {"label": F.col(outcome).cast("double"), "weight": F.lit(1.0)}
-    )
+    """Learn from the ``TRAITS`` and history of the years before ``year``, and score that one."""
+    examples = materialize(_merge_examples(panel, history, outcome, year), "examples")
+    is_past = F.col("policyid").isNull()
+    past = examples.where(is_past).withColumn("label", F.col(outcome).cast("double"))
+    blank = F.array_repeat(F.lit(0.0), len(TRAITS) + len(history))
+    vector = array_to_vector(F.coalesce("features", blank)).alias("features")
     return backtest(
         LogisticRegression(regParam=1e-4, tol=1e-5),
-        with_prior(past).select("label", "weight", vector.alias("features")),
-        examples.where(F.col("year") == year).select("policyid", outcome, vector.alias("features")),
+        with_prior(past).select("label", "weight", vector),
+        examples.where(~is_past).select("policyid", outcome, vector),
         outcome,
         folder,
     )
@@ -97,7 +118,7 @@ def backtest_claim_propensity(
     )
     # The second logarithm keeps a group policy's thousands of claims from dominating the fit.
     history = [F.log1p(F.log1p("earlier")), F.col("earlier") > 0, F.log(F.col("year") - start)]
-    return _backtest_year(panel, [*map(F.col, TRAITS), *history], "claimed", year, folder)
+    return _backtest_year(panel, history, "claimed", year, folder)
 
 
 def claim_propensity_model(
@@ -144,7 +165,7 @@ def backtest_missed_payments(
         F.when(policy_age == 1, year_gone_at_start),
         F.when(policy_age == F.col("tenure"), 1 - year_gone_at_start),
     ]
-    return _backtest_year(panel, [*map(F.col, TRAITS), *history], "missed", year, folder)
+    return _backtest_year(panel, history, "missed", year, folder)
 
 
 def missed_payment_model(
