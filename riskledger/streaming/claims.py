@@ -104,12 +104,12 @@ class ComplaintMatcher(StreamJob):
             return
         # Constant bounds let the scan skip the files of all other days.
         start, end = (first_day_of_period(at, self._within_days) for at in (first - 1, last + 2))
-        history = self._events.read().where((day >= start) & (day < end)).withColumn("period", period)
+        history = self._events.read().where((day >= start) & (day < end))
 
         def near_arrivals(kind: str, periods_back: int) -> DataFrame:
             periods = F.explode(F.sequence(period - periods_back, period + 1)).alias("period")
             touched = arrived.select("policyid", periods).distinct()
-            own = history.where(F.col("kind") == kind)
+            own = history.where(F.col("kind") == kind).withColumn("period", period)
             return split_join(own, touched, ["policyid", "period"], "left_semi")
 
         # A claim reaches into the next period, and a complaint looks back into the previous one.

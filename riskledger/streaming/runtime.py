@@ -30,6 +30,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.queries: list[StreamingQuery] = []
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -43,30 +44,34 @@ class StreamJob(ABC):
         return f"{self.folder}/checkpoints/{name}"
 
     def start(self, trigger_seconds: int) -> list[StreamingQuery]:
-        """Look for new rows every so many seconds, until the returned queries are stopped."""
-        return self._launch(processingTime=f"{trigger_seconds} seconds")
+        """Look for new rows every so many seconds, until the job is stopped."""
+        self._launch(processingTime=f"{trigger_seconds} seconds")
+        return self.queries
 
     def drain(self) -> DataFrame:
         """Work off the rows that have arrived, stop, and return the result."""
-        queries = self._launch(availableNow=True)
         try:
-            for query in queries:
+            self._launch(availableNow=True)
+            for query in self.queries:
                 query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
-        self.after_drain(queries)
+            self.stop()
+        self.after_drain()
         return self.result()
 
-    def after_drain(self, queries: list[StreamingQuery]) -> None:
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+    def after_drain(self) -> None:
         """Work that a job has left once its queries have ended."""
 
-    def _launch(self, **trigger: bool | str) -> list[StreamingQuery]:
+    def _launch(self, **trigger: bool | str) -> None:
+        writers, self.queries = self.writers(), []
         with _state_on_disk(self.spark):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name))
-                for name, writer in self.writers().items()
-            ]
+            for name, writer in writers.items():
+                query = writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name))
+                self.queries.append(query)
 
 
 @contextmanager

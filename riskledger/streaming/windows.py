@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from riskledger.operators.words import count_words, top_words
 from riskledger.sources import filesystem
@@ -25,7 +25,7 @@ class WindowedWords(StreamJob):
 
     A window is stored in ``closed`` once, when the watermark passes it. When the stream is drained,
     the windows still open are copied from the state to ``still_open``. The result is then whole,
-    and the job can yet be resumed.
+    and the job can yet be resumed. A row that comes too late for its window stops the job.
 
     Args:
         counts: A streaming count by ``window`` and ``word``.
@@ -43,12 +43,14 @@ class WindowedWords(StreamJob):
         return counts.select(F.col("window.start").alias("window_start"), "word", "word_count")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"windows": commit_batches(self._counts, self.closed, self.report)}
+        def report_if_whole(counts: DataFrame) -> DataFrame:
+            self._require_order()
+            return self.report(counts)
 
-    def after_drain(self, queries: list[StreamingQuery]) -> None:
-        steps = [step for query in queries for step in query.recentProgress]
-        if any(state.numRowsDroppedByWatermark for step in steps for state in step.stateOperators):
-            raise OutOfOrderError("rows missed their windows; replay with more disorder_seconds")
+        return {"windows": commit_batches(self._counts, self.closed, report_if_whole)}
+
+    def after_drain(self) -> None:
+        self._require_order()
         checkpoint = self.checkpoint("windows")
         if filesystem.list_names(self.spark, f"{checkpoint}/commits"):
             state = self.spark.read.format("statestore").load(checkpoint)
@@ -60,6 +62,11 @@ class WindowedWords(StreamJob):
         closed_since = F.col("window_start") <= closed.agg(F.max("window_start")).scalar()
         return closed.union(self.still_open.read().where(~closed_since.eqNullSafe(True)))
 
+    def _require_order(self) -> None:
+        steps = [step for query in self.queries for step in query.recentProgress]
+        if any(state.numRowsDroppedByWatermark for step in steps for state in step.stateOperators):
+            raise OutOfOrderError("rows missed their windows; replay with more disorder_seconds")
+
 
 class EventTimeWordCounts(WindowedWords):
     """Word counts in tumbling windows of ``sent_at``.

@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from riskledger.operators.risk import policy_risks
 from riskledger.plans.risk import SCORE_INPUTS
@@ -176,6 +177,18 @@ def test_a_line_for_a_closed_window_is_not_lost_silently(spark, folder):
         drain_event_time(spark, folder, timed_line("overtaken", 0, 0))
 
 
+def test_a_running_job_stops_after_such_a_line_too(spark, folder):
+    job = drain_event_time(spark, folder, timed_line("first", 600, 0))
+    write_tables(f"{folder}/data", stream_lines=[timed_line("overtaken", 0, 0)])
+    write_tables(f"{folder}/data", stream_lines=[timed_line("next", 900, 0)])
+    counting, _ = job.start(trigger_seconds=1)
+    try:
+        with pytest.raises(StreamingQueryException, match="missed their windows"):
+            counting.awaitTermination(60)
+    finally:
+        job.stop()
+
+
 def test_bad_payment_lines_go_to_quarantine(spark, folder):
     # These lines are corrupted on purpose, for this test.
     bad = {",P1,,,": "no_id", "PAY-2,P1": "short", "PAY-3,P1,,,2021-02-30": "bad_date"}
