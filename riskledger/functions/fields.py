@@ -15,6 +15,13 @@ def split_fields(line: Column) -> Column:
     return F.split(line, FIELD_SEPARATOR)
 
 
+def has_fields(line: Column, least: int) -> Column:
+    """Whether a line has so many fields, without splitting it."""
+    if least <= 1:
+        return F.lit(True)
+    return F.substring_index(line, FIELD_SEPARATOR, least - 1) != line
+
+
 def is_data_line(line: Column, header: Column | str) -> Column:
     """False for the header, its repeats, any fragment of it and the empty line."""
     return ~F.lit(header).contains(line)

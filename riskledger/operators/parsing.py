@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
 
-from riskledger.functions.fields import parse_value, split_fields, year_text
+from riskledger.functions.fields import has_fields, parse_value, split_fields, year_text
 from riskledger.sources.schemas import BIGINT, SCHEMAS, id_column
 
 
@@ -58,11 +58,9 @@ def parse_table(lines: DataFrame, table: str) -> DataFrame:
 def pick_fields(lines: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """Some columns of a table as raw text, empty text included; ``short`` if one is missing."""
     needed = 1 + max(SCHEMAS[table].names.index(column) for column in columns)
-    return _with_fields(lines).select(
-        *lines.columns,
-        *[_field(table, column).alias(column) for column in columns],
-        F.when(F.size("fields") < needed, "short").alias("reject_reason"),
-    )
+    checked = lines.withColumn("reject_reason", F.when(~has_fields(F.col("line"), needed), "short"))
+    values = {column: _field(table, column) for column in columns}
+    return _with_fields(checked).withColumns(values).drop("fields")
 
 
 def parse_terms(lines: DataFrame) -> DataFrame:

@@ -240,9 +240,8 @@ def backfill_risk(
         )
         .where(F.col("first") <= rules.as_of_year)
     )
-    outlooks = with_outlook(
-        split_join(terms.where(is_scorable()), lives, "policyid"), rules, F.sequence("first", "last")
-    )
+    scorable = split_join(terms.where(is_scorable()), lives, "policyid")
+    outlooks = with_outlook(scorable, rules, F.sequence("first", "last"))
     yearly = payments_so_far(
         payments,
         outlooks.withColumnRenamed("year", "period"),

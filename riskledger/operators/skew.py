@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskledger.sources.scratch import materialize
+
 _COPIES_PER_BLOCK = 1024
 
 
@@ -36,7 +38,8 @@ def possibly_recurring(rows: DataFrame, *columns: str) -> DataFrame:
     """
     hashed = rows.withColumn("_digest", F.xxhash64(*columns))
     recurring = hashed.groupBy("_digest").count().where(F.col("count") > 1)
-    return split_join(hashed, recurring, "_digest", "left_semi").drop("_digest")
+    digests = materialize(recurring.select("_digest"), "recurring")
+    return split_join(hashed, digests, "_digest", "left_semi").drop("_digest")
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

@@ -26,7 +26,8 @@ def test_raw_files_and_loaded_tables_give_the_same_customer_policies(spark, tmp_
     run(f"report customer_policies {data} --as-of-year 2022 --output {tmp_path}/report")
 
     published = spark.table("from_the_shell")
-    assert published.count() == 200 and rows_of(published.select("risk").distinct()) == [(-1,), (1,)]
+    assert published.count() == 200
+    assert rows_of(published.select("risk").distinct()) == [(-1,), (1,)]
     exported = read_csv(spark, f"{export}/customer_policies", published.schema)
     assert rows_of(exported) == rows_of(published)
     assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == rows_of(published)

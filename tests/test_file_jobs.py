@@ -16,7 +16,8 @@ from tests.worked_example import CUSTOMER_POLICIES, RAW_LINES, RECORDS, RULES, T
 
 
 def export_with(folder, **more):
-    return write_export(folder, **{name: RAW_LINES[name] + more.get(name, []) for name in RAW_LINES})
+    files = {table: lines + more.get(table, []) for table, lines in RAW_LINES.items()}
+    return write_export(folder, **files)
 
 
 def quarantined(spark, folder, job):
@@ -26,7 +27,8 @@ def quarantined(spark, folder, job):
 @pytest.mark.parametrize("record_format", RECORD_FORMATS)
 def test_both_stages_give_the_worked_example(spark, folder, record_format):
     export_with(folder, **{table: [header(table), "", "id,"] for table in RAW_LINES})
-    assert rows_of(run_transactions(spark, folder, record_format=record_format)) == in_order(RECORDS)
+    records = run_transactions(spark, folder, record_format=record_format)
+    assert rows_of(records) == in_order(RECORDS)
     scored = run_claim_risk(spark, folder, RULES, record_format)
     assert rows_of(scored) == in_order(CUSTOMER_POLICIES)
     for part in Path(folder, "customer_policies").glob("part-*"):
@@ -74,7 +76,8 @@ def test_foreign_sequence_files_are_read_and_screened(spark, folder):
     records = ["None; None;2;None;None", "P;C;many;None;None", "P;C"]
     entries = spark.sparkContext.parallelize([(record, 1) for record in records], 5)
     entries.saveAsSequenceFile(f"{folder}/transactions")
-    assert rows_of(import_transactions(spark, folder)) == [(records[0], "None", " None", 2, None, None)]
+    imported = import_transactions(spark, folder)
+    assert rows_of(imported) == [(records[0], "None", " None", 2, None, None)]
     assert [row[2] for row in quarantined(spark, folder, "import")] == ["field_count", "bad_number"]
 
 

@@ -198,7 +198,8 @@ def test_a_planted_fraud_ranks_first_with_its_reason(spark, folder):
         payments=[(f"PAY-{number}", number, "", "received", start) for number in ids],
         claims=[*planted, *map(usual_claim, ids[2:])],
     )
-    first, second, *rest = anomalies.claim_anomaly_scores(spark, folder).sort("anomaly_rank").collect()
+    ranked = anomalies.claim_anomaly_scores(spark, folder).sort("anomaly_rank")
+    first, second, *rest = ranked.collect()
     assert (first.claimid, first.main_reason) == ("fraud", "days since policy start: under 14")
     assert (second.claimid, second.main_reason) == ("careless", "type and police report: theft, no")
     assert len(rest) == 198 and max(row.anomaly_score for row in rest) < 2

@@ -90,7 +90,8 @@ def test_csv_keeps_null_empty_and_odd_text_apart(spark, folder):
 
 def test_export_lines_are_written_as_they_are(spark, folder):
     lines = ['1,"quoted", padded ', "#2,back\\slash", ","]
-    append_export(spark.createDataFrame(zip(lines), ["line"]).coalesce(1), folder, "t", ["a", "b.c"])
+    rows = spark.createDataFrame(zip(lines), ["line"]).coalesce(1)
+    append_export(rows, folder, "t", ["a", "b.c"])
     (part,) = Path(folder, "t.csv").glob("part-*")
     assert part.read_text().splitlines() == ["a,b.c", *lines]
 

@@ -25,7 +25,9 @@ def stored_rows(table, data_dir):
 
 
 def listed(name, data_dir):
-    sql = f"SELECT list(trim(line, ' ') ORDER BY line_id) FROM lookup_lines WHERE list_name = '{name}'"
+    sql = f"""
+    SELECT list(trim(line, ' ') ORDER BY line_id) FROM lookup_lines WHERE list_name = '{name}'
+    """
     return sql_rows(sql, data_dir)[0][0]
 
 
@@ -57,7 +59,7 @@ def test_customer_names_and_addresses_come_from_the_lists(spark, data_dir):
     for number, row in customers.items():
         allowed = [" ".join([names[number]] * 3)] if number < len(names) else mixed
         mailbox, domain = row.emailid.split("@")
-        assert any((row.fullname, mailbox) == (full[:15], full.replace(" ", "")) for full in allowed)
+        assert (row.fullname, mailbox) in {(full[:15], full.replace(" ", "")) for full in allowed}
         assert domain in domains and row.uniqueid == f"AAD-{number}"
         assert re.fullmatch(r"\d{3}-\d{3}-\d{4}", row.phonenos)
 

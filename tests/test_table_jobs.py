@@ -92,7 +92,8 @@ def test_a_load_quarantines_and_can_be_rerun(spark, folder):
 
     for _ in range(2):
         run_load(lines, ["policies"], folder, "monday")
-    assert rows_of(read_table(spark, folder, "policies")) == [("P1", "C1", 1, 2, 3, date(2020, 1, 1))]
+    loaded = read_table(spark, folder, "policies")
+    assert rows_of(loaded) == [("P1", "C1", 1, 2, 3, date(2020, 1, 1))]
     assert rows_of(load_quarantine(spark, folder).read()) == [
         ("policies.csv", 3, "P2,C1,1,2,3,someday", "bad_date")
     ]
