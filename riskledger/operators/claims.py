@@ -131,6 +131,30 @@ def develop_cohorts(policies: DataFrame, claims: DataFrame, as_of_year: int) ->
     )
 
 
+def project_outstanding(triangle: DataFrame, as_of_year: int) -> DataFrame:
+    """The claims that each cohort of a development triangle has yet to bring, by chain ladder.
+
+    From each year to the next, a cohort's claims are taken to grow as those of all older cohorts
+    did together. Nothing is projected beyond the age of the oldest.
+    """
+    triangle = materialize(triangle, "triangle")
+    year_before = F.col("cumulative_claims") - F.col("claim_count")
+    later = Window.orderBy("development_year").rowsBetween(1, Window.unboundedFollowing)
+    growth = (
+        triangle.groupBy("development_year")
+        .agg(F.try_divide(F.sum("cumulative_claims"), F.sum(year_before)).alias("step"))
+        .withColumn("development_factor", F.coalesce(F.product("step").over(later), F.lit(1.0)))
+    )
+    latest = triangle.where(F.col("start_year") + F.col("development_year") == as_of_year)
+    return latest.join(growth, "development_year").select(
+        "start_year",
+        "policy_count",
+        F.col("cumulative_claims").alias("claims_so_far"),
+        "development_factor",
+        (F.col("cumulative_claims") * (F.col("development_factor") - 1)).alias("claims_to_come"),
+    )
+
+
 def route_claims(claims: DataFrame, policy_risks: DataFrame) -> DataFrame:
     """Each claim with its policy's ``risk`` and the ``route`` that follows from it."""
     route = (

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskledger.functions.payments import is_invalid_payment
+from riskledger.functions.payments import is_invalid_payment, is_unfair
 from riskledger.functions.sketches import distinct_sketch
 from riskledger.operators.claims import anniversary
+from riskledger.operators.risk import policy_outlooks
 from riskledger.operators.sequences import KeyedSequence
 from riskledger.operators.skew import split_join
+from riskledger.operators.transactions import LINK_KEY, count_payments
+from riskledger.rules import RiskRules
 from riskledger.sources.scratch import materialize
 
 
@@ -52,6 +55,21 @@ def find_missed_streaks(payments: DataFrame) -> DataFrame:
     )
 
 
+def find_unmarked_defaulters(
+    customers: DataFrame, policies: DataFrame, payments: DataFrame, rules: RiskRules
+) -> DataFrame:
+    """Known policies with too many invalid payments to be marked unfair.
+
+    They are scored like policies that never missed one; ``risk_if_marked`` shows what that hides.
+    """
+    total, invalid = F.col("total_payments"), F.col("invalid_payments")
+    unmarked = count_payments(payments).where(
+        (invalid > 0) & ~is_unfair(total, invalid, rules.payment_threshold)
+    )
+    scored = unmarked.join(policy_outlooks(customers, policies, rules), "policyid")
+    return scored.withColumnsRenamed({"fair_risk": "risk", "unfair_risk": "risk_if_marked"})
+
+
 def find_arrears(policies: DataFrame, payments: DataFrame, as_of_year: int) -> DataFrame:
     """Distinct policy terms with completed policy years in which no valid payment came in.
 
@@ -95,12 +113,8 @@ def find_arrears(policies: DataFrame, payments: DataFrame, as_of_year: int) -> D
     )
 
 
-def estimate_retention(policies: DataFrame, payments: DataFrame, as_of_year: int) -> DataFrame:
-    """Kaplan-Meier estimate of the share of each start-year cohort that is still paying.
-
-    A policy lapses in the year after its last valid payment. One whose term ends first, or that
-    reaches the as-of year, leaves the cohort without lapsing.
-    """
+def paying_lives(policies: DataFrame, payments: DataFrame, as_of_year: int) -> DataFrame:
+    """Per policy id that can lapse: ``start_year``, ``tenure`` and the year it ``last_paid``."""
     terms = policies.groupBy("policyid").agg(
         F.year(F.min("startdate")).alias("start_year"), F.max("tenure").alias("tenure")
     )
@@ -110,14 +124,22 @@ def estimate_retention(policies: DataFrame, payments: DataFrame, as_of_year: int
         .groupBy("policyid")
         .agg(F.year(F.max("datetime")).alias("last_paid"))
     )
+    can_lapse = F.col("start_year").isNotNull() & (F.col("tenure") > 1)
+    return terms.where(can_lapse).join(last_paid, "policyid")
+
+
+def estimate_retention(lives: DataFrame, as_of_year: int) -> DataFrame:
+    """Kaplan-Meier estimate of the share of each cohort of ``paying_lives`` that is still paying.
+
+    A policy lapses in the year after its last valid payment. One whose term ends first, or that
+    reaches the as-of year, leaves the cohort without lapsing.
+    """
     lapse_year = F.col("last_paid") - F.col("start_year") + 1
     observed = F.least(lapse_year, F.col("tenure") - 1, as_of_year - F.col("start_year"))
     lapses_now = F.col("lapse_year") == F.col("years_since_start")
     so_far = Window.partitionBy("start_year").orderBy("years_since_start")
     return (
-        terms.where(F.col("start_year").isNotNull() & (F.col("tenure") > 1))
-        .join(last_paid, "policyid")
-        .groupBy("start_year", lapse_year.alias("lapse_year"), observed.alias("observed"))
+        lives.groupBy("start_year", lapse_year.alias("lapse_year"), observed.alias("observed"))
         .count()
         .where(F.col("observed") >= 1)
         .withColumn("years_since_start", F.explode(F.sequence(F.lit(1), "observed")))
@@ -130,6 +152,38 @@ def estimate_retention(policies: DataFrame, payments: DataFrame, as_of_year: int
     )
 
 
+def estimate_future_premium(
+    customers: DataFrame, policies: DataFrame, payments: DataFrame, as_of_year: int
+) -> DataFrame:
+    """Per known customer: the premium still to fall due on policies that paid in the as-of year.
+
+    ``expected_premium`` lets each of them lapse in every further year as often as the whole book's
+    policies have so far.
+    """
+    lives = materialize(paying_lives(policies, payments, as_of_year), "lives")
+    lapse_rate = F.sum("lapsed") / F.sum("at_risk")
+    stays = 1 - (estimate_retention(lives, as_of_year).agg(lapse_rate).first()[0] or 0.0)
+
+    years_left = F.col("start_year") + F.col("tenure").cast("long") - 1 - as_of_year
+    years_paid = years_left if stays == 1 else stays * (1 - F.pow(stays, years_left)) / (1 - stays)
+    running = lives.where((F.col("last_paid") == as_of_year) & (years_left > 0))
+    holdings = (
+        policies.where(F.col("premium") > 0)
+        .groupBy(*LINK_KEY)
+        .agg(F.max("premium").alias("premium"))
+    )
+    return (
+        split_join(holdings, running, "policyid")
+        .groupBy("customerid")
+        .agg(
+            F.count("*").alias("running_policies"),
+            F.sum(F.col("premium") * years_left).alias("contracted_premium"),
+            F.sum(F.col("premium") * years_paid.cast("double")).alias("expected_premium"),
+        )
+        .join(customers.select("customerid").distinct(), "customerid")
+    )
+
+
 def estimate_paying_policies(payments: DataFrame) -> DataFrame:
     """Distinct paying policies per month, trailing year and to date, from one sketch a month."""
     by_month = Window.orderBy(F.year("month_start") * 12 + F.month("month_start"))

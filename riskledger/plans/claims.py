@@ -88,6 +88,30 @@ GROUP BY start_year, development_year, policy_count
 """
 
 
+def outstanding_claims(
+    spark: SparkSession, data_dir: str, rules: RiskRules = REPORTING_RULES
+) -> DataFrame:
+    """How many more claims each start-year cohort can be expected to bring, for reserving."""
+    triangle = claim_development_triangle(spark, data_dir, rules)
+    return claims.project_outstanding(triangle, rules.as_of_year)
+
+
+OUTSTANDING_CLAIMS_SQL = f"""
+WITH triangle AS ({CLAIM_DEVELOPMENT_TRIANGLE_SQL}), steps AS (
+    SELECT old.development_year AS from_year,
+        sum(new.cumulative_claims) / nullif(sum(old.cumulative_claims), 0) AS step
+    FROM triangle old JOIN triangle new
+        ON new.start_year = old.start_year AND new.development_year = old.development_year + 1
+    GROUP BY from_year
+)
+SELECT start_year, policy_count, cumulative_claims AS claims_so_far,
+    coalesce(product(step), 1) AS development_factor,
+    cumulative_claims * (development_factor - 1) AS claims_to_come
+FROM triangle LEFT JOIN steps ON from_year >= development_year
+WHERE start_year + development_year = 2024 GROUP BY start_year, policy_count, cumulative_claims
+"""
+
+
 def claim_audit_sample(
     spark: SparkSession, data_dir: str, rules: RiskRules = REPORTING_RULES, seed: int = 0
 ) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.operators import premiums
-from riskledger.plans.transactions import INVALID_PAYMENT_SQL
+from riskledger.plans.risk import LINKED_SQL, POLICY_RISK_SCORES_SQL, SCORE_INPUTS
+from riskledger.plans.transactions import INVALID_PAYMENT_SQL, PAYMENT_FAIRNESS_SQL
 from riskledger.rules import REPORTING_RULES, RiskRules
 from riskledger.sources.tables import read_table, read_tables
 
@@ -30,6 +31,22 @@ FROM counted WHERE invalid GROUP BY policyid, run, last_run HAVING count(*) >= 2
 """
 
 
+def unmarked_defaulters(
+    spark: SparkSession, data_dir: str, rules: RiskRules = REPORTING_RULES
+) -> DataFrame:
+    """Policies whose payments are mostly invalid, which the unfair mark passes over."""
+    return premiums.find_unmarked_defaulters(*read_tables(spark, data_dir, *SCORE_INPUTS), rules)
+
+
+UNMARKED_DEFAULTERS_SQL = f"""
+SELECT policyid, total_payments, invalid_payments, min(risk) AS risk,
+    min(CASE WHEN risk IS NULL OR NOT {LINKED_SQL} THEN risk
+        WHEN matured_amount > 3 * current_amount THEN 1 ELSE -1 END) AS risk_if_marked
+FROM ({PAYMENT_FAIRNESS_SQL}) JOIN ({POLICY_RISK_SCORES_SQL}) USING (policyid)
+WHERE invalid_payments / total_payments > 0.5 GROUP BY ALL
+"""
+
+
 def premium_arrears(
     spark: SparkSession, data_dir: str, rules: RiskRules = REPORTING_RULES
 ) -> DataFrame:
@@ -62,7 +79,8 @@ def policy_retention_curve(
 ) -> DataFrame:
     """The share of each start-year cohort still paying after each year."""
     tables = read_tables(spark, data_dir, "policies", "payments")
-    return premiums.estimate_retention(*tables, rules.as_of_year)
+    lives = premiums.paying_lives(*tables, rules.as_of_year)
+    return premiums.estimate_retention(lives, rules.as_of_year)
 
 
 POLICY_RETENTION_CURVE_SQL = f"""
@@ -87,6 +105,34 @@ FROM (
 """
 
 
+def customer_future_premium(
+    spark: SparkSession, data_dir: str, rules: RiskRules = REPORTING_RULES
+) -> DataFrame:
+    """What each customer's running policies will still bring in, by contract and after lapses."""
+    tables = read_tables(spark, data_dir, "customers", "policies", "payments")
+    return premiums.estimate_future_premium(*tables, rules.as_of_year)
+
+
+CUSTOMER_FUTURE_PREMIUM_SQL = f"""
+WITH ahead AS (
+    SELECT policyid, unnest(range(1, year(min(startdate)) + max(tenure) - 2024)) AS years_ahead
+    FROM policies WHERE policyid IN (
+        SELECT policyid FROM payments WHERE NOT {INVALID_PAYMENT_SQL} AND year(datetime) = 2024
+    )
+    GROUP BY policyid HAVING max(tenure) > 1
+), holdings AS (
+    SELECT customerid, policyid, max(premium) AS yearly FROM policies
+    WHERE premium > 0 AND customerid IN (SELECT customerid FROM customers) GROUP BY ALL
+), book AS (
+    SELECT 1 - coalesce(sum(lapsed) / sum(at_risk), 0) AS stays FROM ({POLICY_RETENTION_CURVE_SQL})
+)
+SELECT customerid, count(DISTINCT policyid) AS running_policies,
+    sum(yearly)::BIGINT AS contracted_premium,
+    sum(yearly * pow((SELECT stays FROM book), years_ahead)) AS expected_premium
+FROM holdings JOIN ahead USING (policyid) GROUP BY customerid
+"""
+
+
 def approx_paying_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many policies paid in each month, in the trailing year and so far."""
     return premiums.estimate_paying_policies(read_table(spark, data_dir, "payments"))

@@ -43,9 +43,12 @@ STATEMENTS = {
     claims.claim_cover_check: claims.CLAIM_COVER_CHECK_SQL,
     claims.repeat_claims: claims.REPEAT_CLAIMS_SQL,
     claims.claim_development_triangle: claims.CLAIM_DEVELOPMENT_TRIANGLE_SQL,
+    claims.outstanding_claims: claims.OUTSTANDING_CLAIMS_SQL,
     premiums.missed_payment_streaks: premiums.MISSED_PAYMENT_STREAKS_SQL,
+    premiums.unmarked_defaulters: premiums.UNMARKED_DEFAULTERS_SQL,
     premiums.premium_arrears: premiums.PREMIUM_ARREARS_SQL,
     premiums.policy_retention_curve: premiums.POLICY_RETENTION_CURVE_SQL,
+    premiums.customer_future_premium: premiums.CUSTOMER_FUTURE_PREMIUM_SQL,
     activity.policy_timeline: activity.POLICY_TIMELINE_SQL,
     activity.monthly_activity: activity.MONTHLY_ACTIVITY_SQL,
     activity.complaint_outcomes: activity.COMPLAINT_OUTCOMES_SQL,
