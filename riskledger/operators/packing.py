@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskledger.functions.fields import parse_value
+from riskledger.operators.parsing import with_computed_once
 from riskledger.operators.transactions import LINK_KEY, TRANSACTION_FIGURES
 from riskledger.sources.schemas import BIGINT
 
@@ -40,7 +41,7 @@ def unpack_transactions(records: DataFrame) -> DataFrame:
     reject_reason = F.when(F.size(fields) != len(RECORD_FIELDS), "field_count").when(
         unreadable(claims) | ((complaints != MISSING) & unreadable(complaints)), "bad_number"
     )
-    return records.withColumn("fields", F.split("record", RECORD_SEPARATOR)).select(
+    return with_computed_once(records, fields=F.split("record", RECORD_SEPARATOR)).select(
         "record",
         policy.alias("policyid"),
         customer.alias("customerid"),

@@ -20,12 +20,17 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Split each line once.
+def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
 
-    Behind a plain projection, the optimizer would copy the split into every test of a later filter.
+    Behind a plain projection, the optimizer would copy them into every test of a later filter.
     """
-    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select("*", F.inline(F.array(values)))
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return with_computed_once(lines, fields=split_fields(F.col("line")))
 
 
 def _field(table: str, column: str) -> Column:
@@ -51,7 +56,7 @@ def parse_table(lines: DataFrame, table: str) -> DataFrame:
         .when(any_unreadable(DateType), "bad_date")
     )
     values = {col.name: parse_value(_field(table, col.name), col.dataType) for col in schema}
-    parsed = _with_fields(lines).withColumns(values)
+    parsed = with_computed_once(_with_fields(lines), **values)
     return parsed.withColumn("reject_reason", reason).drop("fields")
 
 
@@ -73,10 +78,9 @@ def parse_terms(lines: DataFrame) -> DataFrame:
     reason = F.when(F.size("fields") < len(SCHEMAS["policies"]), "short").when(
         reduce(or_, [F.col(name).isNull() for name in numbers]), "bad_number"
     )
+    values = {name: parse_value(text, BIGINT) for name, text in numbers.items()}
     return (
-        _with_fields(lines)
-        .withColumn("policyid", _field("policies", "policyid"))
-        .withColumns({name: parse_value(text, BIGINT) for name, text in numbers.items()})
+        with_computed_once(_with_fields(lines), policyid=_field("policies", "policyid"), **values)
         .withColumn("reject_reason", reason)
         .drop("fields")
     )

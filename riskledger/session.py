@@ -15,9 +15,28 @@ SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the session has no choice of its own, and name those."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
 def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session; without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # A join needs no sort if all partitions of one side are measured to be below this size.
+    set_defaults(spark, {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m"})
+    if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        set_defaults(spark, {"spark.sql.shuffle.partitions": str(cores)})
+    return spark

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from riskledger.session import set_defaults
 from riskledger.sources.commits import CommitTable
 
 # State that grows with the keys belongs on disk. These apply unless the session has its own choice.
@@ -77,13 +78,11 @@ class StreamJob(ABC):
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """A query copies the settings when it starts, so the session gets its own back afterwards."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+    applied = set_defaults(spark, STATE_SETTINGS)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 
