@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Jobs that are started from several threads take turns at changing the session's settings.
+_LAUNCHING = Lock()
+
 
 class StreamJob(ABC):
     """Streaming queries that keep their tables and their checkpoints in one folder.
@@ -69,7 +73,7 @@ class StreamJob(ABC):
 
     def _launch(self, **trigger: bool | str) -> None:
         writers, self.queries = self.writers(), []
-        with _state_on_disk(self.spark):
+        with _LAUNCHING, _state_on_disk(self.spark):
             for name, writer in writers.items():
                 query = writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name))
                 self.queries.append(query)

@@ -53,7 +53,9 @@ class TransactionTracker(StreamJob):
         self.transactions.replace(quiet.select(*self._columns), _WITHOUT_EVENTS)
 
         counts = count_events(*self._book.events)
-        changes = CommitTable(self.spark, f"{self.folder}/count_changes", counts.schema)
+        changes = CommitTable(
+            self.spark, f"{self.folder}/count_changes", counts.schema, latest_by("policyid")
+        )
         return {"counts": commit_batches(counts, changes, then=self._upsert).outputMode("update")}
 
     def result(self) -> DataFrame:

@@ -1,5 +1,8 @@
 """Every result that SQL can state, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
+
 import pytest
 
 from riskledger.jobs import customer_policies, exchange, loading, merging
@@ -82,21 +85,40 @@ STATEMENTS = {
     transaction_streams.stream_policy_transactions: transaction_streams.DISTINCT_TRANSACTIONS_SQL,
 }
 
+CASES = [
+    pytest.param(query, tables, id=f"{query.__name__}-{tables}")
+    for tables in ("sample_dir", "awkward_dir", "empty_dir")
+    for query in STATEMENTS
+    if (query, tables) != (risk.risk_rule_sensitivity, "empty_dir")
+]
 
-def name_of(query):
-    return query.__name__
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run several at a time: a small query mostly waits for its plan."""
+    # Two runs of one query could publish under the same table name.
+    turns = {query: Lock() for query in STATEMENTS}
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
-def test_result_equals_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+    def compare(query, data_dir):
+        with turns[query]:
+            assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
 
+    selected = [
+        (test.callspec.params["query"], test.callspec.params["tables"])
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (query, tables): pool.submit(compare, query, request.getfixturevalue(tables))
+        for query, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize(
-    "query", [query for query in STATEMENTS if query is not risk.risk_rule_sensitivity], ids=name_of
-)
-def test_empty_tables_are_no_error(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir)
+
+@pytest.mark.parametrize("query, tables", CASES)
+def test_result_equals_its_statement(comparisons, query, tables):
+    comparisons[query, tables].result()
 
 
 def test_every_scenario_is_reported_even_without_policies(spark, empty_dir):
