@@ -21,6 +21,8 @@ from riskledger.sources.tables import read_tables
 
 logger = logging.getLogger(__name__)
 
+_LINES_SCHEMA = "dataset STRING, row_no BIGINT, record_id STRING, parent_id STRING, line STRING"
+
 
 def run_generate(
     spark: SparkSession,
@@ -55,7 +57,7 @@ def run_generate(
         append_export(made[dataset], output, dataset.name, field_names)
 
     side_by_side(spark, write, datasets)
-    return stack(made.values())
+    return stack(made.values()) if made else spark.createDataFrame([], _LINES_SCHEMA)
 
 
 def generate_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:

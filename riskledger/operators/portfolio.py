@@ -19,7 +19,7 @@ from riskledger.operators.customers import demographics
 from riskledger.operators.skew import split_join, stack
 from riskledger.operators.transactions import count_payments
 from riskledger.rules import RiskRules
-from riskledger.sources.scratch import materialize
+from riskledger.sources.scratch import materialize_measuring
 
 
 def attach_schedules(policies: DataFrame, growth_rate: float) -> DataFrame:
@@ -224,8 +224,8 @@ def rank_exposure(
         .groupBy("customerid")
         .agg(F.count("*").alias("high_risk_policies"), F.sum("amount").alias("high_risk_amount"))
     )
-    exposure = materialize(exposure, "exposure")
-    total = exposure.agg(F.sum("high_risk_amount")).scalar()
+    whole = F.sum(F.col("high_risk_amount").cast("double"))
+    exposure, total = materialize_measuring(exposure, whole, "exposure")
     order = [F.desc("high_risk_amount"), "customerid"]
     return (
         exposure.orderBy(*order)

@@ -195,3 +195,7 @@ def test_a_faulty_description_is_rejected_before_anything_is_written(spark, tmp_
     with pytest.raises(DescriptionError):
         generate(spark, datasets, str(tmp_path), customers=10)
     assert not list(tmp_path.iterdir())
+
+
+def test_an_empty_description_makes_no_lines(spark, empty_dir):
+    assert rows_of(generate_datasets_job(spark, empty_dir), "dataset", "row_no", "line") == []
