@@ -7,6 +7,7 @@ that follow see only those rows.
 from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,26 +117,23 @@ def project_migration(
     )
 
 
-def vary_rules(
-    customers: DataFrame,
-    policies: DataFrame,
-    payments: DataFrame,
-    rules: RiskRules,
-    growth_pcts: Sequence[int] = (10, 25, 40),
-    thresholds: Sequence[int] = (1, 2, 3, 5),
-    unfair_rate_pcts: Sequence[int] = (50, 100, 200),
-) -> DataFrame:
-    """Unfair and high-risk policy rows under every combination of three of the rules.
+class Scenarios(NamedTuple):
+    """The values to try for three of the rules, in every combination."""
+
+    growth_pct: Sequence[int] = (10, 25, 40)
+    payment_threshold: Sequence[int] = (1, 2, 3, 5)
+    unfair_rate_pct: Sequence[int] = (50, 100, 200)
 
-    The tables are read once. Rows that react alike to every setting are counted together, and only
-    those few classes meet the scenarios.
+
+def _count_alike(paid_terms: DataFrame, rules: RiskRules, scenarios: Scenarios) -> DataFrame:
+    """Per growth rate, the rows and amount of each class of rows that react alike to the rest.
+
+    A class is ``unfair_at`` some of the thresholds, and has one of its ``unfair_risks`` per rate.
     """
-    counts = count_payments(payments).join(risk.linked_policy_ids(customers, policies), "policyid")
-    terms = risk.with_start_year(policies).where(risk.is_scorable())
-    rows = split_join(terms, counts, "policyid", "left")
     current, matured = F.col("current_amount"), F.col("matured_amount")
-    for pct in growth_pcts:
-        unfair_risks = [risk_score(current, matured, rate / 100) for rate in unfair_rate_pcts]
+    unfair_risks = [risk_score(current, matured, pct / 100) for pct in scenarios.unfair_rate_pct]
+    rows = paid_terms
+    for pct in scenarios.growth_pct:
         outlook = F.struct(
             F.lit(pct).alias("growth_pct"),
             current,
@@ -147,24 +145,39 @@ def vary_rules(
         )
 
     total, invalid = F.col("total_payments"), F.col("invalid_payments")
-    classes = (
-        rows.select(
-            F.array(*[is_unfair(total, invalid, limit) for limit in thresholds]).alias("unfair_at"),
-            F.inline(F.array(*[f"growth_{pct}" for pct in growth_pcts])),
-        )
+    unfair_at = [is_unfair(total, invalid, limit) for limit in scenarios.payment_threshold]
+    outlooks = F.array(*[f"growth_{pct}" for pct in scenarios.growth_pct])
+    return (
+        rows.select(F.array(*unfair_at).alias("unfair_at"), F.inline(outlooks))
         .groupBy("growth_pct", "unfair_at", "fair_risk", "unfair_risks")
         .agg(F.count("*").alias("policy_rows"), F.sum(current).alias("amount"))
     )
-    by_threshold = F.map_from_arrays(F.lit(list(thresholds)), "unfair_at")
-    by_rate = F.map_from_arrays(F.lit(list(unfair_rate_pcts)), "unfair_risks")
-    outcomes = classes.select("*", F.explode(by_threshold).alias("payment_threshold", "unfair"))
-    outcomes = outcomes.select("*", F.explode(by_rate).alias("unfair_rate_pct", "unfair_risk"))
 
-    settings = ("growth_pct", "payment_threshold", "unfair_rate_pct")
-    grid = product(growth_pcts, thresholds, unfair_rate_pcts)
+
+def vary_rules(
+    customers: DataFrame,
+    policies: DataFrame,
+    payments: DataFrame,
+    rules: RiskRules,
+    scenarios: Scenarios = Scenarios(),
+) -> DataFrame:
+    """Unfair and high-risk policy rows under each of the scenarios.
+
+    Rows that react alike to every setting are counted together, and only those few classes meet
+    the scenarios.
+    """
+    counts = count_payments(payments).join(risk.linked_policy_ids(customers, policies), "policyid")
+    terms = risk.with_start_year(policies).where(risk.is_scorable())
+    by_threshold = F.map_from_arrays(F.lit(list(scenarios.payment_threshold)), "unfair_at")
+    by_rate = F.map_from_arrays(F.lit(list(scenarios.unfair_rate_pct)), "unfair_risks")
+    outcomes = (
+        _count_alike(split_join(terms, counts, "policyid", "left"), rules, scenarios)
+        .select("*", F.explode(by_threshold).alias("payment_threshold", "unfair"))
+        .select("*", F.explode(by_rate).alias("unfair_rate_pct", "unfair_risk"))
+    )
     every_scenario = policies.sparkSession.tvf.inline(
-        F.array(*[F.struct(*map(F.lit, scenario)) for scenario in grid])
-    ).toDF(*settings)
+        F.array(*[F.struct(*map(F.lit, scenario)) for scenario in product(*scenarios)])
+    ).toDF(*scenarios._fields)
     is_high = risk.choose_risk(F.col("unfair")) == HIGH_RISK
 
     def sum_where(condition: Column, figure: str) -> Column:
@@ -172,7 +185,7 @@ def vary_rules(
 
     return (
         stack([outcomes, every_scenario])
-        .groupBy(*settings)
+        .groupBy(*scenarios._fields)
         .agg(
             sum_where(F.col("unfair"), "policy_rows").alias("unfair_rows"),
             sum_where(is_high, "policy_rows").alias("high_risk_rows"),

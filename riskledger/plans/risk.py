@@ -162,25 +162,27 @@ def risk_rule_sensitivity(
 
 
 RISK_RULE_SENSITIVITY_SQL = f"""
-WITH by_growth AS (
-    SELECT *, {LINKED_SQL} AS linked, unnest([10, 25, 40]) AS growth_pct
+WITH scenarios AS (
+    SELECT [10, 25, 40][scenario // 12 + 1] AS growth_pct,
+        [1, 2, 3, 5][scenario // 3 % 4 + 1] AS payment_threshold,
+        [50, 100, 200][scenario % 3 + 1] AS unfair_rate_pct,
+        scenario
+    FROM range(36) numbers(scenario)
+), each_way AS (
+    SELECT *, {LINKED_SQL} AS linked, unnest(range(36)) AS scenario
     FROM ({SCORABLE_POLICIES_SQL}) LEFT JOIN ({PAYMENT_FAIRNESS_SQL}) USING (policyid)
-), by_threshold AS (
-    SELECT *, unnest([1, 2, 3, 5]) AS payment_threshold FROM by_growth
-), by_rate AS (
-    SELECT *, unnest([50, 100, 200]) AS unfair_rate_pct,
-        linked AND total_payments // nullif(invalid_payments, 0) >= payment_threshold AS unfair
-    FROM by_threshold
 ), scored AS (
-    SELECT *, {amount_sql("(2024 - start_year)", "growth_pct")} AS amount,
+    SELECT scenario,
+        linked AND total_payments // nullif(invalid_payments, 0) >= payment_threshold AS unfair,
+        {amount_sql("(2024 - start_year)", "growth_pct")} AS amount,
         {risk_sql("2024", "unfair", "unfair_rate_pct / 100", "growth_pct")} AS risk
-    FROM by_rate
+    FROM each_way JOIN scenarios USING (scenario)
 )
 SELECT growth_pct, payment_threshold, unfair_rate_pct,
     count(*) FILTER (unfair) AS unfair_rows,
     count(*) FILTER (risk = -1) AS high_risk_rows,
     coalesce(sum(amount) FILTER (risk = -1), 0)::BIGINT AS high_risk_amount
-FROM scored GROUP BY ALL
+FROM scenarios LEFT JOIN scored USING (scenario) GROUP BY ALL
 """
 
 

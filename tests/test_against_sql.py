@@ -85,13 +85,6 @@ STATEMENTS = {
     transaction_streams.stream_policy_transactions: transaction_streams.DISTINCT_TRANSACTIONS_SQL,
 }
 
-CASES = [
-    pytest.param(query, tables, id=f"{query.__name__}-{tables}")
-    for tables in ("sample_dir", "awkward_dir", "empty_dir")
-    for query in STATEMENTS
-    if (query, tables) != (risk.risk_rule_sensitivity, "empty_dir")
-]
-
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
@@ -116,7 +109,8 @@ def comparisons(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query, tables", CASES)
+@pytest.mark.parametrize("query", STATEMENTS)
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_result_equals_its_statement(comparisons, query, tables):
     comparisons[query, tables].result()
 
