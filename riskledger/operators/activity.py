@@ -31,9 +31,10 @@ def build_timeline(events: DataFrame) -> DataFrame:
     """Each policy's distinct events, numbered in order, with what came just before."""
     events = events.where(F.col("policyid").isNotNull())
     journey = KeyedSequence(events, "policyid", ["event_date", "kind", "event_id"]).scan(
-        events.distinct(),
+        events,
         totals={"event_no": F.lit(1), "claims_so_far": (F.col("kind") == "claim").cast("int")},
         previous={"previous_kind": "kind", "previous_date": "event_date"},
+        merge_copies=True,
     )
     return journey.select(
         "policyid",

@@ -28,17 +28,17 @@ def find_missed_streaks(payments: DataFrame) -> DataFrame:
     One scan finds the payments that open or close a run. Among those few, the two alternate, so
     a second scan numbers the runs and hands each closing payment its opening one.
     """
-    dated = _dated(payments)
-    sequence = KeyedSequence(dated, "policyid", ["datetime", "paymentid"])
-    instalments = dated.groupBy("policyid", "datetime", "paymentid").agg(
-        F.bool_or(is_invalid_payment(F.col("status"))).alias("invalid")
+    instalments = _dated(payments).select(
+        "policyid", "datetime", "paymentid", is_invalid_payment(F.col("status")).alias("invalid")
     )
+    sequence = KeyedSequence(instalments, "policyid", ["datetime", "paymentid"])
     continues, goes_on = F.col("before").eqNullSafe(True), F.col("after").eqNullSafe(True)
     edges = sequence.scan(
         instalments,
         totals={"payment_no": F.lit(1)},
         previous={"before": "invalid"},
         following={"after": "invalid"},
+        merge_copies=True,
     ).where(F.col("invalid") & (continues != goes_on))
     runs = sequence.scan(
         materialize(edges, "streak-edges"),

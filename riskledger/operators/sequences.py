@@ -8,14 +8,15 @@ they only divide the work: every choice of cuts gives the same, exact result.
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from riskledger.functions.draws import draw_fraction
 from riskledger.functions.literals import array_literal
 
-STRETCHES_PER_PARTITION = 8
+STRETCHES_PER_PARTITION = 20
 
 # Bounds the cuts held in the plan, and with them the summary rows that are broadcast.
 MAX_CUTS = 50_000
@@ -28,10 +29,10 @@ class KeyedSequence:
 
     Args:
         sample_from: Rows from which to choose the cuts. Pass the cheapest frame whose key and
-            order columns are distributed like those to be scanned, such as a table before
-            its copies are removed.
+            order columns are distributed like those to be scanned.
         key: A column without nulls.
-        order: Text, whole-number or date columns without nulls that tell a key's rows apart.
+        order: Text, whole-number or date columns without nulls. Rows that are equal in them and
+            in the key are copies.
     """
 
     def __init__(self, sample_from: DataFrame, key: str, order: Sequence[str]) -> None:
@@ -47,6 +48,7 @@ class KeyedSequence:
         totals: Mapping[str, Column] | None = None,
         previous: Mapping[str, str] | None = None,
         following: Mapping[str, str] | None = None,
+        merge_copies: bool = False,
     ) -> DataFrame:
         """Add one column for every entry of the three mappings, named by the entry's key.
 
@@ -54,10 +56,16 @@ class KeyedSequence:
             totals: Non-null amounts to add up over the key's rows, up to and including this one.
             previous: Columns to take from the key's row before this one; null in its first row.
             following: Columns to take from its next row; null in its last row.
+            merge_copies: Keep one row of each group of copies. The rows may then have one further
+                column, whose greatest value stays. Without this, there must be no copies.
         """
         totals, previous, following = totals or {}, previous or {}, following or {}
-        cut = self.with_stretch(rows)
-        handovers = F.broadcast(self._handovers(cut, totals, previous, following))
+        if merge_copies:
+            cut, large = self._without_copies(rows)
+        else:
+            cut = self.with_stretch(rows)
+            large = cut.where(self._is_cut())
+        handovers = F.broadcast(self._handovers(large, totals, previous, following))
         stretch = Window.partitionBy(self._key, _STRETCH).orderBy(*self._order)
         so_far = stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -89,23 +97,42 @@ class KeyedSequence:
     def _is_cut(self) -> Column:
         return F.col(self._key).isin(sorted({cut[self._key] for cut in self._cuts}))
 
+    def _without_copies(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All merged rows with their stretches, and those of the cut keys alone.
+
+        Only a large key can have very many copies, so only its rows are merged before the shuffle.
+        The others meet their copies in the sort that the window needs anyway.
+        """
+        others = rows.drop(self._key, *self._order).columns
+        if len(others) > 1:
+            raise ValueError(f"copies can differ in one column at most, not in {others}")
+        large = rows.where(self._is_cut())
+        if others:
+            large = large.groupBy(self._key, *self._order).agg(F.max(*others).alias(*others))
+        else:
+            large = large.distinct()
+        large = self.with_stretch(large)
+        small = rows.where(~self._is_cut()).withColumn(_STRETCH, F.lit(0))
+
+        stretch = Window.partitionBy(self._key, _STRETCH)
+        greatest_first = stretch.orderBy(*self._order, *map(F.desc, others))
+        same = [F.lag(name).over(greatest_first).eqNullSafe(F.col(name)) for name in self._order]
+        marked = small.unionByName(large).withColumn("_copy", reduce(and_, same))
+        return marked.where(~F.col("_copy")).drop("_copy"), large
+
     def _handovers(
         self,
-        cut: DataFrame,
+        large: DataFrame,
         totals: Mapping[str, Column],
         previous: Mapping[str, str],
         following: Mapping[str, str],
     ) -> DataFrame:
         """For each stretch of a cut key: the totals before it and the rows on either side."""
         position = F.struct(*self._order)
-        summaries = (
-            cut.where(self._is_cut())
-            .groupBy(self._key, _STRETCH)
-            .agg(
-                *[F.sum(amount).alias(name) for name, amount in totals.items()],
-                *[F.max_by(_boxed(of), position).alias(name) for name, of in previous.items()],
-                *[F.min_by(_boxed(of), position).alias(name) for name, of in following.items()],
-            )
+        summaries = large.groupBy(self._key, _STRETCH).agg(
+            *[F.sum(amount).alias(name) for name, amount in totals.items()],
+            *[F.max_by(_boxed(of), position).alias(name) for name, of in previous.items()],
+            *[F.min_by(_boxed(of), position).alias(name) for name, of in following.items()],
         )
         stretches = Window.partitionBy(self._key).orderBy(_STRETCH)
         earlier = stretches.rowsBetween(Window.unboundedPreceding, -1)
@@ -126,12 +153,7 @@ def _choose_cuts(positions: DataFrame) -> list[Row]:
     """Sorted sample positions of the keys that are large enough to be sampled repeatedly."""
     partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(STRETCHES_PER_PARTITION * partitions, MAX_CUTS // 2)
-    share = wanted / max(positions.count(), 1)
-    sample = (
-        positions.where(draw_fraction(0, "cuts", *positions.columns) < share)
-        .distinct()
-        .orderBy(*positions.columns)
-        .take(MAX_CUTS)
-    )
+    share = wanted / max(positions.count(), wanted)
+    sample = positions.sample(share, seed=0).orderBy(*positions.columns).take(MAX_CUTS)
     hits = Counter(position[0] for position in sample)
-    return [position for position in sample if hits[position[0]] > 1]
+    return [position for position in dict.fromkeys(sample) if hits[position[0]] > 1]

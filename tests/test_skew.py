@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskledger.operators.sequences import KeyedSequence
-from riskledger.operators.skew import repeat_rows, split_join
+from riskledger.operators.skew import repeat_rows, split_join, stack
 from tests.support import physical_plan, rows_of, settings
 
 ROWS = 60_000
@@ -91,3 +91,17 @@ def test_a_scan_equals_a_plain_window_wherever_the_cuts_fall(events, sampled):
         F.lead("note").over(order),
     )
     assert rows_of(scanned) == rows_of(plain)
+
+
+def test_a_great_many_copies_are_merged_before_they_meet(events):
+    positions = events.select("key", "day", "event")
+    copies = positions.withColumns({"key": F.lit("7"), "event": F.lit("again")})
+    parts = enumerate([positions, positions.where("event < '8'"), copies])
+    rows = stack(part.withColumn("part", F.lit(number)) for number, part in parts)
+    sequence = KeyedSequence(rows, "key", ["day", "event"])
+    assert sequence.with_stretch(copies).agg(F.min("_stretch")).first()[0] > 0
+
+    scanned = sequence.scan(rows, totals={"number": F.lit(1)}, merge_copies=True)
+    merged = rows.groupBy(*positions.columns).agg(F.max("part"))
+    order = Window.partitionBy("key").orderBy("day", "event")
+    assert rows_of(scanned) == rows_of(merged.withColumn("number", F.row_number().over(order)))
