@@ -97,25 +97,33 @@ class ComplaintMatcher(StreamJob):
         return self.matches.read()
 
     def _match_again(self, arrived: DataFrame, label: str) -> None:
+        history = self._events.read()
+        events = [history.where(F.col("kind") == kind) for kind in ("claim", "complaint")]
+        # The first micro-batch, which is the largest, has no earlier events to leave out.
+        if len(self._events.folders()) > 1:
+            events = self._near_arrivals(*events, arrived)
+        self.matches.compact()
+        self.matches.append(match_complaints(*events, self._within_days), label)
+
+    def _near_arrivals(
+        self, claims: DataFrame, complaints: DataFrame, arrived: DataFrame
+    ) -> list[DataFrame]:
+        """The complaints that the arrivals may affect, and the claims that those may match."""
         day = F.col("event_date")
         period = follow_up_period(day, self._within_days)
-        first, last = arrived.agg(F.min(period), F.max(period)).first()
-        if first is None:
-            return
-        # Constant bounds let the scan skip the files of all other days.
-        start, end = (first_day_of_period(at, self._within_days) for at in (first - 1, last + 2))
-        history = self._events.read().where((day >= start) & (day < end))
-
-        def near_arrivals(kind: str, periods_back: int) -> DataFrame:
+        first, last = arrived.agg(F.zeroifnull(F.min(period)), F.zeroifnull(F.max(period))).first()
+
+        def narrow(events: DataFrame, periods_back: int) -> DataFrame:
+            # Constant bounds let the scan skip the files of all other days.
+            start = first_day_of_period(first - periods_back, self._within_days)
+            end = first_day_of_period(last + 2, self._within_days)
+            recent = events.where((day >= start) & (day < end)).withColumn("period", period)
             periods = F.explode(F.sequence(period - periods_back, period + 1)).alias("period")
             touched = arrived.select("policyid", periods).distinct()
-            own = history.where(F.col("kind") == kind).withColumn("period", period)
-            return split_join(own, touched, ["policyid", "period"], "left_semi")
+            return split_join(recent, touched, ["policyid", "period"], "left_semi")
 
         # A claim reaches into the next period, and a complaint looks back into the previous one.
-        claims, complaints = near_arrivals("claim", 1), near_arrivals("complaint", 0)
-        self.matches.compact()
-        self.matches.append(match_complaints(claims, complaints, self._within_days), label)
+        return [narrow(claims, 1), narrow(complaints, 0)]
 
 
 def stream_complaints_after_claims(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -189,6 +189,26 @@ def test_a_running_job_stops_after_such_a_line_too(spark, folder):
         job.stop()
 
 
+def test_late_events_reach_matches_a_full_month_away(spark, folder):
+    def drain(claim_days=(), complaint_days=()):
+        write_tables(
+            folder,
+            claims=[(f"CLM-{day}", "P1", "", NOON.date() + timedelta(day)) for day in claim_days],
+            complaints=[
+                (f"COM-{day}", "P1", "", "", "", NOON.date() + timedelta(day))
+                for day in complaint_days
+            ],
+        )
+        streams = [stream_table(spark, folder, table) for table in ("claims", "complaints")]
+        matches = claims.ComplaintMatcher(*streams, f"{folder}/output").drain()
+        assert_matches_sql(matches, claims.COMPLAINTS_AFTER_CLAIMS_SQL, folder)
+
+    drain(claim_days=[0, 200], complaint_days=[31, 61, 230])
+    drain(complaint_days=[30])
+    drain()
+    drain(claim_days=[31])
+
+
 def test_bad_payment_lines_go_to_quarantine(spark, folder):
     # These lines are corrupted on purpose, for this test.
     bad = {",P1,,,": "no_id", "PAY-2,P1": "short", "PAY-3,P1,,,2021-02-30": "bad_date"}
