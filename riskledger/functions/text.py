@@ -16,7 +16,10 @@ def split_words(line: Column) -> Column:
 
 def fold_ascii(text: Column) -> Column:
     """Without surrounding spaces and with A to Z lower-cased; other letters keep their case."""
-    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # ``lower`` is much faster, and does the same where there is nothing but ASCII.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.trim(F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter))
 
 
 def terms(text: Column) -> Column:

@@ -145,17 +145,21 @@ def _routes_through_chains(edges: DataFrame, sources: DataFrame) -> DataFrame:
         .count()
         .where(F.col("count") == 2)
         .join(sources, "node", "left_anti")
-        .select(F.col("node").alias("other"), F.lit(True).alias("open"))
+        .select("node", F.lit(True).alias("inside"))
     )
-    first_steps = split_join(arcs, passages, "other", "left").select(
+    passages = materialize(passages, "passages")
+    flagged = split_join(arcs, passages, "node", "left")
+    first_steps = split_join(flagged, passages.toDF("other", "open"), "other", "left").select(
         "node",
         F.col("other").alias("via"),
         F.col("node").alias("before_end"),
         F.col("other").alias("end"),
         F.col("length").cast("long"),
         F.col("open").isNotNull().alias("open"),
+        F.coalesce("inside", "open").isNotNull().alias("on_chain"),
     )
-    routes, still_open = materialize_counting(first_steps, F.col("open"), "routes")
+    first_steps, still_open = materialize_counting(first_steps, F.col("open"), "routes")
+    routes = first_steps.where("on_chain").drop("on_chain")
 
     # Once a pass closes no route, those left run in rings that no source can reach.
     open_before = None
@@ -177,4 +181,5 @@ def _routes_through_chains(edges: DataFrame, sources: DataFrame) -> DataFrame:
         routes, still_open = materialize_counting(
             stack([routes.where(~F.col("open")), extended]), F.col("open"), "routes"
         )
-    return routes.where(~F.col("open")).select("node", "end", "length")
+    closed = stack([first_steps.where(~F.col("on_chain")), routes.where(~F.col("open"))])
+    return closed.select("node", "end", "length")

@@ -49,15 +49,19 @@ def find_orphans(book: Book) -> DataFrame:
 
 def find_repeated_ids(book: Book) -> DataFrame:
     """Ids stored more than once, with their rows and the different versions among those."""
-    versions = stack(
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .select(F.lit(table), id_column(table), "copies")
-        .toDF("table_name", "record_id", "copies")
+    stored = stack(
+        rows.select(
+            F.lit(table).alias("table_name"),
+            F.col(id_column(table)).alias("record_id"),
+            F.array(*[F.col(name).cast("string") for name in rows.columns]).alias("version"),
+        )
         for table, rows in book._asdict().items()
     )
     return (
-        versions.groupBy("table_name", "record_id")
+        possibly_recurring(stored, "table_name", "record_id")
+        .groupBy("table_name", "record_id", "version")
+        .agg(F.count("*").alias("copies"))
+        .groupBy("table_name", "record_id")
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("version_count"))
         .where(F.col("row_count") > 1)
     )
