@@ -22,6 +22,7 @@ STRETCHES_PER_PARTITION = 20
 MAX_CUTS = 50_000
 
 _STRETCH = "_stretch"
+_RECEIVER = "_receiving_stretch"
 
 
 class KeyedSequence:
@@ -39,7 +40,7 @@ class KeyedSequence:
         self._key = key
         self._order = list(order)
         positions = sample_from.select(key, *order)
-        self._position_type = positions.schema
+        self._position_type = positions.schema.toNullable()
         self._cuts = _choose_cuts(positions)
 
     def scan(
@@ -76,7 +77,9 @@ class KeyedSequence:
             *[F.lag(_boxed(of)).over(stretch).alias(f"_{name}") for name, of in previous.items()],
             *[F.lead(_boxed(of)).over(stretch).alias(f"_{name}") for name, of in following.items()],
         )
-        return local.join(handovers, [self._key, _STRETCH], "left").select(
+        # From a plain equality Spark infers filters that keep the two sides from sharing a shuffle.
+        own = [F.col(name).eqNullSafe(F.col(_RECEIVER)[name]) for name in (self._key, _STRETCH)]
+        return local.join(handovers, own, "left").select(
             *rows.columns,
             *[(F.col(f"_{name}") + F.coalesce(name, F.lit(0))).alias(name) for name in totals],
             *[F.coalesce(f"_{name}", name).value.alias(name) for name in (*previous, *following)],
@@ -85,6 +88,7 @@ class KeyedSequence:
     def with_stretch(self, rows: DataFrame) -> DataFrame:
         """Add the number of each row's stretch; a key that is not cut has the one stretch 0."""
         position = F.when(self._is_cut(), F.struct(self._key, *self._order))
+        position = position.try_cast(self._position_type)
         rows = rows.withColumns({"_position": position, _STRETCH: F.lit(0)})
         # A binary search among the cuts, in which every step settles one more bit of the number.
         for bit in reversed(range(len(self._cuts).bit_length())):
@@ -137,8 +141,7 @@ class KeyedSequence:
         stretches = Window.partitionBy(self._key).orderBy(_STRETCH)
         earlier = stretches.rowsBetween(Window.unboundedPreceding, -1)
         return summaries.select(
-            self._key,
-            _STRETCH,
+            F.struct(self._key, _STRETCH).alias(_RECEIVER),
             *[F.sum(name).over(earlier).alias(name) for name in totals],
             *[F.lag(name).over(stretches).alias(name) for name in previous],
             *[F.lead(name).over(stretches).alias(name) for name in following],

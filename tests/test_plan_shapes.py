@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from riskledger.operators.parsing import accepted, parse_table
 from riskledger.plans import activity, claims, customers, premiums, risk, transactions, words
+from riskledger.sources.tables import read_table
 from tests.support import physical_plan, settings
 
 
@@ -46,3 +48,15 @@ def test_filters_reach_the_scan(spark, sample_dir):
 def test_rankings_keep_each_task_s_best_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(words.top_words_per_file(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
+
+
+def test_a_large_policy_s_events_are_merged_once_for_both_their_uses(spark, sample_dir):
+    timeline = activity.policy_timeline(spark, sample_dir)
+    timeline.collect()
+    assert "ReusedExchange" in physical_plan(timeline)
+
+
+def test_a_line_is_split_and_checked_once_although_it_is_filtered(spark, sample_dir):
+    parsed = accepted(parse_table(read_table(spark, sample_dir, "csv_lines"), "payments"))
+    plan = physical_plan(parsed)
+    assert (plan.count("split("), plan.count("RLIKE(")) == (1, 1)
