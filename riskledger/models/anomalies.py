@@ -71,12 +71,11 @@ def describe_claims(
         )
     )
     previous_day = F.lag("period").over(Window.partitionBy("policyid").orderBy("period"))
-    dated = claims.withColumnRenamed("datetime", "period").dropna(subset=["policyid", "period"])
+    filed = claims.select("policyid", F.col("datetime").alias("period"), "claimid").distinct()
+    claims_that_day = F.count("claimid").alias("claims_that_day")
     day_facts = (
-        dated.groupBy("policyid", "period")
-        .agg(F.count_distinct("claimid").alias("claims_that_day"))
+        payments_so_far(payments, filed, F.col("datetime"), claims_that_day)
         .withColumn("gap_days", F.datediff("period", previous_day))
-        .join(payments_so_far(payments, dated, F.col("datetime")), ["policyid", "period"])
         .withColumnRenamed("period", "datetime")
     )
     known = split_join(with_cover_verdict(claims, policies), policy_facts, "policyid", "left")
