@@ -83,7 +83,7 @@ class CommitTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._merge = merge
-        self._seen: list[_Commit] = []
+        self._by_number: dict[int, _Commit] = {}
         self._by_label: dict[str, _Commit] = {}
 
     def has_commit(self, label: str) -> bool:
@@ -133,22 +133,26 @@ class CommitTable:
             raise ValueError(f"a label holds only letters, digits, _ and -, not {label!r}")
         if self.has_commit(label):
             return False
-        commit = _Commit(len(self._seen), since, label, attempt)
+        commit = _Commit(len(self._by_number), since, label, attempt)
         number = F.lit(commit.number).cast("long").alias(_NUMBER)
         rows.select(*self.schema.names, number).write.parquet(self._folder(commit))
         filesystem.create_marker(self.spark, f"{self._shelf(commit.number)}/_commits/{commit.name}")
         return True
 
-    def _commits(self) -> list[_Commit]:
-        """All finished commits. Markers never change, so a full shelf is listed only once."""
+    def _commits(self) -> dict[int, _Commit]:
+        """All finished commits. Markers never change, so a full shelf is listed only once.
+
+        Noting a commit twice does no harm, so another thread may read while a stream writes.
+        """
         while True:
-            known = len(self._seen)
-            names = filesystem.list_names(self.spark, f"{self._shelf(known)}/_commits")
-            for commit in map(_Commit.from_name, names[known % COMMITS_PER_SHELF :]):
-                self._seen.append(commit)
-                self._by_label[commit.label] = commit
+            first = len(self._by_number) // COMMITS_PER_SHELF * COMMITS_PER_SHELF
+            names = filesystem.list_names(self.spark, f"{self._shelf(first)}/_commits")
+            for number, commit in enumerate(map(_Commit.from_name, names), first):
+                if commit.number != number:
+                    raise RuntimeError(f"{self.path} has had two writers at once, or lost a marker")
+                self._by_label[commit.label] = self._by_number[number] = commit
             if len(names) < COMMITS_PER_SHELF:
-                return self._seen
+                return self._by_number
 
     def _live(self) -> list[_Commit]:
         commits, live = self._commits(), []

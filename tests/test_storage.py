@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from riskledger.sources import commits
+from riskledger.sources import commits, filesystem
 from riskledger.sources.commits import CommitTable, latest_by, summed_by
 from riskledger.sources.exports import append_export, read_header, read_numbered_lines
 from riskledger.sources.outputs import read_csv, write_csv
@@ -71,6 +71,21 @@ def test_compaction_leaves_old_rows_alone_until_their_turn(spark, folder, monkey
     assert rows_of(reopened.read()) == [("a", amount) for amount in range(7)]
 
 
+def test_a_second_writer_does_not_go_unnoticed(spark, folder, monkeypatch):
+    create_marker = filesystem.create_marker
+
+    def overtaken(session, path):
+        monkeypatch.undo()
+        CommitTable(spark, folder, SCHEMA).append(amounts(spark, b=2))
+        create_marker(session, path)
+
+    monkeypatch.setattr(filesystem, "create_marker", overtaken)
+    table = CommitTable(spark, folder, SCHEMA)
+    table.append(amounts(spark, a=1))
+    with pytest.raises(RuntimeError, match="two writers"):
+        table.read()
+
+
 def test_working_data_goes_to_the_session_s_checkpoint_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
