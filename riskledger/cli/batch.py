@@ -36,7 +36,7 @@ def transactions(spark: SparkSession, args: Namespace) -> None:
 
 def claim_risk(spark: SparkSession, args: Namespace) -> None:
     """Score the raw policies against the stored records, and export the customer policies."""
-    run_claim_risk(spark, args.export_dir, rules_of(args), args.record_format)
+    run_claim_risk(spark, args.export_dir, rules_of(args), args.record_format, args.output)
 
 
 def customer_policies(spark: SparkSession, args: Namespace) -> None:
@@ -120,6 +120,7 @@ def add_commands(commands: Commands) -> None:
 
     command = add_command(commands, "claim-risk", claim_risk, export_dir=EXPORT_DIR)
     command.add_argument("--record-format", choices=RECORD_FORMATS, default=PARQUET)
+    command.add_argument("--output", help="new folder; default: <export_dir>/customer_policies")
     add_rules(command, "as_of_year", "growth_rate", "fair_rate", "unfair_rate")
 
     paths = {"data_dir": DATA_DIR, "work_dir": "folder that keeps the stages"}

@@ -20,6 +20,7 @@ def run_claim_risk(
     data_dir: str,
     rules: RiskRules | None = None,
     record_format: str = PARQUET,
+    output: str | None = None,
 ) -> DataFrame:
     """Export every policy with its transaction and risk to ``<data_dir>/customer_policies``.
 
@@ -28,6 +29,7 @@ def run_claim_risk(
 
     Args:
         rules: The growth, fair and unfair rates and the as-of year, by default the current one.
+        output: Another folder for the export, as for scoring the same records under other rules.
 
     Returns:
         The exported rows.
@@ -35,7 +37,7 @@ def run_claim_risk(
     Raises:
         FileExistsError: The export folder is there already.
     """
-    target = f"{data_dir}/{CUSTOMER_POLICIES_FOLDER}"
+    target = output or f"{data_dir}/{CUSTOMER_POLICIES_FOLDER}"
     filesystem.require_absent(spark, target)
     terms = parse_terms(read_data_lines(spark, data_dir, "policies"))
     records = read_records(spark, f"{data_dir}/{TRANSACTIONS_FOLDER}", record_format)

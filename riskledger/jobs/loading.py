@@ -1,6 +1,6 @@
 """Loading delivered exports into typed, stored tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from operator import call
 
@@ -12,12 +12,15 @@ from riskledger.concurrency import side_by_side
 from riskledger.operators.parsing import accepted, parse_table
 from riskledger.operators.skew import stack
 from riskledger.plans.deliveries import parsed_table_sql
+from riskledger.sources import filesystem
 from riskledger.sources.commits import CommitTable
 from riskledger.sources.exports import data_lines, file_name
 from riskledger.sources.quarantine import Quarantine
 from riskledger.sources.schemas import BIGINT, EVENT_KINDS, SCHEMAS, id_column
 from riskledger.sources.scratch import scratch_folder
-from riskledger.sources.tables import read_table
+from riskledger.sources.tables import read_table, table_path
+
+Parsed = Mapping[str, DataFrame]
 
 
 class RejectedLinesError(ValueError):
@@ -34,10 +37,25 @@ def load_quarantine(spark: SparkSession, folder: str) -> Quarantine:
     return Quarantine(spark, folder, "load")
 
 
-def _require_readable(parsed: Sequence[DataFrame], folder: str, delivery: str) -> None:
+def _add_rows(parsed: DataFrame, folder: str, table: str, delivery: str) -> None:
+    """A first load takes over the rows of the plain Parquet table whose place it takes."""
+    spark = parsed.sparkSession
+    target = loaded_table(spark, folder, table)
+    if not target.folders() and filesystem.exists(spark, table_path(folder, table)):
+        target.replace(read_table(spark, folder, table).to(target.schema))
+    target.append(accepted(parsed), delivery)
+
+
+def _set_aside(spark: SparkSession, parsed: Parsed, folder: str, delivery: str) -> None:
+    quarantine = load_quarantine(spark, folder)
+    for table, rows in parsed.items():
+        quarantine.append(quarantine.rejects_of(rows), f"{delivery}-{table}")
+
+
+def _require_readable(spark: SparkSession, parsed: Parsed, folder: str, delivery: str) -> None:
     """The bad lines of a refused delivery are kept apart from those of the loaded ones."""
-    refused = Quarantine(parsed[0].sparkSession, folder, "refused")
-    rejects = refused.rejects_of(*parsed)
+    refused = Quarantine(spark, folder, "refused")
+    rejects = refused.rejects_of(*parsed.values())
     if not rejects.isEmpty():
         refused.replace(rejects)
         raise RejectedLinesError(f"{delivery} has unreadable lines; see {refused.path}")
@@ -56,20 +74,17 @@ def run_load(
             delivery can then be corrected and loaded under the same name.
     """
     spark = lines.sparkSession
-    parsed = side_by_side(spark, lambda table: parse_table(data_lines(lines, table), table), tables)
-    if strict:
-        _require_readable(parsed, folder, delivery)
-    quarantine = load_quarantine(spark, folder)
 
-    def set_aside() -> None:
-        for table, rows in zip(tables, parsed):
-            quarantine.append(quarantine.rejects_of(rows), f"{delivery}-{table}")
+    def parse(table: str) -> DataFrame:
+        return parse_table(data_lines(lines, table), table)
 
-    loads = [
-        partial(loaded_table(spark, folder, table).append, accepted(rows), delivery)
-        for table, rows in zip(tables, parsed)
-    ]
-    side_by_side(spark, call, loads if strict else [*loads, set_aside])
+    parsed = dict(zip(tables, side_by_side(spark, parse, tables)))
+    writes = [partial(_add_rows, rows, folder, table, delivery) for table, rows in parsed.items()]
+    if strict:
+        _require_readable(spark, parsed, folder, delivery)
+    else:
+        writes.append(partial(_set_aside, spark, parsed, folder, delivery))
+    side_by_side(spark, call, writes)
 
 
 def _load_and_account(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

@@ -39,6 +39,7 @@ def _lowest_in_reach(edges: DataFrame, salt: str) -> DataFrame:
 
     def follow_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in batched(batches, BATCHES_AT_ONCE):
+            # Number the nodes in the order of their hashes.
             held = pa.Table.from_batches(portion)
             ends = pa.concat_arrays(held["a"].chunks + held["b"].chunks).dictionary_encode()
             ranks = np.empty(len(ends.dictionary), np.int64)
@@ -46,6 +47,7 @@ def _lowest_in_reach(edges: DataFrame, salt: str) -> DataFrame:
             by_rank = np.argsort(ranks)
             a, b = np.split(np.argsort(by_rank)[ends.indices], 2)
 
+            # Point the higher root of each edge to the lower, then shorten all paths to roots.
             lowest = np.arange(len(ranks))
             while (lowest[a] != lowest[b]).any():
                 higher, lower = np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b])

@@ -1,7 +1,7 @@
 """The tables of a data folder.
 
 A table is a Parquet file or folder called ``<table>.parquet``. Once a load or a merge has committed
-to ``<table>`` in the same data folder, that commit table takes its place.
+to ``<table>`` in the same data folder, that commit table holds all its rows and takes its place.
 """
 
 from typing import NamedTuple

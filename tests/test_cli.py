@@ -20,7 +20,7 @@ def test_raw_files_and_loaded_tables_give_the_same_customer_policies(spark, tmp_
     (tmp_path / "names.txt").write_text("Ada\n Bo \nCy\nDee\n")
     run(f"generate {export} --customers 200 --as-of-year 2022 --names {tmp_path}/names.txt")
     run(f"transactions {export}")
-    run(f"claim-risk {export} --as-of-year 2022")
+    run(f"claim-risk {export} --as-of-year 2022 --output {tmp_path}/scored")
     run(f"load {export} {data} --delivery first --strict")
     run(f"customer-policies {data} {tmp_path}/work --as-of-year 2022 --table from_the_shell")
     run(f"report customer_policies {data} --as-of-year 2022 --output {tmp_path}/report")
@@ -28,7 +28,7 @@ def test_raw_files_and_loaded_tables_give_the_same_customer_policies(spark, tmp_
     published = spark.table("from_the_shell")
     assert published.count() == 200
     assert rows_of(published.select("risk").distinct()) == [(-1,), (1,)]
-    exported = read_csv(spark, f"{export}/customer_policies", published.schema)
+    exported = read_csv(spark, f"{tmp_path}/scored", published.schema)
     assert rows_of(exported) == rows_of(published)
     assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == rows_of(published)
     first = read_table(spark, data, "customers").where("customerid = '1'")

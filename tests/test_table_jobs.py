@@ -99,6 +99,13 @@ def test_a_load_quarantines_and_can_be_rerun(spark, folder):
     ]
 
 
+def test_a_load_adds_to_a_table_that_was_stored_as_plain_parquet(spark, folder):
+    write_tables(folder, policies=[("P1",)])
+    for delivery, line in (("monday", "P2,,,,,"), ("tuesday", "P3,,,,,")):
+        run_load(numbered_lines(spark, policies=[line]), ["policies"], folder, delivery)
+    assert rows_of(read_table(spark, folder, "policies"), "policyid") == [("P1",), ("P2",), ("P3",)]
+
+
 def test_a_delivery_that_a_strict_load_refused_can_be_corrected(spark, folder):
     faulty, corrected = (numbered_lines(spark, policies=[line]) for line in ("P1", "P1,,,,,"))
     with pytest.raises(RejectedLinesError):
