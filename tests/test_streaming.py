@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from riskledger.operators.risk import policy_risks
 from riskledger.plans.risk import SCORE_INPUTS
 from riskledger.rules import REPORTING_RULES
+from riskledger.sources import commits
 from riskledger.sources.tables import Book, read_tables, stream_table
 from riskledger.streaming import claims, payments, transactions, windows, words
 from riskledger.streaming.lines import folder_lines
@@ -98,7 +99,8 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_portions_and_stops_change_nothing(spark, folder, name):
+def test_portions_and_stops_change_nothing(spark, folder, monkeypatch, name):
+    monkeypatch.setattr(commits, "COMPACT_AFTER", 2)
     case, tables = CASES[name], awkward_tables(seed=2)
     data, output = f"{folder}/data", f"{folder}/output"
     write_tables(data, **{table: tables[table] for table in case.at_rest})
@@ -121,7 +123,7 @@ def test_portions_and_stops_change_nothing(spark, folder, name):
     drain()
     deliver(1)
     if case.first_table:
-        with stopped_at_commit(f"{output}/{case.first_table}", after_marker=True):
+        with stopped_at_commit(f"{output}/{case.first_table}", "batch-", after_marker=True):
             drain()
     deliver(2)
     assert_matches_sql(drain(), case.sql, data)
