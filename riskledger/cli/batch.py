@@ -75,9 +75,8 @@ def generate(spark: SparkSession, args: Namespace) -> None:
 
     datasets = read_description(spark, args.description) if args.description else STANDARD_BOOK
     lists = entries(args.names, SAMPLE_NAMES), entries(args.domains, SAMPLE_DOMAINS)
-    run_generate(
-        spark, datasets, *lists, args.export_dir, args.customers, args.seed, args.as_of_year
-    )
+    draws = {"seed": args.seed, "as_of_year": args.as_of_year, "uniform": args.uniform}
+    run_generate(spark, datasets, *lists, args.export_dir, args.customers, **draws)
 
 
 def _delivered(spark: SparkSession, args: Namespace, *tables: str) -> DataFrame:
@@ -148,6 +147,7 @@ def add_commands(commands: Commands) -> None:
     command.add_argument("--domains", help="text file with one mail domain per line")
     command.add_argument("--customers", type=int, default=BASE_CUSTOMERS)
     command.add_argument("--seed", type=int, default=0)
+    command.add_argument("--uniform", action="store_true", help="make all values equally likely")
     add_rules(command, "as_of_year")
 
     intakes = {"load": load, "upsert-policies": upsert_policies, "merge-payments": merge_payments}

@@ -5,6 +5,8 @@ import json
 import math
 import re
 from collections import Counter
+from datetime import date, timedelta
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -146,6 +148,23 @@ def test_described_datasets_are_sized_after_the_stored_customers(spark, data_dir
         assert row.parent_id == (None if row.dataset == "customers" else second)
 
 
+def test_described_fields_take_all_allowed_values_equally_often(spark):
+    fields = (
+        FieldRule("name", "string", joiner=" "),
+        FieldRule("address", "email"),
+        FieldRule("day", "date", value_range="2023-NOW"),
+    )
+    dataset = Dataset("people", 1, fields)
+    names, domains = literal_list(spark, "abcd"), literal_list(spark, "stuvwxy")
+    maker = synthesis.Synthesizer(spark, {dataset: 200_000}, 0, 2024, names, domains, uniform=True)
+    rows = maker.table(dataset).toPandas()
+    assert_uniform(rows.name, map(" ".join, product("abcd", repeat=3)))
+    assert_uniform(rows.address.str[-1], "stuvwxy")
+    assert_uniform(rows.day, (date(2023, 1, 1) + timedelta(later) for later in range(365 + 366)))
+    in_february = sum(day.month == 2 for day in rows.day) / len(rows)
+    assert in_february == pytest.approx((28 + 29) / (365 + 366), abs=0.002)
+
+
 def test_a_rerun_is_appended_with_its_own_headers(spark, folder):
     for _ in range(2):
         made = generate(spark, STANDARD_BOOK[:2], folder, customers=30)
