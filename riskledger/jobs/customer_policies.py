@@ -1,9 +1,11 @@
 """Both stages over the stored tables, resumable, ending in a published catalog table."""
 
 import hashlib
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskledger.concurrency import side_by_side
 from riskledger.operators.risk import score_transactions, with_start_year
 from riskledger.operators.transactions import build_transactions
 from riskledger.rules import REPORTING_RULES, RiskRules
@@ -48,8 +50,7 @@ def run_customer_policies(
         SchemaMismatchError: An input table lacks a column or has it with another type.
     """
     rules = rules or RiskRules()
-    for table in BOOK_TABLES:
-        check_schema(spark, data_dir, table)
+    side_by_side(spark, partial(check_schema, spark, data_dir), BOOK_TABLES)
     book = read_book(spark, data_dir)
     paths = [path for table in BOOK_TABLES for path in current_paths(spark, data_dir, table)]
     inputs = _fingerprint(

@@ -60,3 +60,12 @@ def test_a_line_is_split_and_checked_once_although_it_is_filtered(spark, sample_
     parsed = accepted(parse_table(read_table(spark, sample_dir, "csv_lines"), "payments"))
     plan = physical_plan(parsed)
     assert (plan.count("split("), plan.count("RLIKE(")) == (1, 1)
+
+
+@pytest.mark.parametrize(
+    "report", [words.approx_distinct_words, words.frequent_words, words.top_words_per_file]
+)
+def test_parts_and_totals_of_words_come_from_one_pass(spark, sample_dir, report):
+    result = report(spark, sample_dir)
+    result.collect()
+    assert "ReusedExchange" in physical_plan(result)
