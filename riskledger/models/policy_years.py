@@ -61,22 +61,23 @@ def _earlier(aggregate: Column, years_back: int = Window.unboundedPreceding) ->
 
 
 def _merge_examples(panel: DataFrame, history: list[Column], outcome: str, year: int) -> DataFrame:
-    """The mean ``features`` and the ``weight`` of examples that are alike; unknown features are 0.
+    """The mean ``features`` of examples that are alike, with each outcome's count as ``weight``.
 
-    The passes of the fit then cover a table that stops growing with the book. Each example of
-    ``year`` stays alone, and only those keep their ``policyid``.
+    The passes of the fit then cover a table that stops growing with the book. Both outcomes share
+    one mean, since two would look further apart than their examples are. Unknown features are 0.
+    Each example of ``year`` stays alone, and only those keep their ``policyid``.
     """
     traits = [F.zeroifnull(name) for name in TRAITS]
     history = [F.zeroifnull(feature.cast("double")) for feature in history]
     cell = [*map(F.rint, traits), *[F.rint(feature / HISTORY_STEP) for feature in history]]
     own_id = F.when(F.col("year") == year, F.col("policyid")).alias("policyid")
+    happened = F.col(outcome)
+    counts = F.create_map(F.lit(True), F.count_if(happened), F.lit(False), F.count_if(~happened))
     return (
-        panel.groupBy(own_id, outcome, *cell)
-        .agg(
-            F.array(*map(F.avg, traits + history)).alias("features"),
-            F.count("*").cast("double").alias("weight"),
-        )
-        .select("policyid", outcome, "features", "weight")
+        panel.groupBy(own_id, *cell)
+        .agg(F.array(*map(F.avg, traits + history)).alias("features"), counts.alias("counts"))
+        .select("policyid", "features", F.explode("counts").alias(outcome, "weight"))
+        .where(F.col("weight") > 0)
     )
 
 
