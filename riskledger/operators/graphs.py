@@ -1,4 +1,4 @@
-"""Connected groups and nearest sources in undirected graphs with text node ids.
+"""Connected groups and nearest sources in undirected graphs.
 
 Both algorithms handle a long chain in a number of passes that grows with the logarithm of its
 length. Every pass is written to the shared folder, so plans stay short and a lost executor costs
@@ -59,9 +59,10 @@ def _lowest_in_reach(edges: DataFrame, salt: str) -> DataFrame:
             found = [nodes, nodes.take(lowest), pa.array(ranks[by_rank][lowest])]
             yield pa.record_batch(found, ["node", "reached", "rank"])
 
+    id_type = edges.schema["a"].dataType.simpleString()
     return (
         edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(salt), end) for end in ("a", "b")})
-        .mapInArrow(follow_edges, "node STRING, reached STRING, rank BIGINT")
+        .mapInArrow(follow_edges, f"node {id_type}, reached {id_type}, rank BIGINT")
         .groupBy("node")
         .agg(F.min_by("reached", "rank").alias("component"))
     )

@@ -1,6 +1,8 @@
 """A Spark session with the settings that the jobs are written for."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,18 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def share_package_locally(spark: SparkSession) -> None:
+    """Let the Python workers of a session on one machine import this package from where it lies.
+
+    On a cluster the package is installed, or given to spark-submit with ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    root = str(Path(__file__).resolve().parent.parent)
+    if is_local(spark) and root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Apply the settings for which the session has no choice of its own, and name those."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
@@ -36,6 +50,7 @@ def build_session(
     spark = (builder.master(master) if master else builder).getOrCreate()
     # A join needs no sort if all partitions of one side are measured to be below this size.
     set_defaults(spark, {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m"})
+    share_package_locally(spark)
     if is_local(spark):
         cores = spark.sparkContext.defaultParallelism
         set_defaults(spark, {"spark.sql.shuffle.partitions": str(cores)})
