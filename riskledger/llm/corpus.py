@@ -45,9 +45,9 @@ def _key_columns() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """The columns of ``DOCUMENT_KEY`` and the ``text``, and no others."""
-    return docs.select(*_key_columns(), "text")
+def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """The columns of ``DOCUMENT_KEY``, the ``text``, and no others but those asked for."""
+    return docs.select(*_key_columns(), "text", *more)
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
