@@ -1,7 +1,8 @@
 """A Spark session with the settings that the jobs are written for."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,17 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     return unset
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Like ``set_defaults``, but the session gets its own settings back afterwards."""
+    applied = set_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -10,11 +10,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.session import is_local
+from riskledger.session import default_settings, is_local
 from riskledger.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Shuffle files otherwise fill the executors' disks until a garbage collection happens to free them.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder; only a session on one machine may go without."""
@@ -36,12 +39,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and continue from the written copy.
 
-    This cuts the lineage, and tells the planner the true size, so that it broadcasts the rows
-    only if they are small.
+    This cuts the lineage, lets Spark release the shuffles behind it, and tells the planner the
+    true size, so that it broadcasts the rows only if they are small.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(path)
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,15 +1,14 @@
 """What all streaming jobs share: starting, draining, and storing each micro-batch once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskledger.session import set_defaults
+from riskledger.session import default_settings
 from riskledger.sources.commits import CommitTable
 
 # State that grows with the keys belongs on disk. These apply unless the session has its own choice.
@@ -73,23 +72,13 @@ class StreamJob(ABC):
 
     def _launch(self, **trigger: bool | str) -> None:
         writers, self.queries = self.writers(), []
-        with _LAUNCHING, _state_on_disk(self.spark):
+        # A query copies the session's settings when it starts.
+        with _LAUNCHING, default_settings(self.spark, STATE_SETTINGS):
             for name, writer in writers.items():
                 query = writer.trigger(**trigger).start(checkpointLocation=self.checkpoint(name))
                 self.queries.append(query)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the settings when it starts, so the session gets its own back afterwards."""
-    applied = set_defaults(spark, STATE_SETTINGS)
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)
-
-
 def commit_batches(
     rows: DataFrame,
     table: CommitTable,

@@ -1,5 +1,6 @@
 """Commit tables, the shared folder, and file round trips."""
 
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -122,3 +123,17 @@ def test_lines_are_numbered_in_order_across_parts_and_splits(spark, tmp_path):
         numbered = rows_of(read_numbered_lines(spark, [str(parts)]))
     assert numbered == in_order((at, "t.csv", line) for at, line in enumerate(lines, 1))
     assert read_header(spark, str(parts)) == "line 1"
+
+
+def test_storing_rows_releases_their_shuffle_files(spark):
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for disk in disks for file in Path(disk).rglob("shuffle_*")}
+
+    before = shuffle_files()
+    materialize(spark.range(1000).repartition(3).distinct(), "shuffled")
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
