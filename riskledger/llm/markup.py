@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 from zlib import crc32
 
@@ -37,7 +38,7 @@ _FURNITURE_NAMES = set(
     "navigation newsletter notice pagination popup promo related replies reply search share "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
-# A class that starts like this tells about the element's content or layout, not about its role.
+# What follows these words in a class tells about content or layout, not about the element's role.
 _DESCRIPTIVE = {"category", "has", "no", "tag", "with"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -76,9 +77,8 @@ def _zone_of(tag: str, attributes: dict[str, str], outer: Zone) -> Zone:
 
     names = set()
     for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if _DESCRIPTIVE.isdisjoint(words[:1]):
-            names.update(words)
+        words = map(str.lower, _NAME_WORD.findall(name))
+        names.update(takewhile(lambda word: word not in _DESCRIPTIVE, words))
     is_page_header = outer != Zone.ARTICLE and (tag == "header" or "header" in names)
     if outer == Zone.FURNITURE or tag in _FURNITURE_TAGS or is_page_header:
         return Zone.FURNITURE
@@ -135,6 +135,10 @@ class _BlockParser(HTMLParser):
         if self._open_tags["a"]:
             self._linked += len(data.strip())
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        # Browsers read "<![" as the start of a comment; the base class raises on most of these.
+        return self.parse_bogus_comment(i)
+
     def end_block(self) -> None:
         if self._owner and (text := " ".join("".join(self._pieces).split())):
             is_menu = self._owner.zone == Zone.UNMARKED and 2 * self._linked > len(text)

@@ -5,7 +5,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType
 
+from riskledger.functions.literals import array_literal
 from riskledger.llm.corpus import shuffle_partitions, unused_name
 
 # The sketch behind the cuts misplaces a cut by about a tenth of a range at most.
@@ -17,26 +19,21 @@ class Numbered(NamedTuple):
     count: int
 
 
-def _array_literal(values: list, element_type: str) -> Column:
-    """A long list as a single literal, instead of one expression for each value."""
-    return F.from_json(F.lit(repr(values)), f"ARRAY<{element_type}>")
-
-
 def range_number(rows: DataFrame, key: Column, ranges: int) -> Column:
     """Which of at most ``ranges`` ascending ranges of about equal row counts a key lies in.
 
     The key is a finite number, or null, which lies in range 0. The cuts are fixed when this is
     called, so a repeated task deals out its rows as before.
     """
-    shares = _array_literal([cut / ranges for cut in range(1, ranges + 1)], "DOUBLE")
+    shares = array_literal([cut / ranges for cut in range(1, ranges + 1)], DoubleType())
     sketch = rows.select(F.percentile_approx(key, shares, ranges * _SKETCH_ACCURACY_PER_RANGE))
     values = sorted(set((sketch.first()[0] or [])[:-1]))
-    cuts = _array_literal(values, sketch.schema[0].dataType.elementType.simpleString())
+    cuts = array_literal(values, sketch.schema[0].dataType.elementType)
 
     # Binary search for the number of cuts below the key.
     strides = [1 << power for power in reversed(range(len(values).bit_length()))]
     return F.aggregate(
-        _array_literal(strides, "INT"),
+        array_literal(strides, IntegerType()),
         F.lit(0),
         lambda below, stride: (
             below + F.when(F.get(cuts, below + stride - 1) < key, stride).otherwise(0)
@@ -57,6 +54,6 @@ def number_rows(rows: DataFrame, key: Column, ties: list[Column], name: str) ->
     bases = list(accumulate((counts.get(index, 0) for index in range(ranges)), initial=0))
     place = F.row_number().over(Window.partitionBy(part).orderBy(key, *ties)) - 1
     numbered = ranged.repartitionById(ranges, part).withColumn(
-        name, F.get(_array_literal(bases, "BIGINT"), part) + place
+        name, F.get(array_literal(bases, LongType()), part) + place
     )
     return Numbered(numbered.drop(part), bases[-1])

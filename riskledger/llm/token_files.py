@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
 from itertools import groupby
+from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,13 @@ _OFFSET_TYPE, _DOC_ID_TYPE = np.dtype("<u8"), np.dtype("<i8")
 _TOKENS_PER_BATCH = 1 << 20
 
 
+def _locate(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a location, which Spark writes without percent escapes."""
+    if not urlsplit(location).scheme:
+        return fs.LocalFileSystem(), location
+    return fs.FileSystem.from_uri(quote(location, safe=":/@"))
+
+
 class TokenPart:
     """The documents of one part. Files on a mounted disk are mapped, and others are fetched."""
 
@@ -55,7 +63,7 @@ class TokenPart:
 
     @staticmethod
     def _load(uri: str, dtype: np.dtype) -> np.ndarray:
-        system, path = fs.FileSystem.from_uri(uri)
+        system, path = _locate(uri)
         open_file = pa.memory_map if system.type_name == "local" else system.open_input_file
         with open_file(path) as source:
             return np.frombuffer(source.read_buffer(), dtype)
@@ -73,7 +81,7 @@ def _write_part(
     """Write the three files of a part, and return its entry for the manifest."""
     token_bytes = 2 if max(encoder.max_id, end_id) < 1 << 16 else 4
     name = f"tokens-{part:06d}-{uuid.uuid4().hex}"
-    system, path = fs.FileSystem.from_uri(folder)
+    system, path = _locate(folder)
     system.create_dir(path)
     documents = tokens = 0
     with ExitStack() as files:
