@@ -24,6 +24,9 @@ from riskledger.operators.graphs import connected_components
 from riskledger.operators.skew import split_join
 from riskledger.sources.scratch import materialize, materialize_counting
 
+# Sets whose sizes differ by less than this factor are tried together.
+_SIZE_BAND = 1.02
+
 
 class SimilarPairs(NamedTuple):
     links: DataFrame
@@ -44,11 +47,16 @@ def _build_index(docs: DataFrame, rules: JoinRules) -> _Index:
     copies = materialize(copies.where(F.col("a") != F.col("b")).select("a", "b"), "copies")
 
     prefixes = linkable.withColumns(
-        {"own": F.col("size") - F.size("shared"), "shared": F.slice("shared", 1, "prefix")}
+        {"recurring": F.size("shared"), "shared": F.slice("shared", 1, "prefix")}
     ).join(copies.select(F.col("a").alias("node")), "node", "left_anti")
-    place = (F.col("own") + F.col("at") + 1).alias("place")
+
+    # The first m common shingles have all other common ones after them. That bounds the overlap of
+    # a pair that counts a meeting here, and so the size of the other set: the entry's ``reach``.
+    overlap = F.col("recurring") - F.greatest(F.col("at") + 1 - F.col("matches"), F.lit(0))
+    sizes = F.call_function("div", overlap.cast("long") * (100 + rules.percent), F.lit(rules.percent))
+    reach = (sizes - F.col("size")).alias("reach")
     entries = prefixes.select("*", F.posexplode("shared").alias("at", "shingle")).select(
-        "shingle", F.struct("commonness", "node", "size", "matches", place).alias("holder")
+        "shingle", F.struct("commonness", "node", "size", "matches", reach).alias("holder")
     )
     return _Index(profiles, copies, materialize(entries, "entries"))
 
@@ -58,23 +66,18 @@ def _seniority(*ties: str) -> Column:
     return F.struct(F.col("doc_id").isNull().alias("nameless"), *DOCUMENT_KEY, *ties)
 
 
-def _candidates(meetings: DataFrame, rules: JoinRules) -> DataFrame:
-    """The ``holder`` and ``other`` that meet often enough: node ``a`` and the more typical ``b``.
+def _within_reach() -> Column:
+    one, other = F.col("holder"), F.col("other")
+    return (one["size"] <= other["reach"]) & (other["size"] <= one["reach"])
 
-    If two sets share ``overlap`` shingles, the first m of these have all the rest after them. So
-    a meeting later in either set need not be counted.
-    """
+
+def _candidates(meetings: DataFrame) -> DataFrame:
+    """The ``holder`` and ``other`` that meet often enough: node ``a`` and the more typical ``b``."""
     one, other = F.col("holder"), F.col("other")
-    weighted = rules.percent * (one["size"] + other["size"])
-    overlap = F.call_function("div", weighted + 99 + rules.percent, F.lit(100 + rules.percent))
     demanded = F.least(one["matches"], other["matches"])
     a, b = F.least(one, other)["node"], F.greatest(one, other)["node"]
-
-    def in_time(side: Column) -> Column:
-        return (side["size"] >= overlap) & (side["place"] <= side["size"] - overlap + demanded)
-
     return (
-        meetings.where((one["node"] != other["node"]) & in_time(one) & in_time(other))
+        meetings.where((one["node"] != other["node"]) & _within_reach())
         .groupBy(a.alias("a"), b.alias("b"), demanded.alias("demanded"))
         .agg(F.count("*").alias("met"))
         .where(F.col("met") >= F.col("demanded"))
@@ -103,7 +106,7 @@ def _links_to_centres(index: _Index, rules: JoinRules) -> DataFrame:
     """
     centres = index.entries.groupBy("shingle").agg(F.max("holder").alias("other"))
     best = (
-        _candidates(split_join(index.entries, centres, "shingle"), rules)
+        _candidates(split_join(index.entries, centres, "shingle"))
         .groupBy("a")
         .agg(F.max_by("b", F.struct("met", "b")).alias("b"))
     )
@@ -120,7 +123,8 @@ def _links_between_groups(index: _Index, groups: DataFrame, rules: JoinRules) ->
     """All pairs of groups ``a`` and ``b`` between which some link runs.
 
     On each shingle, the group with the most holders never probes. So no pair within a group is
-    ever formed, and every pair across groups still is.
+    ever formed, and every pair across groups still is. A probe is first tried against the best case
+    of each band of sizes, so copies too heavily edited to link never meet the group at all.
     """
     entries = _group_of(index.entries, F.col("holder.node"), groups, "group")
     largest = (
@@ -130,15 +134,20 @@ def _links_between_groups(index: _Index, groups: DataFrame, rules: JoinRules) ->
         .agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
         .where(F.col("groups") > 1)
     )
-    contested = split_join(entries, materialize(largest, "contested"), "shingle").select(
+    contested = split_join(entries, largest, "shingle").select(
         "shingle", "holder", "group", (F.col("group") != F.col("largest")).alias("probes")
     )
     contested = materialize(contested, "contested")
 
-    others = contested.toDF("shingle", "other", "other_group", "other_probes")
+    others = contested.toDF("shingle", "other", "other_group", "other_probes").withColumn(
+        "band", F.floor(F.log(_SIZE_BAND, "other.size"))
+    )
+    best_case = F.struct(F.min("other.size").alias("size"), F.max("other.reach").alias("reach"))
+    bands = others.groupBy("shingle", "band").agg(best_case.alias("other"))
+    probes = split_join(contested.where("probes"), bands, "shingle").where(_within_reach())
     once = F.when(F.col("other_probes"), F.col("group") < F.col("other_group")).otherwise(True)
-    meetings = split_join(contested.where("probes"), others, "shingle").where(once)
-    links = _verified(_candidates(meetings, rules), index.profiles, rules)
+    meetings = split_join(probes.drop("other"), others, ["shingle", "band"]).where(once)
+    links = _verified(_candidates(meetings), index.profiles, rules)
     for end in ("a", "b"):
         links = _group_of(links, F.col(end), groups, end)
     return links.select("a", "b").distinct()
@@ -187,7 +196,7 @@ def similar_pairs(docs: DataFrame, rules: JoinRules = JoinRules()) -> SimilarPai
     """
     index = _build_index(docs, rules)
     meetings = split_join(index.entries, index.entries.toDF("shingle", "other"), "shingle")
-    candidates = _candidates(meetings.where(F.col("holder.node") < F.col("other.node")), rules)
+    candidates = _candidates(meetings.where(F.col("holder.node") < F.col("other.node")))
 
     def by_id(pairs: DataFrame) -> DataFrame:
         for end in ("a", "b"):
