@@ -12,13 +12,12 @@ from riskledger.concurrency import side_by_side
 from riskledger.operators.parsing import accepted, parse_table
 from riskledger.operators.skew import stack
 from riskledger.plans.deliveries import parsed_table_sql
-from riskledger.sources import filesystem
 from riskledger.sources.commits import CommitTable
 from riskledger.sources.exports import data_lines, file_name
 from riskledger.sources.quarantine import Quarantine
 from riskledger.sources.schemas import BIGINT, EVENT_KINDS, SCHEMAS, id_column
 from riskledger.sources.scratch import scratch_folder
-from riskledger.sources.tables import read_table, table_path
+from riskledger.sources.tables import read_table
 
 Parsed = Mapping[str, DataFrame]
 
@@ -38,12 +37,7 @@ def load_quarantine(spark: SparkSession, folder: str) -> Quarantine:
 
 
 def _add_rows(parsed: DataFrame, folder: str, table: str, delivery: str) -> None:
-    """A first load takes over the rows of the plain Parquet table whose place it takes."""
-    spark = parsed.sparkSession
-    target = loaded_table(spark, folder, table)
-    if not target.folders() and filesystem.exists(spark, table_path(folder, table)):
-        target.replace(read_table(spark, folder, table).to(target.schema))
-    target.append(accepted(parsed), delivery)
+    loaded_table(parsed.sparkSession, folder, table).append(accepted(parsed), delivery)
 
 
 def _set_aside(spark: SparkSession, parsed: Parsed, folder: str, delivery: str) -> None:

@@ -10,17 +10,23 @@ from pyspark.sql import functions as F
 from riskledger.operators.deliveries import unseen_rows, upsert
 from riskledger.operators.parsing import accepted, parse_table
 from riskledger.plans.deliveries import parsed_table_sql
+from riskledger.sources import filesystem
 from riskledger.sources.commits import CommitTable
 from riskledger.sources.exports import data_lines
 from riskledger.sources.quarantine import Quarantine
 from riskledger.sources.scratch import scratch_folder
-from riskledger.sources.tables import read_tables
+from riskledger.sources.tables import current_paths, read_table, read_tables, table_path, takeover_label
+
+
+def _has_plain_files(spark: SparkSession, folder: str, table: str) -> bool:
+    return filesystem.exists(spark, table_path(folder, table))
 
 
 def _open_table(opening: DataFrame, folder: str, table: str) -> CommitTable:
-    """The table to merge into; if it does not exist yet, it starts off with the opening rows."""
-    target = CommitTable(opening.sparkSession, f"{folder}/{table}", opening.schema)
-    if not target.folders():
+    """The table to merge into; if the folder lacks it, it starts off with the opening rows."""
+    spark = opening.sparkSession
+    target = CommitTable(spark, f"{folder}/{table}", opening.schema)
+    if not target.folders() and not _has_plain_files(spark, folder, table):
         target.replace(opening)
     return target
 
@@ -39,14 +45,17 @@ def run_policy_upsert(
     """Merge a delivered policies file into ``<folder>/policies``, the latest line winning.
 
     Args:
-        opening: The policies before any delivery; read by the first merge only.
+        opening: The policies to start with; read only if the folder has none yet.
         lines: The numbered lines of the export.
 
     Returns:
         The table afterwards, with the ``action`` that the last merge took on each row.
     """
-    label = f"merge-{delivery}"
+    spark, label = lines.sparkSession, f"merge-{delivery}"
     target = _open_table(opening.withColumn("action", F.lit("kept")), folder, "policies")
+    if _has_plain_files(spark, folder, "policies"):
+        stored = read_table(spark, folder, "policies").withColumn("action", F.lit("kept"))
+        target.replace(stored, takeover_label(spark, folder, "policies"))
     if not target.has_commit(label):
         delivered = _screen(lines, folder, "policies", label)
         target.replace(upsert(target.read().drop("action"), delivered, "policies"), label)
@@ -61,18 +70,20 @@ def run_payment_merge(
     Only the added rows are written; stored rows never change.
 
     Args:
-        opening: The payments before any delivery; read by the first merge only.
+        opening: The payments to start with; read only if the folder has none yet.
         lines: The numbered lines of the export.
 
     Returns:
         The table afterwards, with whether each row was ``inserted`` by a merge.
     """
-    label = f"merge-{delivery}"
+    spark, label = lines.sparkSession, f"merge-{delivery}"
     target = _open_table(opening.withColumn("inserted", F.lit(False)), folder, "payments")
     if not target.has_commit(label):
-        added = unseen_rows(target.read(), _screen(lines, folder, "payments", label), "payments")
+        delivered = _screen(lines, folder, "payments", label)
+        added = unseen_rows(read_table(spark, folder, "payments"), delivered, "payments")
         target.append(added.withColumn("inserted", F.lit(True)), label)
-    return target.read().fillna(False, "inserted")
+    merged = spark.read.schema(target.schema).parquet(*current_paths(spark, folder, "payments"))
+    return merged.fillna(False, "inserted")
 
 
 def upsert_policies(spark: SparkSession, data_dir: str) -> DataFrame:

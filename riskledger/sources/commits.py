@@ -1,13 +1,14 @@
 """Parquet tables that change by all-or-nothing commits.
 
-A commit writes its rows to a new subfolder and then creates an empty marker file. Readers go by
-the markers alone, so a stop at any moment leaves the old table or the new one. Nothing is renamed,
-overwritten or removed, which also suits object stores. A table has one writer at a time.
+A commit writes its rows as a draft and then renames the draft to the next free number. A stop at any
+moment leaves the old table or the new one, and of two writers the later one fails and changes
+nothing. Like Spark's own checkpoints, this needs a file system that renames in one step.
 """
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import lru_cache, partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,13 @@ from riskledger.sources import filesystem
 # So many commits of the same standing are compacted into one.
 COMPACT_AFTER = 32
 
-# Commits are filed in subfolders of this many, so that no listing grows with a stream's age.
-COMMITS_PER_SHELF = 100
+# Commits are filed in subfolders of this many, so that no folder gets too many entries.
+COMMITS_PER_SHELF = 1000
+
+# Within a table, the folders of the commits that supersede nothing.
+APPENDED_PATTERN = "[0-9]*/*/0.*"
+
+PART = "part"
 
 _NUMBER = "commit_no"
 _LABEL = re.compile(r"[\w-]+", re.ASCII)
@@ -54,16 +60,15 @@ class _Commit(NamedTuple):
     number: int
     since: int
     label: str
-    attempt: str
 
     @classmethod
-    def from_name(cls, name: str) -> Self:
-        number, since, label, attempt = name.split(".")
-        return cls(int(number), int(since), label, attempt)
+    def from_name(cls, number: int, name: str) -> Self:
+        superseded, label = name.split(".")
+        return cls(number, number - int(superseded), label)
 
     @property
     def name(self) -> str:
-        return f"{self.number:012d}.{self.since}.{self.label}.{self.attempt}"
+        return f"{self.number - self.since}.{self.label}"
 
 
 class CommitTable:
@@ -74,15 +79,23 @@ class CommitTable:
         schema: Its columns, so that a table without commits reads as empty.
         merge: How rows of different commits combine; by default they all stay. With a merge,
             a single commit must hold each key at most once.
+        arrange: Adds the column ``PART``, by which the rows of a commit are filed in subfolders.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, merge: Merge | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        merge: Merge | None = None,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._merge = merge
+        self._arrange = arrange
+        self._list = lru_cache(partial(filesystem.list_names, spark))
         self._by_number: dict[int, _Commit] = {}
         self._by_label: dict[str, _Commit] = {}
 
@@ -90,12 +103,16 @@ class CommitTable:
         self._commits()
         return label in self._by_label
 
+    def labels(self) -> list[str]:
+        return [commit.label for commit in self._commits().values()]
+
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add rows. Returns false, and changes nothing, if the label was committed before."""
         return self._commit(rows, len(self._commits()), label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> bool:
         """Make these rows the whole table, unless the label was committed before."""
+        self._commits()
         return self._commit(rows, 0, label)
 
     def compact(self) -> None:
@@ -109,13 +126,14 @@ class CommitTable:
                 return
             self._commit(self._rows(newest), newest[0].since, None)
 
-    def read(self) -> DataFrame:
-        """The table as of now. Later commits do not disturb the returned rows."""
-        return self._rows(self._live())
+    def read(self, parts: Iterable[object] | None = None) -> DataFrame:
+        """The table as of now, or some parts of it. Later commits do not disturb these rows."""
+        return self._rows(self._live(), parts)
 
     def read_commit(self, label: str) -> DataFrame:
         """The rows that one commit wrote."""
-        return self.spark.read.schema(self.schema).parquet(self.folder_of(label))
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(self.folder_of(label), recursiveFileLookup=True)
 
     def folders(self) -> list[str]:
         """The subfolders that make up the table now."""
@@ -131,28 +149,24 @@ class CommitTable:
         label = attempt if label is None else label
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label holds only letters, digits, _ and -, not {label!r}")
-        if self.has_commit(label):
+        if label in self._by_label:
             return False
-        commit = _Commit(len(self._by_number), since, label, attempt)
-        number = F.lit(commit.number).cast("long").alias(_NUMBER)
-        rows.select(*self.schema.names, number).write.parquet(self._folder(commit))
-        filesystem.create_marker(self.spark, f"{self._shelf(commit.number)}/_commits/{commit.name}")
+        commit, draft = _Commit(len(self._by_number), since, label), f"{self.path}/_drafts/{attempt}"
+        rows = rows.select(*self.schema.names, F.lit(commit.number).cast("long").alias(_NUMBER))
+        writer = self._arrange(rows).write.partitionBy(PART) if self._arrange else rows.write
+        writer.parquet(f"{draft}/{commit.name}")
+        filesystem.publish(self.spark, draft, self._place(commit.number))
         return True
 
     def _commits(self) -> dict[int, _Commit]:
-        """All finished commits. Markers never change, so a full shelf is listed only once.
+        """All finished commits. They never change, so each is looked up only once.
 
         Noting a commit twice does no harm, so another thread may read while a stream writes.
         """
-        while True:
-            first = len(self._by_number) // COMMITS_PER_SHELF * COMMITS_PER_SHELF
-            names = filesystem.list_names(self.spark, f"{self._shelf(first)}/_commits")
-            for number, commit in enumerate(map(_Commit.from_name, names), first):
-                if commit.number != number:
-                    raise RuntimeError(f"{self.path} has had two writers at once, or lost a marker")
-                self._by_label[commit.label] = self._by_number[number] = commit
-            if len(names) < COMMITS_PER_SHELF:
-                return self._by_number
+        while names := filesystem.list_names(self.spark, self._place(number := len(self._by_number))):
+            commit = _Commit.from_name(number, names[0])
+            self._by_label[commit.label] = self._by_number[number] = commit
+        return self._by_number
 
     def _live(self) -> list[_Commit]:
         commits, live = self._commits(), []
@@ -162,15 +176,19 @@ class CommitTable:
             before = live[-1].since
         return live[::-1]
 
-    def _rows(self, commits: list[_Commit]) -> DataFrame:
+    def _rows(self, commits: list[_Commit], parts: Iterable[object] | None = None) -> DataFrame:
+        paths = list(map(self._folder, commits))
+        if parts is not None:
+            wanted = {f"{PART}={part}" for part in parts}
+            paths = [f"{path}/{name}" for path in paths for name in wanted.intersection(self._list(path))]
         stored = StructType([*self.schema, StructField(_NUMBER, LongType())])
-        rows = self.spark.read.schema(stored).parquet(*map(self._folder, commits))
+        rows = self.spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True)
         if self._merge and len(commits) > 1:
             rows = self._merge(rows)
         return rows.select(*self.schema.names)
 
-    def _shelf(self, number: int) -> str:
-        return f"{self.path}/{number // COMMITS_PER_SHELF:06d}"
+    def _place(self, number: int) -> str:
+        return f"{self.path}/{number // COMMITS_PER_SHELF:06d}/{number:012d}"
 
     def _folder(self, commit: _Commit) -> str:
-        return f"{self._shelf(commit.number)}/{commit.name}"
+        return f"{self._place(commit.number)}/{commit.name}"

@@ -3,6 +3,7 @@
 import uuid
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -49,10 +50,21 @@ def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
     return size, system.getFileStatus(location).getModificationTime()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which either exists or does not: it cannot be half written."""
-    system, location = _resolve(spark, path)
-    system.create(location, False).close()
+def publish(spark: SparkSession, draft: str, target: str) -> None:
+    """Rename a folder in one step, unless another has taken the name first."""
+    context = spark.sparkContext
+    hadoop = context._jvm.org.apache.hadoop.fs
+    system, location = _resolve(spark, qualified(spark, target))
+    system.mkdirs(location.getParent())
+    # FileSystem.rename would move the draft into an existing target, whereas this one fails.
+    files = hadoop.FileContext.getFileContext(location.toUri(), context._jsc.hadoopConfiguration())
+    no_options = context._gateway.new_array(hadoop.Options.Rename, 0)
+    try:
+        files.rename(system.makeQualified(hadoop.Path(draft)), location, no_options)
+    except Py4JJavaError as error:
+        if system.exists(location):
+            raise FileExistsError(f"another writer has published {target}") from error
+        raise
 
 
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

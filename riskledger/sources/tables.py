@@ -1,22 +1,30 @@
 """The tables of a data folder.
 
-A table is a Parquet file or folder called ``<table>.parquet``. Once a load or a merge has committed
-to ``<table>`` in the same data folder, that commit table holds all its rows and takes its place.
+A table is the Parquet file or folder ``<table>.parquet`` together with what loads and merges have
+committed to ``<table>`` beside it. Queries and streams both see all of that. Only an upsert, which
+rewrites the table, takes the plain files over; they must not change afterwards.
 """
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from riskledger.sources import filesystem
-from riskledger.sources.commits import CommitTable
+from riskledger.sources.commits import APPENDED_PATTERN, CommitTable
 from riskledger.sources.schemas import BOOK_TABLES, EVENT_KINDS, SCHEMAS
 
+_TAKEOVER = "plain-files-of-bytes-"
+
 
 class SchemaMismatchError(ValueError):
     """A stored table lacks a column, or holds it with another type."""
 
 
+class RewrittenTableError(RuntimeError):
+    """Rows would be missed because an upsert has taken over a table's plain files."""
+
+
 class Book(NamedTuple):
     """An insurer's book of business."""
 
@@ -35,10 +43,27 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def takeover_label(spark: SparkSession, data_dir: str, table: str) -> str:
+    """The label for a commit that holds the rows of the plain files as they are now."""
+    size, _ = filesystem.size_and_time(spark, table_path(data_dir, table))
+    return f"{_TAKEOVER}{size}"
+
+
+def _is_rewritten(commits: CommitTable) -> bool:
+    return any(label.startswith(_TAKEOVER) for label in commits.labels())
+
+
 def current_paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
     """Where the table's rows lie now."""
-    committed = CommitTable(spark, f"{data_dir}/{table}", SCHEMAS[table]).folders()
-    return committed or [table_path(data_dir, table)]
+    commits, plain = CommitTable(spark, f"{data_dir}/{table}", SCHEMAS[table]), table_path(data_dir, table)
+    committed = commits.folders()
+    if committed and not filesystem.exists(spark, plain):
+        return committed
+    if not committed or not _is_rewritten(commits):
+        return [plain, *committed]
+    if not commits.has_commit(takeover_label(spark, data_dir, table)):
+        raise RewrittenTableError(f"{plain} changed after an upsert; deliver rows by load or upsert")
+    return committed
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -58,18 +83,23 @@ def read_book(spark: SparkSession, data_dir: str) -> Book:
     return Book(*read_tables(spark, data_dir, *BOOK_TABLES))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that skips no file. By default Spark ignores those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "1000000d")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """``<table>.parquet`` as a stream: first the files it has, then each file added to it."""
-    path = table_path(data_dir, table)
-    if filesystem.is_file(spark, path):
-        # A file stream takes a folder or a pattern, so name the one file by a pattern.
-        path = table_path(data_dir, "{" + table + "}")
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """A table as a stream: first the rows it has, then each added file, load and merge."""
+    if _is_rewritten(CommitTable(spark, f"{data_dir}/{table}", SCHEMAS[table])):
+        raise RewrittenTableError(f"{table} is changed by upserts, which a stream cannot follow")
+    if not any(filesystem.exists(spark, path) for path in current_paths(spark, data_dir, table)):
+        raise FileNotFoundError(f"{data_dir} has no table {table}")
+    reader = file_stream(spark).schema(SCHEMAS[table])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(f"{data_dir}/{{{table}.parquet,{table}/{APPENDED_PATTERN}}}")
 
 
 def check_schema(spark: SparkSession, data_dir: str, table: str) -> None:

@@ -116,20 +116,21 @@ def physical_plan(result):
 
 
 @contextmanager
-def stopped_at_commit(table_path, label="", after_marker=False):
-    """Stop the enclosed job when it has written a commit's rows, but not yet its marker.
+def stopped_at_commit(table_path, label="", after_commit=False):
+    """Stop the enclosed job when it has written a commit's rows, but not yet published them.
 
-    With ``after_marker``, stop it just after the commit instead.
+    With ``after_commit``, stop it just after the commit instead.
     """
-    create_marker = filesystem.create_marker
+    publish = filesystem.publish
 
-    def stopping(spark, path):
-        is_target = path.startswith(f"{table_path}/") and label in Path(path).name
-        if after_marker or not is_target:
-            create_marker(spark, path)
+    def stopping(spark, draft, target):
+        (name,) = filesystem.list_names(spark, draft)
+        is_target = target.startswith(f"{table_path}/") and label in name
+        if after_commit or not is_target:
+            publish(spark, draft, target)
         if is_target:
             raise InterruptedError("stopped by the test")
 
-    with mock.patch.object(filesystem, "create_marker", stopping):
+    with mock.patch.object(filesystem, "publish", stopping):
         with pytest.raises(Exception, match="stopped by the test"):
             yield

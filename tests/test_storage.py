@@ -72,19 +72,21 @@ def test_compaction_leaves_old_rows_alone_until_their_turn(spark, folder, monkey
     assert rows_of(reopened.read()) == [("a", amount) for amount in range(7)]
 
 
-def test_a_second_writer_does_not_go_unnoticed(spark, folder, monkeypatch):
-    create_marker = filesystem.create_marker
+def test_the_later_of_two_writers_fails_and_the_table_survives(spark, folder, monkeypatch):
+    publish = filesystem.publish
 
-    def overtaken(session, path):
+    def overtaken(*arguments):
         monkeypatch.undo()
         CommitTable(spark, folder, SCHEMA).append(amounts(spark, b=2))
-        create_marker(session, path)
+        publish(*arguments)
 
-    monkeypatch.setattr(filesystem, "create_marker", overtaken)
+    monkeypatch.setattr(filesystem, "publish", overtaken)
     table = CommitTable(spark, folder, SCHEMA)
-    table.append(amounts(spark, a=1))
-    with pytest.raises(RuntimeError, match="two writers"):
-        table.read()
+    with pytest.raises(FileExistsError, match="another writer"):
+        table.append(amounts(spark, a=1), "retried")
+    assert rows_of(table.read()) == [("b", 2)]
+    assert table.append(amounts(spark, a=1), "retried")
+    assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
 def test_working_data_goes_to_the_session_s_checkpoint_folder(spark):

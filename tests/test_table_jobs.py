@@ -11,13 +11,18 @@ from riskledger.jobs.loading import RejectedLinesError, load_quarantine, loaded_
 from riskledger.jobs.merging import run_payment_merge, run_policy_upsert
 from riskledger.jobs.refresh import TransactionStore
 from riskledger.sources.quarantine import Quarantine
-from riskledger.sources.tables import SchemaMismatchError, read_book, read_table
+from riskledger.sources.tables import (
+    RewrittenTableError,
+    SchemaMismatchError,
+    read_book,
+    read_table,
+)
 from tests.support import frame, in_order, numbered_lines, rows_of, stopped_at_commit, write_tables
 from tests.worked_example import CUSTOMER_POLICIES, RULES, TABLES, TRANSACTIONS
 
 
 def attempts(folder):
-    return sorted(path.name for path in Path(folder).glob("0*/0*"))
+    return sorted(path.name for path in Path(folder).glob("*/*"))
 
 
 def test_a_stopped_run_resumes_after_its_finished_stage(spark, folder):
@@ -143,3 +148,17 @@ def test_a_payment_is_booked_once_across_stops_and_deliveries(spark, folder):
             ("PAY-1", "P1", False),
             ("PAY-2", "P2", True),
         ]
+
+
+def test_files_added_after_an_upsert_are_not_ignored_silently(spark, folder):
+    write_tables(folder, policies=[("P1", "C1")])
+    run_load(numbered_lines(spark, policies=["P2,C1,,,,"]), ["policies"], folder, "sunday")
+    for delivery, line in (("monday", "P1,C2,,,,"), ("tuesday", "P3,C3,,,,")):
+        stored = read_table(spark, folder, "policies")
+        run_policy_upsert(stored, numbered_lines(spark, policies=[line]), folder, delivery)
+    holders = rows_of(read_table(spark, folder, "policies"), "policyid", "customerid")
+    assert holders == [("P1", "C2"), ("P2", "C1"), ("P3", "C3")]
+
+    write_tables(folder, policies=[("P4", "C4")])
+    with pytest.raises(RewrittenTableError):
+        read_table(spark, folder, "policies")
