@@ -14,7 +14,7 @@ from riskledger.streaming.lines import folder_lines, socket_lines
 from riskledger.streaming.payments import PaymentIngest, PolicyRiskTracker, payment_lines
 from riskledger.streaming.runtime import StreamJob
 from riskledger.streaming.transactions import TransactionTracker
-from riskledger.streaming.windows import EventTimeWordCounts, TrendingWords
+from riskledger.streaming.windows import DISORDER_SECONDS, EventTimeWordCounts, TrendingWords
 from riskledger.streaming.words import BATCH_SECONDS, BatchWordCounts, RunningWordCounts
 
 TABLE_STREAMS = (
@@ -32,14 +32,14 @@ TABLE_STREAMS = (
 def _table_job(spark: SparkSession, args: Namespace) -> StreamJob:
     stream = partial(stream_table, spark, args.data_dir, files_per_batch=args.files_per_batch)
     at_rest = partial(read_tables, spark, args.data_dir)
-    rules, folder = rules_of(args), args.output
+    rules, folder, disorder = rules_of(args), args.output, args.disorder_seconds
     match args.job:
         case "running-words":
             return RunningWordCounts(stream("stream_lines"), folder)
         case "event-time-words":
-            return EventTimeWordCounts(stream("stream_lines"), folder)
+            return EventTimeWordCounts(stream("stream_lines"), folder, disorder_seconds=disorder)
         case "trending-words":
-            return TrendingWords(stream("stream_lines"), folder)
+            return TrendingWords(stream("stream_lines"), folder, disorder_seconds=disorder)
         case "claim-triage":
             risks = policy_risks(*at_rest("customers", "policies", "payments"), rules)
             return ClaimTriage(stream("claims"), risks, folder)
@@ -104,5 +104,11 @@ def add_commands(commands: Commands) -> None:
     command.add_argument("job", choices=TABLE_STREAMS)
     command.add_argument("data_dir", help="folder of the stored tables")
     command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+    command.add_argument(
+        "--disorder-seconds",
+        type=int,
+        default=DISORDER_SECONDS,
+        help="how long a window waits for lines out of order; later ones correct it",
+    )
     _add_run_options(command)
     add_rules(command)

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskledger.operators.activity import (
     FOLLOW_UP_DAYS,
     dated_events,
-    first_day_of_period,
     follow_up_period,
     match_complaints,
 )
@@ -16,35 +15,42 @@ from riskledger.operators.risk import policy_risks
 from riskledger.operators.skew import split_join
 from riskledger.plans.risk import LOWEST_POLICY_RISK_SQL, SCORE_INPUTS
 from riskledger.rules import REPORTING_RULES
-from riskledger.sources.commits import CommitTable, latest_by
+from riskledger.sources.commits import PART, CommitTable, latest_by
 from riskledger.sources.scratch import scratch_folder
 from riskledger.sources.tables import read_tables, stream_table
+from riskledger.streaming.lookup import KeyedLookup
 from riskledger.streaming.runtime import StreamJob, commit_batches
 
 
 class ClaimTriage(StreamJob):
-    """Writes each claim once, to ``<folder>/routed/route=<route>``.
+    """Writes each claim once, to its route's part of ``routed``: ``routed.read([route])``.
 
     Args:
-        risks: One ``risk`` per ``policyid``. It is stored each time the job starts, so that it is
-            not computed again for every micro-batch.
+        risks: One ``risk`` per ``policyid``. It is stored each time the job starts, and a
+            micro-batch looks up its own policies only.
     """
 
     def __init__(self, claims: DataFrame, risks: DataFrame, folder: str) -> None:
         super().__init__(claims.sparkSession, folder)
         self._claims = claims
-        self._risks = risks
-        self._routed = f"{folder}/routed"
+        self._current_risks = risks
+        self.risks = KeyedLookup(self.spark, f"{folder}/policy_risks", risks.schema, "policyid")
+        self.routed = CommitTable(
+            self.spark,
+            f"{folder}/routed",
+            "claimid STRING, policyid STRING, claim_date DATE, risk INT, route STRING",
+            arrange=lambda rows: rows.withColumn(PART, F.col("route")),
+        )
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        risks = CommitTable(self.spark, f"{self.folder}/policy_risks", "policyid STRING, risk INT")
-        risks.replace(self._risks)
-        writer = route_claims(self._claims, risks.read()).writeStream.format("parquet")
-        return {"routes": writer.partitionBy("route").option("path", self._routed)}
+        def route(batch: DataFrame) -> DataFrame:
+            return route_claims(batch, self.risks.around(batch))
+
+        self.risks.table.replace(self._current_risks)
+        return {"routes": commit_batches(self._claims, self.routed, route)}
 
     def result(self) -> DataFrame:
-        schema = "claimid STRING, policyid STRING, claim_date DATE, risk INT, route STRING"
-        return self.spark.read.schema(schema).parquet(self._routed)
+        return self.routed.read()
 
 
 def stream_claim_triage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +73,8 @@ class ComplaintMatcher(StreamJob):
 
     Either side may arrive first, however late, so no watermark could ever release a row of a
     stream-stream join, and such a join would pair all events of a large policy in one task. The
-    events are stored instead, and each micro-batch matches again only the policies and weeks that
-    it touches.
+    events are stored by policy and period instead, and each micro-batch reads and matches again
+    only those that it touches.
     """
 
     def __init__(
@@ -79,9 +85,13 @@ class ComplaintMatcher(StreamJob):
         within_days: int = FOLLOW_UP_DAYS,
     ) -> None:
         super().__init__(claims.sparkSession, folder)
-        self._arrivals = dated_events(claims=claims, complaints=complaints).dropna()
+        period = follow_up_period(F.col("event_date"), within_days)
+        events = dated_events(claims=claims, complaints=complaints).dropna()
+        self._arrivals = events.withColumn("period", period)
         self._within_days = within_days
-        self._events = CommitTable(self.spark, f"{folder}/events", self._arrivals.schema)
+        self.events = KeyedLookup(
+            self.spark, f"{folder}/events", self._arrivals.schema, "policyid", "period"
+        )
         self.matches = CommitTable(
             self.spark,
             f"{folder}/complaints_after_claims",
@@ -91,39 +101,29 @@ class ComplaintMatcher(StreamJob):
         )
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"matches": commit_batches(self._arrivals, self._events, then=self._match_again)}
+        writer = commit_batches(self._arrivals, self.events.table, then=self._match_again)
+        return {"matches": writer}
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
     def _match_again(self, arrived: DataFrame, label: str) -> None:
-        history = self._events.read()
-        events = [history.where(F.col("kind") == kind) for kind in ("claim", "complaint")]
-        # The first micro-batch, which is the largest, has no earlier events to leave out.
-        if len(self._events.folders()) > 1:
-            events = self._near_arrivals(*events, arrived)
-        self.matches.compact()
-        self.matches.append(match_complaints(*events, self._within_days), label)
-
-    def _near_arrivals(
-        self, claims: DataFrame, complaints: DataFrame, arrived: DataFrame
-    ) -> list[DataFrame]:
-        """The complaints that the arrivals may affect, and the claims that those may match."""
-        day = F.col("event_date")
-        period = follow_up_period(day, self._within_days)
-        first, last = arrived.agg(F.zeroifnull(F.min(period)), F.zeroifnull(F.max(period))).first()
-
-        def narrow(events: DataFrame, periods_back: int) -> DataFrame:
-            # Constant bounds let the scan skip the files of all other days.
-            start = first_day_of_period(first - periods_back, self._within_days)
-            end = first_day_of_period(last + 2, self._within_days)
-            recent = events.where((day >= start) & (day < end)).withColumn("period", period)
-            periods = F.explode(F.sequence(period - periods_back, period + 1)).alias("period")
-            touched = arrived.select("policyid", periods).distinct()
-            return split_join(recent, touched, ["policyid", "period"], "left_semi")
-
         # A claim reaches into the next period, and a complaint looks back into the previous one.
-        return [narrow(claims, 1), narrow(complaints, 0)]
+        claims = self._near(arrived, "claim", periods_back=1)
+        complaints = self._near(arrived, "complaint", periods_back=0)
+        self.matches.compact()
+        self.matches.append(match_complaints(claims, complaints, self._within_days), label)
+
+    def _near(self, arrived: DataFrame, kind: str, periods_back: int) -> DataFrame:
+        """The stored events of a kind on the arrivals' policies, in the periods around theirs."""
+        is_kind, period = F.col("kind") == kind, F.col("period")
+        # The first micro-batch, which is the largest, has no earlier events to look up.
+        if len(self.events.table.folders()) == 1:
+            return arrived.where(is_kind)
+        periods = F.explode(F.sequence(period - periods_back, period + 1)).alias("period")
+        touched = arrived.select("policyid", periods).distinct()
+        nearby = self.events.around(touched).where(is_kind)
+        return split_join(nearby, touched, ["policyid", "period"], "left_semi")
 
 
 def stream_complaints_after_claims(spark: SparkSession, data_dir: str) -> DataFrame:

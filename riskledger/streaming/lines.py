@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskledger.sources.tables import file_stream
+
 
 def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of text files dropped into a folder, received when their file was written."""
-    return spark.readStream.text(folder).select(
+    return file_stream(spark).text(folder).select(
         F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("received_at")
     )
 

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from datetime import UTC, datetime
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ STATE_SETTINGS = {
 # Jobs that are started from several threads take turns at changing the session's settings.
 _LAUNCHING = Lock()
 
+_YEAR_ONE = int(datetime(1, 1, 1, tzinfo=UTC).timestamp())
+
 
 class StreamJob(ABC):
     """Streaming queries that keep their tables and their checkpoints in one folder.
@@ -105,6 +108,12 @@ def commit_batches(
     return rows.writeStream.foreachBatch(store)
 
 
+def latest_time(table: CommitTable, column: str) -> int:
+    """The greatest time in a table, in seconds since the epoch; year 1 if there is none."""
+    latest = table.read().agg(F.unix_seconds(F.max(column))).first()[0] if table.folders() else None
+    return _YEAR_ONE if latest is None else latest
+
+
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, however late its copies come; for update mode.
 

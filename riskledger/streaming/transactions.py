@@ -18,6 +18,7 @@ from riskledger.sources.commits import CommitTable, latest_by
 from riskledger.sources.schemas import EVENT_KINDS
 from riskledger.sources.scratch import scratch_folder
 from riskledger.sources.tables import Book, read_tables, stream_table
+from riskledger.streaming.lookup import KeyedLookup
 from riskledger.streaming.runtime import StreamJob, commit_batches
 
 _WITHOUT_EVENTS = "without-events"
@@ -27,7 +28,7 @@ class TransactionTracker(StreamJob):
     """Keeps one transaction per linked policy and customer, upserting those that get events.
 
     The table starts out with every link and no events. The query's state holds four counters per
-    policy, and each micro-batch joins only the changed ones to the links.
+    policy, and each micro-batch looks up the links of the changed ones only.
 
     Args:
         book: Customers and policies at rest, read at the first start; the events as streams.
@@ -38,6 +39,8 @@ class TransactionTracker(StreamJob):
     ) -> None:
         super().__init__(book.customers.sparkSession, folder)
         self._book = book
+        self._all_links = count_links(book.customers, book.policies)
+        self.links = KeyedLookup(self.spark, f"{folder}/links", self._all_links.schema, "policyid")
         self._columns = [*LINK_KEY, "link_count", *transaction_figures(payment_threshold)]
         self.transactions = CommitTable(
             self.spark,
@@ -48,8 +51,8 @@ class TransactionTracker(StreamJob):
         )
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        links = count_links(self._book.customers, self._book.policies)
-        quiet = links.withColumns({name: F.lit(0) for name in EVENT_COUNTS})
+        self.links.table.replace(self._all_links, _WITHOUT_EVENTS)
+        quiet = self.links.table.read().withColumns({name: F.lit(0) for name in EVENT_COUNTS})
         self.transactions.replace(quiet.select(*self._columns), _WITHOUT_EVENTS)
 
         counts = count_events(*self._book.events)
@@ -62,8 +65,7 @@ class TransactionTracker(StreamJob):
         return self.transactions.read()
 
     def _upsert(self, changed: DataFrame, label: str) -> None:
-        links = self.transactions.read_commit(_WITHOUT_EVENTS).select(*LINK_KEY, "link_count")
-        updated = split_join(links, changed, "policyid").select(*self._columns)
+        updated = split_join(self.links.around(changed), changed, "policyid").select(*self._columns)
         self.transactions.compact()
         self.transactions.append(updated, label)
 

@@ -1,79 +1,97 @@
-"""Word counts in time windows that close, over lines that arrive in order of ``received_at``."""
+"""Word counts in time windows that close, without losing a line that comes after the close."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskledger.operators.words import count_words, top_words
-from riskledger.sources import filesystem
-from riskledger.sources.commits import CommitTable
+from riskledger.sources.commits import CommitTable, latest_by, summed_by
 from riskledger.sources.scratch import scratch_folder
 from riskledger.sources.tables import stream_table
-from riskledger.streaming.runtime import StreamJob, commit_batches
+from riskledger.streaming.runtime import StreamJob, commit_batches, latest_time
 from riskledger.streaming.words import interval_start_sql
 
-# How far a source may depart from the order of receipt without a row missing its window.
+# How far a source may depart from the order of receipt before windows need correcting.
 DISORDER_SECONDS = 60
 
 
-class OutOfOrderError(RuntimeError):
-    """Rows arrived for windows that had been closed."""
-
-
 class WindowedWords(StreamJob):
-    """Windowed counts under a watermark, so that the state holds the open windows only.
+    """Stores the counts of each micro-batch, and reports on a window once it is complete.
 
-    A window is stored in ``closed`` once, when the watermark passes it. When the stream is drained,
-    the windows still open are copied from the state to ``still_open``. The result is then whole,
-    and the job can yet be resumed. A row that comes too late for its window stops the job.
+    A window goes to ``closed`` when one that starts ``wait_seconds`` later has been seen. A
+    watermark would drop a line that comes for it after that. Here the window is reported again
+    with the line, and the new rows take the place of the old.
+
+    When the stream is drained, the remaining windows go to ``still_open``. The result is then
+    whole, and the job can yet be resumed.
 
     Args:
-        counts: A streaming count by ``window`` and ``word``.
-        schema: The columns that ``report`` gives.
+        lines: ``window_start`` and ``line``.
+        key: The column that tells the rows of a window's report apart.
     """
 
-    def __init__(self, counts: DataFrame, folder: str, schema: str) -> None:
-        super().__init__(counts.sparkSession, folder)
-        self._counts = counts
-        self.closed = CommitTable(self.spark, f"{folder}/closed_windows", schema)
+    keep_empty_word = True
+
+    def __init__(self, lines: DataFrame, folder: str, wait_seconds: int, key: str) -> None:
+        super().__init__(lines.sparkSession, folder)
+        self._lines = lines
+        self._wait_seconds = wait_seconds
+        self.counts = CommitTable(
+            self.spark,
+            f"{folder}/window_counts",
+            "window_start TIMESTAMP, word STRING, word_count BIGINT",
+            summed_by("window_start", "word"),
+        )
+        schema = self.report(self.counts.read()).schema
+        self.closed = CommitTable(
+            self.spark, f"{folder}/closed_windows", schema, latest_by("window_start", key)
+        )
         self.still_open = CommitTable(self.spark, f"{folder}/open_windows", schema)
+        self._closed_until = latest_time(self.closed, "window_start")
 
     def report(self, counts: DataFrame) -> DataFrame:
         """What to store of whole windows' counts."""
-        return counts.select(F.col("window.start").alias("window_start"), "word", "word_count")
+        return counts
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        def report_if_whole(counts: DataFrame) -> DataFrame:
-            self._require_order()
-            return self.report(counts)
+        def count(batch: DataFrame) -> DataFrame:
+            return count_words(batch, "window_start", keep_empty=self.keep_empty_word)
 
-        return {"windows": commit_batches(self._counts, self.closed, report_if_whole)}
+        return {"windows": commit_batches(self._lines, self.counts, count, self._close)}
 
     def after_drain(self) -> None:
-        self._require_order()
-        checkpoint = self.checkpoint("windows")
-        if filesystem.list_names(self.spark, f"{checkpoint}/commits"):
-            state = self.spark.read.format("statestore").load(checkpoint)
-            counts = state.select("key.*", "value.*").toDF(*self._counts.columns)
-            self.still_open.replace(self.report(counts))
+        self.still_open.replace(self.report(self.counts.read().where(self._is_open())))
 
     def result(self) -> DataFrame:
-        closed = self.closed.read()
-        closed_since = F.col("window_start") <= closed.agg(F.max("window_start")).scalar()
-        return closed.union(self.still_open.read().where(~closed_since.eqNullSafe(True)))
-
-    def _require_order(self) -> None:
-        steps = [step for query in self.queries for step in query.recentProgress]
-        if any(state.numRowsDroppedByWatermark for step in steps for state in step.stateOperators):
-            raise OutOfOrderError("rows missed their windows; replay with more disorder_seconds")
+        return self.closed.read().union(self.still_open.read().where(self._is_open()))
+
+    def _is_open(self) -> Column:
+        return F.col("window_start") > F.timestamp_seconds(F.lit(self._closed_until))
+
+    def _close(self, arrived: DataFrame, label: str) -> None:
+        start = F.unix_seconds("window_start")
+        oldest, newest = arrived.agg(F.min(start), F.max(start)).first()
+        if newest is None:
+            return
+        until = max(self._closed_until, newest - self._wait_seconds)
+        # Constant bounds let the scan skip the files of all other windows.
+        bounds = (F.timestamp_seconds(F.lit(end)) for end in (min(oldest, self._closed_until), until))
+        counts = self.counts.read().where(F.col("window_start").between(*bounds))
+        due = counts.where(self._is_open())
+        if oldest <= self._closed_until:
+            overtaken = arrived.where(~self._is_open()).select("window_start").distinct()
+            due = due.union(counts.join(overtaken, "window_start", "left_semi"))
+        self.closed.compact()
+        self.closed.append(self.report(due), label)
+        self._closed_until = until
 
 
 class EventTimeWordCounts(WindowedWords):
     """Word counts in tumbling windows of ``sent_at``.
 
     Rows without a sender's time, or whose two clocks differ by more than the tolerance, go to
-    ``set_aside`` before they can move the watermark. Of the others, one may run ahead and the next
-    lag behind by the tolerance, so the watermark waits twice as long and no row is lost.
+    ``set_aside`` before they can close a window. Of the others, one may run ahead and the next lag
+    behind by the tolerance, so a window waits twice as long and is stored once.
     """
 
     def __init__(
@@ -91,13 +109,10 @@ class EventTimeWordCounts(WindowedWords):
             .when(delay > tolerance, "late")
             .when(delay < -tolerance, "early")
         )
-        timely = (
-            lines.where(reason.isNull())
-            .withWatermark("sent_at", f"{2 * tolerance_seconds + disorder_seconds} seconds")
-            .select(F.window("sent_at", f"{window_seconds} seconds"), "line")
-        )
-        schema = "window_start TIMESTAMP, word STRING, word_count BIGINT"
-        super().__init__(count_words(timely, "window"), folder, schema)
+        start = F.window("sent_at", f"{window_seconds} seconds").start.alias("window_start")
+        wait_seconds = window_seconds + 2 * tolerance_seconds + disorder_seconds
+        timely = lines.where(reason.isNull()).select(start, "line")
+        super().__init__(timely, folder, wait_seconds, key="word")
         self._untimely = lines.withColumn("reason", reason).where(reason.isNotNull())
         self.set_aside = CommitTable(self.spark, f"{folder}/set_aside", self._untimely.schema)
 
@@ -122,6 +137,8 @@ GROUP BY ALL
 class TrendingWords(WindowedWords):
     """The most frequent non-empty words in sliding windows of ``received_at``."""
 
+    keep_empty_word = False
+
     def __init__(
         self,
         lines: DataFrame,
@@ -132,14 +149,13 @@ class TrendingWords(WindowedWords):
         disorder_seconds: int = DISORDER_SECONDS,
     ) -> None:
         window = F.window("received_at", f"{window_seconds} seconds", f"{slide_seconds} seconds")
-        watched = lines.withWatermark("received_at", f"{disorder_seconds} seconds")
-        counts = count_words(watched.select(window, "line"), "window", keep_empty=False)
-        schema = "window_start TIMESTAMP, word_rank INT, word STRING, word_count BIGINT"
-        super().__init__(counts, folder, schema)
         self._top = top
+        windowed = lines.select(window.start.alias("window_start"), "line")
+        super().__init__(windowed, folder, window_seconds + disorder_seconds, key="word_rank")
 
     def report(self, counts: DataFrame) -> DataFrame:
-        return top_words(super().report(counts), "window_start", self._top)
+        ranked = top_words(counts, "window_start", self._top)
+        return ranked.select("window_start", "word_rank", "word", "word_count")
 
 
 def stream_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Word counts over a line stream that hold whatever the order in which lines arrive."""
 
-import logging
+import sys
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,9 +12,7 @@ from riskledger.operators.words import count_words, count_words_and_lines, top_w
 from riskledger.sources.commits import CommitTable, summed_by
 from riskledger.sources.scratch import scratch_folder
 from riskledger.sources.tables import stream_table
-from riskledger.streaming.runtime import StreamJob, commit_batches, first_arrivals
-
-logger = logging.getLogger(__name__)
+from riskledger.streaming.runtime import StreamJob, commit_batches, first_arrivals, latest_time
 
 BATCH_SECONDS = 2
 PAIRS_SHOWN = 10
@@ -31,7 +30,9 @@ class BatchWordCounts(StreamJob):
     that spans several micro-batches add up when the table is read.
 
     Args:
-        show: Gets one line of text per interval of each micro-batch, with its top ten words.
+        show: Gets one line of text per interval with its top ten words, as soon as a later interval
+            has begun or the stream is drained. A line that comes after that is counted, but its
+            interval is not shown again.
     """
 
     def __init__(
@@ -51,34 +52,48 @@ class BatchWordCounts(StreamJob):
             "batch_start TIMESTAMP, word STRING, word_count BIGINT",
             summed_by("batch_start", "word"),
         )
+        self._shown = CommitTable(self.spark, f"{folder}/last_shown", "batch_start TIMESTAMP")
+        self._shown_until = latest_time(self._shown, "batch_start")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         def count(batch: DataFrame) -> DataFrame:
             return count_words(batch, "batch_start")
 
-        return {"counts": commit_batches(self._lines, self.counts, count, self._preview)}
+        return {"counts": commit_batches(self._lines, self.counts, count, self._show_complete)}
+
+    def after_drain(self) -> None:
+        self._show_new(F.lit(True))
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
-    def _preview(self, counts: DataFrame, _label: str) -> None:
+    def _show_complete(self, arrived: DataFrame, _label: str) -> None:
+        self._show_new(F.col("batch_start") < arrived.agg(F.max("batch_start")).scalar())
+
+    def _show_new(self, is_due: Column) -> None:
+        is_new = F.col("batch_start") > F.timestamp_seconds(F.lit(self._shown_until))
         pair = F.format_string('"%s" %d', "word", "word_count").alias("pair")
         pairs = F.array_join(F.sort_array(F.collect_list(F.struct("word_rank", pair))).pair, ", ")
         previews = (
-            top_words(counts, "batch_start", PAIRS_SHOWN)
+            top_words(self.counts.read().where(is_new & is_due), "batch_start", PAIRS_SHOWN)
             .groupBy("batch_start")
             .agg(pairs.alias("pairs"))
             .orderBy("batch_start")
-            .select(F.concat_ws("  ", "batch_start", "pairs").alias("text"))
+            .select(F.unix_seconds("batch_start"), F.concat_ws("  ", "batch_start", "pairs"))
         )
-        for preview in previews.toLocalIterator():
-            self._show(preview.text)
+        before = self._shown_until
+        for start, preview in previews.toLocalIterator():
+            self._show(preview)
+            self._shown_until = start
+        if self._shown_until > before:
+            last = F.timestamp_seconds(F.lit(self._shown_until)).alias("batch_start")
+            self._shown.replace(self.spark.range(1, numPartitions=1).select(last))
 
 
 def stream_word_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words of the received lines, counted in independent 2-second batches."""
-    lines = stream_table(spark, data_dir, "stream_lines")
-    return BatchWordCounts(lines, scratch_folder(spark, "batch-words"), show=logger.info).drain()
+    """The words of the received lines in independent 2-second batches, shown on standard error."""
+    lines, show = stream_table(spark, data_dir, "stream_lines"), partial(print, file=sys.stderr)
+    return BatchWordCounts(lines, scratch_folder(spark, "batch-words"), show=show).drain()
 
 
 BATCH_WORD_COUNTS_SQL = f"""

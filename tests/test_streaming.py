@@ -1,23 +1,34 @@
 """Streaming jobs fed in portions, stopped in the middle of a micro-batch, and resumed."""
 
+import os
 import random
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from riskledger.jobs.merging import run_payment_merge
 from riskledger.operators.risk import policy_risks
 from riskledger.plans.risk import SCORE_INPUTS
+from riskledger.plans.transactions import payment_fairness
 from riskledger.rules import REPORTING_RULES
 from riskledger.sources import commits
 from riskledger.sources.tables import Book, read_tables, stream_table
-from riskledger.streaming import claims, payments, transactions, windows, words
+from riskledger.streaming import claims, lookup, payments, transactions, windows, words
 from riskledger.streaming.lines import folder_lines
 from riskledger.streaming.runtime import STATE_SETTINGS
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, rows_of, stopped_at_commit, write_tables
+from tests.support import (
+    assert_matches_sql,
+    numbered_lines,
+    physical_plan,
+    rows_of,
+    settings,
+    stopped_at_commit,
+    write_tables,
+)
 
 NOON = datetime(2024, 7, 1, 12, tzinfo=UTC)
 
@@ -27,8 +38,7 @@ class Case(NamedTuple):
     at_rest: tuple[str, ...]
     build: Callable
     sql: str
-    first_table: str | None
-    needs_order: bool = False
+    stopped_table: str
 
 
 CASES = {
@@ -48,15 +58,13 @@ CASES = {
         windows.EventTimeWordCounts,
         windows.EVENT_TIME_WORD_COUNTS_SQL,
         "closed_windows",
-        needs_order=True,
     ),
     "trending words": Case(
         ("stream_lines",),
         (),
         windows.TrendingWords,
         windows.TRENDING_WORDS_SQL,
-        "closed_windows",
-        needs_order=True,
+        "window_counts",
     ),
     "claim triage": Case(
         ("claims",),
@@ -65,7 +73,7 @@ CASES = {
             stream, policy_risks(*book, REPORTING_RULES), folder
         ),
         claims.CLAIM_ROUTES_SQL,
-        None,
+        "routed",
     ),
     "complaints after claims": Case(
         ("claims", "complaints"),
@@ -104,9 +112,8 @@ def test_portions_and_stops_change_nothing(spark, folder, monkeypatch, name):
     case, tables = CASES[name], awkward_tables(seed=2)
     data, output = f"{folder}/data", f"{folder}/output"
     write_tables(data, **{table: tables[table] for table in case.at_rest})
-    if not case.needs_order:
-        for table in case.streams:
-            random.Random(table).shuffle(tables[table])
+    for table in case.streams:
+        random.Random(table).shuffle(tables[table])
 
     def deliver(*thirds):
         for table in case.streams:
@@ -122,30 +129,77 @@ def test_portions_and_stops_change_nothing(spark, folder, monkeypatch, name):
     deliver(0)
     drain()
     deliver(1)
-    if case.first_table:
-        with stopped_at_commit(f"{output}/{case.first_table}", "batch-", after_marker=True):
-            drain()
+    with stopped_at_commit(f"{output}/{case.stopped_table}", "batch-", after_commit=True):
+        drain()
     deliver(2)
     assert_matches_sql(drain(), case.sql, data)
 
 
-def test_a_started_job_follows_its_source_and_shows_ten_pairs(spark, tmp_path):
-    (tmp_path / "in").mkdir()
-    shown = []
-    lines = folder_lines(spark, str(tmp_path / "in"))
-    job = words.BatchWordCounts(lines, str(tmp_path / "out"), show=shown.append)
-    (query,) = job.start(trigger_seconds=1)
+def drop_text(folder, name, text, at):
+    """Put a file into a watched folder in one step, as if it had been written at that time."""
+    draft = folder.parent / "draft"
+    draft.write_text(text)
+    os.utime(draft, (at.timestamp(), at.timestamp()))
+    draft.rename(folder / name)
+
+
+def test_a_started_job_shows_each_interval_once_with_ten_summed_pairs(spark, tmp_path):
+    inbox, shown = tmp_path / "in", []
+    inbox.mkdir()
+
+    def job():
+        lines = folder_lines(spark, str(inbox))
+        return words.BatchWordCounts(lines, str(tmp_path / "out"), show=shown.append)
+
+    (query,) = job().start(trigger_seconds=1)
     try:
-        (tmp_path / "draft").write_text("z z a b c d e f g h i j k\n")
-        (tmp_path / "draft").rename(tmp_path / "in" / "first")
-        query.processAllAvailable()
+        for second, text in enumerate(["z a b c d e f", "z g h i j k", "next"]):
+            drop_text(inbox, str(second), text, NOON + timedelta(seconds=second))
+            query.processAllAvailable()
     finally:
         query.stop()
-    (preview,) = shown
-    assert preview.split("  ")[1] == ", ".join(['"z" 2', *(f'"{word}" 1' for word in "abcdefghi")])
-    assert job.result().count() == 12
+    first = "2024-07-01 12:00:00  " + ", ".join(['"z" 2', *(f'"{word}" 1' for word in "abcdefghi")])
+    assert shown == [first]
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
+    drop_text(inbox, "old", "forgotten", NOON - timedelta(days=400))
+    assert job().drain().count() == 14
+    assert shown == [first, '2024-07-01 12:00:02  "next" 1']
+
+
+def test_a_stream_sees_what_a_query_sees_after_a_merge_and_with_an_old_file(spark, folder):
+    def drain():
+        holdings = read_tables(spark, folder, "customers", "policies")
+        stream, output = stream_table(spark, folder, "payments"), f"{folder}/output"
+        return payments.PolicyRiskTracker(stream, *holdings, output, REPORTING_RULES).drain()
+
+    write_tables(folder, customers=[], policies=[], payments=[("PAY-1", "P1", "", "received")])
+    drain()
+    delivered = numbered_lines(spark, payments=["PAY-1,P1,,,", "PAY-2,P1,,notreceived,"])
+    run_payment_merge(*read_tables(spark, folder, "payments"), delivered, folder, "monday")
+    write_tables(folder, payments=[("PAY-3", "P1", "", "received")])
+    os.utime(f"{folder}/payments.parquet/part-0001.parquet", (0, NOON.timestamp()))
+
+    expected = [("P1", 3, 1, "unfair")]
+    assert rows_of(drain().drop("risk")) == rows_of(payment_fairness(spark, folder)) == expected
+
+
+def test_a_small_micro_batch_reads_a_small_part_of_a_lookup(spark, folder, monkeypatch):
+    rows = spark.range(5000).select(F.concat(F.lit("it's é"), "id").alias("policyid"), "id")
+    lookup.KeyedLookup(spark, folder, rows.schema, "policyid").table.replace(rows)
+    with settings(spark, {"spark.sql.shuffle.partitions": "77"}):
+        reopened = lookup.KeyedLookup(spark, folder, rows.schema, "policyid")
+    assert len(reopened.table.read().inputFiles()) == lookup.MIN_BUCKETS
+
+    found = reopened.around(rows.where("id = 7"))
+    assert len(found.inputFiles()) == 1 and rows_of(found, "id") == [(7,)]
+    assert "In(policyid" in physical_plan(reopened.around(rows.where("id < 3")))
+    assert reopened.around(rows.where("false")).isEmpty()
+
+    monkeypatch.setattr(lookup, "MAX_PUSHED_KEYS", 2)
+    found = reopened.around(rows.where("id < 3"))
+    assert len(found.inputFiles()) <= 3 and found.where("id < 3").count() == 3
+
 
 def timed_line(text, received, delay):
     at = NOON + timedelta(seconds=received)
@@ -173,22 +227,13 @@ def test_clocks_that_run_ahead_cost_no_other_line(spark, folder):
     ]
 
 
-def test_a_line_for_a_closed_window_is_not_lost_silently(spark, folder):
-    drain_event_time(spark, folder, timed_line("first", 600, 0))
-    with pytest.raises(windows.OutOfOrderError):
-        drain_event_time(spark, folder, timed_line("overtaken", 0, 0))
-
-
-def test_a_running_job_stops_after_such_a_line_too(spark, folder):
-    job = drain_event_time(spark, folder, timed_line("first", 600, 0))
-    write_tables(f"{folder}/data", stream_lines=[timed_line("overtaken", 0, 0)])
-    write_tables(f"{folder}/data", stream_lines=[timed_line("next", 900, 0)])
-    counting, _ = job.start(trigger_seconds=1)
-    try:
-        with pytest.raises(StreamingQueryException, match="missed their windows"):
-            counting.awaitTermination(60)
-    finally:
-        job.stop()
+def test_a_line_for_a_closed_window_corrects_it_for_good(spark, folder):
+    drain_event_time(spark, folder, timed_line("a b", 0, 0), timed_line("later", 600, 0))
+    drain_event_time(spark, folder, timed_line("a", 0, 0), timed_line("overtaken", 100, 0))
+    job = drain_event_time(spark, folder)
+    corrected = [("a", 2), ("b", 1), ("overtaken", 1)]
+    assert rows_of(job.closed.read(), "word", "word_count") == corrected
+    assert_matches_sql(job.result(), windows.EVENT_TIME_WORD_COUNTS_SQL, f"{folder}/data")
 
 
 def test_late_events_reach_matches_a_full_month_away(spark, folder):
