@@ -1,12 +1,14 @@
 """Connected groups and nearest sources in undirected graphs.
 
-Both algorithms handle a long chain in a number of passes that grows with the logarithm of its
-length. Every pass is written to the shared folder, so plans stay short and a lost executor costs
+Both algorithms follow many edges within a task, so a long chain takes only a few passes over the
+graph. Every pass is written to the shared folder, so plans stay short and a lost executor costs
 one pass at most. A node with very many edges is only ever reduced by partial aggregation or met
 in a join that can be split.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from itertools import batched
 
 import numpy as np
@@ -20,14 +22,8 @@ from riskledger.sources.scratch import materialize, materialize_counting
 # A task holds at most this many Arrow batches of edges at a time, by default 10,000 edges each.
 BATCHES_AT_ONCE = 100
 
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    """Edges ``(a, b)`` as arcs ``(node, other)`` in both directions, keeping further columns."""
-    arcs = F.array(
-        F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
-        F.struct(F.col("b").alias("node"), F.col("a").alias("other")),
-    )
-    return edges.select(F.inline(arcs), *edges.drop("a", "b").columns)
+# A search holds at most this many edges, at some 300 bytes each.
+EDGES_PER_BLOCK = 2**19
 
 
 def _lowest_in_reach(edges: DataFrame, salt: str) -> DataFrame:
@@ -68,14 +64,13 @@ def _lowest_in_reach(edges: DataFrame, salt: str) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for every end of the edges ``(a, b)``.
+def _contract(edges: DataFrame) -> list[DataFrame]:
+    """For each pass, the ``component`` into which it merges each ``node`` that was left.
 
-    In each pass every node merges into the node of lowest hash in its reach, which removes at least
-    a constant share of the nodes on average (Boegeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). ``component`` is some node of the group.
+    Every node merges into the node of lowest hash in its reach, which removes at least a constant
+    share of the nodes on average (Boegeholz, Brand and Todor, "In-database connected component
+    analysis", 2020). The edges should be stored, as they are read twice.
     """
-    edges = materialize(edges, "edges")
     merges: list[DataFrame] = []
     remaining = None
     while remaining != 0:
@@ -88,101 +83,90 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         )
         edges, remaining = materialize_counting(contracted.distinct(), F.lit(True), "edges")
+    return merges
+
 
-    components = merges.pop()
-    for merge in reversed(merges):
-        later = components.toDF("component", "final")
-        components = split_join(merge, later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
+def _with_ancestors(merges: list[DataFrame]) -> DataFrame:
+    """Each ``node`` with the ``ancestors`` that it was merged into, the last one first."""
+    nodes = merges[-1].select("node", F.array("component").alias("ancestors"))
+    for merge in reversed(merges[:-1]):
+        nodes = split_join(merge, nodes.toDF("component", "later"), "component", "left").select(
+            "node", F.array_append(F.coalesce("later", F.array()), F.col("component")).alias("ancestors")
         )
-    return components
+    return nodes
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, some node of its group, for every end of the edges ``(a, b)``."""
+    nodes = _with_ancestors(_contract(materialize(edges, "edges")))
+    return nodes.select("node", F.col("ancestors")[0].alias("component"))
+
+
+def _in_blocks(edges: DataFrame) -> DataFrame:
+    """Add a ``block`` number. Edges that were merged early lie close together, and share one."""
+    edges = materialize(edges, "edges")
+    nodes = _with_ancestors(_contract(edges.select("a", "b"))).toDF("a", "ancestors")
+    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(EDGES_PER_BLOCK))
+    ordered = split_join(edges, nodes, "a").orderBy("ancestors", "a", "b")
+    return materialize(ordered.select(*edges.columns, block.alias("block")), "blocks")
+
+
+def _search_blocks(blocks: DataFrame, seeds: DataFrame) -> DataFrame:
+    """What Dijkstra's search finds in each block, starting from the labels in ``seeds``."""
+
+    def search(edges: pa.Table, starts: pa.Table) -> pa.Table:
+        neighbours = defaultdict(list)
+        for a, b, length in zip(*(edges[name].to_pylist() for name in ("a", "b", "length"))):
+            neighbours[a].append((b, length))
+            neighbours[b].append((a, length))
+        starts = starts.select(["distance", "source", "node"])
+        queue, settled = sorted(zip(*starts.to_pydict().values())), {}
+        while queue:
+            distance, source, node = heappop(queue)
+            if node not in settled:
+                settled[node] = {"distance": distance, "source": source, "node": node}
+                for other, length in neighbours[node]:
+                    if other not in settled:
+                        heappush(queue, (distance + length, source, other))
+        return pa.Table.from_pylist(list(settled.values()), starts.schema)
+
+    seeds = materialize(seeds, "seeds")
+    started = blocks.join(seeds.select("block").distinct(), "block", "left_semi")
+    schema = seeds.select("distance", "source", "node").schema
+    return started.groupBy("block").cogroup(seeds.groupBy("block")).applyInArrow(search, schema)
+
+
+def _best(labels: DataFrame, *further: str) -> DataFrame:
+    best = F.min(F.struct("distance", "source", *further)).alias("best")
+    return labels.groupBy("node").agg(best).select("node", "best.*")
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``node``, ``distance`` and nearest ``source`` for all that is connected to a source.
 
-    Ties go to the least source. Labels are relaxed until none improves, along routes that pass
-    a whole chain in one step.
+    Ties go to the least source. The graph is cut into blocks of neighbouring edges, and a task
+    searches a whole block at once. Passes are needed only where a path crosses into another block.
+    They keep the labels of such border nodes alone, and search only blocks where one improved.
 
     Args:
-        edges: ``a``, ``b`` and a positive ``length``; no loops, and each pair at most once.
+        edges: ``a``, ``b`` and a positive ``length``.
         sources: Distinct ``node`` values, with or without edges.
     """
-    labels, improved = materialize_counting(
-        sources.select(
-            "node",
-            F.lit(0).cast("long").alias("distance"),
-            F.col("node").alias("source"),
-            F.lit(True).alias("improved"),
-        ),
-        F.col("improved"),
-        "labels",
-    )
-    routes = _routes_through_chains(materialize(edges, "edges"), labels.select("node"))
+    blocks = _in_blocks(edges)
+    members = blocks.select(F.explode(F.array("a", "b")).alias("node"), "block").distinct()
+    members = materialize(members, "members")
+    borders = members.groupBy("node").count().where(F.col("count") > 1).select("node")
+    borders, improved = materialize_counting(borders, F.lit(True), "borders")
+
+    at_source = {"distance": F.lit(0).cast("long"), "source": F.col("node")}
+    frontier = labels = materialize(sources.withColumns(at_source), "labels")
     while improved:
-        frontier = labels.where("improved").withColumnRenamed("node", "end")
-        offers = split_join(routes, frontier, "end").select(
-            "node", (F.col("distance") + F.col("length")).alias("distance"), "source", "improved"
-        )
+        found = _search_blocks(blocks, split_join(members, frontier, "node"))
+        offers = split_join(found, borders, "node", "left_semi")
         # An offer that merely equals a label loses to it, because false sorts before true.
-        best = (
-            stack([labels.withColumn("improved", F.lit(False)), offers])
-            .groupBy("node")
-            .agg(F.min(F.struct("distance", "source", "improved")).alias("best"))
-            .select("node", "best.*")
-        )
-        labels, improved = materialize_counting(best, F.col("improved"), "labels")
-    return labels.drop("improved")
-
-
-def _routes_through_chains(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """For every arc, the first source, fork or dead ``end`` it leads to, and the ``length``.
-
-    A shortest path that enters a node with two edges has to leave by the other one, unless that
-    node is a source. So a route that is still ``open`` takes over the onward route of its end,
-    doubling its reach in each pass.
-    """
-    arcs = _both_ways(edges)
-    passages = (
-        arcs.groupBy("node")
-        .count()
-        .where(F.col("count") == 2)
-        .join(sources, "node", "left_anti")
-        .select("node", F.lit(True).alias("inside"))
-    )
-    passages = materialize(passages, "passages")
-    flagged = split_join(arcs, passages, "node", "left")
-    first_steps = split_join(flagged, passages.toDF("other", "open"), "other", "left").select(
-        "node",
-        F.col("other").alias("via"),
-        F.col("node").alias("before_end"),
-        F.col("other").alias("end"),
-        F.col("length").cast("long"),
-        F.col("open").isNotNull().alias("open"),
-        F.coalesce("inside", "open").isNotNull().alias("on_chain"),
-    )
-    first_steps, still_open = materialize_counting(first_steps, F.col("open"), "routes")
-    routes = first_steps.where("on_chain").drop("on_chain")
-
-    # Once a pass closes no route, those left run in rings that no source can reach.
-    open_before = None
-    while still_open not in (0, open_before):
-        onward = routes.select(F.col("node").alias("end"), F.struct("*").alias("onward"))
-        extended = (
-            split_join(routes.where("open"), onward, "end")
-            .where(F.col("onward.via") != F.col("before_end"))
-            .select(
-                "node",
-                "via",
-                "onward.before_end",
-                "onward.end",
-                (F.col("length") + F.col("onward.length")).alias("length"),
-                "onward.open",
-            )
-        )
-        open_before = still_open
-        routes, still_open = materialize_counting(
-            stack([routes.where(~F.col("open")), extended]), F.col("open"), "routes"
+        both = [labels.withColumn("improved", F.lit(False)), offers.withColumn("improved", F.lit(True))]
+        labels, improved = materialize_counting(
+            _best(stack(both), "improved"), F.col("improved"), "labels"
         )
-    closed = stack([first_steps.where(~F.col("on_chain")), routes.where(~F.col("open"))])
-    return closed.select("node", "end", "length")
+        frontier = labels.where("improved")
+    return _best(stack([labels, _search_blocks(blocks, split_join(members, labels, "node"))]))

@@ -113,10 +113,15 @@ def test_components_of_a_long_chain_take_few_passes(
     assert len(passes) <= 16
 
 
-def test_distances_along_a_long_chain_take_few_passes(spark, shapes, passes):
+@pytest.mark.parametrize("edges_per_block", [512, graphs.EDGES_PER_BLOCK])
+def test_distances_along_a_long_branching_chain_take_few_passes(
+    spark, shapes, passes, monkeypatch, edges_per_block
+):
+    monkeypatch.setattr(graphs, "EDGES_PER_BLOCK", edges_per_block)
+    branching = shapes + [(f"c{at:04d}", f"twig{at}") for at in range(1200)]
     sources = ["c0000", "c0200", "t1", "t2", "alone"]
-    edges = spark.createDataFrame([(*edge, 1) for edge in shapes], ["a", "b", "length"])
+    edges = spark.createDataFrame([(*edge, 1) for edge in branching], ["a", "b", "length"])
     found = graphs.nearest_sources(edges, spark.createDataFrame(zip(sources), ["node"]))
-    expected = search(neighbours_of(shapes), sources)
+    expected = search(neighbours_of(branching), sources)
     assert rows_of(found) == in_order((node, *nearest) for node, nearest in expected.items())
     assert len(passes) <= 24
