@@ -33,14 +33,12 @@ def run_generate(
     customers: int = BASE_CUSTOMERS,
     seed: int = 0,
     as_of_year: int | None = None,
-    uniform: bool = False,
 ) -> DataFrame:
     """Write each dataset to ``<output>/<dataset>.csv``; a rerun is appended to what is there.
 
     Args:
         customers: The size of the book, to which all record counts are scaled.
         as_of_year: The year that ``NOW`` stands for, by default the current one.
-        uniform: Make all allowed names, domains and days equally likely; see ``Synthesizer``.
 
     Returns:
         The lines of this run, each with its dataset, row number, id and parent's id.
@@ -51,7 +49,7 @@ def run_generate(
     check_description(datasets)
     sizes = {dataset: dataset.row_count(customers) for dataset in datasets}
     year = as_of_year or current_year()
-    synthesizer = Synthesizer(spark, sizes, seed, year, names, domains, uniform)
+    synthesizer = Synthesizer(spark, sizes, seed, year, names, domains)
     made = {dataset: synthesizer.lines(dataset) for dataset in datasets}
 
     def write(dataset: Dataset) -> None:
@@ -76,5 +74,4 @@ def generate_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_folder(spark, "export"),
         customers=customers.count(),
         as_of_year=REPORTING_YEAR,
-        uniform=True,
     )

@@ -79,9 +79,6 @@ class Synthesizer:
         row_counts: The number of rows of each dataset, parents included.
         as_of_year: The year that ``NOW`` stands for.
         names: Needed for name fields only, as ``domains`` is for addresses.
-        uniform: Make all values that a rule allows equally likely. Otherwise a name is made of
-            neighbours in the list, only the first five domains are used, and a date's month is
-            drawn before its day.
     """
 
     spark: SparkSession
@@ -90,7 +87,6 @@ class Synthesizer:
     as_of_year: int
     names: LookupList | None = None
     domains: LookupList | None = None
-    uniform: bool = False
 
     def table(self, dataset: Dataset) -> DataFrame:
         """The dataset with one typed column per field."""
@@ -126,14 +122,11 @@ class Synthesizer:
                     rows = self.names.with_entry(rows, _entry(dataset, rule, part), index)
             elif rule.field_type == "email":
                 size = _require_entries(self.domains, 1, rule)
-                in_use = size if self.uniform else min(size, DOMAINS_IN_USE)
-                index = self._draw(dataset, rule, 0, in_use - 1)
+                index = self._draw(dataset, rule, 0, min(size, DOMAINS_IN_USE) - 1)
                 rows = self.domains.with_entry(rows, _entry(dataset, rule), index)
         return rows
 
     def _name_index(self, dataset: Dataset, rule: FieldRule, part: int, size: int) -> Column:
-        if self.uniform:
-            return self._draw(dataset, rule, 0, size - 1, str(part))
         # The first rows use up the list, one name each; later ones mix three neighbours.
         drawn = self._draw(dataset, rule, NAME_PARTS - 1, size - 1)
         return F.when(F.col("row_no") < size, F.col("row_no")).otherwise(drawn - part)
@@ -179,14 +172,10 @@ class Synthesizer:
 
     def _day(self, dataset: Dataset, rule: FieldRule) -> Column:
         first_year, last_year = rule.bounds(self.as_of_year)
-        if self.uniform:
-            first = F.make_date(F.lit(first_year), F.lit(1), F.lit(1))
-            last = F.make_date(F.lit(last_year), F.lit(12), F.lit(31))
-        else:
-            year = self._draw(dataset, rule, first_year, last_year, "year")
-            month = self._draw(dataset, rule, 1, 12, "month")
-            first = F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
-            last = F.last_day(first)
+        year = self._draw(dataset, rule, first_year, last_year, "year")
+        month = self._draw(dataset, rule, 1, 12, "month")
+        first = F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
+        last = F.last_day(first)
         later = self._draw(dataset, rule, 0, F.datediff(last, first), "day")
         return F.date_add(first, later.cast("int"))
 
@@ -209,7 +198,7 @@ def _entry(dataset: Dataset, rule: FieldRule, part: int = 0) -> str:
 
 def _full_name(dataset: Dataset, rule: FieldRule) -> Column:
     parts = [_entry(dataset, rule, part) for part in range(NAME_PARTS)]
-    return F.concat_ws(rule.joiner or "", *parts)
+    return F.concat_ws(rule.joiner or "", *parts) if rule.is_name else F.lit("")
 
 
 def _address(dataset: Dataset, rule: FieldRule) -> Column:

@@ -45,7 +45,7 @@ class FieldRule:
     * ``date``: ``value_range`` ``lo-hi``, a day in those years; ``NOW`` is the as-of year.
     * ``string``: one of the comma-separated ``choices``, whose repeats are weights; with ``seq``,
       ``prefix``, a hyphen and the row number; else three names joined by ``joiner`` and cut to
-      ``max_length``.
+      ``max_length``. A name is empty unless ``store`` is on, which a JSON file says with a 1.
     * ``email``: the row's uncut name without spaces, at one of the listed domains.
     * ``phone``: three groups of digits.
     """
@@ -59,6 +59,7 @@ class FieldRule:
     choices: str | None = None
     joiner: str | None = None
     max_length: int | None = None
+    store: bool = True
 
     @property
     def parent(self) -> str | None:
@@ -70,7 +71,7 @@ class FieldRule:
 
     @property
     def is_name(self) -> bool:
-        return self.field_type == "string" and not self.choices and not self.seq
+        return self.field_type == "string" and self.store and not self.choices and not self.seq
 
     def bounds(self, as_of_year: int) -> tuple[int, int]:
         """The least and the greatest number, or year, that the range allows."""
@@ -144,7 +145,8 @@ def read_description(spark: SparkSession, path: str) -> list[Dataset]:
     """The datasets of a JSON file ``{dataset: {"records": n, "fields": [...]}}``, in its order."""
 
     def rule(settings: dict[str, object]) -> FieldRule:
-        return FieldRule(**{name: settings.get(key) for key, name in _JSON_SETTINGS.items()})
+        given = {name: settings.get(key) for key, name in _JSON_SETTINGS.items()}
+        return FieldRule(**given, store=settings.get("store") == 1)
 
     document = json.loads(spark.read.text(path, wholetext=True).first().value)
     return [
