@@ -61,8 +61,15 @@ def yearly_amounts(amount: Column, tenure: Column, rate: float) -> Column:
         previous = F.coalesce(F.try_element_at(amounts, F.lit(-1)), amount)
         return F.array_append(amounts, or_overflow_error(_grow(previous, factor)))
 
-    years = F.array_repeat(F.lit(0), F.when(amount.isNotNull(), tenure))
-    return F.aggregate(years, F.array().cast("array<bigint>"), add_year)
+    def repeat_last(amounts: Column) -> Column:
+        last = F.coalesce(F.try_element_at(amounts, F.lit(-1)), amount)
+        return F.concat(amounts, F.array_repeat(last, tenure - F.size(amounts)))
+
+    # Appending copies the array, so only the years in which an amount can change are stepped.
+    settled = _years_to_settle(factor)
+    steps = F.when(amount.isNotNull(), F.when(tenure > settled, settled).otherwise(tenure))
+    years = F.array_repeat(F.lit(0), steps)
+    return F.aggregate(years, F.array().cast("array<bigint>"), add_year, repeat_last)
 
 
 def payoff_schedule(amount: Column, tenure: Column, start_year: Column, rate: float) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.operators.packing import unpack_transactions
-from riskledger.operators.parsing import accepted, parse_terms
+from riskledger.operators.parsing import accepted, parse_terms, store_parsed
 from riskledger.operators.risk import score_transactions
 from riskledger.rules import RiskRules
 from riskledger.sources import filesystem
@@ -39,7 +39,7 @@ def run_claim_risk(
     """
     target = output or f"{data_dir}/{CUSTOMER_POLICIES_FOLDER}"
     filesystem.require_absent(spark, target)
-    terms = parse_terms(read_data_lines(spark, data_dir, "policies"))
+    terms = store_parsed(parse_terms(read_data_lines(spark, data_dir, "policies")))
     records = read_records(spark, f"{data_dir}/{TRANSACTIONS_FOLDER}", record_format)
     transactions = unpack_transactions(records)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.concurrency import side_by_side
 from riskledger.operators.packing import pack_transactions
-from riskledger.operators.parsing import accepted, pick_fields
+from riskledger.operators.parsing import accepted, pick_fields, store_parsed
 from riskledger.operators.transactions import build_transactions
 from riskledger.rules import RiskRules
 from riskledger.sources import filesystem
@@ -44,7 +44,8 @@ def run_transactions(
     filesystem.require_absent(spark, target)
 
     def parse(table: str) -> DataFrame:
-        return pick_fields(read_data_lines(spark, data_dir, table), table, REQUIRED_FIELDS[table])
+        lines = read_data_lines(spark, data_dir, table)
+        return store_parsed(pick_fields(lines, table, REQUIRED_FIELDS[table]))
 
     parsed = side_by_side(spark, parse, BOOK_TABLES)
     quarantine = Quarantine(spark, data_dir, TRANSACTIONS_FOLDER)

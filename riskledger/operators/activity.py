@@ -7,6 +7,7 @@ from riskledger.functions.text import complaint_subject, is_rejected
 from riskledger.operators.sequences import KeyedSequence
 from riskledger.operators.skew import split_join, stack
 from riskledger.sources.schemas import EVENT_KINDS, id_column
+from riskledger.sources.scratch import materialize
 
 FOLLOW_UP_DAYS = 30
 
@@ -54,9 +55,10 @@ def count_monthly(events: DataFrame) -> DataFrame:
     volumes = events.groupBy("kind", month.alias("month_start")).agg(
         F.count("*").alias("event_count"), F.count_distinct("policyid").alias("policy_count")
     )
-    months = F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH"))
+    volumes = materialize(volumes, "volumes")
+    months = F.sequence(F.min("month_start"), F.max("month_start"), F.expr("INTERVAL 1 MONTH"))
     calendar = (
-        events.agg(months.alias("months"))
+        volumes.agg(months.alias("months"))
         .select(F.explode("months").alias("month_start"))
         .withColumn("kind", F.explode(F.lit(list(EVENT_KINDS.values()))))
     )
@@ -95,10 +97,6 @@ def follow_up_period(day: Column, within_days: int) -> Column:
     return F.floor(F.unix_date(day) / (within_days + 1))
 
 
-def first_day_of_period(period: int, within_days: int) -> Column:
-    return F.date_from_unix_date(F.lit(period * (within_days + 1)))
-
-
 def match_complaints(
     claims: DataFrame, complaints: DataFrame, within_days: int = FOLLOW_UP_DAYS
 ) -> DataFrame:

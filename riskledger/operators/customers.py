@@ -46,12 +46,29 @@ def claims_per_holding(policies: DataFrame, claims: DataFrame) -> DataFrame:
     return split_join(holdings, counts, "policyid", "left").fillna(0, "claims")
 
 
+def claim_classes(claims: DataFrame) -> DataFrame:
+    """Claim ids in classes by the set of policies that they stand on.
+
+    There is a row for each ``policyid`` of a class, with the class's least ``claimid`` and its
+    number of ``ids``. A set of policies is known by a 128-bit sum of hashes.
+    """
+    filed = claims.select("policyid", "claimid").dropna().distinct()
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "policyid")) for half in range(2))
+    classes = (
+        filed.groupBy("claimid")
+        .agg(F.struct(*halves).alias("policies"))
+        .groupBy("policies")
+        .agg(F.min("claimid").alias("claimid"), F.count("*").alias("ids"))
+    )
+    return split_join(filed, classes.drop("policies"), "claimid")
+
+
 def count_holdings(customers: DataFrame, policies: DataFrame, claims: DataFrame) -> DataFrame:
     """Each customer's profile, distinct policies, and the distinct claim ids on all of them.
 
     A claim id may stand on several policies, so their counts cannot simply be added. A customer's
-    busiest policy enters by its count, and only the claims of the others are looked at one by one.
-    The many claims of a group policy are thus never paired with its many holders.
+    busiest policy enters by its count, and the others by their ``claim_classes``. The many claims
+    of a group policy are one class, so they are never paired with its many holders.
     """
     held = materialize(claims_per_holding(policies, claims), "holdings")
     totals = held.groupBy("customerid").agg(
@@ -61,14 +78,16 @@ def count_holdings(customers: DataFrame, policies: DataFrame, claims: DataFrame)
     others = split_join(
         held.where(F.col("claims") > 0), totals.where(F.col("policy_count") > 1), "customerid"
     ).where(F.col("policyid") != F.col("busiest.policyid"))
-    filed = claims.select("policyid", "claimid").distinct()
+    filed = materialize(claim_classes(claims), "claim-classes")
     elsewhere = split_join(others, filed, "policyid").select(
-        "customerid", "busiest.policyid", "claimid"
+        "customerid", "busiest.policyid", "claimid", "ids"
     )
     further = (
         split_join(elsewhere, filed, ["policyid", "claimid"], "left_anti")
+        .select("customerid", "claimid", "ids")
+        .distinct()
         .groupBy("customerid")
-        .agg(F.count_distinct("claimid").alias("further"))
+        .agg(F.sum("ids").alias("further"))
     )
     known = profiles(customers)
     return (

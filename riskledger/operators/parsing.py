@@ -14,12 +14,19 @@ from pyspark.sql.types import DateType, IntegralType
 
 from riskledger.functions.fields import has_fields, parse_value, split_fields, year_text
 from riskledger.sources.schemas import BIGINT, SCHEMAS, id_column
+from riskledger.sources.scratch import materialize
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
+def store_parsed(parsed: DataFrame) -> DataFrame:
+    """Parse once for both the result and the quarantine; only rejects keep their raw ``line``."""
+    narrow = parsed.withColumn("line", F.when(F.col("reject_reason").isNotNull(), F.col("line")))
+    return materialize(narrow, "parsed")
+
+
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 

@@ -94,19 +94,21 @@ def project_migration(
 
     Payment states are taken to stay as they are.
     """
-    amounts = yearly_amounts(F.col("avgclaimamount"), F.col("tenure"), rules.growth_rate)
-    years = F.sequence(F.lit(rules.as_of_year + 1), F.lit(rules.as_of_year + years_ahead))
-    matured = F.coalesce(F.try_element_at("amounts", F.lit(-1)), F.lit(0))
+    first, last = F.lit(rules.as_of_year), F.lit(rules.as_of_year + years_ahead)
+    amounts = F.transform(
+        F.sequence(first, last),
+        lambda year: risk.scheduled_amount(year - F.col("start_year"), rules.growth_rate),
+    )
+    years, year, matured = F.sequence(first + 1, last), F.col("as_of_year"), F.col("matured_amount")
     rate = F.when(F.col("unfair"), rules.unfair_rate).otherwise(rules.fair_rate)
-    year = F.col("as_of_year")
 
     def amount_in(calendar_year: Column) -> Column:
-        return F.coalesce(F.get("amounts", calendar_year - F.col("start_year") - 1), F.lit(0))
+        return F.get("amounts", calendar_year - first)
 
     return (
         risk.score_policies(customers, policies, payments, rules)
         .where(risk.is_scorable())
-        .select("start_year", "unfair", amounts.alias("amounts"))
+        .select("matured_amount", "unfair", amounts.alias("amounts"))
         .withColumn("as_of_year", F.explode(years))
         .groupBy(
             "as_of_year",

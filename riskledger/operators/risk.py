@@ -9,15 +9,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskledger.functions.payments import UNFAIR, is_invalid_payment, is_unfair
-from riskledger.functions.payoff import or_overflow_error, risk_score, try_amount_after
-from riskledger.operators.skew import split_join, stack
+from riskledger.functions.payoff import (
+    HIGH_RISK,
+    LOW_RISK,
+    or_overflow_error,
+    risk_score,
+    try_amount_after,
+)
+from riskledger.operators.skew import repeat_rows, split_join, stack
 from riskledger.operators.transactions import (
     LINK_KEY,
     TRANSACTION_FIGURES,
+    count_links,
+    event_counts,
+    flag_events,
     rate_payments,
+    transaction_figures,
     with_known_holder,
 )
 from riskledger.rules import RiskRules
+from riskledger.sources.tables import Book
 
 TERMS = ("avgclaimamount", "tenure", "start_year")
 
@@ -31,41 +42,33 @@ def is_scorable() -> Column:
     return amount & tenure & start_year
 
 
+def scheduled_amount(policy_year: Column, growth_rate: float) -> Column:
+    """A row's value in one of its policy years: 0 outside them, null if one of the ``TERMS`` is."""
+    grown = or_overflow_error(try_amount_after(F.col("avgclaimamount"), policy_year, growth_rate))
+    return F.when(is_scorable(), F.when(policy_year.between(1, F.col("tenure")), grown).otherwise(0))
+
+
 def with_outlook(terms: DataFrame, rules: RiskRules, years: Column | None = None) -> DataFrame:
     """Add ``year``, ``current_amount``, ``matured_amount``, ``fair_risk`` and ``unfair_risk``.
 
     Amounts and scores are null if one of the ``TERMS`` is. An amount that the schedule lacks is 0,
     so a policy of positive value is low risk before its first and after its last year. An amount
-    beyond 64 bits fails a job that asks for it, whereas the scores then go by an estimate.
+    beyond 64 bits fails the job.
 
     Args:
         years: An array of years to score, each in a row of its own; by default the as-of year.
     """
-    amount, tenure, start_year = (F.col(name) for name in TERMS)
-    age = F.try_subtract("year", start_year)
-    scorable = is_scorable()
-
-    def scheduled(policy_year: Column) -> Column:
-        grown = try_amount_after(amount, policy_year, rules.growth_rate)
-        return F.when(scorable, F.when(policy_year.between(1, tenure), grown).otherwise(0))
-
-    def or_estimate(exact: str, policy_year: Column) -> Column:
-        estimate = amount * F.pow(F.lit(1 + rules.growth_rate), policy_year)
-        return F.coalesce(F.col(exact).cast("double"), F.when(scorable, estimate))
-
-    current, matured = or_estimate("_current", age), or_estimate("_matured", tenure)
+    age = F.try_subtract("year", "start_year")
+    current, matured = F.col("current_amount"), F.col("matured_amount")
     return (
-        terms.withColumn("_matured", scheduled(tenure))
+        terms.withColumn("matured_amount", scheduled_amount(F.col("tenure"), rules.growth_rate))
         .withColumn("year", F.explode(F.lit([rules.as_of_year]) if years is None else years))
-        .withColumn("_current", scheduled(age))
+        .withColumn("current_amount", scheduled_amount(age, rules.growth_rate))
         .select(
             "*",
-            F.when(scorable, or_overflow_error(F.col("_current"))).alias("current_amount"),
-            F.when(scorable, or_overflow_error(F.col("_matured"))).alias("matured_amount"),
             risk_score(current, matured, rules.fair_rate).alias("fair_risk"),
             risk_score(current, matured, rules.unfair_rate).alias("unfair_risk"),
         )
-        .drop("_current", "_matured")
     )
 
 
@@ -85,6 +88,45 @@ def score_transactions(terms: DataFrame, transactions: DataFrame, rules: RiskRul
     )
 
 
+def score_book(book: Book, rules: RiskRules) -> DataFrame:
+    """``score_transactions`` of ``build_transactions``, without making the transactions first.
+
+    A policy's rows are counted by their scores in the same shuffle as its events, and repeated
+    rows are written out only at the end. The join needs no splitting: a policy with n links gives
+    at least n * n rows, and those are made by many tasks.
+    """
+    outlook = with_outlook(with_start_year(book.policies), rules)
+    scores = outlook.select("policyid", "year", "fair_risk", "unfair_risk")
+    per_policy = (
+        stack([scores, flag_events(*book.events)])
+        .groupBy("policyid")
+        .agg(
+            *event_counts(),
+            F.count("year").alias("rows"),
+            F.count("fair_risk").alias("scored"),
+            F.count_if(F.col("fair_risk") == LOW_RISK).alias("low_if_fair"),
+            F.count_if(F.col("unfair_risk") == LOW_RISK).alias("low_if_unfair"),
+        )
+        .where(F.col("rows") > 0)
+    )
+    linked = per_policy.join(count_links(book.customers, book.policies), "policyid", "left")
+    has_link = F.col("link_count").isNotNull()
+    figures = zip(TRANSACTION_FIGURES, transaction_figures(rules.payment_threshold))
+    unfair = F.col("payment_status") == UNFAIR
+    low = F.when(unfair, F.col("low_if_unfair")).otherwise(F.col("low_if_fair"))
+    rows_by_risk = {LOW_RISK: low, HIGH_RISK: F.col("scored") - low, None: F.col("rows") - F.col("scored")}
+    outcomes = [
+        F.struct(F.lit(risk).cast("int").alias("risk"), (rows * F.coalesce("link_count", F.lit(1))).alias("times"))
+        for risk, rows in rows_by_risk.items()
+    ]
+    distinct = (
+        linked.withColumns({name: F.when(has_link, figure) for name, figure in figures})
+        .select(*LINK_KEY, *TRANSACTION_FIGURES, F.inline(F.array(*outcomes)))
+        .where(F.col("times") > 0)
+    )
+    return repeat_rows(distinct, "times")
+
+
 def linked_policy_ids(customers: DataFrame, policies: DataFrame) -> DataFrame:
     """The policy ids with a known holder. Only their payments bear on a score."""
     holders = customers.select("customerid").distinct()

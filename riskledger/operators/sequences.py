@@ -153,10 +153,21 @@ def _boxed(column: str) -> Column:
 
 
 def _choose_cuts(positions: DataFrame) -> list[Row]:
-    """Sorted sample positions of the keys that are large enough to be sampled repeatedly."""
+    """Sorted sample positions of the keys that are large enough to be sampled repeatedly.
+
+    Every row draws one of a fixed number of lots, and the lowest draw wins each. That gives a
+    sample of known size in one pass, without counting the rows first. A draw that is high for the
+    rows that its task has already seen cannot be expected to win, and is dropped at once.
+    """
     partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(STRETCHES_PER_PARTITION * partitions, MAX_CUTS // 2)
-    share = wanted / max(positions.count(), wanted)
-    sample = positions.sample(share, seed=0).orderBy(*positions.columns).take(MAX_CUTS)
+    lots = min(STRETCHES_PER_PARTITION * partitions, MAX_CUTS)
+    seen = F.monotonically_increasing_id() % 2**33
+    winners = (
+        positions.select(F.struct("*").alias("position"), F.rand(0).alias("draw"), seen.alias("seen"))
+        .where(F.col("draw") * F.col("seen") < 4 * lots)
+        .groupBy(F.pmod(F.hash("draw"), F.lit(lots)))
+        .agg(F.min_by("position", "draw").alias("position"))
+    )
+    sample = winners.select("position.*").orderBy(*positions.columns).take(lots)
     hits = Counter(position[0] for position in sample)
     return [position for position in dict.fromkeys(sample) if hits[position[0]] > 1]

@@ -59,15 +59,6 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     )
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a scan with at most one split per core, ahead of costly work on each row.
-
-    Such a scan is cheap to shuffle, and most of its splits may be empty: a row group is never cut.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
-
-
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with null in the columns that a part lacks.
 

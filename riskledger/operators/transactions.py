@@ -38,10 +38,8 @@ def with_known_holder(policies: DataFrame, customers: DataFrame) -> DataFrame:
     return split_join(policies, holders, "customerid", "left").fillna(False, "known_holder")
 
 
-def count_events(
-    claims: DataFrame, complaints: DataFrame, payments: DataFrame, *further: Column
-) -> DataFrame:
-    """The ``EVENT_COUNTS`` and any further aggregates per policy id, of tables or of streams."""
+def flag_events(claims: DataFrame, complaints: DataFrame, payments: DataFrame) -> DataFrame:
+    """All events that name a policy, in the form that ``event_counts`` adds up."""
     events = stack(
         [
             claims.withColumn("is_claim", F.lit(True)),
@@ -49,17 +47,25 @@ def count_events(
             payments.withColumn("is_invalid", is_invalid_payment(F.col("status"))),
         ]
     )
-    return (
-        events.where(F.col("policyid").isNotNull())
-        .groupBy("policyid")
-        .agg(
-            F.count("is_claim").alias("claims"),
-            F.count("is_complaint").alias("complaints"),
-            F.count("is_invalid").alias("total_payments"),
-            F.count_if("is_invalid").alias("invalid_payments"),
-            *further,
-        )
-    )
+    return events.where(F.col("policyid").isNotNull())
+
+
+def event_counts() -> list[Column]:
+    """The aggregates named in ``EVENT_COUNTS``."""
+    return [
+        F.count("is_claim").alias("claims"),
+        F.count("is_complaint").alias("complaints"),
+        F.count("is_invalid").alias("total_payments"),
+        F.count_if("is_invalid").alias("invalid_payments"),
+    ]
+
+
+def count_events(
+    claims: DataFrame, complaints: DataFrame, payments: DataFrame, *further: Column
+) -> DataFrame:
+    """The ``EVENT_COUNTS`` and any further aggregates per policy id, of tables or of streams."""
+    events = flag_events(claims, complaints, payments)
+    return events.groupBy("policyid").agg(*event_counts(), *further)
 
 
 def _claims_count() -> Column:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.operators import portfolio, risk
-from riskledger.operators.transactions import build_transactions
 from riskledger.plans.payoff import SCORABLE_POLICIES_SQL, amount_sql
 from riskledger.plans.transactions import (
     CUSTOMER_POLICY_LINKS_SQL,
@@ -31,9 +30,7 @@ def customer_policies(
     spark: SparkSession, data_dir: str, rules: RiskRules = REPORTING_RULES
 ) -> DataFrame:
     """Every policy with its transactions and its risk, in one plan that stores nothing."""
-    book = read_book(spark, data_dir)
-    transactions = build_transactions(book, rules.payment_threshold)
-    return risk.score_transactions(risk.with_start_year(book.policies), transactions, rules)
+    return risk.score_book(read_book(spark, data_dir), rules)
 
 
 CUSTOMER_POLICIES_SQL = f"""

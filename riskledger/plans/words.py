@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.operators import words
-from riskledger.operators.skew import spread
 from riskledger.sources.tables import read_table
 
 TEXT_WORDS_SQL = "SELECT file_name, unnest(string_split(line, ' ')) AS word FROM text_lines"
@@ -19,7 +18,7 @@ WORD_COUNTS_SQL = f"SELECT word, count(*) AS word_count FROM ({TEXT_WORDS_SQL})
 
 def distinct_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact vocabulary size of a collection of multi-line documents."""
-    documents = spread(read_table(spark, data_dir, "documents").select("text"))
+    documents = read_table(spark, data_dir, "documents")
     return words.measure_vocabulary(words.split_documents(documents))
 
 

@@ -69,3 +69,12 @@ def test_parts_and_totals_of_words_come_from_one_pass(spark, sample_dir, report)
     result = report(spark, sample_dir)
     result.collect()
     assert "ReusedExchange" in physical_plan(result)
+
+
+def test_customer_policies_take_seven_shuffles(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert physical_plan(risk.customer_policies(spark, sample_dir)).count("Exchange") == 7
+
+
+def test_the_monthly_calendar_comes_from_the_volumes_and_not_from_the_events(spark, sample_dir):
+    assert all("volumes" in file for file in activity.monthly_activity(spark, sample_dir).inputFiles())

@@ -5,7 +5,6 @@ from datetime import date
 from fractions import Fraction
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskledger import RiskRules
@@ -14,8 +13,14 @@ from riskledger.functions.payments import is_invalid_payment, is_unfair
 from riskledger.functions.payoff import risk_score, try_amount_after
 from riskledger.functions.sql import register_functions
 from riskledger.operators.portfolio import attach_schedules
-from riskledger.operators.risk import with_outlook, with_start_year
-from riskledger.plans.risk import customer_policies, policy_risk_scores
+from riskledger.plans.customers import customer_360
+from riskledger.plans.payoff import payoff_schedule
+from riskledger.plans.risk import (
+    customer_policies,
+    policy_risk_scores,
+    risk_migration,
+    risk_rule_sensitivity,
+)
 from riskledger.plans.transactions import payment_fairness, policy_transactions
 from riskledger.sources.schemas import DATE, INT
 from riskledger.sources.tables import read_tables
@@ -72,13 +77,29 @@ def test_growth_that_just_equals_the_bar_is_high_risk(spark):
     assert evaluate(spark, scores) == [-1, -1, 1, None]
 
 
-def test_an_amount_beyond_64_bits_fails_only_those_who_ask_for_it(spark):
-    policies = frame(spark, "policies", [("P", "C", 0, 250000, 1000, date(2020, 1, 1))])
-    outlook = with_outlook(with_start_year(policies), RiskRules(as_of_year=2024))
-    assert rows_of(outlook, "current_amount", "fair_risk", "unfair_risk") == [(610351, 1, 1)]
-    for amounts in (outlook.select("matured_amount"), attach_schedules(policies, 0.25)):
-        with pytest.raises(PySparkException, match="64 bits"):
-            amounts.collect()
+@pytest.mark.parametrize(
+    "report",
+    [
+        payoff_schedule,
+        customer_policies,
+        policy_risk_scores,
+        risk_migration,
+        risk_rule_sensitivity,
+        customer_360,
+    ],
+)
+def test_an_amount_beyond_64_bits_fails_every_report_alike(spark, folder, report):
+    policy = ("P", "C", 0, 250000, 200, date(2020, 1, 1))
+    write_tables(folder, customers=[("C",)], policies=[policy], claims=[], complaints=[], payments=[])
+    with pytest.raises(Exception, match="64 bits"):
+        report(spark, folder).collect()
+
+
+def test_an_absurd_tenure_takes_no_longer_than_writing_its_years(spark):
+    policies = frame(spark, "policies", [("P", "C", 0, 3, 1_000_000, date(2020, 1, 1))])
+    schedule = attach_schedules(policies, 0.25)
+    size, last = schedule.select(F.size("schedule"), F.element_at("schedule", -1)).first()
+    assert (size, last.year, last.amount) == (1_000_000, 1_002_020, 3)
 
 
 def test_numbers_and_days_are_read_strictly(spark):
