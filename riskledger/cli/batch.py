@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskledger.cli.options import Commands, add_command, add_rules, rules_of
+from riskledger.jobs.billing import run_adjudication, run_overpayment_review
 from riskledger.jobs.claim_risk import run_claim_risk
 from riskledger.jobs.customer_policies import TABLE_NAME, run_customer_policies
 from riskledger.jobs.exchange import export_transactions, import_transactions
@@ -15,6 +16,7 @@ from riskledger.jobs.merging import run_payment_merge, run_policy_upsert
 from riskledger.jobs.refresh import TransactionStore
 from riskledger.jobs.transactions import run_transactions
 from riskledger.jobs.word_statistics import run_word_statistics
+from riskledger.operators.billing import BillingRules
 from riskledger.operators.synthesis import LookupList, literal_list
 from riskledger.operators.transactions import build_transactions
 from riskledger.sources.descriptions import BASE_CUSTOMERS, read_description
@@ -75,7 +77,7 @@ def generate(spark: SparkSession, args: Namespace) -> None:
 
     datasets = read_description(spark, args.description) if args.description else STANDARD_BOOK
     lists = entries(args.names, SAMPLE_NAMES), entries(args.domains, SAMPLE_DOMAINS)
-    draws = {"seed": args.seed, "as_of_year": args.as_of_year, "uniform": args.uniform}
+    draws = {"seed": args.seed, "as_of_year": args.as_of_year}
     run_generate(spark, datasets, *lists, args.export_dir, args.customers, **draws)
 
 
@@ -112,6 +114,18 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
         store.read().write.parquet(args.output)
 
 
+def review_overpayments(spark: SparkSession, args: Namespace) -> None:
+    """Find the claims billed above what is usual for their procedure and provider."""
+    rules = BillingRules(args.overbilling_factor, args.min_peers)
+    run_overpayment_review(spark, args.data_dir, args.output, rules)
+
+
+def adjudicate(spark: SparkSession, args: Namespace) -> None:
+    """Decide what is payable on every claim, and tell why items were struck or cut."""
+    rules = BillingRules(args.overbilling_factor, args.min_peers)
+    run_adjudication(spark, args.data_dir, args.output, rules, args.growth_rate)
+
+
 def add_commands(commands: Commands) -> None:
     command = add_command(commands, "transactions", transactions, export_dir=EXPORT_DIR)
     command.add_argument("--record-format", choices=RECORD_FORMATS, default=PARQUET)
@@ -147,7 +161,6 @@ def add_commands(commands: Commands) -> None:
     command.add_argument("--domains", help="text file with one mail domain per line")
     command.add_argument("--customers", type=int, default=BASE_CUSTOMERS)
     command.add_argument("--seed", type=int, default=0)
-    command.add_argument("--uniform", action="store_true", help="make all values equally likely")
     add_rules(command, "as_of_year")
 
     intakes = {"load": load, "upsert-policies": upsert_policies, "merge-payments": merge_payments}
@@ -163,3 +176,12 @@ def add_commands(commands: Commands) -> None:
     command.add_argument("--increment", help="a name that is counted only once")
     command.add_argument("--output", help="new Parquet folder for the transactions")
     add_rules(command, "payment_threshold")
+
+    for name, run in {"review-overpayments": review_overpayments, "adjudicate": adjudicate}.items():
+        command = add_command(commands, name, run, data_dir=DATA_DIR, output="new folder")
+        command.add_argument(
+            "--overbilling-factor", type=float, default=BillingRules.overbilling_factor
+        )
+        command.add_argument("--min-peers", type=int, default=BillingRules.min_peers)
+        if run is adjudicate:
+            add_rules(command, "growth_rate")

@@ -53,6 +53,14 @@ def with_cover_verdict(claims: DataFrame, policies: DataFrame) -> DataFrame:
     return checked.select(*claims.columns, verdict.alias("verdict"))
 
 
+def distinct_claims(claims: DataFrame, *further: str) -> DataFrame:
+    """One row per ``claimid``: that with the earliest day, then the least policy id, nulls last."""
+    day, policy = F.col("datetime"), F.col("policyid")
+    row = F.struct(day.isNull(), day, policy.isNull(), policy, *further)
+    kept = (F.col("row")[name].alias(name) for name in ("policyid", "datetime", *further))
+    return claims.groupBy("claimid").agg(F.min(row).alias("row")).select("claimid", *kept)
+
+
 def first_filings(claims: DataFrame) -> DataFrame:
     """One row per ``policyid`` and ``claimid``, with its earliest day as ``claim_date``."""
     return (

@@ -75,6 +75,17 @@ SCHEMAS = {
     "payments": _struct(
         paymentid=TEXT, policyid=TEXT, transactionref=TEXT, status=TEXT, datetime=DATE
     ),
+    "providers": _struct(provider_id=BIGINT, provider_name=TEXT, provider_type=TEXT),
+    "claim_items": _struct(
+        item_id=BIGINT,
+        claimid=TEXT,
+        provider_id=BIGINT,
+        procedure_code=TEXT,
+        service_date=DATE,
+        units=INT,
+        billed_amount=BIGINT,
+        paid_amount=BIGINT,
+    ),
     "csv_lines": _struct(line_id=BIGINT, file_name=TEXT, line=TEXT),
     "text_lines": _struct(line_id=BIGINT, file_name=TEXT, line=TEXT),
     "stream_lines": _struct(line_id=BIGINT, sent_at=TIMESTAMP, received_at=TIMESTAMP, line=TEXT),

@@ -149,6 +149,30 @@ def _stream_lines(maker):
     return lines
 
 
+def _bills(maker):
+    pick = maker.pick
+    codes = ["REP-1"] * 4 + ["rep-1 ", "REP-2", " Rep-2", "MED-1", "MED-1", "é", "É", "", " "]
+    days = [date(2022, 1, 1), date(2022, 1, 2)]
+
+    def item(number):
+        return (
+            number,
+            pick([*(f"CLM-{claim}" for claim in range(215)), "clm-1", *ODD_IDS]),
+            pick([1] * 12 + list(range(2, 26))),
+            pick(codes),
+            pick(days),
+            pick([1, 1, 1, 1, 2, 3, 0, -1]),
+            pick([100, 100, 150, 151, 301, 200_000, 400_000, 0, -100]),
+            pick([0, 100, 151, 500_000, -5]),
+        )
+
+    kinds = ["garage", " Garage", "clinic", "CLINIC ", "", " ", "rare"]
+    return {
+        "providers": [(number, pick(["", "Norva"]), pick(kinds)) for number in range(1, 22)],
+        "claim_items": [item(number) for number in maker.sample(range(5000), 1200)],
+    }
+
+
 def awkward_tables(seed):
     maker = _Maker(seed)
     entries = [("names", f" {name} ") for name in SAMPLE_NAMES * 2]
@@ -167,4 +191,5 @@ def awkward_tables(seed):
             (dataset.name, number, dataset.records, [asdict(rule) for rule in dataset.fields])
             for number, dataset in enumerate(STANDARD_BOOK)
         ][::-1],
+        **_bills(maker),
     }

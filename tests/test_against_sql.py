@@ -5,9 +5,11 @@ from threading import Lock
 
 import pytest
 
+from riskledger.jobs import billing as billing_jobs
 from riskledger.jobs import customer_policies, exchange, loading, merging
 from riskledger.plans import (
     activity,
+    billing,
     claims,
     customers,
     deliveries,
@@ -83,6 +85,12 @@ STATEMENTS = {
     payment_streams.stream_payment_ingest: payment_streams.INGESTED_PAYMENTS_SQL,
     payment_streams.stream_policy_risk: payment_streams.PAID_POLICY_RISK_SQL,
     transaction_streams.stream_policy_transactions: transaction_streams.DISTINCT_TRANSACTIONS_SQL,
+    billing_jobs.claim_overpayment_review: billing_jobs.OVERPAID_CLAIMS_SQL,
+    billing_jobs.claim_adjudication_job: billing_jobs.CLAIM_DECISIONS_SQL,
+    billing.loss_ratio_by_cohort: billing.LOSS_RATIOS_SQL,
+    billing.provider_peer_comparison: billing.PEER_COMPARISON_SQL,
+    billing.provider_shared_claimants: billing.SHARED_CLAIMANTS_SQL,
+    billing.procedure_bundles: billing.PROCEDURE_BUNDLES_SQL,
 }
 
 
