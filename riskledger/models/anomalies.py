@@ -1,11 +1,13 @@
 """Ranking claims for fraud review by how unusual their circumstances are.
 
 The score is a histogram-based outlier score (Goldstein and Dengel, 2012). Each circumstance of a
-claim falls into one of a few classes, and a class that holds the share p of all claims adds
--log2(p) bits. It takes two passes and no labels, and every score comes with its main reason.
+claim falls into one of a few classes, and a class that holds the share p of the claims for which
+that circumstance is known adds -log2(p) bits. What is unknown adds nothing, and is reported apart.
+It takes two passes and no labels, and every score comes with its main reason.
 """
 
 import math
+from collections import Counter
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,64 +20,88 @@ from riskledger.operators.customers import AGES, profiles
 from riskledger.operators.risk import payments_so_far
 from riskledger.operators.skew import split_join
 from riskledger.sources.schemas import BIGINT, TEXT
-from riskledger.sources.scratch import materialize, materialize_counting
+from riskledger.sources.scratch import materialize
 from riskledger.sources.tables import read_tables
 
 # Scores are added up as whole millionths of a bit, so that equal circumstances tie exactly.
 _UNITS_PER_BIT = 1_000_000
 
+# A policy with claims on so many days insures a group, for which claims in a row are usual.
+GROUP_POLICY_CLAIM_DAYS = 30
+
 
 def _band(value: Column, *limits: float) -> Column:
-    """The range between the ascending limits in which a value lies, as text."""
-    band = F.when(value.isNull(), "unknown").when(value < limits[0], f"under {limits[0]}")
+    """The range between the ascending limits in which a value lies, as text; null for null."""
+    band = F.when(value < limits[0], f"under {limits[0]}")
     for low, high in pairwise(limits):
         band = band.when(value < high, f"{low} to under {high}")
-    return band.otherwise(f"{limits[-1]} or more")
+    return band.when(value.isNotNull(), f"{limits[-1]} or more")
+
+
+def _one_of(text: Column, *codes: str) -> Column:
+    return F.when(text.isin(*codes), text)
 
 
-def _one_of(text: str, *codes: str) -> Column:
-    code = fold_ascii(F.col(text))
-    return F.when(code.isin(*codes), code).otherwise("other")
+def _type_and_report() -> Column:
+    kind = _one_of(fold_ascii(F.col("claimtype")), "theft", "accident")
+    return F.concat(kind, F.lit(", "), _one_of(fold_ascii(F.col("policyfir")), "yes", "no"))
 
 
 def _circumstances() -> dict[str, Column]:
-    """Each circumstance as a class out of a fixed few."""
+    """Each circumstance as a class out of a fixed few; null if it is unknown or does not apply."""
+    policy_days = F.datediff("datetime", "startdate")
+    has_started, is_single = policy_days >= 0, F.col("claim_days") < GROUP_POLICY_CLAIM_DAYS
     return {
-        "cover": F.col("verdict"),
-        "days since policy start": _band(F.datediff("datetime", "startdate"), 14, 60),
-        "days since previous claim": _band(F.col("gap_days"), 7, 30, 90),
-        "claims that day": _band(F.col("claims_that_day"), 2, 4),
-        "type and police report": F.concat_ws(
-            ", ", _one_of("claimtype", "theft", "accident"), _one_of("policyfir", "yes", "no")
-        ),
-        "insured value per premium": _band(F.col("leverage"), 1, 50, 250),
-        "holder age": _band(F.col("age"), AGES[0], 18, AGES[1] + 1),
-        "payments before the claim": _band(F.col("payments_so_far"), 1, 1000),
+        "cover": _one_of(F.col("verdict"), "covered", "before_start", "expired"),
+        "days since policy start": _band(F.when(has_started, policy_days), 14, 60),
+        "days since previous claim": _band(F.when(is_single, F.col("gap_days")), 7, 30, 90),
+        "claims that day": _band(F.when(is_single, F.col("claims_that_day")), 2, 4),
+        "type and police report": _type_and_report(),
+        "insured value per premium": _band(F.col("leverage"), 250),
+        "holder age": _band(F.col("age"), 18),
+        "payments before the claim": _band(F.when(has_started, F.col("payments_so_far")), 1),
         "invalid share of payments": _band(
-            F.col("invalid_so_far") / F.greatest("payments_so_far", F.lit(1)), 0.25, 0.75
+            F.try_divide("invalid_so_far", "payments_so_far"), 0.25, 0.75
         ),
     }
 
 
+def _data_faults() -> Column:
+    """What is wrong with a claim's records. That is for the data's keepers, and no sign of fraud."""
+    has_policy = F.col("verdict") != "no_policy"
+    return F.array_compact(
+        F.array(
+            F.when(F.col("datetime").isNull(), "undated"),
+            _one_of(F.col("verdict"), "no_policy", "no_term"),
+            F.when(_type_and_report().isNull(), "unreadable_code"),
+            F.when(has_policy & F.col("leverage").isNull(), "unusable_amounts"),
+            F.when(has_policy & F.col("age").isNull(), "unknown_holder_age"),
+        )
+    )
+
+
 def describe_claims(
     customers: DataFrame, policies: DataFrame, claims: DataFrame, payments: DataFrame
 ) -> DataFrame:
-    """Every claims row with its ``circumstances``, as texts ``circumstance: class``."""
+    """Every claims row with its ``circumstances``, as ``name: class``, and its ``data_faults``."""
+    amount, premium, age = F.col("avgclaimamount"), F.col("premium"), F.col("age")
     policy_facts = (
         split_join(policies, profiles(customers), "customerid", "left")
         .groupBy("policyid")
         .agg(
             F.min("startdate").alias("startdate"),
-            F.max(F.try_divide("avgclaimamount", "premium")).alias("leverage"),
-            F.max("age").alias("age"),
+            F.max(F.when((amount > 0) & (premium > 0), amount / premium)).alias("leverage"),
+            F.max(F.when(age.between(*AGES), age)).alias("age"),
         )
     )
-    previous_day = F.lag("period").over(Window.partitionBy("policyid").orderBy("period"))
+    policy = Window.partitionBy("policyid")
+    gap_days = F.datediff("period", F.lag("period").over(policy.orderBy("period")))
     filed = claims.select("policyid", F.col("datetime").alias("period"), "claimid").distinct()
     claims_that_day = F.count("claimid").alias("claims_that_day")
     day_facts = (
         payments_so_far(payments, filed, F.col("datetime"), claims_that_day)
-        .withColumn("gap_days", F.datediff("period", previous_day))
+        .withColumn("gap_days", F.coalesce(gap_days, F.lit(math.inf)))
+        .withColumn("claim_days", F.count("*").over(policy))
         .withColumnRenamed("period", "datetime")
     )
     known = split_join(with_cover_verdict(claims, policies), policy_facts, "policyid", "left")
@@ -85,7 +111,8 @@ def describe_claims(
         "claimid",
         "policyid",
         F.col("datetime").alias("claim_date"),
-        F.array(*texts).alias("circumstances"),
+        F.array_compact(F.array(*texts)).alias("circumstances"),
+        _data_faults().alias("data_faults"),
     )
 
 
@@ -94,9 +121,15 @@ def rank_anomalies(described: DataFrame) -> DataFrame:
 
     Rank 1 is the most unusual; rows with equal scores share a rank.
     """
-    described, claims = materialize_counting(described, F.lit(True), "circumstances")
+    described = materialize(described, "circumstances")
     classes = described.select(F.explode("circumstances")).groupBy("col").count().collect()
-    surprise = {text: int(math.log2(claims / size) * _UNITS_PER_BIT) for text, size in classes}
+    known = Counter()
+    for text, size in classes:
+        known[text.partition(":")[0]] += size
+    surprise = {
+        text: int(math.log2(known[text.partition(":")[0]] / size) * _UNITS_PER_BIT)
+        for text, size in classes
+    }
     units_of = F.map_from_arrays(
         array_literal(list(surprise), TEXT), array_literal(list(surprise.values()), BIGINT)
     )

@@ -23,6 +23,12 @@ class Backtest(NamedTuple):
     quality: DataFrame
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder, and continue from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def with_prior(training: DataFrame) -> DataFrame:
     """Add half a blank example of each ``label``.
 
@@ -77,11 +83,7 @@ def backtest(
     filesystem.require_absent(spark, f"{folder}/model")
     learner.setWeightCol("weight").fit(training).save(f"{folder}/model")
 
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-
-    scores = store(score(held_out, folder), "scores")
-    quality = store(assess(scores, outcome), "quality")
+    scores = store(score(held_out, folder), f"{folder}/scores")
+    quality = store(assess(scores, outcome), f"{folder}/quality")
     logger.info("quality of %s: %s", folder, quality.first().asDict())
     return Backtest(scores, quality)

@@ -26,9 +26,6 @@ PLAUSIBLE = {
 }
 TRAITS = (*PLAUSIBLE, "male")
 
-# Examples are alike if their traits round to the same whole number, and their history to this.
-HISTORY_STEP = 0.25
-
 # A payment history starts out as if it had these, so that a short one is not taken at face value.
 PRIOR_INVALID_PAYMENTS = 0.3
 PRIOR_PAYMENTS = 4
@@ -61,24 +58,14 @@ def _earlier(aggregate: Column, years_back: int = Window.unboundedPreceding) ->
 
 
 def _merge_examples(panel: DataFrame, history: list[Column], outcome: str, year: int) -> DataFrame:
-    """The mean ``features`` of examples that are alike, with each outcome's count as ``weight``.
+    """The distinct ``features`` and outcomes, each with its number of examples as ``weight``.
 
-    The passes of the fit then cover a table that stops growing with the book. Both outcomes share
-    one mean, since two would look further apart than their examples are. Unknown features are 0.
-    Each example of ``year`` stays alone, and only those keep their ``policyid``.
+    Unknown features are 0. Only the examples of ``year`` keep their ``policyid``.
     """
-    traits = [F.zeroifnull(name) for name in TRAITS]
-    history = [F.zeroifnull(feature.cast("double")) for feature in history]
-    cell = [*map(F.rint, traits), *[F.rint(feature / HISTORY_STEP) for feature in history]]
+    features = [F.zeroifnull(value.cast("double")) for value in (*map(F.col, TRAITS), *history)]
     own_id = F.when(F.col("year") == year, F.col("policyid")).alias("policyid")
-    happened = F.col(outcome)
-    counts = F.create_map(F.lit(True), F.count_if(happened), F.lit(False), F.count_if(~happened))
-    return (
-        panel.groupBy(own_id, *cell)
-        .agg(F.array(*map(F.avg, traits + history)).alias("features"), counts.alias("counts"))
-        .select("policyid", "features", F.explode("counts").alias(outcome, "weight"))
-        .where(F.col("weight") > 0)
-    )
+    examples = panel.groupBy(own_id, F.array(*features).alias("features"), outcome)
+    return examples.agg(F.count("*").alias("weight"))
 
 
 def _backtest_year(

@@ -1,27 +1,26 @@
 """Predicting from a complaint's wording whether it will be rejected."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.functions.text import is_rejected, terms
 from riskledger.models.classifier import Backtest, backtest, score, with_prior
-from riskledger.models.wording import collect_wordings
 from riskledger.rules import REPORTING_RULES, RiskRules
-from riskledger.sources.scratch import scratch_folder
+from riskledger.sources.scratch import materialize_measuring, scratch_folder
 from riskledger.sources.tables import read_table
 
-# Strength of the Gaussian prior on the standardised weights. It fades as the examples grow.
-PRIOR_PRECISION = 150
+# Strength of the Gaussian prior on a term's weight. It fades as the term's examples grow.
+PRIOR_PRECISION = 6
 
-# No text yields this term. It keeps the model defined where no other term recurs.
-_PLACEHOLDER_TERM = "?"
+# Every term, however rare, is hashed to one of so many weights.
+HASHED_TERMS = 2**16
 
 
 def _with_features(complaints: DataFrame, folder: str) -> DataFrame:
     worded = complaints.withColumn("terms", terms(F.col("description")))
-    return CountVectorizerModel.load(f"{folder}/vocabulary").transform(worded).drop("terms")
+    return HashingTF.load(f"{folder}/hashing").transform(worded).drop("terms")
 
 
 def backtest_rejections(complaints: DataFrame, first_year: int, folder: str) -> Backtest:
@@ -29,17 +28,19 @@ def backtest_rejections(complaints: DataFrame, first_year: int, folder: str) ->
     outcomes = complaints.withColumn("rejected", is_rejected(F.col("status")))
     year = F.year("datetime")
     decided = outcomes.where((year < first_year) & F.col("rejected").isNotNull())
-    labelled = decided.withColumn("label", F.col("rejected").cast("double"))
-    past = collect_wordings(labelled, terms(F.col("description")), "label")
+    wording, label = F.sort_array(terms(F.col("description"))), F.col("rejected").cast("double")
+    examples = decided.groupBy(wording.alias("terms"), label.alias("label")).agg(
+        F.count("*").cast("double").alias("weight")
+    )
+    examples, count = materialize_measuring(with_prior(examples), F.sum("weight"), "examples")
 
-    vocabulary = [*past.vocabulary, _PLACEHOLDER_TERM]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    counter.save(f"{folder}/vocabulary")
-    training = with_prior(past.rows).withColumn("terms", F.coalesce("terms", F.array()))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS)
+    hashing.save(f"{folder}/hashing")
+    training = examples.withColumn("terms", F.coalesce("terms", F.array()))
     recent = outcomes.where(year >= first_year).select("compliantid", "description", "rejected")
     return backtest(
-        LogisticRegression(regParam=PRIOR_PRECISION / (past.complaints + 1), tol=1e-4),
-        counter.transform(training),
+        LogisticRegression(regParam=PRIOR_PRECISION / count, standardization=False, tol=1e-4),
+        hashing.transform(training),
         _with_features(recent, folder),
         "rejected",
         folder,

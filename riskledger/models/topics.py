@@ -1,18 +1,23 @@
-"""Recurring themes in the wording of complaints, by spherical k-means on weighted term counts.
+"""Recurring themes in the wording of complaints, by spherical k-means on hashed term counts.
 
 How many themes there are is not known beforehand. So more clusters are fitted than are likely to
-be needed, and those whose centres point the same way form one topic.
+be needed, and those whose centres point the same way form one theme. A topic is named by the terms
+that mark its theme. A complaint that lacks those was put there for want of a better place; it
+joins the topic of its own heaviest term instead, so a small theme is found however large the rest.
 """
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskledger.functions.text import complaint_subject, terms
 from riskledger.models.clustering import fit_best_of
-from riskledger.models.wording import Wordings, collect_wordings, known_terms
+from riskledger.operators.sequences import KeyedSequence
+from riskledger.operators.skew import split_join
+from riskledger.sources.scratch import materialize, materialize_measuring
 from riskledger.sources.tables import read_table
 
 # The topic of a complaint that holds no recurring term, such as one without text.
@@ -21,8 +26,17 @@ NO_TOPIC = -1
 # The opening words say what a complaint is about; this keeps a long aside from drowning them.
 SUBJECT_WEIGHT = 3
 
-# The cosine from which two centres count as the same topic.
-SAME_TOPIC = 0.5
+# The cosine from which two centres count as the same theme.
+SAME_THEME = 0.5
+
+# Every term is hashed to one of so many dimensions for clustering. Topics go by the terms themselves.
+DIMENSIONS = 2**12
+
+# A term can mark a theme if at least this share of the theme's complaints hold it.
+MARKING_SHARE = 1 / 3
+
+# Of the terms that this share hold, a complaint needs more than half to belong to the theme.
+CORE_SHARE = 0.9
 
 TERMS_PER_LABEL = 5
 
@@ -32,56 +46,96 @@ def _stressed_terms(text: Column) -> Column:
     return F.concat(F.flatten(repeats), terms(text))
 
 
-def _with_features(rows: DataFrame, wordings: Wordings) -> DataFrame:
+def _merge_alike(centres: list[np.ndarray]) -> list[int]:
+    """The theme of each centre of length 1."""
+    theme_of, sums = [], []
+    for centre in centres:
+        cosines = [centre @ total / np.linalg.norm(total) for total in sums]
+        if max(cosines, default=0) >= SAME_THEME:
+            theme_of.append(int(np.argmax(cosines)))
+            sums[theme_of[-1]] = sums[theme_of[-1]] + centre
+        else:
+            theme_of.append(len(sums))
+            sums.append(centre)
+    return theme_of
+
+
+def _with_theme(texts: DataFrame, total: int, clusters: int, seed: int) -> DataFrame:
     """A term weighs as much as the share of complaints without it.
 
     That mutes filler words, whereas inverse document frequency would also make themes of rare ones.
     """
-    rarity = 1 - np.array(list(wordings.vocabulary.values())) / (wordings.complaints + 1)
-    counter = CountVectorizerModel.from_vocabulary(list(wordings.vocabulary), "terms", "held")
+    hashing = {"inputCol": "terms", "outputCol": "held", "numFeatures": DIMENSIONS}
+    present = HashingTF(binary=True, **hashing).transform(texts)
+    holding = present.select(Summarizer.sum(F.col("held"), F.col("weight"))).first()[0].toArray()
     scaler = ElementwiseProduct(
-        scalingVec=Vectors.dense(rarity), inputCol="held", outputCol="features"
+        scalingVec=Vectors.dense(1 - holding / (total + 1)), inputCol="held", outputCol="features"
+    )
+    points = scaler.transform(HashingTF(**hashing).transform(texts))
+    model = fit_best_of(points, 2, seed, k=clusters, distanceMeasure="cosine", tol=1e-3)
+    theme = F.get(F.lit(_merge_alike(model.clusterCenters())), "prediction")
+    return model.transform(points).select(*texts.columns, theme.alias("theme"))
+
+
+def _marking_terms(themed: DataFrame, uses: DataFrame) -> DataFrame:
+    """The few heaviest terms of each ``theme``, the ``label`` they make, and how many are ``needed``."""
+    sizes = themed.groupBy("theme").agg(F.sum("weight").alias("size"))
+    heaviest_first = Window.partitionBy("theme").orderBy(F.desc("mass"), "term")
+    whole_theme = heaviest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    label = F.array_join(F.collect_list("term").over(whole_theme), " ")
+    core_terms = F.count_if(F.col("holders") >= CORE_SHARE * F.col("size")).over(whole_theme)
+    return (
+        uses.groupBy("theme", "term")
+        .agg(F.sum("weight").alias("holders"), F.sum(uses.weight * uses.strength).alias("mass"))
+        .join(F.broadcast(sizes), "theme")  # one row for each cluster at most
+        .where(F.col("holders") >= MARKING_SHARE * F.col("size"))
+        .withColumn("place", F.row_number().over(heaviest_first))
+        .where(F.col("place") <= TERMS_PER_LABEL)
+        .withColumn("is_heavy", 2 * F.col("mass") >= F.max("mass").over(whole_theme))
+        .where("is_heavy")
+        .select("theme", "term", label.alias("label"), F.floor(core_terms / 2 + 1).alias("needed"))
     )
-    return scaler.transform(counter.transform(rows))
-
-
-def _merge_alike(centres: list[np.ndarray]) -> tuple[list[int], list[np.ndarray]]:
-    """The topic of each centre of length 1, and the sum of each topic's centres."""
-    topic_of, sums = [], []
-    for centre in centres:
-        cosines = [centre @ total / np.linalg.norm(total) for total in sums]
-        if max(cosines, default=0) >= SAME_TOPIC:
-            topic_of.append(int(np.argmax(cosines)))
-            sums[topic_of[-1]] = sums[topic_of[-1]] + centre
-        else:
-            topic_of.append(len(sums))
-            sums.append(centre)
-    return topic_of, sums
 
 
-def _label(weights: np.ndarray, vocabulary: list[str]) -> str:
-    heaviest = np.argsort(-weights, kind="stable")[:TERMS_PER_LABEL]
-    return " ".join(vocabulary[at] for at in heaviest if weights[at] >= weights.max() / 2)
+def _numbered(labelled: DataFrame) -> DataFrame:
+    """The ``topic`` number of each label, from 0 for the one with the most complaints."""
+    sizes = labelled.groupBy("topic_terms").agg((-F.sum("weight")).alias("order"))
+    sizes = materialize(sizes.withColumn("all", F.lit(0)), "topics")
+    ranked = KeyedSequence(sizes, "all", ["order", "topic_terms"]).scan(sizes, {"rank": F.lit(1)})
+    return ranked.select("topic_terms", (F.col("rank") - 1).cast("int").alias("topic"))
 
 
-def discover_topics(complaints: DataFrame, max_topics: int = 24, seed: int = 0) -> DataFrame:
+def discover_topics(complaints: DataFrame, clusters: int = 32, seed: int = 0) -> DataFrame:
     """Every complaints row with its ``topic``, and the ``topic_terms`` that mark that topic."""
-    stressed = _stressed_terms(F.col("description"))
-    wordings = collect_wordings(complaints, stressed)
-    if not wordings.vocabulary:
+    texts = (
+        complaints.groupBy("description")
+        .agg(F.count("*").alias("weight"))
+        .select(F.md5("description").alias("text"), _stressed_terms(F.col("description")).alias("terms"), "weight")
+        .where(F.size("terms") > 0)
+    )
+    texts, total = materialize_measuring(texts, F.sum("weight"), "texts")
+    if not total:
         return complaints.withColumns({"topic": F.lit(NO_TOPIC), "topic_terms": F.lit("")})
 
-    points = _with_features(wordings.rows.where(F.size("terms") > 0), wordings)
-    model = fit_best_of(points, 2, seed, k=max_topics, distanceMeasure="cosine", tol=1e-3)
-    topic_of, topic_weights = _merge_alike(model.clusterCenters())
-    labels = [_label(weights, list(wordings.vocabulary)) for weights in topic_weights]
-
-    known = complaints.withColumn("terms", known_terms(stressed, wordings.vocabulary))
-    topic = F.when(F.size("terms") > 0, F.get(F.lit(topic_of), "prediction")).otherwise(NO_TOPIC)
+    themed = materialize(_with_theme(texts, total, clusters, seed), "themes")
+    counted = themed.select("*", F.explode("terms").alias("term")).groupBy("text", "theme", "weight", "term").count()
+    holders = counted.groupBy("term").agg(F.sum("weight").alias("holders")).where("holders > 1")
+    strength = F.col("count") * (1 - F.col("holders") / (total + 1))
+    uses = materialize(split_join(counted, holders, "term").withColumn("strength", strength), "terms")
+
+    heaviest = F.max_by("term", F.struct(F.col("strength") * F.log("holders"), "term"))
+    belongs = F.count("label") >= F.max("needed")
+    labelled = (
+        uses.join(F.broadcast(_marking_terms(themed, uses)), ["theme", "term"], "left")
+        .groupBy("text", "weight")
+        .agg(F.when(belongs, F.max("label")).otherwise(heaviest).alias("topic_terms"))
+    )
+    labelled = materialize(labelled, "labels")
+    found = split_join(labelled, _numbered(labelled), "topic_terms").withColumnRenamed("text", "_text")
     return (
-        model.transform(_with_features(known, wordings))
-        .select(*complaints.columns, topic.alias("topic"))
-        .withColumn("topic_terms", F.coalesce(F.get(F.lit(labels), "topic"), F.lit("")))
+        split_join(complaints.withColumn("_text", F.md5("description")), found, "_text", "left")
+        .select(*complaints.columns, "topic", "topic_terms")
+        .fillna({"topic": NO_TOPIC, "topic_terms": ""})
     )
 
 

@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskledger.models import anomalies, policy_years, rating, rejections, segments, topics
-from riskledger.operators.customers import count_holdings
+from riskledger.models import anomalies, costs, policy_years, rating, rejections, segments, topics
+from riskledger.operators.customers import claim_classes, count_holdings
 from riskledger.plans.transactions import INVALID_PAYMENT_SQL
 from riskledger.sources.tables import read_table, read_tables
-from tests.support import rows_of, sql_rows, write_tables
+from tests.support import frame, rows_of, sql_rows, write_tables
 
 CLAIMED_SQL = """
 SELECT DISTINCT policyid,
@@ -28,6 +28,11 @@ SELECT compliantid, description,
     CASE lower(trim(status, ' ')) WHEN 'rejected' THEN true WHEN 'resolved' THEN false END
 FROM complaints WHERE year(datetime) >= 2023
 """
+BILLED_SQL = """
+SELECT claimid,
+    (SELECT sum(billed_amount)::BIGINT FROM claim_items WHERE claimid = c.claimid AND billed_amount > 0)
+FROM claims c GROUP BY claimid HAVING year(min(datetime)) >= 2024
+"""
 HOLDINGS_SQL = """
 SELECT customerid, max(age) AS age, max(sizeoffamily) AS sizeoffamily,
     count(DISTINCT policyid) AS policies, count(DISTINCT claimid) AS claims,
@@ -117,6 +122,29 @@ def test_a_stored_rejection_model_scores_new_complaints(spark, awkward_dir, fold
     assert_same_scores(held_out, again, "description")
 
 
+def test_claim_costs_are_accurate_and_blind_to_their_own_bills(spark, sample_dir, folder):
+    *book, items = read_tables(spark, sample_dir, "customers", "policies", "claims", "claim_items")
+    reports = costs.describe_reports(*book)
+    result = costs.backtest_costs(reports, items, 2024, f"{folder}/all")
+    known = np.log(result.scores.drop("claimid").dropna().toPandas())
+    error = ((known.predicted_cost - known.billed_total) ** 2).mean()
+    assert result.quality.first().log_error == pytest.approx(error)
+    assert error <= 0.65 * known.billed_total.var()
+
+    earlier = items.join(result.scores, "claimid", "left_anti")
+    blind = costs.backtest_costs(reports, earlier, 2024, f"{folder}/blind").scores
+    expected = dict(rows_of(result.scores, "claimid", "predicted_cost"))
+    assert dict(rows_of(blind, "claimid", "predicted_cost")) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_every_recent_claim_gets_a_cost(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    predicted = rows_of(costs.claim_cost_model(spark, data_dir))
+    assert [row[:-1] for row in predicted] == sql_rows(BILLED_SQL, data_dir)
+    assert all(0 < row[-1] < np.inf for row in predicted)
+
+
 def test_factors_reproduce_every_marginal_total(spark, data_dir):
     cells_sql = f"""
     SELECT age // 10 * 10, sizeoffamily, sum(policies)::BIGINT, sum(claims_by_policy)::BIGINT
@@ -179,7 +207,43 @@ def test_topics_recover_the_subjects_of_complaints(spark, sample_dir):
     assert all(set(label.split()) & set(subject.split()) for label, (subject, _) in leading.items())
 
 
-def test_a_planted_fraud_ranks_first_with_its_reason(spark, folder):
+def numbered_complaints(spark, count, description):
+    return spark.range(count, numPartitions=2).select("id", description.alias("description"))
+
+
+def test_a_shared_opening_does_not_merge_topics_and_a_small_one_is_found(spark):
+    subjects = ["late refund", "rude agent", "lost letter", "wrong name", "high fee", "slow repair"]
+    number = F.col("id").cast("int")
+    common = F.format_string("complaint about %s - case %d", F.get(F.lit(subjects), number % 6), number % 5000)
+    text = F.when(number < 90, "agent forged signature").otherwise(common)
+    found = topics.discover_topics(numbered_complaints(spark, 60_090, text))
+    pairs = rows_of(found.select(F.when(number >= 90, number % 6), "topic").distinct())
+    assert len(pairs) == 7 and {topic for _, topic in pairs} == set(range(7))
+
+
+def test_rejections_are_learned_from_many_small_subjects(spark, folder):
+    subject = F.col("id") % 400
+    complaints = numbered_complaints(spark, 16_000, F.format_string("about s%d", subject)).select(
+        F.col("id").cast("string").alias("compliantid"),
+        "description",
+        F.when(F.hash(subject) % 2 == 0, "rejected").otherwise("resolved").alias("status"),
+        F.make_date(F.when(F.col("id") < 12_000, 2020).otherwise(2023), F.lit(1), F.lit(1)).alias("datetime"),
+    )
+    assert rejections.backtest_rejections(complaints, 2023, folder).quality.first().auc > 0.99
+
+
+def test_the_claims_of_two_group_policies_meet_their_holders_as_three_classes(spark):
+    holders = [str(number) for number in range(1000)]
+    filed = [(f"CLM-{number}", "A") for number in range(1100)]
+    claims = frame(spark, "claims", filed + [(f"CLM-{number}", "B") for number in range(900, 2000)])
+    policies = frame(spark, "policies", [(policy, one) for one in holders for policy in "AB"])
+    classes = rows_of(claim_classes(claims), "policyid", "ids")
+    assert classes == [("A", 200), ("A", 900), ("B", 200), ("B", 900)]
+    holdings = count_holdings(frame(spark, "customers", list(zip(holders))), policies, claims)
+    assert rows_of(holdings, "policy_count", "claim_count") == [(2, 2000)] * 1000
+
+
+def test_a_planted_fraud_ranks_first_among_faulty_records(spark, folder):
     draw, start = random.Random(5), date(2020, 1, 1)
     ids = [str(number) for number in range(200)]
 
@@ -190,6 +254,9 @@ def test_a_planted_fraud_ranks_first_with_its_reason(spark, folder):
     planted = [
         ("fraud", "0", "", start + timedelta(3), "THEFT", "No"),
         ("careless", "1", "", start + timedelta(400), "THEFT", "No"),
+        ("undated", "2", "", None, "THEFT", "Yes"),
+        ("no_policy", "404", "", start + timedelta(400), "THEFT", "Yes"),
+        ("unreadable_code", "3", "", start + timedelta(1700), "?", None),
     ]
     write_tables(
         folder,
@@ -202,7 +269,14 @@ def test_a_planted_fraud_ranks_first_with_its_reason(spark, folder):
     first, second, *rest = ranked.collect()
     assert (first.claimid, first.main_reason) == ("fraud", "days since policy start: under 14")
     assert (second.claimid, second.main_reason) == ("careless", "type and police report: theft, no")
-    assert len(rest) == 198 and max(row.anomaly_score for row in rest) < 2
+    assert len(rest) == 201 and max(row.anomaly_score for row in rest) < 2
+    faulty = [row for row in rest if row.data_faults]
+    assert len(faulty) == 3 and all(row.data_faults == [row.claimid] for row in faulty)
+
+
+def test_faulty_records_do_not_fill_the_top_of_the_ranking(spark, sample_dir):
+    top = anomalies.claim_anomaly_scores(spark, sample_dir).sort("anomaly_rank").take(100)
+    assert sum(not {"undated", "no_policy"}.isdisjoint(row.data_faults) for row in top) <= 2
 
 
 def test_every_claims_row_is_ranked_by_its_score(spark, awkward_dir):
