@@ -27,6 +27,17 @@ def parts_for(docs: DataFrame, part_bytes: int) -> int:
     return max(1, math.ceil(total / part_bytes))
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
+    """At most ``size`` rows: those whose unique ``key`` has the lowest hash.
+
+    Rows with no real chance are filtered out first. Else every task would send its own ``size``
+    rows to the one that makes the choice.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1)
+    likely = rows.where(draw / 2.0**63 * rows.count() < 2 * size + 100)
+    return likely.orderBy(draw).limit(size)
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {name.lower() for name in rows.columns}

@@ -241,7 +241,8 @@ def _align(candidates: DataFrame, rules: AlignmentRules) -> DataFrame:
 
     return candidates.mapInArrow(
         align,
-        "doc_id BIGINT, text_hash BIGINT, item_id BIGINT, similarity DOUBLE, start BIGINT, end BIGINT",
+        "doc_id BIGINT, text_hash BIGINT, item_id BIGINT, "
+        "similarity DOUBLE, start BIGINT, end BIGINT",
     )
 
 

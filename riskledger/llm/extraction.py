@@ -88,7 +88,9 @@ class _Blocks:
         words = split_words(self.texts, spaced_words())
         self.word_blocks, self.word_counts = words.rows, np.diff(words.offsets)
         tokens = np.insert(words.hashes, words.offsets[:-1], self.slots)
-        counts = sharing_counts(tokens, np.repeat(self.owners, self.word_counts + 1), rules.min_tokens)
+        counts = sharing_counts(
+            tokens, np.repeat(self.owners, self.word_counts + 1), rules.min_tokens
+        )
         self.word_sharing = np.delete(counts, words.offsets[:-1] + np.arange(len(self.texts)))
 
     def join(self, chosen: np.ndarray) -> list[str]:

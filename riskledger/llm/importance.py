@@ -24,6 +24,9 @@ from riskledger.sources.scratch import materialize
 # Stands for a word that repeats the one before it, so that stuttering is one feature, not many.
 _DITTO = np.uint64(1)
 
+# Below every log weight, and small enough for the noise to spread many empty texts over tasks.
+_NO_WEIGHT = -1e9
+
 
 @dataclass(frozen=True)
 class ResamplingRules:
@@ -71,13 +74,8 @@ def fit_log_ratios(
         seen = np.flatnonzero(raw)
         yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
-    sample = (
-        target_ids.select("doc_id")
-        .distinct()
-        .orderBy(F.xxhash64(F.lit(rules.seed), "doc_id"))
-        .limit(rules.max_target_rows)
-        .withColumn("is_target", F.lit(True))
-    )
+    targets = target_ids.select("doc_id").distinct().withColumn("is_target", F.lit(True))
+    sample = bounded_sample(targets, "doc_id", rules.max_target_rows, rules.seed)
     totals = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id", "left")
@@ -141,7 +139,7 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *DOCUMENT_KEY), 12)
     gumbel = -F.log(-F.log((bits + 0.5) / 2.0**52))
-    order = F.coalesce(-(F.col("log_weight") + gumbel), F.lit(float(np.finfo(float).max)))
+    order = -(F.coalesce("log_weight", F.lit(_NO_WEIGHT)) + gumbel)
     drawn = number_rows(weights, order, list(map(F.col, DOCUMENT_KEY)), "draw").rows
     return drawn.withColumn("keep", (F.col("draw") < k) & F.col("log_weight").isNotNull())
 

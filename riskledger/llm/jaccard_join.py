@@ -53,7 +53,9 @@ def _build_index(docs: DataFrame, rules: JoinRules) -> _Index:
     # The first m common shingles have all other common ones after them. That bounds the overlap of
     # a pair that counts a meeting here, and so the size of the other set: the entry's ``reach``.
     overlap = F.col("recurring") - F.greatest(F.col("at") + 1 - F.col("matches"), F.lit(0))
-    sizes = F.call_function("div", overlap.cast("long") * (100 + rules.percent), F.lit(rules.percent))
+    sizes = F.call_function(
+        "div", overlap.cast("long") * (100 + rules.percent), F.lit(rules.percent)
+    )
     reach = (sizes - F.col("size")).alias("reach")
     entries = prefixes.select("*", F.posexplode("shared").alias("at", "shingle")).select(
         "shingle", F.struct("commonness", "node", "size", "matches", reach).alias("holder")
@@ -72,7 +74,7 @@ def _within_reach() -> Column:
 
 
 def _candidates(meetings: DataFrame) -> DataFrame:
-    """The ``holder`` and ``other`` that meet often enough: node ``a`` and the more typical ``b``."""
+    """Each ``holder`` and ``other`` that meet often enough, as ``a`` and the more typical ``b``."""
     one, other = F.col("holder"), F.col("other")
     demanded = F.least(one["matches"], other["matches"])
     a, b = F.least(one, other)["node"], F.greatest(one, other)["node"]
@@ -88,7 +90,9 @@ def _verified(pairs: DataFrame, profiles: DataFrame, rules: JoinRules) -> DataFr
     """Those pairs that link, with their ``similarity``."""
     linkable = profiles.where(F.col("digest").isNotNull())
     for end in ("a", "b"):
-        sets = linkable.select(F.col("node").alias(end), F.struct("size", "shared").alias(f"{end}_set"))
+        sets = linkable.select(
+            F.col("node").alias(end), F.struct("size", "shared").alias(f"{end}_set")
+        )
         pairs = split_join(pairs, sets, end)
     overlap, sizes = F.col("overlap"), F.col("a_set.size") + F.col("b_set.size")
     return (
@@ -131,7 +135,7 @@ def _links_between_groups(index: _Index, groups: DataFrame, rules: JoinRules) ->
         entries.groupBy("shingle", "group")
         .count()
         .groupBy("shingle")
-        .agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
+        .agg(F.max(F.struct("count", "group")).group.alias("largest"), F.count("*").alias("groups"))
         .where(F.col("groups") > 1)
     )
     contested = split_join(entries, largest, "shingle").select(

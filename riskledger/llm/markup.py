@@ -67,7 +67,8 @@ class _Element(NamedTuple):
 
 
 def _zone_of(tag: str, attributes: dict[str, str], outer: Zone) -> Zone:
-    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    style = attributes.get("style", "").replace(" ", "")
+    hidden = "hidden" in attributes or "display:none" in style
     if outer == Zone.UNSEEN or tag in _UNSEEN or hidden:
         return Zone.UNSEEN
     if tag in ("html", "body"):

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskledger.llm.arrays import from_lists, offsets_of, ranges, run_starts
-from riskledger.llm.corpus import read_corpus_table
+from riskledger.llm.corpus import bounded_sample, read_corpus_table
 from riskledger.sources.scratch import materialize
 
 CODE_BITS = 64
@@ -92,7 +92,7 @@ def _encode(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
 
 
 def learn_rotation(sample: np.ndarray, seed: int = 0, iterations: int = 20) -> np.ndarray:
-    """An orthogonal map to ``CODE_BITS`` axes that brings directions close to corners of the cube."""
+    """An orthogonal map to ``CODE_BITS`` axes that brings directions close to their codes."""
     directions = sample / _norms(sample)[:, None]
     # The random start keeps a small weight, which settles the axes that the sample leaves open.
     start = np.random.default_rng(seed).standard_normal((sample.shape[1], CODE_BITS))
@@ -130,8 +130,7 @@ def build_index(
     dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = materialize(_one_per_id(usable, dimensions), "vectors")
 
-    draw = F.xxhash64(F.lit(seed), "vec_id")
-    sample = usable.orderBy(draw, "embedding").limit(sample_rows).toArrow()["embedding"]
+    sample = bounded_sample(usable, "vec_id", sample_rows, seed).toArrow()["embedding"]
     rotation = learn_rotation(_matrix(sample, dimensions), seed)
 
     @F.arrow_udf("long")
@@ -139,7 +138,8 @@ def build_index(
         return pa.array(_encode(_matrix(embeddings, dimensions), rotation))
 
     shards = max(1, math.ceil(count / shard_rows))
-    rows = usable.withColumns({"code": code("embedding"), "shard": F.pmod(draw, F.lit(shards))})
+    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
+    rows = usable.withColumns({"code": code("embedding"), "shard": shard})
     return CodeIndex(rotation, rows, shards)
 
 
@@ -156,7 +156,7 @@ def _radius_for(cosine: float, miss_chance: float) -> int:
 def _search_shard(
     rows: pa.Table, queries: pa.Table, rotation: np.ndarray, k: int, miss_chance: float
 ) -> pa.Table:
-    """Widen each query's radius until a vector that beats its k-th best is unlikely to lie outside."""
+    """Widen each query's radius until a better vector is unlikely to lie outside it."""
     if not len(rows) or not len(queries):
         return _FOUND.empty_table()
     ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"], len(rotation))
@@ -223,8 +223,19 @@ def search(
         )
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    rank = F.row_number().over(nearest_first).alias("rank")
+    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+
+def measure_recall(index: CodeIndex, queries: DataFrame, k: int, miss_chance: float = 0.1) -> float:
+    """The share of the true ``k`` nearest that ``search`` finds; 1 if there are none.
+
+    The truth takes a comparison with every row, so pass a modest set of queries.
+    """
+    found, true = (search(index, queries, k, chance) for chance in (miss_chance, 0))
+    both = true.drop("rank").join(found, ["query_id", "vec_id"], "left")
+    hits, total = both.agg(F.count("rank"), F.count("*")).first()
+    return hits / total if total else 1.0
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

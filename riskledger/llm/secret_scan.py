@@ -89,7 +89,9 @@ def _running_sums(values: Column) -> Column:
 
     def add_stride(sums: Column, level: Column) -> Column:
         stride = F.pow(2, level).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - stride), F.lit(0)))
+        return F.transform(
+            sums, lambda own, at: own + F.coalesce(F.get(sums, at - stride), F.lit(0))
+        )
 
     return _let(
         values,
@@ -188,7 +190,8 @@ def _random_stretches(candidate: Column, start: Column, signs: CharacterClass) -
     alphabet = F.lit(signs.alphabet)
     codes = F.transform(F.split(candidate, ""), lambda sign: F.position(sign, alphabet) - 1)
     return F.transform(
-        _let(codes, scan), lambda span: _span(signs.kind, start + span["start"], start + span["end"])
+        _let(codes, scan),
+        lambda span: _span(signs.kind, start + span["start"], start + span["end"]),
     )
 
 
@@ -213,7 +216,8 @@ def secret_spans(text: Column, rules: SecretRules = SecretRules()) -> Column:
         *(_entropy_spans(text, signs, rules.allow_list) for signs in rules.classes),
     )
     keyed = F.transform(
-        found, lambda span, at: F.struct(span["start"].alias("start"), at.alias("at"), span.alias("span"))
+        found,
+        lambda span, at: F.struct(span["start"].alias("start"), at.alias("at"), span.alias("span")),
     )
     return F.sort_array(keyed)["span"]
 
@@ -240,7 +244,9 @@ def _without_spans(text: Column, spans: Column, marker: str) -> Column:
     def cut(signs: Column) -> Column:
         return F.transform(
             kept,
-            lambda gap: F.array_join(F.slice(signs, gap["start"] + 1, gap["end"] - gap["start"]), ""),
+            lambda gap: F.array_join(
+                F.slice(signs, gap["start"] + 1, gap["end"] - gap["start"]), ""
+            ),
         )
 
     return F.array_join(_let(F.split(text, ""), cut), marker)
@@ -251,11 +257,11 @@ def redact_secrets(
 ) -> DataFrame:
     """Every row, with the secrets in its ``text`` replaced; other texts, and null, stay as is."""
     text = F.col("text")
-    redacted = _let(
-        secret_spans(text, rules),
-        lambda spans: F.when(F.size(spans) > 0, _without_spans(text, spans, marker)).otherwise(text),
-    )
-    return docs.withColumn("text", redacted)
+
+    def redacted(spans: Column) -> Column:
+        return F.when(F.size(spans) > 0, _without_spans(text, spans, marker)).otherwise(text)
+
+    return docs.withColumn("text", _let(secret_spans(text, rules), redacted))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +273,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def listed(spans: Column) -> Column:
         return F.array_join(
-            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])),
+            F.transform(
+                spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+            ),
             ",",
         )
 

@@ -7,7 +7,7 @@ filtering?" (2012).
 
 The order needs the document frequency of every shingle. Documents are dealt into blocks, each block
 sends its counts to the shingles' buckets, and the buckets answer with the totals of those that
-recur. So a shingle travels as four bytes, and at most once per block however many documents have it.
+recur. So a shingle travels as four bytes, and once per block however many documents have it.
 """
 
 from dataclasses import dataclass
@@ -102,7 +102,9 @@ def _cells(shingles: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _count_block(docs: pa.Table, buckets: int, rules: JoinRules) -> pa.Table:
-    cells = np.concatenate([_cells(own, buckets) for own in shingle_sets(docs, rules.shingle_words)])
+    cells = np.concatenate(
+        [_cells(own, buckets) for own in shingle_sets(docs, rules.shingle_words)]
+    )
     cells.sort()
     firsts = np.flatnonzero(run_starts(cells))
     counts = np.diff(firsts, append=len(cells)).astype(np.int32)

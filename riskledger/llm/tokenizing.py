@@ -112,7 +112,9 @@ def _splits_by_fixed_pattern(definition: dict) -> bool:
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
         and model["type"] == "BPE"
-        and not (model["dropout"] or model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+        and not (
+            model["dropout"] or model["continuing_subword_prefix"] or model["end_of_word_suffix"]
+        )
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
         and all(token["special"] for token in definition["added_tokens"])
     )

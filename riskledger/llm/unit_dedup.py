@@ -125,7 +125,10 @@ def _edit(text: str, repeats: list[dict]) -> dict:
             removed.append(repeat)
     starts = [0, *(span["end"] for span in removed)]
     ends = [*(span["start"] for span in removed), len(text)]
-    return {"text": "".join(text[start:end] for start, end in zip(starts, ends)), "removed": removed}
+    return {
+        "text": "".join(text[start:end] for start, end in zip(starts, ends)),
+        "removed": removed,
+    }
 
 
 def _edit_all(texts: pa.Array, repeats: pa.Array) -> pa.Array:

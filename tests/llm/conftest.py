@@ -9,6 +9,8 @@ from riskledger.llm.tokenizing import DEFAULT_TOKENIZER_FILE
 @pytest.fixture(scope="session")
 def plain_ids():
     """The ids of a whole text, straight from the library."""
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER_FILE))
+    tokenizer = Tokenizer.from_file(
+        os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER_FILE)
+    )
     tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids

@@ -6,7 +6,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-VOCABULARY = [f"{a}{b}{c}" for a in "bdfgklmnprst" for b in "aeiouäé" for c in ("n", "ro", "sti", "l")]
+VOCABULARY = [
+    f"{a}{b}{c}" for a in "bdfgklmnprst" for b in "aeiouäé" for c in ("n", "ro", "sti", "l")
+]
 
 # Names that the operators use for their own working columns.
 CLASHING_NAMES = (

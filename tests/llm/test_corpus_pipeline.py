@@ -11,7 +11,12 @@ from riskledger.sources.scratch import materialize
 from tests.llm.support import edited, prose, sentences
 
 TYPES = {
-    "documents": {"doc_id": pa.int64(), "text": pa.string(), "key": pa.string(), "n_chars": pa.int64()},
+    "documents": {
+        "doc_id": pa.int64(),
+        "text": pa.string(),
+        "key": pa.string(),
+        "n_chars": pa.int64(),
+    },
     "labels": {"doc_id": pa.int64(), "quality": pa.int32()},
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
 }
@@ -47,7 +52,9 @@ def test_each_stage_takes_effect_and_clean_documents_reach_the_sequences(spark,
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, folder), name)
         assert kept.dtypes == docs.dtypes
-        dropped.append({row.doc_id for row in docs.collect()} - {row.doc_id for row in kept.collect()})
+        dropped.append(
+            {row.doc_id for row in docs.collect()} - {row.doc_id for row in kept.collect()}
+        )
         docs = kept
     assert dropped == [{*junk, 204, 205}, {200, 201}, {202}, set()]
     assert all(row.n_chars == len(row.text) for row in docs.collect())

@@ -54,7 +54,9 @@ def test_verbatim_and_edited_copies_are_found_and_chance_overlaps_are_not(spark)
         " ".join(word for at, word in enumerate(words) if at % 5 != 2),
     ]
     harmless = [" ".join(words[:9]), " ".join(reversed(words)), prose(9, 40)]
-    texts = [f"😀 {prose(n, 500)} {inner} {prose(-n, 500)}" for n, inner in enumerate(copies + harmless)]
+    texts = [
+        f"😀 {prose(n, 500)} {inner} {prose(-n, 500)}" for n, inner in enumerate(copies + harmless)
+    ]
     benchmark = benchmark_of(spark, [(7, ITEM), (8, prose("unused", 30))])
     leaks = sorted(find_leaks(documents(spark, enumerate(texts)), benchmark).collect())
     assert [texts[leak.doc_id][leak.start : leak.end] for leak in leaks] == copies
@@ -74,8 +76,20 @@ def test_odd_rows(spark):
     benchmark = benchmark_of(
         spark, [(1, ITEM), (1, ITEM), (None, nameless), (2, None), (3, ""), (4, "two words")]
     )
-    clean = [(None, "clean"), (1, None), (2, ""), (3, "two words"), (3, "two words"), (5, "same id")]
-    leaking = [(None, ITEM), (4, f"{prose(4, 100_000)} {ITEM}"), (5, nameless), (6, f"{ITEM} " * 200)]
+    clean = [
+        (None, "clean"),
+        (1, None),
+        (2, ""),
+        (3, "two words"),
+        (3, "two words"),
+        (5, "same id"),
+    ]
+    leaking = [
+        (None, ITEM),
+        (4, f"{prose(4, 100_000)} {ITEM}"),
+        (5, nameless),
+        (6, f"{ITEM} " * 200),
+    ]
     docs = with_clashing_columns(documents(spark, clean + leaking))
     kept = drop_contaminated(docs, benchmark).orderBy("doc_id").collect()
     assert [(row.doc_id, row.text) for row in kept] == clean and keeps_clashing_columns(kept)

@@ -32,7 +32,10 @@ def test_suffix_array_and_shared_substrings_equal_plain_versions():
         windows = [[stream[at : at + 3] for at in range(len(stream) - 2)] for stream in streams]
         expected = [
             max(
-                (sum(window in other for other in windows) for window in own[max(at - 2, 0) : at + 1]),
+                (
+                    sum(window in other for other in windows)
+                    for window in own[max(at - 2, 0) : at + 1]
+                ),
                 default=1,
             )
             for stream, own in zip(streams, windows)

@@ -35,7 +35,9 @@ def test_weights_are_the_ratio_of_plainly_counted_models(spark):
         words = [word if word != before else "<ditto>" for before, word in zip(["", *words], words)]
         return [*words, *zip(words, words[1:])]
 
-    raw, target = (Counter(f for text in some for f in features(text)) for some in (texts, texts[:2]))
+    raw, target = (
+        Counter(f for text in some for f in features(text)) for some in (texts, texts[:2])
+    )
     scale = raw.total() / target.total()
     rules = ResamplingRules(prior=0.5, passage_ngrams=10)
     docs, labels = documents(spark, enumerate(texts)), labels_of(spark, [(0, 1), (1, 1), (2, 0)])
@@ -63,7 +65,9 @@ def test_the_draw_takes_exactly_k_in_proportion_to_the_weights(spark):
 def test_held_out_labels_are_met(spark, large_dir):
     docs, labels = (read_corpus_table(spark, large_dir, name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 3 == 0
-    verdicts = resample_by_quality(docs, labels.where(~held_out)).join(labels.where(held_out), "doc_id")
+    verdicts = resample_by_quality(docs, labels.where(~held_out)).join(
+        labels.where(held_out), "doc_id"
+    )
     kept = dict(verdicts.groupBy("quality").agg(F.avg(F.col("keep").cast("int"))).collect())
     assert kept[1] > 0.99 and kept[0] < 0.03
 
@@ -72,8 +76,18 @@ def test_odd_rows(spark):
     good = [(n, sentences(n, 10)) for n in range(40)]
     good += [(None, sentences(50, 10)), (41, sentences(41, 5000)), good[0]]
     junk = [(100 + n, prose(n, 90).upper().replace(" ", "!! ")) for n in range(12)]  # made-up spam
-    docs = with_clashing_columns(documents(spark, [*good, *junk, (60, None), (61, ""), (62, " \n")]))
-    known = [*((n, 1) for n in range(30)), (100, 0), (101, 0), (0, 1), (None, 1), (35, None), (41, 1)]
+    docs = with_clashing_columns(
+        documents(spark, [*good, *junk, (60, None), (61, ""), (62, " \n")])
+    )
+    known = [
+        *((n, 1) for n in range(30)),
+        (100, 0),
+        (101, 0),
+        (0, 1),
+        (None, 1),
+        (35, None),
+        (41, 1),
+    ]
 
     kept = drop_low_quality(docs, labels_of(spark, known)).collect()
     assert Counter((row.doc_id, row.text) for row in kept) == Counter(good)

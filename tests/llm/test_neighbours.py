@@ -2,10 +2,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskledger.llm.corpus import read_corpus_table
 from riskledger.llm.neighbours import (
     SubstringTables,
     build_index,
     learn_rotation,
+    measure_recall,
     nearest_embeddings,
     search,
 )
@@ -28,7 +30,9 @@ def plain_nearest(vectors, query_ids, k):
 
 def recall(rows, expected):
     hits = [row for row in rows if (row.query_id, row.vec_id) in expected]
-    assert all(row.score == pytest.approx(expected[row.query_id, row.vec_id], 1e-12) for row in hits)
+    assert all(
+        row.score == pytest.approx(expected[row.query_id, row.vec_id], 1e-12) for row in hits
+    )
     return len(hits) / len(expected)
 
 
@@ -68,11 +72,15 @@ def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [*usable, (None, [9, 9]), *enumerate(odd, 20)]
     vectors = with_clashing_columns(vectors_of(spark, rows))
     index = build_index(vectors)
-    found = sorted(map(tuple, search(index, vectors.where("vec_id = 5 OR vec_id > 9"), 20).collect()))
+    found = sorted(
+        map(tuple, search(index, vectors.where("vec_id = 5 OR vec_id > 9"), 20).collect())
+    )
     assert found == [(5, 1, 2, 2.0), (5, 2, 3, 2.0), (5, 3, 9, -1.0)]
 
     nothing = vectors_of(spark, [])
-    assert search(index, nothing, 3).collect() == search(build_index(nothing), vectors, 3).collect() == []
+    assert search(index, nothing, 3).collect() == search(
+        build_index(nothing), vectors, 3
+    ).collect() == []
 
 
 def test_recall_on_the_stored_embeddings(spark, large_dir):
@@ -81,3 +89,7 @@ def test_recall_on_the_stored_embeddings(spark, large_dir):
     expected = plain_nearest(points, range(0, len(points), 20), 20)
     rows = nearest_embeddings(spark, large_dir).collect()
     assert len(rows) == len(expected) and recall(rows, expected) >= 0.9
+
+    vectors = read_corpus_table(spark, large_dir, "embeddings")
+    measured = measure_recall(build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+    assert measured == pytest.approx(recall(rows, expected))

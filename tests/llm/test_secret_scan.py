@@ -26,7 +26,9 @@ from tests.llm.support import (
 from tests.support import physical_plan
 
 HEX, BASE64 = (signs.alphabet for signs in CHARACTER_CLASSES)
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def random_key(seed, alphabet, length):
@@ -34,7 +36,11 @@ def random_key(seed, alphabet, length):
 
 
 def pattern_spans(text):
-    kinds = [("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    kinds = [
+        ("assign", ASSIGNMENT, 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
     return [
         (kind, *match.span())
         for kind, pattern, group, least in kinds
@@ -70,7 +76,18 @@ def spans_of(spark, texts, rules=SecretRules()):
 
 def test_spans_equal_those_of_a_plain_scan(spark):
     draw = random.Random(1)
-    parts = ["😀", "é ", " ", "\n", "Token = '", "API_KEY:", 'passwd"=', "secret=short ", "AKIA", "a" * 25]
+    parts = [
+        "😀",
+        "é ",
+        " ",
+        "\n",
+        "Token = '",
+        "API_KEY:",
+        'passwd"=',
+        "secret=short ",
+        "AKIA",
+        "a" * 25,
+    ]
     texts = [
         "".join(
             draw.choice([*parts, random_key(draw.random(), alphabet, draw.randint(5, 60))])
@@ -84,7 +101,9 @@ def test_spans_equal_those_of_a_plain_scan(spark):
 
 
 def test_random_keys_without_a_name_are_found_by_their_entropy(spark):
-    keys = [random_key(n, alphabet, 32) for n in range(300) for alphabet in (BASE64, "0123456789ABCDEF")]
+    keys = [
+        random_key(n, alphabet, 32) for n in range(300) for alphabet in (BASE64, "0123456789ABCDEF")
+    ]
     found = spans_of(spark, [f"use {key} here" for key in keys], SecretRules(patterns=()))
     assert sum(map(bool, found)) > 0.99 * len(keys)
 

@@ -75,7 +75,9 @@ def test_odd_rows_each_get_a_slot(spark):
 
 
 def test_written_shards_hold_their_slots_in_order(spark, folder):
-    write_shards(assign_shards(spark.range(50).toDF("doc_id"), 2), f"{folder}/out", rows_per_file=10)
+    write_shards(
+        assign_shards(spark.range(50).toDF("doc_id"), 2), f"{folder}/out", rows_per_file=10
+    )
     stored = pq.read_table(f"{folder}/out/shard=1/stretch=1")
     assert stored["slot"].to_pylist() == list(range(10, 20))
 

@@ -76,7 +76,9 @@ def test_odd_rows(spark):
 def test_offsets_tell_how_each_stored_text_was_cut(spark, sample_dir):
     texts = stored_texts(sample_dir)
     rows = deduplicated_texts(spark, sample_dir).collect()
-    assert len(rows) == len(texts) and 0.05 < sum(bool(row.removed) for row in rows) / len(rows) < 0.6
+    assert len(rows) == len(texts) and 0.05 < sum(
+        bool(row.removed) for row in rows
+    ) / len(rows) < 0.6
     for row in rows:
         text = texts[row.doc_id]
         for span in reversed(row.removed):
