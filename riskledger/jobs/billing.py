@@ -24,10 +24,13 @@ from riskledger.sources.tables import read_tables
 def _set_aside(screened: DataFrame, further: DataFrame, reason: str) -> DataFrame:
     """The unusable items, and further ones for the given reason."""
     rejects = stack([screened, further.withColumn("reject_reason", F.lit(reason))])
-    return rejects.dropna(subset="reject_reason").select(*SCHEMAS["claim_items"].names, "reject_reason")
+    columns = [*SCHEMAS["claim_items"].names, "reject_reason"]
+    return rejects.dropna(subset="reject_reason").select(*columns)
 
 
-def _write(output: str, details: Mapping[str, DataFrame], name: str, result: DataFrame) -> DataFrame:
+def _write(
+    output: str, details: Mapping[str, DataFrame], name: str, result: DataFrame
+) -> DataFrame:
     """Write the details and then the result, so that a finished result means a finished run."""
     spark = result.sparkSession
     side_by_side(spark, lambda table: details[table].write.parquet(f"{output}/{table}"), details)
@@ -66,7 +69,8 @@ def claim_overpayment_review(spark: SparkSession, data_dir: str) -> DataFrame:
 _PRICED_ITEMS_SQL = f"""
 SELECT *, billed_amount > 1.5 * usual AS overbilled FROM (
     SELECT *, units * CASE
-        WHEN count(provider_id) OVER own >= 10 THEN quantile_disc(billed_amount // units, 0.5) OVER own
+        WHEN count(provider_id) OVER own >= 10
+            THEN quantile_disc(billed_amount // units, 0.5) OVER own
         WHEN count(kind) OVER alike >= 10 THEN quantile_disc(billed_amount // units, 0.5) OVER alike
         END AS usual
     FROM ({USABLE_ITEMS_SQL})

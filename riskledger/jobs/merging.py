@@ -15,7 +15,13 @@ from riskledger.sources.commits import CommitTable
 from riskledger.sources.exports import data_lines
 from riskledger.sources.quarantine import Quarantine
 from riskledger.sources.scratch import scratch_folder
-from riskledger.sources.tables import current_paths, read_table, read_tables, table_path, takeover_label
+from riskledger.sources.tables import (
+    current_paths,
+    read_table,
+    read_tables,
+    table_path,
+    takeover_label,
+)
 
 
 def _has_plain_files(spark: SparkSession, folder: str, table: str) -> bool:

@@ -67,7 +67,7 @@ def _circumstances() -> dict[str, Column]:
 
 
 def _data_faults() -> Column:
-    """What is wrong with a claim's records. That is for the data's keepers, and no sign of fraud."""
+    """What is wrong with a claim's records, which is no sign of fraud."""
     has_policy = F.col("verdict") != "no_policy"
     return F.array_compact(
         F.array(

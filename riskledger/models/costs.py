@@ -68,15 +68,17 @@ def backtest_costs(reports: DataFrame, items: DataFrame, year: int, folder: str)
     is_past = F.year("datetime") < year
     past = examples.where(is_past).dropna(subset="billed_total").withColumn("weight", F.lit(1.0))
     # Two blank examples of next to no weight keep the fit defined without a past, or any variety.
-    blank = spark.range(1, 3, numPartitions=1).toDF("billed_total").withColumn("weight", F.lit(1e-6))
-    training = stack([past, blank]).select(
+    blank = spark.range(1, 3, numPartitions=1).toDF("billed_total")
+    training = stack([past, blank.withColumn("weight", F.lit(1e-6))]).select(
         _features().alias("features"), F.log("billed_total").alias("label"), "weight"
     )
     learner = LinearRegression(regParam=1e-3, solver="normal", weightCol="weight")
     learner.fit(training).save(f"{folder}/model")
 
     predicted = predict_costs(examples.where(~is_past), folder)
-    scores = store(predicted.select("claimid", "billed_total", "predicted_cost"), f"{folder}/scores")
+    scores = store(
+        predicted.select("claimid", "billed_total", "predicted_cost"), f"{folder}/scores"
+    )
     quality = scores.agg(
         F.count("billed_total").alias("held_out_rows"),
         F.avg(F.log(F.col("predicted_cost") / F.col("billed_total")) ** 2).alias("log_error"),

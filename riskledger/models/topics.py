@@ -29,7 +29,7 @@ SUBJECT_WEIGHT = 3
 # The cosine from which two centres count as the same theme.
 SAME_THEME = 0.5
 
-# Every term is hashed to one of so many dimensions for clustering. Topics go by the terms themselves.
+# For clustering, every term is hashed to one of so many dimensions. Labels use the terms as such.
 DIMENSIONS = 2**12
 
 # A term can mark a theme if at least this share of the theme's complaints hold it.
@@ -78,7 +78,7 @@ def _with_theme(texts: DataFrame, total: int, clusters: int, seed: int) -> DataF
 
 
 def _marking_terms(themed: DataFrame, uses: DataFrame) -> DataFrame:
-    """The few heaviest terms of each ``theme``, the ``label`` they make, and how many are ``needed``."""
+    """Each theme's few heaviest terms, the ``label`` they make, and how many are ``needed``."""
     sizes = themed.groupBy("theme").agg(F.sum("weight").alias("size"))
     heaviest_first = Window.partitionBy("theme").orderBy(F.desc("mass"), "term")
     whole_theme = heaviest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -110,7 +110,11 @@ def discover_topics(complaints: DataFrame, clusters: int = 32, seed: int = 0) ->
     texts = (
         complaints.groupBy("description")
         .agg(F.count("*").alias("weight"))
-        .select(F.md5("description").alias("text"), _stressed_terms(F.col("description")).alias("terms"), "weight")
+        .select(
+            F.md5("description").alias("text"),
+            _stressed_terms(F.col("description")).alias("terms"),
+            "weight",
+        )
         .where(F.size("terms") > 0)
     )
     texts, total = materialize_measuring(texts, F.sum("weight"), "texts")
@@ -118,10 +122,13 @@ def discover_topics(complaints: DataFrame, clusters: int = 32, seed: int = 0) ->
         return complaints.withColumns({"topic": F.lit(NO_TOPIC), "topic_terms": F.lit("")})
 
     themed = materialize(_with_theme(texts, total, clusters, seed), "themes")
-    counted = themed.select("*", F.explode("terms").alias("term")).groupBy("text", "theme", "weight", "term").count()
+    listed = themed.withColumn("term", F.explode("terms"))
+    counted = listed.groupBy("text", "theme", "weight", "term").count()
     holders = counted.groupBy("term").agg(F.sum("weight").alias("holders")).where("holders > 1")
     strength = F.col("count") * (1 - F.col("holders") / (total + 1))
-    uses = materialize(split_join(counted, holders, "term").withColumn("strength", strength), "terms")
+    uses = materialize(
+        split_join(counted, holders, "term").withColumn("strength", strength), "terms"
+    )
 
     heaviest = F.max_by("term", F.struct(F.col("strength") * F.log("holders"), "term"))
     belongs = F.count("label") >= F.max("needed")
@@ -131,7 +138,8 @@ def discover_topics(complaints: DataFrame, clusters: int = 32, seed: int = 0) ->
         .agg(F.when(belongs, F.max("label")).otherwise(heaviest).alias("topic_terms"))
     )
     labelled = materialize(labelled, "labels")
-    found = split_join(labelled, _numbered(labelled), "topic_terms").withColumnRenamed("text", "_text")
+    found = split_join(labelled, _numbered(labelled), "topic_terms")
+    found = found.select(F.col("text").alias("_text"), "topic", "topic_terms")
     return (
         split_join(complaints.withColumn("_text", F.md5("description")), found, "_text", "left")
         .select(*complaints.columns, "topic", "topic_terms")

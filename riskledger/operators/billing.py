@@ -52,12 +52,15 @@ def screen_items(items: DataFrame) -> DataFrame:
         .when(F.zeroifnull("units") <= 0, "no_positive_units")
         .when(F.zeroifnull("billed_amount") <= 0, "no_positive_amount")
     )
-    return items.withColumn("procedure", _code("procedure_code")).withColumn("reject_reason", reason)
+    folded = items.withColumn("procedure", _code("procedure_code"))
+    return folded.withColumn("reject_reason", reason)
 
 
 def _median_prices(prices: DataFrame, min_peers: int) -> DataFrame:
     """The exact lower ``median`` of all ``peers`` with enough ``items``, from counts per price."""
-    counts = materialize(prices.groupBy("peers", "price").agg(F.sum("items").alias("items")), "prices")
+    counts = materialize(
+        prices.groupBy("peers", "price").agg(F.sum("items").alias("items")), "prices"
+    )
     sizes = counts.groupBy("peers").agg(F.sum("items").alias("size"))
     running = KeyedSequence(counts, "peers", ["price"]).scan(counts, {"through": F.col("items")})
     through, size = F.col("through"), F.col("size")
@@ -106,7 +109,9 @@ def review_overpayments(priced: DataFrame) -> DataFrame:
     """For each claim with an overbilled item: how much too much was billed, and paid."""
     overbilled = F.col("overbilled")
     excess = F.when(overbilled, F.col("billed_amount") - F.col("usual_amount"))
-    overpaid = F.when(overbilled, F.greatest(F.col("paid_amount") - F.col("usual_amount"), F.lit(0)))
+    overpaid = F.when(
+        overbilled, F.greatest(F.col("paid_amount") - F.col("usual_amount"), F.lit(0))
+    )
     worst_first = F.when(overbilled, F.struct(-excess, "item_id"))
     return (
         priced.groupBy("claimid")
@@ -130,10 +135,11 @@ def with_adjustments(items: DataFrame) -> DataFrame:
         .where(F.col("bills") > 1)
     )
     is_duplicate = F.col("item_id") > F.col("first_item_id")
+    adjustment = F.when(is_duplicate, "duplicate").when(F.col("overbilled"), "overbilled")
     allowed = F.when(is_duplicate, 0).when(F.col("overbilled"), F.col("usual_amount"))
     return split_join(items, materialize(firsts, "rebilled"), _SAME_WORK, "left").select(
         *items.columns,
-        F.when(is_duplicate, "duplicate").when(F.col("overbilled"), "overbilled").alias("adjustment"),
+        adjustment.alias("adjustment"),
         allowed.otherwise(F.col("billed_amount")).alias("allowed"),
     )
 
@@ -146,7 +152,9 @@ def payable_amounts(claims: DataFrame, policies: DataFrame, growth_rate: float)
     owed = claims.where(F.col("allowed_amount") > 0).withColumn("year", F.year("claim_date"))
     years = owed.select("policyid", "year").distinct()
     age = F.col("year") - F.col("start_year")
-    insured = F.when(age == 0, F.col("avgclaimamount")).otherwise(scheduled_amount(age, growth_rate))
+    insured = F.when(age == 0, F.col("avgclaimamount")).otherwise(
+        scheduled_amount(age, growth_rate)
+    )
     limits = (
         split_join(with_start_year(policies), years, "policyid")
         .groupBy("policyid", "year")
@@ -174,4 +182,5 @@ def decide_claims(
     if_covered = F.when(F.col("verdict") == "covered", F.col("allowed_amount"))
     assessed = claims.join(totals, "claimid", "left").withColumn("allowed_amount", if_covered)
     assessed = materialize(assessed.fillna(0), "assessed")
-    return assessed.join(payable_amounts(assessed, policies, growth_rate), "claimid", "left").fillna(0)
+    payable = payable_amounts(assessed, policies, growth_rate)
+    return assessed.join(payable, "claimid", "left").fillna(0)

@@ -89,10 +89,10 @@ def _contract(edges: DataFrame) -> list[DataFrame]:
 def _with_ancestors(merges: list[DataFrame]) -> DataFrame:
     """Each ``node`` with the ``ancestors`` that it was merged into, the last one first."""
     nodes = merges[-1].select("node", F.array("component").alias("ancestors"))
+    ancestors = F.array_append(F.coalesce("later", F.array()), F.col("component"))
     for merge in reversed(merges[:-1]):
-        nodes = split_join(merge, nodes.toDF("component", "later"), "component", "left").select(
-            "node", F.array_append(F.coalesce("later", F.array()), F.col("component")).alias("ancestors")
-        )
+        joined = split_join(merge, nodes.toDF("component", "later"), "component", "left")
+        nodes = joined.select("node", ancestors.alias("ancestors"))
     return nodes
 
 
@@ -164,7 +164,10 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         found = _search_blocks(blocks, split_join(members, frontier, "node"))
         offers = split_join(found, borders, "node", "left_semi")
         # An offer that merely equals a label loses to it, because false sorts before true.
-        both = [labels.withColumn("improved", F.lit(False)), offers.withColumn("improved", F.lit(True))]
+        both = [
+            labels.withColumn("improved", F.lit(False)),
+            offers.withColumn("improved", F.lit(True)),
+        ]
         labels, improved = materialize_counting(
             _best(stack(both), "improved"), F.col("improved"), "labels"
         )

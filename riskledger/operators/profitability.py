@@ -10,7 +10,7 @@ DAYS_PER_YEAR = 365.25
 
 
 def _first_terms(policies: DataFrame) -> DataFrame:
-    """``start``, exclusive ``end`` and ``premium`` of each policy's earliest, then longest, term."""
+    """``start``, exclusive ``end`` and ``premium`` of each policy's first and longest term."""
     start, tenure, premium = F.col("startdate"), F.col("tenure"), F.col("premium")
     term = F.struct(start.alias("start"), anniversary(start, tenure).alias("end"), premium)
     return (
@@ -33,9 +33,8 @@ def loss_ratios(
     year = F.col("calendar_year")
     last_year = F.least(F.year(F.date_sub("end", 1)), F.lit(as_of_year))
     days = F.datediff(F.least("end", new_year(year + 1)), F.greatest("start", new_year(year)))
-    earning = terms.withColumn("calendar_year", F.explode(F.sequence("start_year", last_year))).select(
-        "start_year", year, "premium", (days / DAYS_PER_YEAR).alias("years")
-    )
+    by_year = terms.withColumn("calendar_year", F.explode(F.sequence("start_year", last_year)))
+    earning = by_year.select("start_year", year, "premium", (days / DAYS_PER_YEAR).alias("years"))
 
     paid = items.groupBy("claimid").agg(F.sum("paid_amount").alias("paid"))
     day = F.col("datetime")

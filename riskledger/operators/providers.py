@@ -51,10 +51,10 @@ def compare_with_peers(usable: DataFrame, providers: DataFrame) -> DataFrame:
 def claimants_of(items: DataFrame, claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Each distinct ``provider_id`` and ``customerid`` for whose claim the provider has billed."""
     reached = items.select("provider_id", "claimid").dropna().distinct()
-    for table, known, wanted in ((claims, "claimid", "policyid"), (policies, "policyid", "customerid")):
-        steps = table.select(known, wanted).dropna().distinct()
-        reached = split_join(reached, steps, known).drop(known).distinct()
-    return reached
+    filed = claims.select("claimid", "policyid").dropna().distinct()
+    held = policies.select("policyid", "customerid").dropna().distinct()
+    reached = split_join(reached, filed, "claimid").drop("claimid").distinct()
+    return split_join(reached, held, "policyid").drop("policyid").distinct()
 
 
 def _rank_claimants(claimants: DataFrame) -> DataFrame:
@@ -64,7 +64,9 @@ def _rank_claimants(claimants: DataFrame) -> DataFrame:
     sizes = claimants.groupBy("provider_id").agg(F.count("*").alias("size"))
     rows = split_join(split_join(claimants, visits, "customerid"), sizes, "provider_id")
     rows = materialize(rows, "claimants")
-    return KeyedSequence(rows, "provider_id", ["visits", "customerid"]).scan(rows, {"place": F.lit(1)})
+    return KeyedSequence(rows, "provider_id", ["visits", "customerid"]).scan(
+        rows, {"place": F.lit(1)}
+    )
 
 
 def find_shared_claimants(
@@ -93,7 +95,9 @@ def find_shared_claimants(
     head_ends = ranked.where(F.col("place") == F.col("size") - F.col("tail"))
     for end in "ab":
         summary = F.struct("visits", "customerid", "provider_id", "size", "tail")
-        pairs = split_join(pairs, head_ends.select("provider_id", summary).toDF(end, f"of_{end}"), end)
+        pairs = split_join(
+            pairs, head_ends.select("provider_id", summary).toDF(end, f"of_{end}"), end
+        )
 
     # A common claimant whom the heads missed is in the tail of the list whose head ends first.
     first, second = F.least("of_a", "of_b"), F.greatest("of_a", "of_b")
@@ -110,8 +114,9 @@ def find_shared_claimants(
     ).where(F.col("met") + F.col("tail") >= needed(sizes, 100 + min_percent))
     tails = ranked.where(~in_head).select(F.col("provider_id").alias("asking"), "customerid")
     places = ranked.select("provider_id", "customerid", "place")
+    asked = split_join(candidates, tails, "asking", "left")
     return (
-        split_join(split_join(candidates, tails, "asking", "left"), places, ["provider_id", "customerid"], "left")
+        split_join(asked, places, ["provider_id", "customerid"], "left")
         .groupBy("provider_a", "provider_b", "claimants_a", "claimants_b")
         .agg((F.max("met") + F.count("place")).alias("shared_claimants"))
         .where(shared >= needed(sizes, 100 + min_percent))

@@ -45,7 +45,9 @@ def is_scorable() -> Column:
 def scheduled_amount(policy_year: Column, growth_rate: float) -> Column:
     """A row's value in one of its policy years: 0 outside them, null if one of the ``TERMS`` is."""
     grown = or_overflow_error(try_amount_after(F.col("avgclaimamount"), policy_year, growth_rate))
-    return F.when(is_scorable(), F.when(policy_year.between(1, F.col("tenure")), grown).otherwise(0))
+    return F.when(
+        is_scorable(), F.when(policy_year.between(1, F.col("tenure")), grown).otherwise(0)
+    )
 
 
 def with_outlook(terms: DataFrame, rules: RiskRules, years: Column | None = None) -> DataFrame:
@@ -114,9 +116,16 @@ def score_book(book: Book, rules: RiskRules) -> DataFrame:
     figures = zip(TRANSACTION_FIGURES, transaction_figures(rules.payment_threshold))
     unfair = F.col("payment_status") == UNFAIR
     low = F.when(unfair, F.col("low_if_unfair")).otherwise(F.col("low_if_fair"))
-    rows_by_risk = {LOW_RISK: low, HIGH_RISK: F.col("scored") - low, None: F.col("rows") - F.col("scored")}
+    rows_by_risk = {
+        LOW_RISK: low,
+        HIGH_RISK: F.col("scored") - low,
+        None: F.col("rows") - F.col("scored"),
+    }
     outcomes = [
-        F.struct(F.lit(risk).cast("int").alias("risk"), (rows * F.coalesce("link_count", F.lit(1))).alias("times"))
+        F.struct(
+            F.lit(risk).cast("int").alias("risk"),
+            (rows * F.coalesce("link_count", F.lit(1))).alias("times"),
+        )
         for risk, rows in rows_by_risk.items()
     ]
     distinct = (

@@ -163,7 +163,9 @@ def _choose_cuts(positions: DataFrame) -> list[Row]:
     lots = min(STRETCHES_PER_PARTITION * partitions, MAX_CUTS)
     seen = F.monotonically_increasing_id() % 2**33
     winners = (
-        positions.select(F.struct("*").alias("position"), F.rand(0).alias("draw"), seen.alias("seen"))
+        positions.select(
+            F.struct("*").alias("position"), F.rand(0).alias("draw"), seen.alias("seen")
+        )
         .where(F.col("draw") * F.col("seen") < 4 * lots)
         .groupBy(F.pmod(F.hash("draw"), F.lit(lots)))
         .agg(F.min_by("position", "draw").alias("position"))

@@ -25,7 +25,8 @@ WHERE claimid IS NOT NULL AND code IS NOT NULL AND units > 0 AND billed_amount >
 
 DISTINCT_CLAIMS_SQL = """
 SELECT claimid, policyid, datetime AS claim_date FROM claims
-QUALIFY row_number() OVER (PARTITION BY claimid ORDER BY datetime NULLS LAST, policyid NULLS LAST) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY claimid ORDER BY datetime NULLS LAST, policyid NULLS LAST) = 1
 """
 
 
@@ -70,7 +71,8 @@ def provider_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PEER_COMPARISON_SQL = f"""
 WITH work AS (
-    SELECT provider_id, kind, code, count(*) AS items, sum(units) AS units, sum(billed_amount) AS billed
+    SELECT provider_id, kind, code,
+        count(*) AS items, sum(units) AS units, sum(billed_amount) AS billed
     FROM ({USABLE_ITEMS_SQL}) WHERE kind IS NOT NULL GROUP BY ALL
 ), own AS (
     SELECT provider_id, kind, sum(items)::BIGINT AS item_count, sum(billed)::BIGINT AS billed_total

@@ -1,7 +1,7 @@
 """Parquet tables that change by all-or-nothing commits.
 
-A commit writes its rows as a draft and then renames the draft to the next free number. A stop at any
-moment leaves the old table or the new one, and of two writers the later one fails and changes
+A commit writes its rows as a draft and then renames the draft to the next free number. A stop at
+any moment leaves the old table or the new one, and of two writers the later one fails and changes
 nothing. Like Spark's own checkpoints, this needs a file system that renames in one step.
 """
 
@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable
 from functools import lru_cache, partial
+from itertools import count
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -151,7 +152,8 @@ class CommitTable:
             raise ValueError(f"a label holds only letters, digits, _ and -, not {label!r}")
         if label in self._by_label:
             return False
-        commit, draft = _Commit(len(self._by_number), since, label), f"{self.path}/_drafts/{attempt}"
+        commit = _Commit(len(self._by_number), since, label)
+        draft = f"{self.path}/_drafts/{attempt}"
         rows = rows.select(*self.schema.names, F.lit(commit.number).cast("long").alias(_NUMBER))
         writer = self._arrange(rows).write.partitionBy(PART) if self._arrange else rows.write
         writer.parquet(f"{draft}/{commit.name}")
@@ -163,7 +165,10 @@ class CommitTable:
 
         Noting a commit twice does no harm, so another thread may read while a stream writes.
         """
-        while names := filesystem.list_names(self.spark, self._place(number := len(self._by_number))):
+        for number in count(len(self._by_number)):
+            names = filesystem.list_names(self.spark, self._place(number))
+            if not names:
+                break
             commit = _Commit.from_name(number, names[0])
             self._by_label[commit.label] = self._by_number[number] = commit
         return self._by_number
@@ -180,7 +185,9 @@ class CommitTable:
         paths = list(map(self._folder, commits))
         if parts is not None:
             wanted = {f"{PART}={part}" for part in parts}
-            paths = [f"{path}/{name}" for path in paths for name in wanted.intersection(self._list(path))]
+            paths = [
+                f"{path}/{name}" for path in paths for name in wanted.intersection(self._list(path))
+            ]
         stored = StructType([*self.schema, StructField(_NUMBER, LongType())])
         rows = self.spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True)
         if self._merge and len(commits) > 1:

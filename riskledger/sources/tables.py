@@ -55,14 +55,16 @@ def _is_rewritten(commits: CommitTable) -> bool:
 
 def current_paths(spark: SparkSession, data_dir: str, table: str) -> list[str]:
     """Where the table's rows lie now."""
-    commits, plain = CommitTable(spark, f"{data_dir}/{table}", SCHEMAS[table]), table_path(data_dir, table)
-    committed = commits.folders()
+    commits = CommitTable(spark, f"{data_dir}/{table}", SCHEMAS[table])
+    plain, committed = table_path(data_dir, table), commits.folders()
     if committed and not filesystem.exists(spark, plain):
         return committed
     if not committed or not _is_rewritten(commits):
         return [plain, *committed]
     if not commits.has_commit(takeover_label(spark, data_dir, table)):
-        raise RewrittenTableError(f"{plain} changed after an upsert; deliver rows by load or upsert")
+        raise RewrittenTableError(
+            f"{plain} changed after an upsert; deliver rows by load or upsert"
+        )
     return committed
 
 

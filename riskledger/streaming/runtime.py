@@ -38,6 +38,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.queries: list[StreamingQuery] = []
+        self.is_draining = False
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -74,6 +75,7 @@ class StreamJob(ABC):
         """Work that a job has left once its queries have ended."""
 
     def _launch(self, **trigger: bool | str) -> None:
+        self.is_draining = "availableNow" in trigger
         writers, self.queries = self.writers(), []
         # A query copies the session's settings when it starts.
         with _LAUNCHING, default_settings(self.spark, STATE_SETTINGS):

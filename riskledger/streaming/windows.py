@@ -75,7 +75,9 @@ class WindowedWords(StreamJob):
             return
         until = max(self._closed_until, newest - self._wait_seconds)
         # Constant bounds let the scan skip the files of all other windows.
-        bounds = (F.timestamp_seconds(F.lit(end)) for end in (min(oldest, self._closed_until), until))
+        bounds = (
+            F.timestamp_seconds(F.lit(end)) for end in (min(oldest, self._closed_until), until)
+        )
         counts = self.counts.read().where(F.col("window_start").between(*bounds))
         due = counts.where(self._is_open())
         if oldest <= self._closed_until:

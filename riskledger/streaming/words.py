@@ -30,9 +30,9 @@ class BatchWordCounts(StreamJob):
     that spans several micro-batches add up when the table is read.
 
     Args:
-        show: Gets one line of text per interval with its top ten words, as soon as a later interval
-            has begun or the stream is drained. A line that comes after that is counted, but its
-            interval is not shown again.
+        show: Gets one line of text per interval with its top ten words: from a running job when a
+            later interval has begun, and from a drain at its end. A line that comes after that is
+            counted, but its interval is not shown again.
     """
 
     def __init__(
@@ -59,7 +59,8 @@ class BatchWordCounts(StreamJob):
         def count(batch: DataFrame) -> DataFrame:
             return count_words(batch, "batch_start")
 
-        return {"counts": commit_batches(self._lines, self.counts, count, self._show_complete)}
+        show = None if self.is_draining else self._show_complete
+        return {"counts": commit_batches(self._lines, self.counts, count, show)}
 
     def after_drain(self) -> None:
         self._show_new(F.lit(True))

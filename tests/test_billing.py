@@ -41,13 +41,17 @@ def billed_dir(tmp_path_factory):
 def test_only_more_than_one_and_a_half_times_the_usual_is_reviewed(spark, billed_dir, folder):
     review = run_overpayment_review(spark, billed_dir, f"{folder}/out")
     assert rows_of(review) == [("second", 751, 1, 151, 12, 100)]
-    assert rows_of(spark.read.parquet(f"{folder}/out/overbilled_items"), "item_id", "usual_amount") == [(12, 300)]
+    assert rows_of(
+        spark.read.parquet(f"{folder}/out/overbilled_items"), "item_id", "usual_amount"
+    ) == [(12, 300)]
     assert rows_of(spark.read.parquet(f"{folder}/out/set_aside"), "item_id", "reject_reason") == [
         (13, "too_few_peers"),
         (14, "no_positive_units"),
     ]
     main(["review-overpayments", billed_dir, f"{folder}/strict", "--overbilling-factor", "1.2"])
-    assert rows_of(spark.read.parquet(f"{folder}/strict/claims"), "excess_billed") == [(100,), (251,)]
+    assert rows_of(
+        spark.read.parquet(f"{folder}/strict/claims"), "excess_billed"
+    ) == [(100,), (251,)]
 
 
 def test_claims_share_the_insured_value_of_their_year(spark, billed_dir, folder):
@@ -56,7 +60,9 @@ def test_claims_share_the_insured_value_of_their_year(spark, billed_dir, folder)
         ("lapsed", "P", date(2022, 1, 1), "expired", 70, 0, 0, 0),
         ("second", "P", DAY, "covered", 751, 1, 300, 200),
     ]
-    adjusted, quarantine = (spark.read.parquet(f"{folder}/out/{name}") for name in ("adjusted_items", "quarantine"))
+    adjusted, quarantine = (
+        spark.read.parquet(f"{folder}/out/{name}") for name in ("adjusted_items", "quarantine")
+    )
     assert rows_of(adjusted, "item_id", "adjustment") == [(11, "duplicate"), (12, "overbilled")]
     assert rows_of(quarantine.groupBy("reject_reason").count()) == [
         ("no_positive_units", 1),
@@ -84,8 +90,13 @@ def test_a_customer_of_all_providers_counts_without_pairing_them(spark):
     own = [(provider, f"{provider}-{n}") for provider in range(20_000) for n in range(2)]
     steered = [(provider, name) for provider in (1, 2, 3) for name in ("x", "y")]
     crowd = [(3, f"more-{n}") for n in range(23)] + [(2, "one more")]
-    claimants = spark.createDataFrame(everyone + own + steered + crowd, "provider_id BIGINT, customerid STRING")
-    assert rows_of(find_shared_claimants(claimants)) == [(1, 2, 5, 6, 3, 3 / 8), (1, 3, 5, 28, 3, 0.1)]
+    claimants = spark.createDataFrame(
+        everyone + own + steered + crowd, "provider_id BIGINT, customerid STRING"
+    )
+    assert rows_of(find_shared_claimants(claimants)) == [
+        (1, 2, 5, 6, 3, 3 / 8),
+        (1, 3, 5, 28, 3, 0.1),
+    ]
 
 
 def test_subsets_of_a_bundle_are_listed_too(spark):

@@ -30,7 +30,8 @@ FROM complaints WHERE year(datetime) >= 2023
 """
 BILLED_SQL = """
 SELECT claimid,
-    (SELECT sum(billed_amount)::BIGINT FROM claim_items WHERE claimid = c.claimid AND billed_amount > 0)
+    (SELECT sum(billed_amount)::BIGINT FROM claim_items
+        WHERE claimid = c.claimid AND billed_amount > 0)
 FROM claims c GROUP BY claimid HAVING year(min(datetime)) >= 2024
 """
 HOLDINGS_SQL = """
@@ -214,7 +215,9 @@ def numbered_complaints(spark, count, description):
 def test_a_shared_opening_does_not_merge_topics_and_a_small_one_is_found(spark):
     subjects = ["late refund", "rude agent", "lost letter", "wrong name", "high fee", "slow repair"]
     number = F.col("id").cast("int")
-    common = F.format_string("complaint about %s - case %d", F.get(F.lit(subjects), number % 6), number % 5000)
+    common = F.format_string(
+        "complaint about %s - case %d", F.get(F.lit(subjects), number % 6), number % 5000
+    )
     text = F.when(number < 90, "agent forged signature").otherwise(common)
     found = topics.discover_topics(numbered_complaints(spark, 60_090, text))
     pairs = rows_of(found.select(F.when(number >= 90, number % 6), "topic").distinct())
@@ -227,7 +230,9 @@ def test_rejections_are_learned_from_many_small_subjects(spark, folder):
         F.col("id").cast("string").alias("compliantid"),
         "description",
         F.when(F.hash(subject) % 2 == 0, "rejected").otherwise("resolved").alias("status"),
-        F.make_date(F.when(F.col("id") < 12_000, 2020).otherwise(2023), F.lit(1), F.lit(1)).alias("datetime"),
+        F.make_date(
+            F.when(F.col("id") < 12_000, 2020).otherwise(2023), F.lit(1), F.lit(1)
+        ).alias("datetime"),
     )
     assert rejections.backtest_rejections(complaints, 2023, folder).quality.first().auc > 0.99
 

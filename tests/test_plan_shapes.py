@@ -77,4 +77,6 @@ def test_customer_policies_take_seven_shuffles(spark, sample_dir):
 
 
 def test_the_monthly_calendar_comes_from_the_volumes_and_not_from_the_events(spark, sample_dir):
-    assert all("volumes" in file for file in activity.monthly_activity(spark, sample_dir).inputFiles())
+    assert all(
+        "volumes" in file for file in activity.monthly_activity(spark, sample_dir).inputFiles()
+    )

@@ -90,7 +90,9 @@ def test_growth_that_just_equals_the_bar_is_high_risk(spark):
 )
 def test_an_amount_beyond_64_bits_fails_every_report_alike(spark, folder, report):
     policy = ("P", "C", 0, 250000, 200, date(2020, 1, 1))
-    write_tables(folder, customers=[("C",)], policies=[policy], claims=[], complaints=[], payments=[])
+    write_tables(
+        folder, customers=[("C",)], policies=[policy], claims=[], complaints=[], payments=[]
+    )
     with pytest.raises(Exception, match="64 bits"):
         report(spark, folder).collect()
 

@@ -5,7 +5,6 @@ import json
 import math
 import re
 from collections import Counter
-from datetime import date
 from itertools import product
 from pathlib import Path
 

@@ -1,7 +1,7 @@
 """Reports over three policies, against rows worked out by hand.
 
 All start at 1000, which grows to 1250, 1562, 1952, 2440 and 3050. A turns unfair in March 2022. B
-never misses a payment, but makes few. D is unfair in 2023, and in 2024 has missed too many for that.
+never misses a payment, but makes few. D is unfair in 2023, and by 2024 has missed too many.
 """
 
 from datetime import date
@@ -92,4 +92,6 @@ def worked_dir(tmp_path_factory):
 
 @pytest.mark.parametrize("report", EXPECTED)
 def test_a_report_gives_the_rows_worked_out_by_hand(spark, worked_dir, report):
-    assert rows_of(report(spark, worked_dir)) == list(map(pytest.approx, in_order(EXPECTED[report])))
+    assert rows_of(report(spark, worked_dir)) == list(
+        map(pytest.approx, in_order(EXPECTED[report]))
+    )
