@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.llm.arrays import offsets_of, run_starts, text_slices
-from riskledger.llm.corpus import DOCUMENT_KEY, keyed_texts, read_corpus_table, without_documents
+from riskledger.llm.corpus import (
+    DOCUMENT_KEY,
+    bounded_sample,
+    keyed_texts,
+    read_corpus_table,
+    without_documents,
+)
 from riskledger.llm.ngrams import ngrams, split_words, words_and_signs
 from riskledger.llm.ordering import number_rows
 from riskledger.operators.skew import split_join
