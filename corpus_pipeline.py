@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 ``labels`` and ``benchmark``. All but the last return the columns of the documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from riskledger.llm.importance import drop_low_quality
 from riskledger.llm.jaccard_join import drop_near_duplicates
 from riskledger.llm.packing import pack_documents
 from riskledger.llm.secret_scan import redact_secrets
+from riskledger.session import build_session
+from riskledger.sources import filesystem
 from riskledger.sources.scratch import materialize
 
 END_OF_DOCUMENT_ID = 1
@@ -62,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed token sequences.")
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    filesystem.require_absent(spark, args.output)
+    run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
