@@ -118,7 +118,7 @@ class ComplaintMatcher(StreamJob):
         """The stored events of a kind on the arrivals' policies, in the periods around theirs."""
         is_kind, period = F.col("kind") == kind, F.col("period")
         # The first micro-batch, which is the largest, has no earlier events to look up.
-        if len(self.events.table.folders()) == 1:
+        if len(self.events.table.labels()) == 1:
             return arrived.where(is_kind)
         periods = F.explode(F.sequence(period - periods_back, period + 1)).alias("period")
         touched = arrived.select("policyid", periods).distinct()

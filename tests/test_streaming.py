@@ -228,7 +228,8 @@ def test_clocks_that_run_ahead_cost_no_other_line(spark, folder):
 
 
 def test_a_line_for_a_closed_window_corrects_it_for_good(spark, folder):
-    drain_event_time(spark, folder, timed_line("a b", 0, 0), timed_line("later", 600, 0))
+    in_order = timed_line("a", 0, 0), timed_line("b", 200, 0), timed_line("later", 600, 0)
+    drain_event_time(spark, folder, *in_order)
     drain_event_time(spark, folder, timed_line("a", 0, 0), timed_line("overtaken", 100, 0))
     job = drain_event_time(spark, folder)
     corrected = [("a", 2), ("b", 1), ("overtaken", 1)]
