@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskledger.llm.arrays import ranges, text_slices
-from riskledger.llm.corpus import read_corpus_table, row_hash, unused_name
+from riskledger.llm.corpus import read_corpus_table, unused_name
 from riskledger.llm.tokenizing import (
     ENCODING_BYTES,
     ID_TYPE,
@@ -22,6 +22,7 @@ from riskledger.llm.tokenizing import (
     share_tokenizer,
     worker_encoder,
 )
+from riskledger.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
 
@@ -140,7 +141,7 @@ def place_pieces(
     return (
         pieces.withColumn(stream, F.pmod(draw, F.lit(streams)).cast("int"))
         .repartitionById(streams, stream)
-        .sortWithinPartitions(stream, F.desc("length"), draw, row_hash(pieces))
+        .sortWithinPartitions(stream, F.desc("length"), draw, *pieces.columns)
         .mapInArrow(pack, schema)
     )
 
@@ -156,9 +157,18 @@ def pack_documents(
     tokenizer_path: str | None = None,
     documents_per_stream: int = DOCUMENTS_PER_STREAM,
 ) -> DataFrame:
-    """The pieces of ``cut_documents`` with their places; no documents give no pieces."""
+    """The pieces of ``cut_documents`` with their places; no documents give no pieces.
+
+    The pieces are stored, and the packers see only their lengths. The ids, of which a stream has
+    hundreds of megabytes, meet their places afterwards in an evenly spread join.
+    """
     pieces = cut_documents(docs, end_id, sequence_length, tokenizer_path)
-    return place_pieces(pieces, stream_count(docs, documents_per_stream), sequence_length)
+    tags = {"checksum": F.crc32("ids"), "piece": F.monotonically_increasing_id()}
+    stored = materialize(pieces.withColumns(tags), "pieces")
+    streams = stream_count(docs, documents_per_stream)
+    places = place_pieces(stored.drop("ids"), streams, sequence_length)
+    packed = places.join(stored.select("piece", "ids"), "piece")
+    return packed.select(*pieces.columns, "sequence_id", "offset")
 
 
 def assemble_sequences(
