@@ -5,13 +5,13 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType
+from pyspark.sql.types import IntegerType, LongType
 
 from riskledger.functions.literals import array_literal
 from riskledger.llm.corpus import shuffle_partitions, unused_name
 
-# The sketch behind the cuts misplaces a cut by about a tenth of a range at most.
-_SKETCH_ACCURACY_PER_RANGE = 10
+# With a sample of this size, ranges differ in their rows by about a tenth.
+_SAMPLES_PER_RANGE = 100
 
 
 class Numbered(NamedTuple):
@@ -22,13 +22,14 @@ class Numbered(NamedTuple):
 def range_number(rows: DataFrame, key: Column, ranges: int) -> Column:
     """Which of at most ``ranges`` ascending ranges of about equal row counts a key lies in.
 
-    The key is a finite number, or null, which lies in range 0. The cuts are fixed when this is
-    called, so a repeated task deals out its rows as before.
+    The key is a finite number, or null, which lies in range 0. The cuts come from a sample and
+    are fixed when this is called, so a repeated task deals out its rows as before.
     """
-    shares = array_literal([cut / ranges for cut in range(1, ranges + 1)], DoubleType())
-    sketch = rows.select(F.percentile_approx(key, shares, ranges * _SKETCH_ACCURACY_PER_RANGE))
-    values = sorted(set((sketch.first()[0] or [])[:-1]))
-    cuts = array_literal(values, sketch.schema[0].dataType.elementType)
+    wanted = ranges * _SAMPLES_PER_RANGE
+    sample = rows.select(key.alias("key")).sample(wanted / max(rows.count(), wanted), seed=0)
+    keys = sample.dropna().toArrow()["key"].sort()
+    values = sorted({keys[len(keys) * cut // ranges].as_py() for cut in range(1, ranges) if keys})
+    cuts = array_literal(values, sample.schema["key"].dataType)
 
     # Binary search for the number of cuts below the key.
     strides = [1 << power for power in reversed(range(len(values).bit_length()))]
