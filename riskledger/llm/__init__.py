@@ -1,8 +1,9 @@
 """Operators that turn raw pages and documents into training data for language models.
 
 Text operators take a DataFrame with an integer ``doc_id`` and a ``text``. Either may be null, and
-ids may repeat: a document is known by its id and its text together. Where an operator returns the
-input rows, further columns pass through, and one that has the name of a result column is replaced.
+ids may repeat: a document is known by its id and its text together. A text is processed whole,
+however long. Where an operator returns the input rows, further columns pass through whatever they
+are called, except that one with the name of a result column is replaced.
 
 Nothing else in the library depends on this package.
 """

@@ -262,8 +262,9 @@ def find_leaks(
     Beside ``DOCUMENT_KEY`` and ``item_id`` stand the ``similarity``, which is 1 for a verbatim
     copy, and the code points from ``start`` to before ``end`` of the best copy.
 
-    Null and empty texts match nothing, on either side. Null ids are carried like others, repeated
-    rows count once, and an empty table on either side gives no rows.
+    Null and empty texts match nothing, on either side, and a long text is searched to its end. Of
+    equally good copies the first is given. Null ids are carried like others, repeated rows count
+    once, and an empty table on either side gives no rows. Other columns are not read.
     """
     items = materialize(_read_items(benchmark, rules), "items")
     seeds, count = materialize_counting(_rare_seeds(docs, items, rules), F.lit(True), "seeds")

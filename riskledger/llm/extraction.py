@@ -147,7 +147,8 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
 
     The text is empty if ``html`` is null or has no main text. Pages without a host in their
     ``url`` count as one host. Null ids are carried, copies of a page do not make one another
-    boilerplate, and no rows give no rows. Other columns are not read.
+    boilerplate, a long page is read to its end, and no rows give no rows. Other columns are not
+    read.
     """
     host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))

@@ -163,8 +163,10 @@ def resample_by_quality(
 
     A null, empty or blank text has no weight and is never kept. Null labels are ignored, and
     without labels every other text is kept. A row with a null id is weighed like any other, and
-    the copies of a repeated row take consecutive draws. No rows give no rows.
+    the copies of a repeated row take consecutive draws. All n-grams of a long text count, and
+    equal weights are parted by the noise. No rows give no rows. Other columns are not read.
     """
+    labels = labels.select("doc_id", F.col("quality").cast("int"))
     log_ratios = fit_log_ratios(docs, labels.where(F.col("quality") == 1), rules)
     weights = materialize(weigh_documents(docs, log_ratios, rules), "weights")
     if k is None:

@@ -166,7 +166,9 @@ def similarity_classes(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataF
 
     A null, empty or blank text has no shingles and links with nothing. Null ids sort last, and a
     class with no other has a null ``component_id``. The copies of a repeated row get the same
-    result, and rows that merely share an id do not link. No rows give no rows.
+    result, and rows that merely share an id do not link. A long text enters with all its shingles,
+    and a similarity exactly at the threshold links. No rows give no rows. Other columns are not
+    read.
     """
     index = _build_index(docs, rules)
     first_links = index.copies.unionByName(_links_to_centres(index, rules))

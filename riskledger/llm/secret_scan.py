@@ -223,7 +223,11 @@ def secret_spans(text: Column, rules: SecretRules = SecretRules()) -> Column:
 
 
 def find_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFrame:
-    """Every row, repeated or not, with the spans of its ``text`` in the column ``secrets``."""
+    """Every row with the ``secret_spans`` of its ``text`` in the column ``secrets``.
+
+    Each row is scanned by itself and to its end, so null ids and repeated rows make no difference.
+    No rows give no rows. Other columns pass through, but one called ``secrets`` is replaced.
+    """
     return docs.withColumn("secrets", secret_spans(F.col("text"), rules))
 
 

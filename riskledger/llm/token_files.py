@@ -111,9 +111,9 @@ def write_token_files(
     There is a part for each shuffle partition, or more if one would get over ``part_bytes`` of
     text. A task streams its part, so memory does not depend on that size.
 
-    A null or empty text is the end id alone. Null ids come first, rows with one id are ordered by
-    a hash of their text, and a repeated row is written again. No rows give an empty manifest.
-    Other columns are not read.
+    A null or empty text is the end id alone, and a long one stays whole. Null ids come first, rows
+    with one id are ordered by a hash of their text, and a repeated row is written again. No rows
+    give an empty manifest. Other columns are not read.
     """
     spark = docs.sparkSession
     filesystem.require_absent(spark, folder)

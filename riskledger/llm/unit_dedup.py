@@ -145,8 +145,9 @@ def remove_repeated_units(
     both), then the least hash of its text, then the least offset. So repeats within a document go
     as well, and a copy of an earlier document keeps only its short lines.
 
-    Null and empty texts stay as they are. The copies of a repeated row are one document and get
-    the same result. No rows give no rows.
+    Null and empty texts stay as they are, and a long one is compared to its end. The copies of a
+    repeated row are one document and get the same result. No rows give no rows. Other columns pass
+    through, but one called ``removed`` is replaced.
     """
     repeats = repeated_units(docs, rank, rules).groupBy(*DOCUMENT_KEY)
     repeats = repeats.agg(F.collect_set(F.struct(*_SPAN.names)).alias("removed"))
