@@ -2,6 +2,10 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder with
 ``labels`` and ``benchmark``. All but the last return the columns of the documents.
+
+Null and empty texts go in the first stage, and the copies of a repeated row in the second; the
+later stages would keep both. Rows with a null id and very long texts are treated like any other,
+further columns pass through whatever they are called, and no rows give no rows.
 """
 
 import argparse
