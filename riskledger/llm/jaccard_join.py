@@ -24,8 +24,9 @@ from riskledger.operators.graphs import connected_components
 from riskledger.operators.skew import split_join
 from riskledger.sources.scratch import materialize, materialize_counting
 
-# Sets whose sizes differ by less than this factor are tried together.
-_SIZE_BAND = 1.02
+# Sets whose sizes differ by less than these factors share a centre, and are probed together.
+_CENTRE_BAND = 1.1
+_PROBE_BAND = 1.02
 
 
 class SimilarPairs(NamedTuple):
@@ -68,6 +69,10 @@ def _seniority(*ties: str) -> Column:
     return F.struct(F.col("doc_id").isNull().alias("nameless"), *DOCUMENT_KEY, *ties)
 
 
+def _band(size: Column, factor: float) -> Column:
+    return F.floor(F.log(factor, size)).alias("band")
+
+
 def _within_reach() -> Column:
     one, other = F.col("holder"), F.col("other")
     return (one["size"] <= other["reach"]) & (other["size"] <= one["reach"])
@@ -77,10 +82,11 @@ def _candidates(meetings: DataFrame) -> DataFrame:
     """Each ``holder`` and ``other`` that meet often enough, as ``a`` and the more typical ``b``."""
     one, other = F.col("holder"), F.col("other")
     demanded = F.least(one["matches"], other["matches"])
-    a, b = F.least(one, other)["node"], F.greatest(one, other)["node"]
+    a, b = F.least(one, other), F.greatest(one, other)
+    pair = a["node"].alias("a"), b["node"].alias("b"), b["size"].alias("b_size")
     return (
         meetings.where((one["node"] != other["node"]) & _within_reach())
-        .groupBy(a.alias("a"), b.alias("b"), demanded.alias("demanded"))
+        .groupBy(*pair, demanded.alias("demanded"))
         .agg(F.count("*").alias("met"))
         .where(F.col("met") >= F.col("demanded"))
     )
@@ -103,15 +109,19 @@ def _verified(pairs: DataFrame, profiles: DataFrame, rules: JoinRules) -> DataFr
 
 
 def _links_to_centres(index: _Index, rules: JoinRules) -> DataFrame:
-    """At most one link for each set, to the most typical holder of its prefix shingles.
+    """A few links for each set: to the most typical holder of its prefix in each band of sizes.
 
-    That holder is close to the original of a group of near copies, so these few links already
-    join most of the group.
+    That holder is close to the original of a group of near copies, so these links already join
+    most of the group. The bands keep excerpts, which are very typical too, from taking its place.
     """
-    centres = index.entries.groupBy("shingle").agg(F.max("holder").alias("other"))
+    centres = (
+        index.entries.groupBy("shingle", _band(F.col("holder.size"), _CENTRE_BAND))
+        .agg(F.max("holder").alias("other"))
+        .drop("band")
+    )
     best = (
         _candidates(split_join(index.entries, centres, "shingle"))
-        .groupBy("a")
+        .groupBy("a", _band(F.col("b_size"), _CENTRE_BAND))
         .agg(F.max_by("b", F.struct("met", "b")).alias("b"))
     )
     return _verified(best, index.profiles, rules).select("a", "b")
@@ -143,9 +153,8 @@ def _links_between_groups(index: _Index, groups: DataFrame, rules: JoinRules) ->
     )
     contested = materialize(contested, "contested")
 
-    others = contested.toDF("shingle", "other", "other_group", "other_probes").withColumn(
-        "band", F.floor(F.log(_SIZE_BAND, "other.size"))
-    )
+    others = contested.toDF("shingle", "other", "other_group", "other_probes")
+    others = others.select("*", _band(F.col("other.size"), _PROBE_BAND))
     best_case = F.struct(F.min("other.size").alias("size"), F.max("other.reach").alias("reach"))
     bands = others.groupBy("shingle", "band").agg(best_case.alias("other"))
     probes = split_join(contested.where("probes"), bands, "shingle").where(_within_reach())

@@ -98,9 +98,11 @@ def test_large_groups_of_copies_cost_no_more_than_a_pair_each(spark, monkeypatch
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
     original = prose(0, 200)
-    texts = [original, *(edited(original, n, 2) for n in range(999)), *[prose(1, 50)] * 1000]
+    excerpts = [" ".join(original.split()[at : at + 60]) for at in range(0, 160, 20)]
+    texts = [*(edited(original, n, 2) for n in range(1000)), *[prose(1, 50)] * 1000, *excerpts]
     classes = classes_of(similarity_classes(documents(spark, enumerate(texts))))
-    assert [classes[doc_id][1] for doc_id in range(2000)] == [0] * 1000 + [1000] * 1000
+    expected = [0] * 1000 + [1000] * 1000 + list(range(2000, len(texts)))
+    assert [classes[doc_id][1] for doc_id in range(len(texts))] == expected
     assert sum(verified) < 1500
 
 
