@@ -40,7 +40,7 @@ class ResamplingRules:
 
     Attributes:
         buckets: Unigrams and bigrams are hashed to so many features; this is the model's size.
-        prior: Occurrences that a feature needs in the corpus to pull its ratio halfway from 1.
+        prior: How often a feature must be expected in the target for its ratio to count half.
         passage_ngrams: A document is weighed like a passage of this length with its mix of
             n-grams. Otherwise length would decide the draw.
         max_target_rows: The target model is fitted on at most so many labelled documents, drawn
@@ -48,7 +48,7 @@ class ResamplingRules:
     """
 
     buckets: int = 1 << 18
-    prior: float = 50.0
+    prior: float = 20.0
     passage_ngrams: int = 256
     max_target_rows: int = 200_000
     seed: int = 0
@@ -93,8 +93,8 @@ def fit_log_ratios(
     buckets, raw, target = (column.to_numpy() for column in totals.columns)
     log_ratios = np.zeros(rules.buckets)
     if target.any():
-        scaled = target * (raw.sum() / target.sum())
-        log_ratios[buckets] = np.log((scaled + rules.prior) / (raw + rules.prior))
+        expected = raw * (target.sum() / raw.sum())
+        log_ratios[buckets] = np.log((target + rules.prior) / (expected + rules.prior))
     return log_ratios
 
 

@@ -38,11 +38,11 @@ def test_weights_are_the_ratio_of_plainly_counted_models(spark):
     raw, target = (
         Counter(f for text in some for f in features(text)) for some in (texts, texts[:2])
     )
-    scale = raw.total() / target.total()
+    scale = target.total() / raw.total()
     rules = ResamplingRules(prior=0.5, passage_ngrams=10)
     docs, labels = documents(spark, enumerate(texts)), labels_of(spark, [(0, 1), (1, 1), (2, 0)])
     for row in resample_by_quality(docs, labels, rules=rules).collect():
-        ratios = [(target[f] * scale + 0.5) / (raw[f] + 0.5) for f in features(texts[row.doc_id])]
+        ratios = [(target[f] + 0.5) / (raw[f] * scale + 0.5) for f in features(texts[row.doc_id])]
         assert row.log_weight == pytest.approx(10 * sum(map(math.log, ratios)) / len(ratios))
 
 
