@@ -3,7 +3,7 @@
 import os
 import random
 from collections.abc import Callable
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
 import pytest
@@ -201,6 +201,29 @@ def test_a_small_micro_batch_reads_a_small_part_of_a_lookup(spark, folder, monke
     assert len(found.inputFiles()) <= 3 and found.where("id < 3").count() == 3
 
 
+@pytest.mark.parametrize("name", ["claim triage", "complaints after claims", "transactions"])
+def test_one_late_claim_costs_a_small_part_of_what_is_stored(spark, folder, monkeypatch, name):
+    case, tables, shares = CASES[name], awkward_tables(seed=2), []
+    around = lookup.KeyedLookup.around
+
+    def measuring(self, asked):
+        rows = around(self, asked)
+        shares.append(len(rows.inputFiles()) / len(self.table.read().inputFiles()))
+        return rows
+
+    def drain():
+        streams = [stream_table(spark, folder, table) for table in case.streams]
+        at_rest = read_tables(spark, folder, *case.at_rest)
+        return case.build(*streams, *at_rest, folder=f"{folder}/output").drain()
+
+    write_tables(folder, **{table: tables[table] for table in case.streams + case.at_rest})
+    drain()
+    monkeypatch.setattr(lookup.KeyedLookup, "around", measuring)
+    write_tables(folder, claims=[("late", "PLY-1", "", date(2022, 1, 20))])
+    assert_matches_sql(drain(), case.sql, folder)
+    assert 0 < max(shares) < 0.15
+
+
 def timed_line(text, received, delay):
     at = NOON + timedelta(seconds=received)
     return 1, None if delay is None else at - timedelta(seconds=delay), at, text
