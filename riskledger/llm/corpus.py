@@ -52,13 +52,14 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*(F.col(name).cast("string") for name in quoted))
 
 
-def _key_columns() -> list[Column]:
+def key_columns() -> list[Column]:
+    """The ``DOCUMENT_KEY`` of a row with ``doc_id`` and ``text``."""
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
 def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
     """The columns of ``DOCUMENT_KEY``, the ``text``, and no others but those asked for."""
-    return docs.select(*_key_columns(), "text", *more)
+    return docs.select(*key_columns(), "text", *more)
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     key, found = unused_name(docs, "key"), unused_name(docs, "found")
     names = findings.drop(*DOCUMENT_KEY).columns
     packed = findings.select(F.struct(*DOCUMENT_KEY).alias(key), F.struct(*names).alias(found))
-    joined = docs.join(packed, F.struct(*_key_columns()) == F.col(key), "left")
+    joined = docs.join(packed, F.struct(*key_columns()) == F.col(key), "left")
     return joined.withColumns({name: F.col(found)[name] for name in names}).drop(key, found)
 
 
@@ -78,11 +79,11 @@ def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows whose ``DOCUMENT_KEY`` is not in ``rejected``."""
     key = unused_name(docs, "key")
     keys = rejected.select(F.struct(*DOCUMENT_KEY).alias(key))
-    return docs.join(keys, F.struct(*_key_columns()) == F.col(key), "left_anti")
+    return docs.join(keys, F.struct(*key_columns()) == F.col(key), "left_anti")
 
 
 def without_repeated_rows(docs: DataFrame) -> DataFrame:
     """One row of those with the same id and text, chosen by the hash of all its columns."""
     copy = unused_name(docs, "copy")
-    copies = Window.partitionBy(F.struct(*_key_columns())).orderBy(row_hash(docs))
+    copies = Window.partitionBy(F.struct(*key_columns())).orderBy(row_hash(docs))
     return docs.withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1).drop(copy)

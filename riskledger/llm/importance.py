@@ -6,21 +6,22 @@ taking the top k draws k documents without replacement in proportion to their we
 Santurkar, Ma and Liang, "Data selection for language models via importance resampling" (2023).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskledger.llm.arrays import offsets_of, run_starts, text_slices
 from riskledger.llm.corpus import (
     DOCUMENT_KEY,
     bounded_sample,
+    key_columns,
     keyed_texts,
     read_corpus_table,
-    without_documents,
 )
 from riskledger.llm.ngrams import ngrams, split_words, words_and_signs
 from riskledger.llm.ordering import number_rows
@@ -98,18 +99,21 @@ def fit_log_ratios(
     return log_ratios
 
 
+def _log_weights(texts: pa.Array, log_ratios: np.ndarray, rules: ResamplingRules) -> pa.Array:
+    features, rows = _features(texts, len(log_ratios))
+    counts = np.bincount(rows, minlength=len(texts))
+    means = np.bincount(rows, log_ratios[features], len(texts)) / np.maximum(counts, 1)
+    return pa.array(means * rules.passage_ngrams, mask=counts == 0)
+
+
 def weigh_documents(
-    docs: DataFrame, log_ratios: np.ndarray, rules: ResamplingRules = ResamplingRules()
+    docs: DataFrame, model: Broadcast[np.ndarray], rules: ResamplingRules = ResamplingRules()
 ) -> DataFrame:
     """``DOCUMENT_KEY`` and ``log_weight`` of every row; null for a text without words or signs."""
-    model = docs.sparkSession.sparkContext.broadcast(log_ratios)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            features, rows = _features(batch["text"], len(model.value))
-            counts = np.bincount(rows, minlength=len(batch))
-            means = np.bincount(rows, model.value[features], len(batch)) / np.maximum(counts, 1)
-            weights = pa.array(means * rules.passage_ngrams, mask=counts == 0)
+            weights = _log_weights(batch["text"], model.value, rules)
             yield batch.select(DOCUMENT_KEY).append_column("log_weight", weights)
 
     return keyed_texts(docs).mapInArrow(weigh, "doc_id BIGINT, text_hash BIGINT, log_weight DOUBLE")
@@ -138,18 +142,31 @@ def estimate_good_documents(weights: DataFrame, labels: DataFrame) -> int:
     return int(documents[level > (below + level[best[-1]]) / 2].sum())
 
 
-def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """The rows with their ``draw`` from 0, and ``keep`` for the first ``k`` that have a weight.
+def _gumbel(seed: int, key: Iterable[Column | str]) -> Column:
+    """Noise from a hash of the document, so that a repeated task draws the same sample."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 12)
+    return -F.log(-F.log((bits + 0.5) / 2.0**52))
 
-    The noise is a hash of the document, so a repeated task draws the same sample.
-    """
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *DOCUMENT_KEY), 12)
-    gumbel = -F.log(-F.log((bits + 0.5) / 2.0**52))
-    order = -(F.coalesce("log_weight", F.lit(_NO_WEIGHT)) + gumbel)
+
+def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
+    """The rows with their ``draw`` from 0, and ``keep`` for the first ``k`` that have a weight."""
+    order = -(F.coalesce("log_weight", F.lit(_NO_WEIGHT)) + _gumbel(seed, DOCUMENT_KEY))
     drawn = number_rows(weights, order, list(map(F.col, DOCUMENT_KEY)), "draw").rows
     return drawn.withColumn("keep", (F.col("draw") < k) & F.col("log_weight").isNotNull())
 
 
+def _resample(
+    docs: DataFrame, labels: DataFrame, k: int | None, rules: ResamplingRules
+) -> tuple[Broadcast[np.ndarray], DataFrame]:
+    labels = labels.select("doc_id", F.col("quality").cast("int"))
+    log_ratios = fit_log_ratios(docs, labels.where(F.col("quality") == 1), rules)
+    model = docs.sparkSession.sparkContext.broadcast(log_ratios)
+    weights = materialize(weigh_documents(docs, model, rules), "weights")
+    if k is None:
+        k = estimate_good_documents(weights, labels)
+    return model, gumbel_top_k(weights, k, rules.seed)
+
+
 def resample_by_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -166,20 +183,27 @@ def resample_by_quality(
     the copies of a repeated row take consecutive draws. All n-grams of a long text count, and
     equal weights are parted by the noise. No rows give no rows. Other columns are not read.
     """
-    labels = labels.select("doc_id", F.col("quality").cast("int"))
-    log_ratios = fit_log_ratios(docs, labels.where(F.col("quality") == 1), rules)
-    weights = materialize(weigh_documents(docs, log_ratios, rules), "weights")
-    if k is None:
-        k = estimate_good_documents(weights, labels)
-    return gumbel_top_k(weights, k, rules.seed)
+    return _resample(docs, labels, k, rules)[1]
 
 
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, rules: ResamplingRules = ResamplingRules()
 ) -> DataFrame:
-    """The rows that ``resample_by_quality`` keeps, with all their columns."""
-    rejected = resample_by_quality(docs, labels, rules=rules).where(~F.col("keep"))
-    return without_documents(docs, materialize(rejected.select(*DOCUMENT_KEY), "rejected"))
+    """The documents that ``resample_by_quality`` keeps, with all their rows and columns.
+
+    Each text is weighed once more and held against the last one drawn. That costs less than
+    shuffling the corpus to join it with the verdicts.
+    """
+    model, drawn = _resample(docs, labels, None, rules)
+    noisy = F.col("log_weight") + _gumbel(rules.seed, DOCUMENT_KEY)
+    (last_drawn,) = drawn.where("keep").agg(F.min(noisy)).first()
+
+    @F.arrow_udf("double")
+    def log_weight(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([_log_weights(one["text"], model.value, rules) for one in slices])
+
+    return docs.where(log_weight("text") + _gumbel(rules.seed, key_columns()) >= F.lit(last_drawn))
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
