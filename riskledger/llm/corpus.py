@@ -75,15 +75,19 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return joined.withColumns({name: F.col(found)[name] for name in names}).drop(key, found)
 
 
-def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows whose ``DOCUMENT_KEY`` is not in ``rejected``."""
-    key = unused_name(docs, "key")
-    keys = rejected.select(F.struct(*DOCUMENT_KEY).alias(key))
-    return docs.join(keys, F.struct(*key_columns()) == F.col(key), "left_anti")
-
-
-def without_repeated_rows(docs: DataFrame) -> DataFrame:
-    """One row of those with the same id and text, chosen by the hash of all its columns."""
-    copy = unused_name(docs, "copy")
-    copies = Window.partitionBy(F.struct(*key_columns())).orderBy(row_hash(docs))
-    return docs.withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1).drop(copy)
+def without_documents(docs: DataFrame, rejected: DataFrame, distinct: bool = False) -> DataFrame:
+    """The rows whose ``DOCUMENT_KEY`` is not in ``rejected``.
+
+    Args:
+        distinct: Keep one row of each document, chosen by the hash of all its columns. This and
+            the join share one shuffle.
+    """
+    key, copy, found = (unused_name(docs, stem) for stem in ("key", "copy", "found"))
+    rows = docs.withColumn(key, F.concat_ws(" ", *key_columns()))
+    if distinct:
+        number = F.row_number().over(Window.partitionBy(key).orderBy(row_hash(docs)))
+        rows = rows.withColumn(copy, number).where(F.col(copy) == 1)
+    # With a struct for a key, or as an anti join, this would get a shuffle of its own.
+    keys = rejected.select(F.concat_ws(" ", *DOCUMENT_KEY).alias(key)).distinct()
+    marked = rows.join(keys.withColumn(found, F.lit(True)), key, "left")
+    return marked.where(F.col(found).isNull()).drop(key, copy, found)

@@ -13,12 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskledger.llm.corpus import (
-    DOCUMENT_KEY,
-    read_corpus_table,
-    without_documents,
-    without_repeated_rows,
-)
+from riskledger.llm.corpus import DOCUMENT_KEY, read_corpus_table, without_documents
 from riskledger.llm.shingle_profiles import JoinRules, profile_documents
 from riskledger.operators.graphs import connected_components
 from riskledger.operators.skew import split_join
@@ -229,7 +224,7 @@ def similar_pairs(docs: DataFrame, rules: JoinRules = JoinRules()) -> SimilarPai
 def drop_near_duplicates(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataFrame:
     """One row for the first document of each class, with all its columns."""
     later = similarity_classes(docs, rules).where(~F.col("is_first")).select(*DOCUMENT_KEY)
-    return without_repeated_rows(without_documents(docs, materialize(later, "duplicates")))
+    return without_documents(docs, materialize(later, "duplicates"), distinct=True)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from tests.llm.support import (
     sentences,
     with_clashing_columns,
 )
+from tests.support import physical_plan, rows_of
 
 
 def labels_of(spark, rows):
@@ -72,6 +73,14 @@ def test_held_out_labels_are_met(spark, large_dir):
     assert kept[1] > 0.99 and kept[0] < 0.03
 
 
+def test_the_filter_keeps_exactly_the_drawn_documents_without_a_shuffle(spark, sample_dir):
+    docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    kept = drop_low_quality(docs, labels)
+    assert "Exchange" not in physical_plan(kept)
+    drawn = resample_by_quality(docs, labels).where("keep")
+    assert rows_of(kept, "doc_id") == rows_of(drawn, "doc_id")
+
+
 def test_odd_rows(spark):
     good = [(n, sentences(n, 10)) for n in range(40)]
     good += [(None, sentences(50, 10)), (41, sentences(41, 5000)), good[0]]
