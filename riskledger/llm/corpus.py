@@ -62,16 +62,16 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(*key_columns(), "text", *more)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Every row with the further columns of its document's row in ``findings``, or with nulls.
 
     ``findings`` has at most one row for each ``DOCUMENT_KEY``. If it is stored and small, Spark
-    broadcasts it and the texts stay where they are.
+    broadcasts it and the texts stay where they are. An ``inner`` join leaves out the other rows.
     """
     key, found = unused_name(docs, "key"), unused_name(docs, "found")
     names = findings.drop(*DOCUMENT_KEY).columns
     packed = findings.select(F.struct(*DOCUMENT_KEY).alias(key), F.struct(*names).alias(found))
-    joined = docs.join(packed, F.struct(*key_columns()) == F.col(key), "left")
+    joined = docs.join(packed, F.struct(*key_columns()) == F.col(key), how)
     return joined.withColumns({name: F.col(found)[name] for name in names}).drop(key, found)
 
 

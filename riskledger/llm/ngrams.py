@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from riskledger.llm.arrays import offsets_of, ranges
+from riskledger.llm.arrays import offsets_of, ranges, run_starts
 
 _ALONE = 1 << 24
 
@@ -121,3 +121,19 @@ def ngrams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = window_hashes(words.hashes, size)
     firsts = np.flatnonzero(words.rows[: len(hashes)] == words.rows[size - 1 :])
     return hashes[firsts], firsts
+
+
+def winnowed_ngrams(words: Words, size: int, stretch: int) -> np.ndarray:
+    """The first words of the n-grams that have the least hash within some ``stretch`` of words.
+
+    Equal stretches choose the same n-gram, and neighbouring stretches mostly do.
+    """
+    hashes = window_hashes(words.hashes, size)
+    least = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
+    compared, choices = 1, stretch - size + 1
+    while compared < choices:
+        step = min(compared, choices - compared)
+        least, compared = np.minimum(least[:-step], least[step:]), compared + step
+    within_one_text = words.rows[: len(least)] == words.rows[stretch - 1 :]
+    firsts = (least[within_one_text] & 0xFFFFFFFF).view(np.int64)
+    return firsts[run_starts(firsts)]

@@ -1,4 +1,10 @@
-"""Removing repeated lines or paragraphs across a corpus, keeping each one's first occurrence."""
+"""Removing repeated lines or paragraphs across a corpus, keeping each one's first occurrence.
+
+A passage pasted into the middle of a line leaves that line unique. So some runs of words are units
+too. They are chosen by their content (Schleimer, Wilkerson and Aiken, "Winnowing", 2003), which
+gives all copies of a passage the same ones wherever they stand. The outermost runs of a repeat are
+then widened word by word against the occurrence that stays.
+"""
 
 import re
 from collections.abc import Iterator
@@ -6,21 +12,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
-from riskledger.llm.arrays import offsets_of, text_slices
+from riskledger.llm.arrays import from_lists, offsets_of, text_slices
 from riskledger.llm.corpus import DOCUMENT_KEY, keyed_texts, read_corpus_table, with_findings
-from riskledger.llm.ngrams import folded_words, split_words
-from riskledger.operators.skew import possibly_recurring, split_join
+from riskledger.llm.ngrams import Words, folded_words, split_words, winnowed_ngrams
+from riskledger.operators.skew import possibly_recurring, split_join, stack
 from riskledger.sources.scratch import materialize
 
 LINE_BREAK = r"\n"
 PARAGRAPH_BREAK = r"\n(?:[ \t\r]*+\n)+"
 
-_SENTENCE_END = re.compile(r"[.!?。！？](?:[ \t]+|(?<=[。！？]))")
+# The punctuation and blanks that go with the last word of a passage.
+_TRAILING = re.compile(r"[^\w\s]*[ \t]*")
 
 _SPAN = pa.struct(
     {"start": pa.int64(), "end": pa.int64(), "kept_doc_id": pa.int64(), "kept_start": pa.int64()}
@@ -34,52 +41,60 @@ class UnitRules:
 
     Attributes:
         separator: The regex that ends a unit, such as ``LINE_BREAK`` or ``PARAGRAPH_BREAK``.
-        min_words: Shorter units repeat by chance and always stay.
-        run_words: A passage pasted into the middle of a line leaves that line unique. So each run
-            of whole sentences in it that just reaches this many words is a unit too. With None,
-            only whole lines or paragraphs are compared.
+        min_words: Shorter lines or paragraphs repeat by chance, and go only as part of a passage.
+        run_words: The length of a run. A shorter repeat stays unless it is a whole line or
+            paragraph. With None, only those are compared.
+        passage_words: A repeat of this length always holds a run, and so is always found.
     """
 
     separator: str = LINE_BREAK
     min_words: int = 6
-    run_words: int | None = 15
+    run_words: int | None = 26
+    passage_words: int = 50
 
+    def __post_init__(self) -> None:
+        if self.run_words and not self.run_words <= self.passage_words < 2 * self.run_words:
+            raise ValueError("a run must be over half of a passage, and no longer than one")
 
-def _units(texts: list[str], rules: UnitRules) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
-    """The row, start, end and digest of every unit; a unit includes the separator after it."""
-    words = split_words(texts, folded_words())
-    bases = offsets_of([len(text) for text in texts])
-    word_starts = bases[words.rows] + words.starts
 
-    def cuts_at(pattern: re.Pattern, earlier: np.ndarray) -> np.ndarray:
-        found = zip(bases.tolist(), map(pattern.finditer, texts))
-        ends = [base + match.end() for base, matches in found for match in matches]
-        return np.union1d(earlier, np.array(ends, np.int64))
+def _digests(words: Words, firsts: np.ndarray, lasts: np.ndarray, seed: int) -> pa.Array:
+    hashes, bounds = memoryview(words.hashes), zip(firsts.tolist(), lasts.tolist())
+    return pa.array([xxh3_128_digest(hashes[low:high], seed) for low, high in bounds], pa.binary())
 
-    lines = cuts_at(re.compile(rules.separator), bases)
-    long_enough = np.diff(np.searchsorted(word_starts, lines)) >= max(rules.min_words, 1)
-    starts, ends = lines[:-1][long_enough], lines[1:][long_enough]
 
-    if rules.run_words:
-        cuts = cuts_at(_SENTENCE_END, lines)
-        words_before = np.searchsorted(word_starts, cuts)
-        reached = np.searchsorted(words_before, words_before[:-1] + rules.run_words)
-        run_starts, run_ends = cuts[:-1], np.append(cuts, bases[-1] + 1)[reached]
-        line = np.searchsorted(lines, run_starts, side="right")
-        is_part = (run_ends <= lines[line]) & (run_ends - run_starts < np.diff(lines)[line - 1])
-        starts, ends = np.append(starts, run_starts[is_part]), np.append(ends, run_ends[is_part])
+def _lines(texts: list[str], words: Words, rules: UnitRules) -> tuple[np.ndarray, dict]:
+    """The row of every line or paragraph, and its columns; it includes the separator after it."""
+    bases = offsets_of([len(text) for text in texts])
+    found = zip(bases.tolist(), map(re.compile(rules.separator).finditer, texts))
+    breaks = [base + match.end() for base, matches in found for match in matches]
+    cuts = np.union1d(bases, np.array(breaks, np.int64))
+    words_before = np.searchsorted(bases[words.rows] + words.starts, cuts)
+    lines = np.flatnonzero(np.diff(words_before) >= max(rules.min_words, 1))
+    rows = words.rows[words_before[lines]]
+    return rows, {
+        "start": cuts[lines] - bases[rows],
+        "end": cuts[lines + 1] - bases[rows],
+        "is_run": np.zeros(len(rows), bool),
+        "digest": _digests(words, words_before[lines], words_before[lines + 1], seed=0),
+    }
 
-    bounds = np.searchsorted(word_starts, [starts, ends]).tolist()
-    hashes = memoryview(words.hashes)
-    digests = [xxh3_128_digest(hashes[first:last]) for first, last in zip(*bounds)]
-    rows = np.searchsorted(bases, starts, side="right") - 1
-    return rows, starts - bases[rows], ends - bases[rows], digests
+
+def _runs(words: Words, rules: UnitRules) -> tuple[np.ndarray, dict]:
+    """The same for runs. Their digests have another seed, or a line could repeat its own run."""
+    firsts = winnowed_ngrams(words, rules.run_words, rules.passage_words)
+    lasts = firsts + rules.run_words
+    return words.rows[firsts], {
+        "start": words.starts[firsts],
+        "end": words.starts[lasts - 1] + words.lengths[lasts - 1],
+        "is_run": np.ones(len(firsts), bool),
+        "digest": _digests(words, firsts, lasts, seed=1),
+    }
 
 
 def repeated_units(
     docs: DataFrame, rank: Column | str = "doc_id", rules: UnitRules = UnitRules()
 ) -> DataFrame:
-    """Every occurrence of a unit but the first, with ``kept_doc_id`` and ``kept_start`` of that.
+    """Every occurrence of a unit but the first, whose key and ``start`` are in ``kept``.
 
     ``start`` and the exclusive ``end`` count code points of the original text. The first
     occurrence is found by partial aggregation, so a unit may stand in any share of the documents.
@@ -87,36 +102,109 @@ def repeated_units(
 
     def digest_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            rows, starts, ends, digests = _units(batch["text"].fill_null("").to_pylist(), rules)
-            owners = {name: batch[name].take(rows) for name in ("rank", *DOCUMENT_KEY)}
-            found = {"start": starts, "end": ends, "digest": pa.array(digests, pa.binary())}
-            yield pa.record_batch(owners | found)
+            texts = batch["text"].fill_null("").to_pylist()
+            words = split_words(texts, folded_words())
+            found = [_lines(texts, words, rules)]
+            if rules.run_words:
+                found.append(_runs(words, rules))
+            for rows, columns in found:
+                owners = {name: batch[name].take(rows) for name in ("rank", *DOCUMENT_KEY)}
+                yield pa.record_batch(owners | columns)
 
     rank = F.col(rank) if isinstance(rank, str) else rank
     ranked = keyed_texts(docs, rank.alias("rank"))
     units = ranked.mapInArrow(
         digest_units,
         f"rank {ranked.schema['rank'].dataType.simpleString()}, doc_id BIGINT, text_hash BIGINT, "
-        "start BIGINT, end BIGINT, digest BINARY",
+        "start BIGINT, end BIGINT, is_run BOOLEAN, digest BINARY",
     )
     units = materialize(possibly_recurring(units, "digest"), "units")
-    occurrence = F.struct("rank", *DOCUMENT_KEY, "start")
+    occurrence = F.struct("rank", F.struct(*DOCUMENT_KEY, "start").alias("kept"))
     firsts = units.groupBy("digest").agg(F.min(occurrence).alias("first"))
     return (
         split_join(units, firsts, "digest")
         .where(occurrence > F.col("first"))
-        .select(
-            *DOCUMENT_KEY,
-            "start",
-            "end",
-            F.col("first.doc_id").alias("kept_doc_id"),
-            F.col("first.start").alias("kept_start"),
+        .select(*DOCUMENT_KEY, "start", "end", "is_run", "first.kept")
+    )
+
+
+def _margins(docs: DataFrame, edges: DataFrame, rules: UnitRules) -> DataFrame:
+    """For the ``kept`` of some runs, the text ``before`` and ``after`` it that no run must cover.
+
+    The starts are gathered for each kept document, so its text travels once however many copy it.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            texts = batch["text"].to_pylist()
+            words = split_words(texts, folded_words())
+            starts, bounds = from_lists(batch["starts"])
+            rows = np.repeat(np.arange(len(batch)), np.diff(bounds))
+            firsts = np.searchsorted(words.rows << 32 | words.starts, rows << 32 | starts)
+            lasts = firsts + rules.run_words
+            lowest = np.maximum(lasts - rules.passage_words, words.offsets[rows])
+            highest = np.minimum(firsts + rules.passage_words, words.offsets[rows + 1])
+            ends = words.starts + words.lengths
+            sides = {
+                "before": zip(rows, words.starts[lowest], starts),
+                "after": zip(rows, ends[lasts - 1], ends[highest - 1]),
+            }
+            yield pa.record_batch(
+                {name: batch[name].take(rows) for name in DOCUMENT_KEY}
+                | {"start": starts}
+                | {side: [texts[row][low:high] for row, low, high in sides[side]] for side in sides}
+            )
+
+    wanted = edges.select("kept.*").groupBy(*DOCUMENT_KEY)
+    wanted = materialize(wanted.agg(F.collect_set("start").alias("starts")), "originals")
+    originals = with_findings(docs.select("doc_id", "text"), wanted, "inner")
+    return (
+        keyed_texts(originals, F.col("starts"))
+        .mapInArrow(
+            cut, "doc_id BIGINT, text_hash BIGINT, start BIGINT, before STRING, after STRING"
         )
+        .select(F.struct(*DOCUMENT_KEY, "start").alias("kept"), "before", "after")
+        .distinct()
+    )
+
+
+def _with_margins(repeats: DataFrame, docs: DataFrame, rules: UnitRules) -> DataFrame:
+    """The repeats, of which the first and last of each chain of runs get their ``_margins``."""
+    chain = Window.partitionBy(*DOCUMENT_KEY, "is_run").orderBy("start")
+    is_inner = (F.lag("end", default=0).over(chain) > F.col("start")) & F.coalesce(
+        F.lead("start").over(chain) < F.col("end"), F.lit(False)
+    )
+    repeats = materialize(repeats.withColumn("is_edge", F.col("is_run") & ~is_inner), "repeats")
+    edges = repeats.where("is_edge")
+    return stack(
+        [repeats.where("NOT is_edge"), split_join(edges, _margins(docs, edges, rules), "kept")]
     )
 
 
+def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
+    size = min(len(one), len(other))
+    return int(np.append(one[:size] == other[:size], False).argmin())
+
+
+def _widen(text: str, edges: list[dict]) -> None:
+    """Move the offsets of runs outwards, over the words that their margins have too."""
+    margins = [edge[side] for edge in edges for side in ("before", "after")]
+    words = split_words([text, *margins], folded_words())
+    own, *sides = np.split(words.hashes, words.offsets[1:-1])
+    starts, *side_starts = np.split(words.starts, words.offsets[1:-1])
+    for edge, before, before_starts, after in zip(edges, sides[::2], side_starts[::2], sides[1::2]):
+        first, last = np.searchsorted(starts, [edge["start"], edge["end"]])
+        if gained := _common_prefix(own[:first][::-1], before[::-1]):
+            edge["start"] = int(starts[first - gained])
+            edge["kept_start"] -= len(edge["before"]) - int(before_starts[-gained])
+        last += _common_prefix(own[last:], after)
+        edge["end"] = _TRAILING.match(text, starts[last - 1] + words.lengths[last - 1]).end()
+
+
 def _edit(text: str, repeats: list[dict]) -> dict:
     """The text without its repeats, and those joined where they overlap."""
+    if edges := [repeat for repeat in repeats if repeat["before"] is not None]:
+        _widen(text, edges)
     removed: list[dict] = []
     for repeat in sorted(repeats, key=lambda span: (span["start"], -span["end"])):
         if removed and repeat["start"] < removed[-1]["end"]:
@@ -132,8 +220,12 @@ def _edit(text: str, repeats: list[dict]) -> dict:
 
 
 def _edit_all(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-    pairs = zip(texts.to_pylist(), repeats.to_pylist())
-    return pa.array([_edit(text, spans) if spans else None for text, spans in pairs], _EDIT)
+    def edit_slice(batch: pa.RecordBatch) -> pa.Array:
+        pairs = zip(batch["text"].to_pylist(), batch["repeats"].to_pylist())
+        return pa.array([_edit(text, spans) if spans else None for text, spans in pairs], _EDIT)
+
+    slices = text_slices([pa.record_batch({"text": texts, "repeats": repeats})])
+    return pa.concat_arrays(list(map(edit_slice, slices)))
 
 
 def remove_repeated_units(
@@ -143,18 +235,22 @@ def remove_repeated_units(
 
     The occurrence that stays is the one with the least ``rank``, then the least id (nulls first in
     both), then the least hash of its text, then the least offset. So repeats within a document go
-    as well, and a copy of an earlier document keeps only its short lines.
+    as well. A passage goes from its first word to its last; only where a still earlier text has
+    just a part of it can fewer words than a run stay at its ends.
 
     Null and empty texts stay as they are, and a long one is compared to its end. The copies of a
     repeated row are one document and get the same result. No rows give no rows. Other columns pass
     through, but one called ``removed`` is replaced.
     """
-    repeats = repeated_units(docs, rank, rules).groupBy(*DOCUMENT_KEY)
-    repeats = repeats.agg(F.collect_set(F.struct(*_SPAN.names)).alias("removed"))
+    repeats = _with_margins(repeated_units(docs, rank, rules), docs, rules).withColumns(
+        {"kept_doc_id": F.col("kept.doc_id"), "kept_start": F.col("kept.start")}
+    )
+    spans = F.sort_array(F.collect_set(F.struct(*_SPAN.names, "before", "after")))
+    findings = materialize(repeats.groupBy(*DOCUMENT_KEY).agg(spans.alias("removed")), "spans")
     text, removed = F.col("text"), F.col("removed")
     edit = F.arrow_udf(_edit_all, from_arrow_type(_EDIT))
     return (
-        with_findings(docs, materialize(repeats, "repeats"))
+        with_findings(docs, findings)
         .withColumn("removed", edit(F.when(removed.isNotNull(), text), removed))
         .withColumns(
             {

@@ -13,7 +13,7 @@ VOCABULARY = [
 # Names that the operators use for their own working columns.
 CLASHING_NAMES = (
     "key found copy place place_range rank text_hash block part stream digest start end length "
-    "size item seed group host is_target _route _digest"
+    "size item seed group host is_target is_run kept starts before after _route _digest"
 ).split()
 
 

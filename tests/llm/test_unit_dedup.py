@@ -1,5 +1,6 @@
 import random
 import re
+import textwrap
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -45,13 +46,68 @@ def test_lines_go_as_in_a_plain_pass_over_the_corpus(spark):
         assert (row.text, list(map(tuple, row.removed))) == (kept, removed)
 
 
-def test_a_passage_pasted_into_a_line_goes_from_its_second_sentence(spark):
+def test_a_passage_pasted_into_a_line_goes_whole(spark):
     passage, before, after = sentences("shared", 7), prose(1, 20), sentences(2, 3)
     texts = [f"{sentences(3, 2)} {passage} {sentences(4, 2)}", f"{before} {passage} {after}"]
     first, second = cleaned(spark, texts)
     assert first.text == texts[0] and first.removed == []
-    assert second.text == f"{before} {sentences('shared', 1)} {after}"
-    assert [span.kept_doc_id for span in second.removed] == [0]
+    assert second.text == f"{before} {after}"
+    assert [(span.kept_doc_id, span.kept_start) for span in second.removed] == [
+        (0, texts[0].index(passage))
+    ]
+
+
+def test_every_passage_of_fifty_words_goes_to_the_word_however_it_is_laid_out(spark):
+    draw = random.Random(0)
+    passages = [prose(f"passage {n}", draw.choice([50, 50, 51, 75, 400])) for n in range(120)]
+    layouts = [
+        str,
+        str.upper,
+        lambda passage: textwrap.fill(passage, 20),
+        lambda passage: passage.replace(" ", ", 😀 "),
+    ]
+    originals = [f"{prose(n, n % 40)} one {passage} two" for n, passage in enumerate(passages)]
+    frames = [(f"{prose(f'a{n}', n % 30)} three ", f"four {prose(f'b{n}', n)}") for n in range(120)]
+    copies = [
+        f"{before}{draw.choice(layouts)(passage)}. {after}"
+        for passage, (before, after) in zip(passages, frames)
+    ]
+    rows = cleaned(spark, originals + copies)
+    assert [row.text for row in rows] == originals + list(map("".join, frames))
+
+
+def test_short_quotations_and_lines_as_long_as_a_run_stay(spark):
+    quotation = prose("quotation", 25)
+    quoting = [f"{prose(n, 60)} x{n} {quotation} y{n} {prose(n + 50, 60)}" for n in range(9)]
+    indented = "\n".join(f"  {prose(f'line {n}', 26)}" for n in range(200))
+    assert not any(row.removed for row in cleaned(spark, [*quoting, indented]))
+
+
+def test_a_passage_in_a_third_of_the_rows_stays_once_beside_null_ids_and_repeated_rows(spark):
+    passage = prose("shared", 60)
+    first = (None, f"{passage} middle {passage} end")
+    others = [(n, f"x{n} {f'{passage} ' * (n % 3 == 0)}y{n}") for n in range(900)]
+    result = remove_repeated_units(documents(spark, [first, first, *others, others[0]])).collect()
+    assert Counter((row.doc_id, row.text) for row in result) == Counter(
+        [*[(None, f"{passage} middle end")] * 2, *((n, f"x{n} y{n}") for n in [0, *range(900)])]
+    )
+
+
+def test_stored_texts_lose_what_a_search_of_all_fifty_word_windows_finds(spark, sample_dir):
+    removed = {row.doc_id: row.removed for row in deduplicated_texts(spark, sample_dir).collect()}
+    seen, repeated, gone = set(), 0, 0
+    for doc_id, text in sorted(stored_texts(sample_dir).items()):
+        matches = list(re.finditer(r"[^\W_]+", text))
+        words, starts = [match[0].lower() for match in matches], set()
+        for first in range(len(words) - 49):
+            window = hash(tuple(words[first : first + 50]))
+            if window in seen:
+                starts.update(match.start() for match in matches[first : first + 50])
+            seen.add(window)
+        cut = sum(any(span.start <= at < span.end for span in removed[doc_id]) for at in starts)
+        assert cut or not starts
+        repeated, gone = repeated + len(starts), gone + cut
+    assert gone / repeated > 0.995
 
 
 def test_paragraphs_and_a_rank_of_the_callers_choice(spark):
