@@ -9,6 +9,7 @@ then widened word by word against the occurrence that stays.
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from xxhash import xxh3_128_digest
 from riskledger.llm.arrays import from_lists, offsets_of, text_slices
 from riskledger.llm.corpus import DOCUMENT_KEY, keyed_texts, read_corpus_table, with_findings
 from riskledger.llm.ngrams import Words, folded_words, split_words, winnowed_ngrams
-from riskledger.operators.skew import possibly_recurring, split_join, stack
+from riskledger.operators.skew import split_join, stack
 from riskledger.sources.scratch import materialize
 
 LINE_BREAK = r"\n"
@@ -29,6 +30,7 @@ PARAGRAPH_BREAK = r"\n(?:[ \t\r]*+\n)+"
 # The punctuation and blanks that go with the last word of a passage.
 _TRAILING = re.compile(r"[^\w\s]*[ \t]*")
 
+_DIGEST = ("upper", "lower")
 _SPAN = pa.struct(
     {"start": pa.int64(), "end": pa.int64(), "kept_doc_id": pa.int64(), "kept_start": pa.int64()}
 )
@@ -57,9 +59,11 @@ class UnitRules:
             raise ValueError("a run must be over half of a passage, and no longer than one")
 
 
-def _digests(words: Words, firsts: np.ndarray, lasts: np.ndarray, seed: int) -> pa.Array:
+def _digests(words: Words, firsts: np.ndarray, lasts: np.ndarray, seed: int) -> dict:
+    """The 128-bit digests of some stretches of words, as two columns of 64 bits."""
     hashes, bounds = memoryview(words.hashes), zip(firsts.tolist(), lasts.tolist())
-    return pa.array([xxh3_128_digest(hashes[low:high], seed) for low, high in bounds], pa.binary())
+    digests = b"".join(xxh3_128_digest(hashes[low:high], seed) for low, high in bounds)
+    return dict(zip(_DIGEST, np.frombuffer(digests, np.int64).reshape(-1, 2).T))
 
 
 def _lines(texts: list[str], words: Words, rules: UnitRules) -> tuple[np.ndarray, dict]:
@@ -75,7 +79,7 @@ def _lines(texts: list[str], words: Words, rules: UnitRules) -> tuple[np.ndarray
         "start": cuts[lines] - bases[rows],
         "end": cuts[lines + 1] - bases[rows],
         "is_run": np.zeros(len(rows), bool),
-        "digest": _digests(words, words_before[lines], words_before[lines + 1], seed=0),
+        **_digests(words, words_before[lines], words_before[lines + 1], seed=0),
     }
 
 
@@ -87,7 +91,7 @@ def _runs(words: Words, rules: UnitRules) -> tuple[np.ndarray, dict]:
         "start": words.starts[firsts],
         "end": words.starts[lasts - 1] + words.lengths[lasts - 1],
         "is_run": np.ones(len(firsts), bool),
-        "digest": _digests(words, firsts, lasts, seed=1),
+        **_digests(words, firsts, lasts, seed=1),
     }
 
 
@@ -116,13 +120,15 @@ def repeated_units(
     units = ranked.mapInArrow(
         digest_units,
         f"rank {ranked.schema['rank'].dataType.simpleString()}, doc_id BIGINT, text_hash BIGINT, "
-        "start BIGINT, end BIGINT, is_run BOOLEAN, digest BINARY",
+        "start BIGINT, end BIGINT, is_run BOOLEAN, upper BIGINT, lower BIGINT",
     )
-    units = materialize(possibly_recurring(units, "digest"), "units")
+    # Most units occur once, which counting one half of their digests is enough to show.
+    recurring = units.groupBy("upper").count().where(F.col("count") > 1).select("upper")
+    units = materialize(units.join(materialize(recurring, "recurring"), "upper", "semi"), "units")
     occurrence = F.struct("rank", F.struct(*DOCUMENT_KEY, "start").alias("kept"))
-    firsts = units.groupBy("digest").agg(F.min(occurrence).alias("first"))
+    firsts = units.groupBy(*_DIGEST).agg(F.min(occurrence).alias("first"))
     return (
-        split_join(units, firsts, "digest")
+        split_join(units, firsts, _DIGEST)
         .where(occurrence > F.col("first"))
         .select(*DOCUMENT_KEY, "start", "end", "is_run", "first.kept")
     )
@@ -168,16 +174,19 @@ def _margins(docs: DataFrame, edges: DataFrame, rules: UnitRules) -> DataFrame:
     )
 
 
-def _with_margins(repeats: DataFrame, docs: DataFrame, rules: UnitRules) -> DataFrame:
-    """The repeats, of which the first and last of each chain of runs get their ``_margins``."""
+def _lines_and_edges(repeats: DataFrame, docs: DataFrame, rules: UnitRules) -> DataFrame:
+    """The repeated lines, and the first and last of each chain of overlapping runs.
+
+    Those runs get their ``_margins``, and the last one ``continues`` the first.
+    """
     chain = Window.partitionBy(*DOCUMENT_KEY, "is_run").orderBy("start")
-    is_inner = (F.lag("end", default=0).over(chain) > F.col("start")) & F.coalesce(
-        F.lead("start").over(chain) < F.col("end"), F.lit(False)
-    )
-    repeats = materialize(repeats.withColumn("is_edge", F.col("is_run") & ~is_inner), "repeats")
-    edges = repeats.where("is_edge")
+    continues = F.lag("end", default=0).over(chain) > F.col("start")
+    goes_on = F.coalesce(F.lead("start").over(chain) < F.col("end"), F.lit(False))
+    marked = repeats.withColumns({"continues": continues, "is_inner": continues & goes_on})
+    outer = materialize(marked.where("NOT is_inner").drop("is_inner"), "repeats")
+    edges = outer.where("is_run")
     return stack(
-        [repeats.where("NOT is_edge"), split_join(edges, _margins(docs, edges, rules), "kept")]
+        [outer.where("NOT is_run"), split_join(edges, _margins(docs, edges, rules), "kept")]
     )
 
 
@@ -187,7 +196,7 @@ def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
 
 
 def _widen(text: str, edges: list[dict]) -> None:
-    """Move the offsets of runs outwards, over the words that their margins have too."""
+    """Grow the ordered edges over the words that their margins have too, and over their chains."""
     margins = [edge[side] for edge in edges for side in ("before", "after")]
     words = split_words([text, *margins], folded_words())
     own, *sides = np.split(words.hashes, words.offsets[1:-1])
@@ -199,6 +208,9 @@ def _widen(text: str, edges: list[dict]) -> None:
             edge["kept_start"] -= len(edge["before"]) - int(before_starts[-gained])
         last += _common_prefix(own[last:], after)
         edge["end"] = _TRAILING.match(text, starts[last - 1] + words.lengths[last - 1]).end()
+    for edge, following in pairwise(edges):
+        if following["continues"]:
+            edge["end"] = max(edge["end"], following["end"])
 
 
 def _edit(text: str, repeats: list[dict]) -> dict:
@@ -242,10 +254,10 @@ def remove_repeated_units(
     repeated row are one document and get the same result. No rows give no rows. Other columns pass
     through, but one called ``removed`` is replaced.
     """
-    repeats = _with_margins(repeated_units(docs, rank, rules), docs, rules).withColumns(
+    repeats = _lines_and_edges(repeated_units(docs, rank, rules), docs, rules).withColumns(
         {"kept_doc_id": F.col("kept.doc_id"), "kept_start": F.col("kept.start")}
     )
-    spans = F.sort_array(F.collect_set(F.struct(*_SPAN.names, "before", "after")))
+    spans = F.sort_array(F.collect_set(F.struct(*_SPAN.names, "continues", "before", "after")))
     findings = materialize(repeats.groupBy(*DOCUMENT_KEY).agg(spans.alias("removed")), "spans")
     text, removed = F.col("text"), F.col("removed")
     edit = F.arrow_udf(_edit_all, from_arrow_type(_EDIT))
