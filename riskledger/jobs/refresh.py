@@ -12,14 +12,15 @@ from riskledger.operators.transactions import (
     transaction_figures,
 )
 from riskledger.rules import RiskRules
-from riskledger.sources.commits import CommitTable
+from riskledger.sources.commits import CommitTable, latest_by
 from riskledger.sources.tables import Book
 
 _FIRST_STATE = "first-state"
+_INCREMENT = "increment-"
 _SCHEMA = """
     policyid STRING, customerid STRING, link_count BIGINT,
     claims BIGINT, complaints BIGINT, total_payments BIGINT, invalid_payments BIGINT,
-    changed BOOLEAN
+    changed_by STRING
 """
 
 
@@ -28,18 +29,18 @@ class TransactionStore:
 
     A transaction's figures cannot be added up: no claim shows as one, and new payments can clear
     the unfair mark as well as set it. So the store keeps the plain event counts, which can, and
-    derives the figures on reading.
+    derives the figures on reading. An increment writes only the links that it has events for.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, payment_threshold: int = RiskRules.payment_threshold
     ) -> None:
-        self._table = CommitTable(spark, path, _SCHEMA)
+        self._table = CommitTable(spark, path, _SCHEMA, latest_by(*LINK_KEY))
         self._figures = transaction_figures(payment_threshold)
 
     def create(self, book: Book) -> None:
         """Store the first state, unless that has been done."""
-        self._table.replace(summarize_links(book).withColumn("changed", F.lit(False)), _FIRST_STATE)
+        self._table.replace(summarize_links(book).withColumn("changed_by", F.lit("")), _FIRST_STATE)
 
     def apply(
         self, increment: str, claims: DataFrame, complaints: DataFrame, payments: DataFrame
@@ -50,16 +51,21 @@ class TransactionStore:
         new = count_events(claims, complaints, payments).select(
             "policyid", F.struct(*EVENT_COUNTS).alias("new")
         )
-        added = {name: F.col(name) + F.coalesce(f"new.{name}", F.lit(0)) for name in EVENT_COUNTS}
-        refreshed = (
-            split_join(self._table.read(), new, "policyid", "left")
-            .withColumn("before", F.struct(*self._figures))
-            .withColumns(added)
-            .withColumn("changed", F.struct(*self._figures) != F.col("before"))
+        label = f"{_INCREMENT}{increment}"
+        figures = F.struct(*self._figures)
+        touched = (
+            split_join(self._table.read(), new, "policyid")
+            .withColumn("before", figures)
+            .withColumns({name: F.col(name) + F.col(f"new.{name}") for name in EVENT_COUNTS})
+            .withColumn("changed_by", F.when(figures != F.col("before"), label).otherwise(""))
         )
-        return self._table.replace(refreshed, f"increment-{increment}")
+        applied = self._table.append(touched, label)
+        self._table.compact()
+        return applied
 
     def read(self) -> DataFrame:
         """One transaction per link, with whether the last increment ``changed`` it."""
-        distinct = self._table.read().select(*LINK_KEY, *self._figures, "changed", "link_count")
+        increments = [label for label in self._table.labels() if label.startswith(_INCREMENT)]
+        changed = F.col("changed_by").isin(increments[-1:]).alias("changed")
+        distinct = self._table.read().select(*LINK_KEY, *self._figures, changed, "link_count")
         return repeat_rows(distinct, "link_count")

@@ -89,6 +89,28 @@ def test_an_increment_counts_once_and_needs_no_older_events(spark, folder):
     ]
 
 
+def test_an_increment_writes_only_its_links_and_ends_the_marks_of_the_last(spark, folder):
+    store = TransactionStore(spark, f"{folder}/store")
+    store.create(read_book(spark, write_tables(f"{folder}/data", **TABLES)))
+    assert rows_of(store.read(), "changed") == [(False,)] * len(TRANSACTIONS)
+
+    def apply(increment, claims=(), payments=()):
+        events = {"claims": claims, "complaints": (), "payments": payments}
+        store.apply(increment, *(frame(spark, table, rows) for table, rows in events.items()))
+        (written,) = Path(folder).glob(f"store/[0-9]*/*/*-{increment}")
+        changed = rows_of(store.read().where("changed").drop("changed"))
+        return spark.read.parquet(str(written)).count(), changed
+
+    assert apply("march", claims=[("new", "P2")]) == (1, [("P2", "C1", 2, None, None)])
+    assert apply("april", payments=[("new", "P4", "", "no")]) == (
+        1,
+        [("P4", "C2", 1, None, "unfair")],
+    )
+    assert apply("may", claims=[("newer", "P2")]) == (1, [("P2", "C1", 3, None, None)])
+    assert apply("june") == (0, [])
+    assert store.read().count() == len(TRANSACTIONS)
+
+
 def test_a_load_quarantines_and_can_be_rerun(spark, folder):
     lines = numbered_lines(spark, policies=["P1,C1,1,2,3,2020-01-01", "P2,C1,1,2,3,someday"])
     with pytest.raises(RejectedLinesError):
