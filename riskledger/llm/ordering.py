@@ -1,6 +1,6 @@
 """Ranges and row numbers in a global order, without passing the rows through one task."""
 
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,17 +19,34 @@ class Numbered(NamedTuple):
     count: int
 
 
-def range_number(rows: DataFrame, key: Column, ranges: int) -> Column:
-    """Which of at most ``ranges`` ascending ranges of about equal row counts a key lies in.
+def _cuts(rows: DataFrame, order: Column, ranges: int, count: int) -> list[dict]:
+    """The ascending values of the struct ``order`` that part a sample into equal ranges."""
+    wanted = ranges * _SAMPLES_PER_RANGE
+    sample = rows.sample(wanted / max(count, wanted), seed=0).select(order.alias("order"))
+    values = sample.select("order.*").toArrow()
+    ascending = [(name, "ascending") for name in values.column_names]
+    ranked = values.sort_by(ascending, null_placement="at_start")
+    places = [(len(ranked) * cut - 1) // ranges for cut in range(1, ranges) if len(ranked)]
+    return ranked.take(places).to_pylist() if places else []
+
+
+def _in_order_of(*columns: Column) -> Column:
+    return F.struct(*(column.alias(f"by_{place}") for place, column in enumerate(columns)))
 
-    The key is a finite number, or null, which lies in range 0. The cuts come from a sample and
-    are fixed when this is called, so a repeated task deals out its rows as before.
+
+def range_number(rows: DataFrame, key: Column, ties: list[Column], ranges: int) -> Column:
+    """Which of at most ``ranges`` ascending ranges of about equal row counts a row lies in.
+
+    The key is a finite number, or null, which comes first. A key that fills more than a range is
+    cut by the ``ties``, which are not computed otherwise. The cuts come from a sample and are
+    fixed when this is called, so a repeated task deals out its rows as before.
     """
-    wanted = ranges * _SAMPLES_PER_RANGE
-    sample = rows.select(key.alias("key")).sample(wanted / max(rows.count(), wanted), seed=0)
-    keys = sample.dropna().toArrow()["key"].sort()
-    values = sorted({keys[len(keys) * cut // ranges].as_py() for cut in range(1, ranges) if keys})
-    cuts = array_literal(values, sample.schema["key"].dataType)
+    count, order = rows.count(), _in_order_of(key)
+    values = _cuts(rows, order, ranges, count)
+    if any(value == following for value, following in pairwise(values)):
+        order = _in_order_of(key, *ties)
+        values = _cuts(rows, order, ranges, count)
+    cuts = array_literal(values, rows.select(order).schema[0].dataType)
 
     # Binary search for the number of cuts below the key.
     strides = [1 << power for power in reversed(range(len(values).bit_length()))]
@@ -37,7 +54,7 @@ def range_number(rows: DataFrame, key: Column, ranges: int) -> Column:
         array_literal(strides, IntegerType()),
         F.lit(0),
         lambda below, stride: (
-            below + F.when(F.get(cuts, below + stride - 1) < key, stride).otherwise(0)
+            below + F.when(F.get(cuts, below + stride - 1) < order, stride).otherwise(0)
         ),
     )
 
@@ -46,11 +63,11 @@ def number_rows(rows: DataFrame, key: Column, ties: list[Column], name: str) ->
     """The rows with their number from 0 in the order of ``key`` (nulls first), then of ``ties``.
 
     Each range of keys is numbered by its own task, and starts at the sum of the counts of the
-    ranges before it. Rows with one key share a range, so the key should be close to unique.
+    ranges before it. Only rows that are equal in the key and all ties must share a range.
     """
     ranges = shuffle_partitions(rows)
     part = unused_name(rows, f"{name}_range")
-    ranged = rows.withColumn(part, range_number(rows, key, ranges))
+    ranged = rows.withColumn(part, range_number(rows, key, ties, ranges))
     counts = dict(ranged.groupBy(part).count().collect())
     bases = list(accumulate((counts.get(index, 0) for index in range(ranges)), initial=0))
     place = F.row_number().over(Window.partitionBy(part).orderBy(key, *ties)) - 1

@@ -129,7 +129,7 @@ def write_token_files(
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     parts = max(shuffle_partitions(texts), parts_for(texts, part_bytes))
     written = (
-        texts.withColumn("part", range_number(texts, F.col("doc_id"), parts))
+        texts.withColumn("part", range_number(texts, F.col("doc_id"), [F.xxhash64("text")], parts))
         .repartitionById(parts, "part")
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
         .mapInArrow(

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from riskledger.llm.ordering import number_rows
+from riskledger.llm.ordering import number_rows, range_number
 from riskledger.llm.sharding import FeistelPermutation, assign_shards, document_shards, write_shards
 from tests.llm.support import (
     documents,
@@ -51,6 +51,17 @@ def test_row_numbers_follow_the_key_with_nulls_first(spark):
     assert [row.doc_id for row in rows] == [None, *sorted(keys[1:])]
 
 
+@pytest.mark.parametrize("hot", [None, 4000])
+def test_a_key_on_a_third_of_the_rows_is_cut_into_ranges_and_keeps_its_order(spark, hot):
+    row_no = F.col("id")
+    rows = spark.range(9000).withColumn("key", F.when(row_no % 3 == 0, hot).otherwise(row_no))
+    sizes = rows.groupBy(range_number(rows, F.col("key"), [row_no], 20)).count().collect()
+    assert len(sizes) == 20 and max(size for _, size in sizes) < 1.5 * 9000 / 20
+
+    numbered = number_rows(rows, F.col("key"), [row_no], "number").rows.orderBy("key", "id")
+    assert [row.number for row in numbered.collect()] == list(range(9000))
+
+
 def test_the_shuffle_depends_on_the_seed_and_not_on_the_partitioning(spark):
     def places(partitions, seed):
         rows = spark.range(2000).repartition(partitions).toDF("doc_id")

@@ -38,6 +38,12 @@ def test_odd_rows_come_back_in_id_order(spark, folder, plain_ids, end_id, width)
     assert last[0].tolist() == expected[parts[-1]["document_base"]][1]
 
 
+def test_documents_without_ids_are_spread_over_the_parts(spark, folder):
+    docs = documents(spark, ((None, prose(n, 5)) for n in range(400)))
+    write_token_files(docs, f"{folder}/corpus", end_id=2)
+    assert [part["documents"] for part in manifest_of(f"{folder}/corpus")] == [50] * 8
+
+
 def test_files_of_a_lost_attempt_are_ignored_and_a_cut_file_is_refused(spark, folder):
     corpus = f"{folder}/corpus"
     write_token_files(documents(spark, [(1, "some text")]), corpus, end_id=2)
