@@ -43,14 +43,14 @@ class UnitRules:
 
     Attributes:
         separator: The regex that ends a unit, such as ``LINE_BREAK`` or ``PARAGRAPH_BREAK``.
-        min_words: Shorter lines or paragraphs repeat by chance, and go only as part of a passage.
+        min_words: The shortest line or paragraph that is a unit; by default, any that has a word.
         run_words: The length of a run. A shorter repeat stays unless it is a whole line or
             paragraph. With None, only those are compared.
         passage_words: A repeat of this length always holds a run, and so is always found.
     """
 
     separator: str = LINE_BREAK
-    min_words: int = 6
+    min_words: int = 1
     run_words: int | None = 26
     passage_words: int = 50
 

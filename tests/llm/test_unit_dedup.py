@@ -39,13 +39,20 @@ def test_lines_go_as_in_a_plain_pass_over_the_corpus(spark):
         kept, removed = "", []
         for line in re.finditer(".*\n|.+", text):
             words, here = tuple(re.findall(r"\w+", line[0].lower())), (row.doc_id, line.start())
-            if len(words) >= 6 and first_seen.setdefault(words, here) != here:
+            if words and first_seen.setdefault(words, here) != here:
                 removed.append((*line.span(), *first_seen[words]))
             else:
                 kept += line[0]
         assert (row.text, list(map(tuple, row.removed))) == (kept, removed)
 
 
+def test_short_lines_stay_once_and_lines_without_a_word_always(spark):
+    # The notices are made up for the test.
+    texts = [f"Home\n{prose(n, 9)}\n\n---\nAll rights reserved." for n in range(4)]
+    later = [f"{prose(n, 9)}\n\n---\n" for n in range(1, 4)]
+    assert [row.text for row in cleaned(spark, texts)] == [texts[0], *later]
+
+
 def test_a_passage_pasted_into_a_line_goes_whole(spark):
     passage, before, after = sentences("shared", 7), prose(1, 20), sentences(2, 3)
     texts = [f"{sentences(3, 2)} {passage} {sentences(4, 2)}", f"{before} {passage} {after}"]
