@@ -7,10 +7,14 @@ by those are the site's template and go; the unique runs between them stay.
 Repetition alone cannot tell everything. A host may have one page, reader comments are unique, and
 articles quote one another. So markup that names a block as furniture is believed as well, and
 inside a declared article a repeat needs stronger evidence.
+
+A host too large for one task is dealt into groups. Their counts of token runs and of slots are
+summed over the host before any block is judged, so the grouping has no bearing on the text.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import compress, pairwise
 from typing import NamedTuple
 
@@ -19,14 +23,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from riskledger.llm.arrays import from_lists
+from riskledger.llm.arrays import from_lists, run_starts, to_lists
 from riskledger.llm.corpus import read_corpus_table
 from riskledger.llm.markup import Zone, text_blocks
-from riskledger.llm.ngrams import spaced_words, split_words
-from riskledger.llm.suffix_array import sharing_counts
+from riskledger.llm.ngrams import Words, spaced_words, split_words, window_hashes
+from riskledger.llm.suffix_array import covering_counts, sharing_counts, sorted_runs
 from riskledger.operators.skew import split_join
-from riskledger.sources.scratch import materialize
+from riskledger.sources.scratch import materialize, materialize_counting
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
@@ -34,6 +39,9 @@ _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _PAGE_OVERHEAD = 256
 _PAGES_PER_BATCH = 256
 
+_GROUP = ("host", "group")
+_TEXTS = "page_id BIGINT, url STRING, text STRING"
+
 
 class Evidence(NamedTuple):
     """On how many of a host's distinct pages, and on what share of them, a template must be."""
@@ -55,7 +63,7 @@ class TemplateRules:
         unmarked: The evidence needed on a page that does not declare its article.
         declared: The evidence needed inside ``<article>`` or ``<main>``.
         group_bytes: A host with more HTML is dealt by hash into groups of about this size, each
-            with a suffix array of its own. A template is on every group's pages alike.
+            with a suffix array of its own. The evidence is always that of the whole host.
     """
 
     min_tokens: int = 6
@@ -66,32 +74,36 @@ class TemplateRules:
 
 
 class _Blocks:
-    """The blocks of a group of pages, end to end, and how widely their words are repeated."""
+    """The blocks of some pages of one host, end to end."""
 
-    def __init__(self, pages: pa.Table, rules: TemplateRules):
+    def __init__(self, pages: pa.Table | pa.RecordBatch, rules: TemplateRules):
         self.rules = rules
         self.texts = pc.list_flatten(pages["texts"]).to_pylist()
         self.zones, self.bounds = from_lists(pages["zones"])
-        self.slots = np.unique(from_lists(pages["slots"])[0], return_inverse=True)[1]
+        self.slots = from_lists(pages["slots"])[0]
         self.pages = np.repeat(np.arange(len(pages)), np.diff(self.bounds))
+        self.declared = self.zones > Zone.UNMARKED
 
         # Main text can stand only in the best zone that a page has.
         best = np.full(len(pages), Zone.UNMARKED, self.zones.dtype)
         np.maximum.at(best, self.pages, self.zones)
         self.eligible = self.zones == best[self.pages]
 
-        # Pages with the same text there are one page under several addresses.
-        versions: dict[str, int] = {}
-        numbers = [versions.setdefault(text, len(versions)) for text in self.join(self.eligible)]
-        self.owners, self.distinct_pages = np.array(numbers)[self.pages], len(versions)
+    @cached_property
+    def versions(self) -> np.ndarray:
+        """A non-zero digest of each page's eligible text; pages that share it count as one."""
+        digests = [xxh3_64_intdigest(text.encode()) or 1 for text in self.join(self.eligible)]
+        return np.array(digests, np.uint64).view(np.int64)
 
-        words = split_words(self.texts, spaced_words())
-        self.word_blocks, self.word_counts = words.rows, np.diff(words.offsets)
-        tokens = np.insert(words.hashes, words.offsets[:-1], self.slots)
-        counts = sharing_counts(
-            tokens, np.repeat(self.owners, self.word_counts + 1), rules.min_tokens
-        )
-        self.word_sharing = np.delete(counts, words.offsets[:-1] + np.arange(len(self.texts)))
+    @cached_property
+    def words(self) -> Words:
+        return split_words(self.texts, spaced_words())
+
+    def tokens(self) -> tuple[np.ndarray, np.ndarray]:
+        """The slot and the words of every block, and the page of each of these tokens."""
+        offsets = self.words.offsets
+        tokens = np.insert(self.words.hashes, offsets[:-1], self.slots)
+        return tokens, np.repeat(self.pages, np.diff(offsets) + 1)
 
     def join(self, chosen: np.ndarray) -> list[str]:
         return [
@@ -99,47 +111,230 @@ class _Blocks:
             for first, last in pairwise(self.bounds.tolist())
         ]
 
-    def covered(self, pages: float) -> np.ndarray:
-        """The blocks that are covered by substrings of at least so many distinct pages."""
-        words = np.bincount(self.word_blocks[self.word_sharing >= pages], minlength=len(self.texts))
-        return words >= self.rules.min_cover * self.word_counts
-
-    def template(self, evidence: Evidence) -> np.ndarray:
-        repeated = self.covered(2)
-        uses = self.slots * self.distinct_pages + self.owners
-
-        def pages_per_slot(some: np.ndarray) -> np.ndarray:
-            slots = np.unique(some) // self.distinct_pages
-            return np.bincount(slots, minlength=len(self.slots))[self.slots]
-
-        using = pages_per_slot(uses)
-        only_repeating = using - pages_per_slot(uses[~repeated])
-        rotates = only_repeating >= np.maximum(evidence.pages, evidence.share * using)
-        is_fixed = self.covered(max(evidence.pages, evidence.share * self.distinct_pages))
-        return is_fixed | repeated & rotates
-
-    def main_texts(self) -> list[str]:
-        declared = self.zones > Zone.UNMARKED
-        template = np.where(
-            declared, self.template(self.rules.declared), self.template(self.rules.unmarked)
-        )
+    def needed(self, pages: np.ndarray | int) -> np.ndarray:
+        """On how many of so many distinct pages each block must stand to be template."""
+        kinds = self.rules.declared, self.rules.unmarked
+        least = (np.maximum(evidence.pages, evidence.share * pages) for evidence in kinds)
+        return np.where(self.declared, *least)
+
+    def cover(self, sharing: np.ndarray, host_pages: int) -> dict[str, np.ndarray]:
+        """The ``words`` of each block, and whether it is ``repeated`` at all or ``fixed``.
+
+        ``sharing`` tells for each token how many of the host's distinct pages have a run around it.
+        """
+        offsets, blocks = self.words.offsets, self.words.rows
+        sharing = np.delete(sharing, offsets[:-1] + np.arange(len(self.texts)))
+        words = np.diff(offsets)
+
+        def covered(pages: np.ndarray | int) -> np.ndarray:
+            shared = np.bincount(blocks[sharing >= pages], minlength=len(words))
+            return shared >= self.rules.min_cover * words
+
+        fixed = covered(self.needed(host_pages)[blocks])
+        return {"words": words, "repeated": covered(2), "fixed": fixed}
+
+    def main_texts(self, facts: dict[str, np.ndarray]) -> list[str]:
+        """The text of each page, from the ``cover`` of its blocks and two counts of their slots.
+
+        ``using`` distinct pages of the host have the slot, and ``varying`` have own text in it.
+        """
+        rotates = facts["using"] - facts["varying"] >= self.needed(facts["using"])
+        template = facts["fixed"] | facts["repeated"] & rotates
         # A declared article that is nearly all repeats is a near copy of others, and stays whole.
-        words = self.word_counts * self.eligible
+        words = facts["words"] * self.eligible
         lost, total = np.bincount(self.pages, words * template), np.bincount(self.pages, words)
-        is_copy = declared & (lost >= self.rules.min_cover * total)[self.pages]
+        is_copy = self.declared & (lost >= self.rules.min_cover * total)[self.pages]
         return self.join(self.eligible & (is_copy | ~template))
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = {"texts": pa.string(), "zones": pa.int8(), "slots": pa.int64()}
-    for batch in batches:
-        for start in range(0, len(batch), _PAGES_PER_BATCH):
-            pages = batch.slice(start, _PAGES_PER_BATCH)
-            parsed = [text_blocks(html) for html in pages["html"].to_pylist()]
-            for field, (name, kind) in enumerate(types.items()):
-                values = [[block[field] for block in blocks] for blocks in parsed]
-                pages = pages.append_column(name, pa.array(values, pa.list_(kind)))
-            yield pages.drop_columns("html")
+def _parse(pages: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The pages with their blocks and their ``version`` in place of ``html``."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = {"texts": pa.string(), "zones": pa.int8(), "slots": pa.int64()}
+        for batch in batches:
+            for start in range(0, len(batch), _PAGES_PER_BATCH):
+                some = batch.slice(start, _PAGES_PER_BATCH)
+                parsed = [text_blocks(html) for html in some["html"].to_pylist()]
+                for field, (name, kind) in enumerate(types.items()):
+                    values = [[block[field] for block in blocks] for blocks in parsed]
+                    some = some.append_column(name, pa.array(values, pa.list_(kind)))
+                versions = pa.array(_Blocks(some, rules).versions)
+                yield some.drop_columns("html").append_column("version", versions)
+
+    return pages.select("page_id", "url", "host", "html").mapInArrow(
+        parse,
+        "page_id BIGINT, url STRING, host STRING, "
+        "texts ARRAY<STRING>, zones ARRAY<TINYINT>, slots ARRAY<BIGINT>, version BIGINT",
+    )
+
+
+def _count_owners(keys: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
+    """How many distinct owners each key from 0 to before ``size`` has."""
+    numbers = np.unique(owners, return_inverse=True)[1]
+    width = numbers.max(initial=0) + 1
+    pairs = np.sort(keys * width + numbers)
+    return np.bincount(pairs[run_starts(pairs)] // width, minlength=size)
+
+
+def _with_texts(pages: pa.Table, texts: list[str]) -> pa.Table:
+    return pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
+def _extract_small_hosts(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The texts of hosts that fit one suffix array each."""
+
+    def extract(pages: pa.Table) -> pa.Table:
+        blocks = _Blocks(pages, rules)
+        versions, owners = np.unique(pages["version"].to_numpy(), return_inverse=True)
+        tokens, streams = blocks.tokens()
+        sharing = sharing_counts(tokens, owners[streams], rules.min_tokens, streams)
+        facts = blocks.cover(sharing, len(versions))
+        slots, users = np.unique(blocks.slots, return_inverse=True)[1], owners[blocks.pages]
+        is_own = ~facts["repeated"]
+        facts["using"] = _count_owners(slots, users, len(slots))[slots]
+        facts["varying"] = _count_owners(slots[is_own], users[is_own], len(slots))[slots]
+        return _with_texts(pages, blocks.main_texts(facts))
+
+    return parsed.groupBy("host").applyInArrow(extract, _TEXTS)
+
+
+def _deal(parsed: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The pages, stored group by group, with a ``row`` number and their host's distinct pages.
+
+    ``copy_of`` is the version of a page that has copies, which may lie in any group, and else 0.
+    """
+    versions = materialize(parsed.groupBy("host", "version").count(), "versions")
+    sizes = versions.groupBy("host").agg(F.count("*").alias("host_pages"))
+    hosts = materialize(hosts.join(sizes, "host"), "sizes")
+    copies = versions.where(F.col("count") > 1).drop("count")
+    copies = materialize(copies, "copies").withColumn("copy_of", F.col("version"))
+    pages = split_join(split_join(parsed, hosts, "host"), copies, ["host", "version"], "left")
+    return materialize(
+        pages.fillna({"copy_of": 0})
+        .withColumn("group", F.pmod(F.xxhash64("page_id", "url"), "groups"))
+        .repartition(*_GROUP)
+        .sortWithinPartitions(*_GROUP)
+        .withColumn("row", F.monotonically_increasing_id()),
+        "pages",
+    )
+
+
+def _count_runs(pages: pa.RecordBatch, rules: TemplateRules) -> pa.RecordBatch:
+    """The digests of all ``runs`` in pages of one group, and on how many ``pages`` they stand.
+
+    The runs of a page with copies are listed apart, under its ``copy_of``. A host has as many
+    buckets of digests as it has groups, so a bucket is about as large as a group.
+    """
+    tokens, streams = _Blocks(pages, rules).tokens()
+    starts, continues = sorted_runs(tokens, streams, rules.min_tokens)
+    pairs = np.sort((np.cumsum(~continues) - 1) * len(pages) + streams[starts])
+    runs, rows = np.divmod(pairs[run_starts(pairs)], len(pages))
+    copy_of = pages["copy_of"].to_numpy()[rows]
+    firsts = np.flatnonzero(run_starts(runs) | run_starts(copy_of))
+    digests = window_hashes(tokens, rules.min_tokens).view(np.int64)
+    entries = {
+        "runs": digests[starts[~continues][runs[firsts]]],
+        "copy_of": copy_of[firsts],
+        "pages": np.diff(firsts, append=len(runs)).astype(np.int32),
+    }
+    groups = pages["groups"][0].as_py()
+    buckets = entries["runs"] % groups
+    order = np.argsort(buckets.astype(np.min_scalar_type(groups)), kind="stable")
+    cuts = np.flatnonzero(run_starts(buckets[order]))
+    offsets = np.append(cuts, len(order))
+    return pa.record_batch(
+        {name: pa.repeat(pages[name][0], len(cuts)) for name in _GROUP}
+        | {"bucket": buckets[order[cuts]]}
+        | {name: to_lists(values[order], offsets) for name, values in entries.items()}
+    )
+
+
+def _sum_runs(bucket: pa.Table) -> pa.Table:
+    """For each group, its ``runs`` in this bucket that several distinct ``pages`` have."""
+    runs, offsets = from_lists(bucket["runs"])
+    copy_of, pages = (from_lists(bucket[name])[0] for name in ("copy_of", "pages"))
+    distinct, numbers = np.unique(runs, return_inverse=True)
+    is_copy = copy_of != 0
+    totals = np.bincount(numbers, pages * ~is_copy).astype(np.int64)
+    totals += _count_owners(numbers[is_copy], copy_of[is_copy], len(distinct))
+    shared = np.flatnonzero(totals[numbers] > 1)
+    offsets = np.searchsorted(shared, offsets)
+    found = {"runs": runs[shared], "pages": totals[numbers[shared]]}
+    return pa.table(
+        {name: bucket[name] for name in _GROUP}
+        | {name: to_lists(values, offsets) for name, values in found.items()}
+    ).filter(np.diff(offsets) > 0)
+
+
+def _shared_runs(pages: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The runs of each group that repeat anywhere on its host, with their host-wide counts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The counts add up, so a group may come in several pieces.
+        for batch in batches:
+            hosts, groups = (batch[name].to_numpy(zero_copy_only=False) for name in _GROUP)
+            cuts = np.flatnonzero(run_starts(hosts) | run_starts(groups))
+            for first, last in pairwise([*cuts.tolist(), len(batch)]):
+                yield _count_runs(batch[first:last], rules)
+
+    counts = pages.mapInArrow(
+        count,
+        "host STRING, group BIGINT, bucket BIGINT, "
+        "runs ARRAY<BIGINT>, copy_of ARRAY<BIGINT>, pages ARRAY<INT>",
+    )
+    return counts.groupBy("host", "bucket").applyInArrow(
+        _sum_runs, "host STRING, group BIGINT, runs ARRAY<BIGINT>, pages ARRAY<BIGINT>"
+    )
+
+
+def _block_facts(pages: DataFrame, rules: TemplateRules) -> DataFrame:
+    """For every ``block`` of a group, what ``_Blocks.main_texts`` needs, over the whole host."""
+
+    def cover(group: pa.Table, shared: pa.Table) -> pa.Table:
+        group, length = group.sort_by("row"), rules.min_tokens
+        blocks = _Blocks(group, rules)
+        tokens, streams = blocks.tokens()
+        runs, counts = (from_lists(shared[name])[0] for name in ("runs", "pages"))
+        digests = window_hashes(tokens, length).view(np.int64)
+        found = pc.index_in(digests, pa.array(runs, pa.int64())).fill_null(-1).to_numpy()
+        starts = np.flatnonzero(found >= 0)
+        starts = starts[streams[starts] == streams[starts + length - 1]]
+        sharing = covering_counts(len(tokens), starts, counts[found[starts]], length)
+        return pa.table(
+            {name: group[name].take(blocks.pages) for name in (*_GROUP, "version")}
+            | {"block": np.arange(len(blocks.slots)), "slot": blocks.slots}
+            | blocks.cover(sharing, group["host_pages"][0].as_py())
+        )
+
+    shared = materialize(_shared_runs(pages, rules), "runs")
+    both = pages.groupBy(*_GROUP).cogroup(shared.groupBy(*_GROUP))
+    covered = both.applyInArrow(
+        cover,
+        "host STRING, group BIGINT, version BIGINT, block BIGINT, slot BIGINT, "
+        "words BIGINT, repeated BOOLEAN, fixed BOOLEAN",
+    )
+    covered = materialize(covered, "blocks")
+    slots = (
+        covered.groupBy("host", "slot", "version")
+        .agg(F.bool_and("repeated").alias("repeated"))
+        .groupBy("host", "slot")
+        .agg(F.count("*").alias("using"), F.count_if(~F.col("repeated")).alias("varying"))
+    )
+    return split_join(covered.drop("version"), materialize(slots, "slots"), ["host", "slot"])
+
+
+def _extract_large_hosts(parsed: DataFrame, hosts: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The texts of hosts that are dealt into several ``groups``."""
+
+    def extract(group: pa.Table, blocks: pa.Table) -> pa.Table:
+        group, blocks = group.sort_by("row"), blocks.drop_columns("host").sort_by("block")
+        facts = {name: blocks[name].to_numpy() for name in blocks.column_names}
+        return _with_texts(group, _Blocks(group, rules).main_texts(facts))
+
+    pages = _deal(parsed, hosts)
+    both = pages.groupBy(*_GROUP).cogroup(_block_facts(pages, rules).groupBy(*_GROUP))
+    return both.applyInArrow(extract, _TEXTS)
 
 
 def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -158,22 +353,13 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
         .agg(F.ceil(F.sum(size) / rules.group_bytes).alias("groups"))
         .where(F.col("groups") > 1)
     )
-    parsed = pages.mapInArrow(
-        _parse,
-        "page_id BIGINT, url STRING, host STRING, "
-        "texts ARRAY<STRING>, zones ARRAY<TINYINT>, slots ARRAY<BIGINT>",
-    )
-
-    def extract(group: pa.Table) -> pa.Table:
-        texts = pa.array(_Blocks(group, rules).main_texts(), pa.string())
-        return group.select(["page_id", "url"]).append_column("text", texts)
-
-    return (
-        split_join(parsed, materialize(large_hosts, "hosts"), "host", "left")
-        .withColumn("group", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1))))
-        .groupBy("host", "group")
-        .applyInArrow(extract, "page_id BIGINT, url STRING, text STRING")
+    large_hosts, count = materialize_counting(large_hosts, F.lit(True), "hosts")
+    if not count:
+        return _extract_small_hosts(_parse(pages, rules), rules)
+    small, large = (
+        _parse(split_join(pages, large_hosts, "host", how), rules) for how in ("anti", "semi")
     )
+    return _extract_small_hosts(small, rules).union(_extract_large_hosts(large, large_hosts, rules))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,30 +26,47 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def sharing_counts(tokens: np.ndarray, owners: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token, the most owners that have a substring of ``min_length`` or more around it.
+def sorted_runs(
+    tokens: np.ndarray, streams: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of all runs of ``length`` tokens within a stream, with equal runs side by side.
 
-    ``owners`` numbers the stream of each token from 0, and no substring runs from one owner's
-    tokens into another's. A token that lies in no such repeat counts 1.
+    The second array tells whether a run equals the one before it.
     """
     order = suffix_array(tokens)
-    order = order[order <= len(tokens) - min_length]
-    streams = np.cumsum(run_starts(owners))
-    order = order[streams[order] == streams[order + min_length - 1]]
-
-    # Suffixes with a common prefix of min_length stand side by side, and form an interval.
+    order = order[order <= len(tokens) - length]
+    order = order[streams[order] == streams[order + length - 1]]
     alike = np.arange(1, len(order))
-    for depth in reversed(range(min_length)):
+    for depth in reversed(range(length)):
         alike = alike[tokens[order[alike] + depth] == tokens[order[alike - 1] + depth]]
-    continues = np.zeros(len(order) + 1, bool)
+    continues = np.zeros(len(order), bool)
     continues[alike] = True
-    members = np.flatnonzero(continues[:-1] | continues[1:])
+    return order, continues
+
+
+def covering_counts(size: int, starts: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """For each of ``size`` tokens, the greatest count of the given runs around it, or 1."""
+    greatest = np.ones(size, np.int64)
+    for depth in range(length):
+        greatest[starts + depth] = np.maximum(greatest[starts + depth], counts)
+    return greatest
+
+
+def sharing_counts(
+    tokens: np.ndarray, owners: np.ndarray, min_length: int, streams: np.ndarray | None = None
+) -> np.ndarray:
+    """For each token, the most owners that have a substring of ``min_length`` or more around it.
+
+    ``owners`` numbers the owner of each token from 0. No substring runs from one of the ``streams``
+    into another; by default a stream ends where the owner changes. A token that lies in no such
+    repeat counts 1.
+    """
+    streams = np.cumsum(run_starts(owners)) if streams is None else streams
+    order, continues = sorted_runs(tokens, streams, min_length)
+    members = np.flatnonzero(continues | np.roll(continues, -1))
     intervals, starts = np.cumsum(~continues[members]), order[members]
 
     width = owners.max(initial=0) + 1
     owned = np.sort(intervals * width + owners[starts])
     shared_by = np.bincount(owned[run_starts(owned)] // width)[intervals]
-    counts = np.ones(len(tokens), np.int64)
-    for depth in range(min_length):
-        counts[starts + depth] = np.maximum(counts[starts + depth], shared_by)
-    return counts
+    return covering_counts(len(tokens), starts, shared_by, min_length)

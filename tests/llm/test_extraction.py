@@ -65,6 +65,34 @@ def test_a_template_without_telling_markup_is_found_by_repetition(spark):
     assert all("About us" in text for text in alone)
 
 
+def test_an_advert_that_repeats_only_across_groups_goes(spark):
+    bodies = [prose(n, 40) for n in range(120)]
+    pages = [
+        ("big.example", f"<div class=k1>{prose(f'advert {n % 40}', 9)}</div><p>{body}")
+        for n, body in enumerate(bodies)
+    ]
+    assert texts_of(spark, pages, TemplateRules(group_bytes=3000)) == bodies
+
+
+def test_the_size_of_the_groups_has_no_bearing_on_the_text(spark):
+    draw = random.Random(0)
+
+    def page(n):
+        blocks = [prose(n, 30), *[prose("notice", 10)] * (n % 10 < 7), prose(f"q{n % 25}", n % 12)]
+        return (
+            f"<nav>{prose(draw.random(), 3)}</nav><div class=k1>{prose(f'advert {n % 9}', 9)}</div>"
+            f"{'<article>' * (n % 3 == 0)}<p>{'<p>'.join(blocks)}"
+        )
+
+    pages = [(f"{draw.choice('ab')}.example", page(draw.randrange(40))) for _ in range(150)]
+    pages += [("copies.example", page(1)) for _ in range(20)]
+    pages += [("bare.example", markup) for markup in [None, "", "<p>one"] * 4]
+    pages += [("small.example", page(2))]
+    whole = texts_of(spark, pages)
+    for size in (300, 5000):
+        assert texts_of(spark, pages, TemplateRules(group_bytes=size)) == whole
+
+
 def test_markup_decides_on_a_page_that_stands_alone(spark):
     page = """<html><head><title>Title</title><script>var a = "</p>";</script><style>p{}</style>
         <body class="has-sidebar"><header>Site</header><nav><ul><li>Menu<li>More</ul></nav>
