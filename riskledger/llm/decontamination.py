@@ -45,6 +45,9 @@ class AlignmentRules:
         gap: The penalty for an added or missing word.
         min_similarity: The least score, as a share of the score of a verbatim copy.
         min_words: The score must also be that of so many equal words, or of a whole shorter item.
+        passage_words: The score of so many equal words is enough, however long the item. Every
+            stretch of this length keeps its rarest n-gram as a seed, even a common one, so a
+            verbatim passage of this length is always found.
     """
 
     seed_words: int = 3
@@ -54,6 +57,11 @@ class AlignmentRules:
     gap: int = 1
     min_similarity: float = 0.5
     min_words: int = 8
+    passage_words: int = 13
+
+    def __post_init__(self) -> None:
+        if self.passage_words < self.seed_words:
+            raise ValueError("a passage must be at least as long as a seed")
 
 
 def local_alignment(
@@ -130,11 +138,11 @@ def _hits(words: Words, table: np.ndarray, size: int) -> tuple[np.ndarray, np.nd
 
 
 def _rare_seeds(docs: DataFrame, items: DataFrame, rules: AlignmentRules) -> DataFrame:
-    """``item``, its ``length`` and each ``seed`` that is not among its most frequent."""
+    """``item``, its ``length`` and each ``seed`` that is rare within it or within a passage."""
     seeds = items.select(
         "item",
         F.size("item_words").alias("length"),
-        F.explode(F.array_distinct("seeds")).alias("seed"),
+        F.posexplode("seeds").alias("place", "seed"),
     )
     table = _seed_filter(seeds, seeds.count())
 
@@ -146,11 +154,21 @@ def _rare_seeds(docs: DataFrame, items: DataFrame, rules: AlignmentRules) -> Dat
 
     counts = docs.select("text").mapInArrow(count, "seed BIGINT, times BIGINT")
     counts = counts.groupBy("seed").agg(F.sum("times").alias("times"))
+    passage = Window.partitionBy("item").orderBy("place")
+    passage = passage.rowsBetween(0, rules.passage_words - rules.seed_words)
+    rarest = F.min(F.when(F.col("times").isNotNull(), F.struct("times", "seed"))).over(passage)
+    is_whole = F.col("place") + rules.passage_words <= F.col("length")
+    chosen = F.collect_set("rarest").over(Window.partitionBy("item"))
     commonest_first = Window.partitionBy("item").orderBy(F.desc("times"), "seed")
     return (
         split_join(seeds, counts, "seed", "left")
+        .withColumn("rarest", F.when(is_whole, rarest["seed"]))
+        .withColumn("is_rarest", F.array_contains(chosen, F.col("seed")))
+        .drop("place", "rarest")
+        .distinct()
         .withColumn("share", F.cume_dist().over(commonest_first))
-        .where((F.col("share") > rules.common_share) & F.col("times").isNotNull())
+        .where((F.col("share") > rules.common_share) | F.col("is_rarest"))
+        .where(F.col("times").isNotNull())
         .select("item", "length", "seed")
     )
 
@@ -192,7 +210,7 @@ def _passages(docs: DataFrame, table: Broadcast[np.ndarray], rules: AlignmentRul
 
 def _stretch(rules: AlignmentRules) -> int:
     """An alignment that scores enough spans at most this many times the item's words."""
-    return 1 + int(np.ceil(rules.match * (1 - rules.min_similarity) / rules.gap))
+    return 1 + int(np.ceil(rules.match / rules.gap))
 
 
 def _candidates(passages: DataFrame, seeds: DataFrame, rules: AlignmentRules) -> DataFrame:
@@ -228,7 +246,7 @@ def _align(candidates: DataFrame, rules: AlignmentRules) -> DataFrame:
 
             length = np.diff(item_offsets)
             needed = np.maximum(rules.min_similarity * length, np.minimum(length, rules.min_words))
-            rows = np.flatnonzero(score >= needed * rules.match)
+            rows = np.flatnonzero(score >= np.minimum(needed, rules.passage_words) * rules.match)
             starts, lengths = (from_lists(batch[name])[0] for name in ("starts", "lengths"))
             yield pa.record_batch(
                 {name: batch[name].take(rows) for name in (*DOCUMENT_KEY, "item_id")}
@@ -260,7 +278,8 @@ def find_leaks(
     """One row for each document and each item of ``benchmark`` (``item_id``, ``text``) in it.
 
     Beside ``DOCUMENT_KEY`` and ``item_id`` stand the ``similarity``, which is 1 for a verbatim
-    copy, and the code points from ``start`` to before ``end`` of the best copy.
+    copy of the whole item, and the code points from ``start`` to before ``end`` of the best copy.
+    A passage of an item counts too; its similarity is at most its share of the item.
 
     Null and empty texts match nothing, on either side, and a long text is searched to its end. Of
     equally good copies the first is given. Null ids are carried like others, repeated rows count

@@ -71,6 +71,25 @@ def test_an_edited_item_in_a_third_of_the_documents_is_not_too_common(spark):
     assert len(marked) == 600 and all(row.contaminated == (row.doc_id % 3 == 0) for row in marked)
 
 
+def test_a_passage_of_thirteen_words_is_found_however_long_its_item(spark):
+    # The item's length, and the first word and the length of the passage.
+    cases = [(59, 10, 29), (300, 80, 140), (300, 0, 13), (300, 99, 13), (300, 287, 13), (99, 5, 12)]
+    items = [prose(f"item {n}", length) for n, (length, _, _) in enumerate(cases)]
+    passages = [" ".join(item.split()[at : at + size]) for item, (_, at, size) in zip(items, cases)]
+    texts = [f"{prose(n, 50)} one {inner} two {prose(-n, 50)}" for n, inner in enumerate(passages)]
+    benchmark = benchmark_of(spark, list(enumerate(items)))
+    leaks = sorted(find_leaks(documents(spark, enumerate(texts)), benchmark).collect())
+    found = [(leak.item_id, texts[leak.doc_id][leak.start : leak.end]) for leak in leaks]
+    assert found == list(enumerate(passages[:-1]))
+
+
+def test_a_passage_is_found_though_it_is_the_most_copied_part_of_its_item(spark):
+    item = prose("long item", 200)
+    passage = " ".join(item.split()[60:73])
+    docs = documents(spark, enumerate([item, *(f"{prose(n, 30)} {passage}" for n in range(30))]))
+    assert drop_contaminated(docs, benchmark_of(spark, [(1, item)])).collect() == []
+
+
 def test_odd_rows(spark):
     nameless = prose("nameless", 20)
     benchmark = benchmark_of(
