@@ -77,7 +77,8 @@ def find_shared_claimants(
     Each provider lists its claimants, those who visit the fewest providers first. A pair that
     shares n claimants shares one before the last n - 1 of either list, so only those heads are
     joined, and a customer who visits most providers pairs none of them. The tail is looked up
-    afterwards, and only for the pairs that it could carry over the threshold.
+    afterwards, and only for the pairs that it could carry over the threshold. No pair shares more
+    than its shorter list, so the long tail of a chain is never looked up in all small providers.
     """
 
     def needed(of: Column, whole: int) -> Column:
@@ -102,6 +103,7 @@ def find_shared_claimants(
     # A common claimant whom the heads missed is in the tail of the list whose head ends first.
     first, second = F.least("of_a", "of_b"), F.greatest("of_a", "of_b")
     sizes, shared = F.col("claimants_a") + F.col("claimants_b"), F.col("shared_claimants")
+    at_most = F.least(F.col("met") + F.col("tail"), "claimants_a", "claimants_b")
     candidates = pairs.select(
         F.col("a").alias("provider_a"),
         F.col("b").alias("provider_b"),
@@ -111,7 +113,7 @@ def find_shared_claimants(
         first["provider_id"].alias("asking"),
         first["tail"].alias("tail"),
         second["provider_id"].alias("provider_id"),
-    ).where(F.col("met") + F.col("tail") >= needed(sizes, 100 + min_percent))
+    ).where(at_most >= needed(sizes, 100 + min_percent))
     tails = ranked.where(~in_head).select(F.col("provider_id").alias("asking"), "customerid")
     places = ranked.select("provider_id", "customerid", "place")
     asked = split_join(candidates, tails, "asking", "left")

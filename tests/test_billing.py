@@ -1,5 +1,6 @@
 """Bills, providers and payable amounts, against rows worked out by hand."""
 
+import re
 from datetime import date
 
 import pytest
@@ -8,7 +9,7 @@ from riskledger.cli import main
 from riskledger.jobs.billing import run_adjudication, run_overpayment_review
 from riskledger.operators.providers import find_shared_claimants, mine_bundles
 from riskledger.plans.billing import loss_ratio_by_cohort, provider_peer_comparison
-from tests.support import frame, rows_of, write_tables
+from tests.support import frame, rows_of, settings, write_tables
 
 DAY = date(2021, 5, 1)
 
@@ -99,6 +100,22 @@ def test_a_customer_of_all_providers_counts_without_pairing_them(spark):
     ]
 
 
+def test_a_chain_s_claimants_are_not_looked_up_in_providers_too_small_to_match(spark, capsys):
+    chain = [(0, f"{n:04d}") for n in range(2000)]
+    small = [(1 + n // 10, f"{n:04d}") for n in range(1800)]
+    tenth = [(500, f"{n:04d}") for n in range(1800, 2000)]
+    fleets = [(n, f"fleet-{(n + step) % 180}") for n in range(1, 181) for step in (0, 1, 3)]
+    claimants = spark.createDataFrame(
+        chain + small + tenth + fleets, "provider_id BIGINT, customerid STRING"
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = find_shared_claimants(claimants)
+        assert pairs.collect() == [(0, 500, 2000, 200, 200, 0.1)]
+        pairs.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) < 2 * claimants.count()
+
+
 def test_subsets_of_a_bundle_are_listed_too(spark):
     baskets = [["a", "B ", "C", "C"]] * 2 + [["A", "B"], ["A", "D"], ["E"], [" "]]
     items = [(0, str(claim), 1, code) for claim, codes in enumerate(baskets) for code in codes]
