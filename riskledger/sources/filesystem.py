@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -74,3 +76,14 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new, uniquely named folder, and remove that folder when the block ends."""
+    path = create_temporary_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        system, location = _resolve(spark, path)
+        system.delete(location, True)

@@ -5,6 +5,8 @@ written step.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,17 +38,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return filesystem.create_temporary_folder(spark, shared_folder(spark), purpose)
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and continue from the written copy.
 
     This cuts the lineage, lets Spark release the shuffles behind it, and tells the planner the
     true size, so that it broadcasts the rows only if they are small.
     """
+    return _store(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialize_briefly(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy lasts only for the block; store what is made from it."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    with default_settings(spark, _RELEASE_SHUFFLES):
-        rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with filesystem.temporary_folder(spark, shared_folder(spark), purpose) as path:
+        yield _store(rows, path)
 
 
 def materialize_measuring(rows: DataFrame, measure: Column, purpose: str) -> tuple[DataFrame, Any]:

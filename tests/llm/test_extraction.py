@@ -3,12 +3,14 @@
 import html
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
 from riskledger.llm.extraction import TemplateRules, extract_main_text, page_texts
 from riskledger.llm.suffix_array import sharing_counts, suffix_array
+from riskledger.sources.scratch import shared_folder
 from tests.llm.support import edited, frame, prose, stored_rows, with_clashing_columns
 
 
@@ -93,6 +95,32 @@ def test_the_size_of_the_groups_has_no_bearing_on_the_text(spark):
         assert texts_of(spark, pages, TemplateRules(group_bytes=size)) == whole
 
 
+def test_working_files_take_less_room_than_the_stored_pages(spark, tmp_path):
+    def size(folder):
+        return sum(file.stat().st_size for file in Path(folder).rglob("*.parquet"))
+
+    bodies = [prose(n, 3000) for n in range(200)]
+    rows = [
+        (n, f"https://big.example/{n}", f"<div>{prose('legal', 15)}</div><p>{body}")
+        for n, body in enumerate(bodies)
+    ]
+    pages_of(spark, rows).write.parquet(f"{tmp_path}/pages")
+    pages = spark.read.parquet(f"{tmp_path}/pages")
+    before = size(shared_folder(spark))
+    texts = extract_main_text(pages, TemplateRules(group_bytes=500_000))
+    assert [row.text for row in sorted(texts.collect())] == bodies
+    assert 0 < size(shared_folder(spark)) - before < 0.8 * size(tmp_path)
+
+
+def test_hosts_that_share_a_group_lend_one_another_no_evidence(spark):
+    notice = prose("notice", 10)
+    bodies = [prose(n, 30) for n in range(60)]
+    hosts = [f"{n}.example" if n % 2 else "big.example" for n in range(60)]
+    pages = [(host, f"<p>{notice}<p>{body}") for host, body in zip(hosts, bodies)]
+    expected = [f"{notice}\n\n{body}" if n % 2 else body for n, body in enumerate(bodies)]
+    assert texts_of(spark, pages, TemplateRules(group_bytes=4000)) == expected
+
+
 def test_markup_decides_on_a_page_that_stands_alone(spark):
     page = """<html><head><title>Title</title><script>var a = "</p>";</script><style>p{}</style>
         <body class="has-sidebar"><header>Site</header><nav><ul><li>Menu<li>More</ul></nav>
