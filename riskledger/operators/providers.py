provider_shared_claimants: rank and look up only frequent visitors

Symptom: The report shuffled over five times the bytes of its three tables.
Evidence: On 33 MB of tables it wrote 176 MB of shuffle and read 183 MB. Half was the pair search, which ranked every claimant, set a tenth of each list aside and looked those up again for pairs that had met by chance.
Fix: Only customers of more than 32 providers are ranked, set aside and looked up. List sizes travel with the other claimants, so a pair that cannot match is dropped as soon as it is counted. The pairs are the same for any such number.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 550 -> 494 s, shuffle 1.90 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.54 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1747 -> 1454 s, shuffle 12.52 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.50 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 612 -> 524 s, shuffle 1.95 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.56 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from riskledger.operators.billing import provider_types
 from riskledger.operators.sequences import KeyedSequence
-from riskledger.operators.skew import split_join
+from riskledger.operators.skew import split_join, stack
 from riskledger.sources.scratch import materialize, materialize_counting
 
+# A customer of up to this many providers pairs them directly, at under 16 pairs for each visit.
+# The number only divides the work: every value gives the same pairs.
+FEW_VISITS = 32
+
 
 def compare_with_peers(usable: DataFrame, providers: DataFrame) -> DataFrame:
     """Each provider's prices and mix of procedures against all other providers of its type.
@@ -58,15 +62,23 @@ def claimants_of(items: DataFrame, claims: DataFrame, policies: DataFrame) -> Da
 
 
 def _rank_claimants(claimants: DataFrame) -> DataFrame:
-    """Add the provider's ``size``, and each claimant's ``place`` in it by ascending ``visits``."""
+    """Add the provider's ``size``, and how many of its claimants are ``frequent`` visitors.
+
+    Only those get a ``rarity``, which is minus their number of providers, and by it a ``place``.
+    """
     claimants = materialize(claimants, "claimants")
-    visits = claimants.groupBy("customerid").agg(F.count("*").alias("visits"))
-    sizes = claimants.groupBy("provider_id").agg(F.count("*").alias("size"))
-    rows = split_join(split_join(claimants, visits, "customerid"), sizes, "provider_id")
-    rows = materialize(rows, "claimants")
-    return KeyedSequence(rows, "provider_id", ["visits", "customerid"]).scan(
-        rows, {"place": F.lit(1)}
+    visits = claimants.groupBy("customerid").count().where(F.col("count") > FEW_VISITS)
+    rarities = materialize(visits.select("customerid", (-F.col("count")).alias("rarity")), "visits")
+    rows = split_join(claimants, rarities, "customerid", "left")
+    sizes = rows.groupBy("provider_id").agg(
+        F.count("*").alias("size"), F.count("rarity").alias("frequent")
     )
+    rows = materialize(split_join(rows, sizes, "provider_id"), "claimants")
+    frequent = rows.where(F.col("rarity").isNotNull())
+    placed = KeyedSequence(frequent, "provider_id", ["rarity", "customerid"]).scan(
+        frequent, {"place": F.lit(1)}
+    )
+    return stack([materialize(placed, "claimants"), rows.where(F.col("rarity").isNull())])
 
 
 def find_shared_claimants(
@@ -74,54 +86,65 @@ def find_shared_claimants(
 ) -> DataFrame:
     """Every pair of providers whose common claimants are enough, and enough of their union.
 
-    Each provider lists its claimants, those who visit the fewest providers first. A pair that
-    shares n claimants shares one before the last n - 1 of either list, so only those heads are
-    joined, and a customer who visits most providers pairs none of them. The tail is looked up
-    afterwards, and only for the pairs that it could carry over the threshold. No pair shares more
-    than its shorter list, so the long tail of a chain is never looked up in all small providers.
+    A provider that needs n common claimants sets aside up to n - 1 frequent visitors as its tail,
+    the most frequent first. A pair that shares enough still shares one outside both tails, so only
+    those heads are joined, and a customer who visits most providers pairs none of them. Pairs that
+    no tail could carry over the threshold are dropped as soon as they are counted, and the tail is
+    looked up for the rest. No pair shares more than its shorter list, so a chain is never paired
+    with all small providers.
     """
 
     def needed(of: Column, whole: int) -> Column:
         share = F.call_function("div", of * min_percent + whole - 1, F.lit(whole))
         return F.greatest(share, F.lit(min_shared))
 
-    ranked = _rank_claimants(claimants).withColumn("tail", needed(F.col("size"), 100) - 1)
-    ranked = materialize(ranked, "claimants")
-    in_head = F.col("place") <= F.col("size") - F.col("tail")
-    heads = ranked.where(in_head & (F.col("visits") > 1))
-    meetings = split_join(
-        *(heads.select(F.col("provider_id").alias(end), "customerid") for end in "ab"), "customerid"
+    ranked = _rank_claimants(claimants)
+    longest_tail = needed(F.col("size"), 100) - 1
+    frequent = ranked.where(F.col("place").isNotNull())
+    tails = frequent.where(F.col("place") <= longest_tail)
+    in_head = F.col("place").isNull() | (F.col("place") > longest_tail)
+    heads = ranked.where(in_head & (F.col("size") > longest_tail)).select(
+        "customerid", "provider_id", "size", "frequent"
     )
-    pairs = meetings.where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count("*").alias("met"))
-    head_ends = ranked.where(F.col("place") == F.col("size") - F.col("tail"))
-    for end in "ab":
-        summary = F.struct("visits", "customerid", "provider_id", "size", "tail")
-        pairs = split_join(
-            pairs, head_ends.select("provider_id", summary).toDF(end, f"of_{end}"), end
-        )
+    sides = [
+        heads.toDF("customerid", f"provider_{end}", f"claimants_{end}", f"frequent_{end}")
+        for end in "ab"
+    ]
 
-    # A common claimant whom the heads missed is in the tail of the list whose head ends first.
-    first, second = F.least("of_a", "of_b"), F.greatest("of_a", "of_b")
+    pair = ["provider_a", "provider_b", "claimants_a", "claimants_b"]
     sizes, shared = F.col("claimants_a") + F.col("claimants_b"), F.col("shared_claimants")
-    at_most = F.least(F.col("met") + F.col("tail"), "claimants_a", "claimants_b")
-    candidates = pairs.select(
-        F.col("a").alias("provider_a"),
-        F.col("b").alias("provider_b"),
-        F.col("of_a.size").alias("claimants_a"),
-        F.col("of_b.size").alias("claimants_b"),
+    enough = needed(sizes, 100 + min_percent)
+    pairs = (
+        split_join(*sides, "customerid")
+        .where(F.col("provider_a") < F.col("provider_b"))
+        .where(F.least("claimants_a", "claimants_b") >= enough)
+        .groupBy(*pair, F.least("frequent_a", "frequent_b").alias("missed_at_most"))
+        .agg(F.count("*").alias("met"))
+        .where(F.col("met") + F.col("missed_at_most") >= enough)
+    )
+    tail_ends = tails.where(F.col("place") == F.least("frequent", longest_tail))
+    for end in "ab":
+        summary = F.struct("rarity", "customerid", "provider_id", "place")
+        of_end = tail_ends.select("provider_id", summary).toDF(f"provider_{end}", f"of_{end}")
+        pairs = split_join(pairs, of_end, f"provider_{end}", "left")
+
+    # A common claimant whom the heads missed is in the tail that reaches the rarer visitors.
+    tail = F.greatest("of_a", "of_b")
+    a_asks = tail["provider_id"] == F.col("provider_a")
+    candidates = pairs.where(F.col("met") + F.zeroifnull(tail["place"]) >= enough).select(
+        *pair,
         "met",
-        first["provider_id"].alias("asking"),
-        first["tail"].alias("tail"),
-        second["provider_id"].alias("provider_id"),
-    ).where(at_most >= needed(sizes, 100 + min_percent))
-    tails = ranked.where(~in_head).select(F.col("provider_id").alias("asking"), "customerid")
-    places = ranked.select("provider_id", "customerid", "place")
-    asked = split_join(candidates, tails, "asking", "left")
+        F.when(a_asks, F.col("provider_a")).otherwise(F.col("provider_b")).alias("asking"),
+        F.when(a_asks, F.col("provider_b")).otherwise(F.col("provider_a")).alias("provider_id"),
+    )
+    sought = tails.select(F.col("provider_id").alias("asking"), "customerid")
+    places = frequent.select("provider_id", "customerid", "place")
+    asked = split_join(materialize(candidates, "candidates"), sought, "asking", "left")
     return (
         split_join(asked, places, ["provider_id", "customerid"], "left")
-        .groupBy("provider_a", "provider_b", "claimants_a", "claimants_b")
+        .groupBy(*pair)
         .agg((F.max("met") + F.count("place")).alias("shared_claimants"))
-        .where(shared >= needed(sizes, 100 + min_percent))
+        .where(shared >= enough)
         .withColumn("overlap", shared / (sizes - shared))
     )
 

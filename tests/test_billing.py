@@ -1,5 +1,6 @@
 """Bills, providers and payable amounts, against rows worked out by hand."""
 
+import random
 import re
 from datetime import date
 
@@ -8,8 +9,13 @@ import pytest
 from riskledger.cli import main
 from riskledger.jobs.billing import run_adjudication, run_overpayment_review
 from riskledger.operators.providers import find_shared_claimants, mine_bundles
-from riskledger.plans.billing import loss_ratio_by_cohort, provider_peer_comparison
-from tests.support import frame, rows_of, settings, write_tables
+from riskledger.plans.billing import (
+    SHARED_CLAIMANTS_SQL,
+    loss_ratio_by_cohort,
+    provider_peer_comparison,
+    provider_shared_claimants,
+)
+from tests.support import assert_matches_sql, frame, rows_of, settings, write_tables
 
 DAY = date(2021, 5, 1)
 
@@ -116,6 +122,39 @@ def test_a_chain_s_claimants_are_not_looked_up_in_providers_too_small_to_match(s
     assert max(map(float, shuffled)) < 2 * claimants.count()
 
 
+def test_customers_of_few_providers_are_not_looked_up_again(spark, capsys):
+    by_chance = [(n, f"{a}-{b}") for a in range(30) for b in range(a) for n in (a, b)]
+    steered = [(n, f"steered-{name}") for n in (1, 2) for name in range(10)]
+    claimants = spark.createDataFrame(by_chance + steered, "provider_id BIGINT, customerid STRING")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = find_shared_claimants(claimants)
+        assert pairs.collect() == [(1, 2, 39, 39, 11, 11 / 67)]
+        pairs.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) < claimants.count() / 10
+
+
+@pytest.mark.parametrize("few_visits", [1, 32])
+def test_pairs_are_exact_on_odd_rows_whoever_counts_as_frequent(
+    spark, folder, monkeypatch, few_visits
+):
+    """Made-up bills of customers with 1 to 70 providers, with null ids and repeated rows."""
+    monkeypatch.setattr("riskledger.operators.providers.FEW_VISITS", few_visits)
+    draw = random.Random(1)
+    visits = [70, 60, 50, 40, 40, 33, 32] + [draw.randint(1, 6) for _ in range(500)]
+    bills = [
+        (str(claim), provider)
+        for claim, count in enumerate(visits)
+        for provider in draw.sample(range(max(count, draw.choice([15, 40, 80]))), count)
+    ]
+    bills += bills[::7] + [(None, 1), ("1", None), ("unknown", 1), ("", 1), ("", 2)]
+    links = [(str(n), str(n)) for n in range(len(visits))]
+    links += links[::5] + [("8", None), ("9", "10"), ("", "")]
+    items = [(number, *bill) for number, bill in enumerate(bills)]
+    write_tables(folder, claim_items=items, claims=links, policies=links)
+    assert_matches_sql(provider_shared_claimants(spark, folder), SHARED_CLAIMANTS_SQL, folder)
+
+
 def test_subsets_of_a_bundle_are_listed_too(spark):
     baskets = [["a", "B ", "C", "C"]] * 2 + [["A", "B"], ["A", "D"], ["E"], [" "]]
     items = [(0, str(claim), 1, code) for claim, codes in enumerate(baskets) for code in codes]
