risk_history: shuffle only the years in which a policy's scores change

Symptom: The report shuffled over three times the bytes of its tables.
Evidence: On 62 MB of tables it wrote and read 202 MB of shuffle. Every year of every policy crossed two shuffles with the payments (127 MB), after a join that only told each row its policy's years (31 MB).
Fix: Each row is scored where it is read and sends only its start year and the years in which a score changes, through one shuffle. Running totals count the rows that are high risk. A policy with very many rows is added up first, for which a sample reads the policies once more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 589 -> 513 s, shuffle 2.22 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.41 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 2398 -> 1948 s, shuffle 13.69 -> 7.51 GB, spill 2.47 -> 0.00 GB, read 2.13 -> 2.44 GB, longest task 23 -> 32 s, peak JVM execution memory of a task 839 -> 738 MB; with hot keys, at 1 GB of input CPU 538 -> 473 s, shuffle 2.16 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.40 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 604 -> 403 MB.

@@ -5,7 +5,7 @@ payments only choose between them. So the terms are reduced to those two numbers
 and a stream of payments can keep a score current without the terms.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskledger.functions.payments import UNFAIR, is_invalid_payment, is_unfair
@@ -16,6 +16,7 @@ from riskledger.functions.payoff import (
     risk_score,
     try_amount_after,
 )
+from riskledger.operators.sequences import sum_large_keys
 from riskledger.operators.skew import repeat_rows, split_join, stack
 from riskledger.operators.transactions import (
     LINK_KEY,
@@ -198,43 +199,46 @@ def policy_risks(
 
 
 def payments_so_far(
-    payments: DataFrame, moments: DataFrame, period: Column, *further: Column
+    payments: DataFrame,
+    moments: DataFrame,
+    period: Column,
+    *further: Column,
+    every_period: bool = False,
 ) -> DataFrame:
-    """Each distinct ``policyid`` and ``period`` of ``moments``, with the payments up to then.
+    """Each row of ``moments`` with a ``policyid`` and a ``period``, and the payments up to then.
 
     Payments are counted per period first, so the running total of even the largest policy spans
-    one row per period of the calendar.
+    one row of them per period of the calendar. Its moments have to be as few: merge them
+    beforehand, or by ``further``.
 
     Args:
         period: The period of a payment, such as its day or its year.
-        further: Aggregates over other columns of the moments, to be returned as well.
+        further: Aggregates by which to merge the moments of a policy and period into one.
+        every_period: Add a row for each period in which a policy has payments, with null in the
+            moments' other columns.
     """
+    key, counts = ["policyid", "period"], ["payments", "invalid"]
+    has_key = F.col("policyid").isNotNull() & F.col("period").isNotNull()
     dated = payments.select(
-        "policyid", period.alias("period"), is_invalid_payment(F.col("status")).alias("invalid")
-    )
-    per_period = (
-        stack([dated, moments.withColumn("asked", F.lit(True))])
-        .dropna(subset=["policyid", "period"])
-        .groupBy("policyid", "period")
-        .agg(
-            F.count("invalid").alias("payments"),
-            F.count_if("invalid").alias("invalid"),
-            F.bool_or("asked").alias("asked"),
-            *further,
-        )
-    )
-    so_far = (
-        Window.partitionBy("policyid")
-        .orderBy("period")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = per_period.withColumns(
-        {
-            "payments_so_far": F.sum("payments").over(so_far),
-            "invalid_so_far": F.sum("invalid").over(so_far),
-        }
+        "policyid",
+        period.alias("period"),
+        F.lit(1).alias("payments"),
+        is_invalid_payment(F.col("status")).cast("int").alias("invalid"),
+    ).where(has_key)
+    paid = dated.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
+    moments = moments.where(has_key)
+    if further:
+        moments = moments.groupBy(*key).agg(*further)
+    running = stack([paid, moments]).withColumns(
+        {f"{name}_so_far": F.zeroifnull(F.sum(name).over(_by_period())) for name in counts}
     )
-    return running.where("asked").drop("payments", "invalid", "asked")
+    asked = running if every_period else running.where(F.col("payments").isNull())
+    return asked.drop(*counts)
+
+
+def _by_period() -> WindowSpec:
+    """A policy's rows in time. An aggregate over it takes in all rows of the current period."""
+    return Window.partitionBy("policyid").orderBy("period")
 
 
 def _risk_so_far(rules: RiskRules) -> Column:
@@ -257,7 +261,7 @@ def score_claims_when_filed(
     terms = split_join(with_known_holder(with_start_year(policies), customers), years, "policyid")
     outlooks = _lowest_outlook(with_outlook(terms, rules, F.array("claim_year")), "year")
     days = (
-        payments_so_far(payments, dated, F.col("datetime"))
+        payments_so_far(payments, dated.drop("claimid").distinct(), F.col("datetime"))
         .withColumn("year", F.year("period"))
         .join(outlooks, ["policyid", "year"], "left")
     )
@@ -271,42 +275,99 @@ def score_claims_when_filed(
     )
 
 
-def backfill_risk(
-    customers: DataFrame, policies: DataFrame, payments: DataFrame, rules: RiskRules
-) -> DataFrame:
-    """Each policy's periods of unchanged risk, from its start to the as-of year.
+def _outlook_changes(terms: DataFrame, rules: RiskRules) -> DataFrame:
+    """The years in which a policy row starts or one of its two scores changes, as ``period``.
+
+    ``high_if_fair`` and ``high_if_unfair`` are 1 where that score turns high, -1 where it turns
+    low, and else 0. Nothing changes once the first year after the term has passed.
+    """
+    started = terms.where(is_scorable() & (F.col("start_year") <= rules.as_of_year))
+    run_out = F.col("start_year") + F.greatest("tenure", F.lit(0)).cast("long") + 1
+    years = F.sequence("start_year", F.least(run_out, F.lit(rules.as_of_year)).cast("int"))
+    year_before = scheduled_amount(F.col("year") - F.col("start_year") - 1, rules.growth_rate)
+
+    def change(risk: str, rate: float) -> Column:
+        before = risk_score(F.col("amount_before"), F.col("matured_amount"), rate)
+        return (F.col(risk) == HIGH_RISK).cast("int") - (before == HIGH_RISK).cast("int")
+
+    fair, unfair = change("fair_risk", rules.fair_rate), change("unfair_risk", rules.unfair_rate)
+    changes = (
+        with_outlook(started, rules, years)
+        .withColumn("amount_before", year_before)
+        .where((F.col("year") == F.col("start_year")) | (fair != 0) | (unfair != 0))
+        .select(
+            "policyid",
+            F.col("year").alias("period"),
+            fair.alias("high_if_fair"),
+            unfair.alias("high_if_unfair"),
+        )
+    )
+    return sum_large_keys(changes, "policyid", ["high_if_fair", "high_if_unfair"], started)
+
+
+def _opening_states(terms: DataFrame, customers: DataFrame, rules: RiskRules) -> DataFrame:
+    """The policies that are not ``linked`` to a known holder, or that start out as high risk.
 
-    A year is scored with the payments dated up to its end. Nothing changes once the policy's last
-    term has run out, so the first year after it stands for all later ones.
+    Each has one row, with its first year as the ``period``. No term runs yet in that year, so the
+    rows that count as high, fair or unfair, are those without a positive value at maturity.
     """
-    terms = with_start_year(policies)
-    run_out = F.max(F.col("start_year") + F.greatest("tenure", F.lit(0)).cast("long") + 1)
-    lives = (
-        with_known_holder(terms, customers)
+    matured = try_amount_after(F.col("avgclaimamount"), F.col("tenure"), rules.growth_rate)
+    rows = terms.select(
+        *LINK_KEY,
+        F.when(is_scorable(), F.col("start_year")).alias("first"),
+        F.when(is_scorable(), (F.col("tenure") < 1) | (matured <= 0)).alias("worthless"),
+    )
+    # A value beyond 64 bits leaves "worthless" null. That fails the job if the policy has started.
+    fits = F.bool_and(F.col("first").isNull() | F.col("worthless").isNotNull())
+    high = or_overflow_error(F.when(fits, F.count_if("worthless")))
+    return (
+        with_known_holder(rows, customers)
         .groupBy("policyid")
         .agg(
-            F.min(F.when(is_scorable(), F.col("start_year"))).alias("first"),
-            F.least(run_out, F.lit(rules.as_of_year)).cast("int").alias("last"),
+            F.min("first").alias("period"),
             F.bool_or("known_holder").alias("linked"),
+            F.when(F.min("first") <= rules.as_of_year, high).alias("high_if_fair"),
         )
-        .where(F.col("first") <= rules.as_of_year)
+        .where((F.col("high_if_fair") > 0) | ~F.col("linked"))
+        .withColumn("high_if_unfair", F.col("high_if_fair"))
+    )
+
+
+def backfill_risk(
+    customers: DataFrame, policies: DataFrame, payments: DataFrame, rules: RiskRules
+) -> DataFrame:
+    """Each policy's periods of unchanged risk, from its start to the as-of year.
+
+    A year is scored with the payments dated up to its end, and is high risk if any of the policy's
+    rows is. That can change only in a year with payments or with a change in a row's scores, so
+    only those years are shuffled, and running totals count the rows that are high.
+    """
+    terms = with_start_year(policies).where(F.col("policyid").isNotNull())
+    moments = stack([_outlook_changes(terms, rules), _opening_states(terms, customers, rules)])
+    by_year = _by_period()
+
+    def lowest_risk(changes: str) -> Column:
+        high_rows = F.sum(changes).over(by_year)
+        return F.when(high_rows > 0, HIGH_RISK).when(high_rows == 0, LOW_RISK)
+
+    outlook = {
+        "fair_risk": lowest_risk("high_if_fair"),
+        "unfair_risk": lowest_risk("high_if_unfair"),
+        "linked": F.coalesce(F.bool_and("linked").over(by_year), F.lit(True)),
+    }
+    yearly = (
+        payments_so_far(payments, moments, F.year("datetime"), every_period=True)
+        .withColumns(outlook)
+        .where(F.col("fair_risk").isNotNull() & (F.col("period") <= rules.as_of_year))
+        .withColumn("unfair_risk", choose_risk(F.col("linked")))
+        .select("policyid", "period", _risk_so_far(rules))
     )
-    scorable = split_join(terms.where(is_scorable()), lives, "policyid")
-    outlooks = with_outlook(scorable, rules, F.sequence("first", "last"))
-    yearly = payments_so_far(
-        payments,
-        outlooks.withColumnRenamed("year", "period"),
-        F.year("datetime"),
-        F.min("fair_risk").alias("fair_risk"),
-        F.min(choose_risk(F.col("linked"))).alias("unfair_risk"),
-    ).select("policyid", F.col("period").alias("year"), _risk_so_far(rules))
-    by_year = Window.partitionBy("policyid").orderBy("year")
     changes = yearly.withColumn("before", F.lag("risk").over(by_year)).where(
         ~F.col("before").eqNullSafe(F.col("risk"))
     )
     return changes.select(
         "policyid",
-        F.col("year").alias("from_year"),
-        (F.lead("year", default=rules.as_of_year + 1).over(by_year) - 1).alias("to_year"),
+        F.col("period").alias("from_year"),
+        (F.lead("period", default=rules.as_of_year + 1).over(by_year) - 1).alias("to_year"),
         "risk",
     )

@@ -148,6 +148,28 @@ class KeyedSequence:
         )
 
 
+def sum_large_keys(
+    rows: DataFrame, key: str, amounts: Sequence[str], sample_from: DataFrame
+) -> DataFrame:
+    """Add up the rows of a large ``key`` that differ only in ``amounts``; leave all other rows.
+
+    Before a running total over the key, this shrinks a large key as a grouping would, but only its
+    rows pay for the extra shuffle. The rows are read twice. Which keys are large is judged from a
+    sample, but that only divides the work: the totals are exact for every choice.
+
+    Args:
+        key: A column without nulls.
+        sample_from: The cheapest frame whose key is distributed like that of the rows.
+    """
+    is_large = F.col(key).isin([cut[key] for cut in _choose_cuts(sample_from.select(key))])
+    summed = (
+        rows.where(is_large)
+        .groupBy(*rows.drop(*amounts).columns)
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+    )
+    return rows.where(~is_large).unionByName(summed)
+
+
 def _boxed(column: str) -> Column:
     return F.struct(F.col(column).alias("value"))
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from riskledger.operators.sequences import KeyedSequence
+from riskledger.operators.sequences import KeyedSequence, sum_large_keys
 from riskledger.operators.skew import repeat_rows, split_join, stack
 from tests.support import physical_plan, rows_of, settings
 
@@ -105,3 +105,12 @@ def test_a_great_many_copies_are_merged_before_they_meet(events):
     merged = rows.groupBy(*positions.columns).agg(F.max("part"))
     order = Window.partitionBy("key").orderBy("day", "event")
     assert rows_of(scanned) == rows_of(merged.withColumn("number", F.row_number().over(order)))
+
+
+def test_a_hot_key_is_combined_and_totals_stay_exact(events):
+    rows = events.select("key", "day", "note")
+    combined = sum_large_keys(rows, "key", ["note"], rows)
+    assert combined.where("key = 'hot'").count() == 3
+    assert combined.count() > ROWS / 2
+    totals = [rows_of(part.groupBy("key", "day").sum("note")) for part in (rows, combined)]
+    assert totals[0] == totals[1]
