@@ -207,15 +207,15 @@ def payments_so_far(
 ) -> DataFrame:
     """Each row of ``moments`` with a ``policyid`` and a ``period``, and the payments up to then.
 
-    Payments are counted per period first, so the running total of even the largest policy spans
-    one row of them per period of the calendar. Its moments have to be as few: merge them
-    beforehand, or by ``further``.
+    A large policy's payments are counted per period first, so its running total spans one row of
+    them per period of the calendar. Its moments have to be as few: merge them beforehand, or by
+    ``further``. Other policies seldom pay twice on a day, so their payments are shuffled just once.
 
     Args:
         period: The period of a payment, such as its day or its year.
         further: Aggregates by which to merge the moments of a policy and period into one.
-        every_period: Add a row for each period in which a policy has payments, with null in the
-            moments' other columns.
+        every_period: Count the payments of all policies first, and add a row for each period that
+            has any, with null in the moments' other columns.
     """
     key, counts = ["policyid", "period"], ["payments", "invalid"]
     has_key = F.col("policyid").isNotNull() & F.col("period").isNotNull()
@@ -225,7 +225,10 @@ def payments_so_far(
         F.lit(1).alias("payments"),
         is_invalid_payment(F.col("status")).cast("int").alias("invalid"),
     ).where(has_key)
-    paid = dated.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
+    if every_period:
+        paid = dated.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts))
+    else:
+        paid = sum_large_keys(dated, "policyid", counts, dated)
     moments = moments.where(has_key)
     if further:
         moments = moments.groupBy(*key).agg(*further)

@@ -68,3 +68,21 @@ def test_a_policy_year_is_shuffled_once(spark, folder, capsys):
     policies = [(str(n), "C", 1, 1000, 40, date(1995, 1, 1)) for n in range(3000)]
     write_tables(folder, customers=[("C",)], policies=policies, payments=[])
     assert shuffled_rows(spark, risk.risk_history, folder, capsys) < 1.5 * 30 * len(policies)
+
+
+def test_the_risk_of_odd_claims_equals_its_statement(spark, odd_dir):
+    scores = risk.claim_risk_at_claim_date(spark, odd_dir)
+    assert_matches_sql(scores, risk.CLAIM_RISK_AT_CLAIM_DATE_SQL, odd_dir)
+
+
+def test_a_payment_is_shuffled_once_and_a_large_policy_s_only_as_counts(spark, folder, capsys):
+    monthly = [(str(n), str(n // 12), "", None, date(2020, 1 + n % 12, 1)) for n in range(30_000)]
+    large = [(str(n), "large", "", None, date(2020, 1, 1)) for n in range(30_000, 45_000)]
+    write_tables(
+        folder,
+        customers=[("C",)],
+        policies=[("large", "C", 1, 1000, 5, date(2019, 1, 1))],
+        claims=[("first", "large", "", date(2020, 1, 1)), ("second", "1", "", date(2020, 6, 1))],
+        payments=monthly + large,
+    )
+    assert shuffled_rows(spark, risk.claim_risk_at_claim_date, folder, capsys) < 1.2 * len(monthly)
