provider_shared_claimants: count pairs by their two providers alone

Symptom: Carrying list sizes in the key of every pair made the count's rows wide, and raised a task's memory where customers visit many providers.
Evidence: On 33 MB of tables the report wrote 122 MB of shuffle and read 132 MB, 11 MB of it for that count.
Fix: Pairs are counted by their two provider ids. Sizes come afterwards from one row per provider, in the joins that already fetched the tails, and each join drops the pairs that cannot match.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 550 -> 494 s, shuffle 1.90 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.54 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1747 -> 1454 s, shuffle 12.52 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.50 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 612 -> 524 s, shuffle 1.95 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.56 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -89,9 +89,8 @@ def find_shared_claimants(
     A provider that needs n common claimants sets aside up to n - 1 frequent visitors as its tail,
     the most frequent first. A pair that shares enough still shares one outside both tails, so only
     those heads are joined, and a customer who visits most providers pairs none of them. Pairs that
-    no tail could carry over the threshold are dropped as soon as they are counted, and the tail is
-    looked up for the rest. No pair shares more than its shorter list, so a chain is never paired
-    with all small providers.
+    no tail could carry over the threshold are dropped, and the tail is looked up for the rest. No
+    pair shares more than its shorter list, so a chain is never paired with all small providers.
     """
 
     def needed(of: Column, whole: int) -> Column:
@@ -103,13 +102,9 @@ def find_shared_claimants(
     frequent = ranked.where(F.col("place").isNotNull())
     tails = frequent.where(F.col("place") <= longest_tail)
     in_head = F.col("place").isNull() | (F.col("place") > longest_tail)
-    heads = ranked.where(in_head & (F.col("size") > longest_tail)).select(
-        "customerid", "provider_id", "size", "frequent"
-    )
-    sides = [
-        heads.toDF("customerid", f"provider_{end}", f"claimants_{end}", f"frequent_{end}")
-        for end in "ab"
-    ]
+    heads = ranked.where(in_head & (F.col("size") > longest_tail))
+    visits = heads.select("customerid", "provider_id", "size")
+    sides = [visits.toDF("customerid", f"provider_{end}", f"claimants_{end}") for end in "ab"]
 
     pair = ["provider_a", "provider_b", "claimants_a", "claimants_b"]
     sizes, shared = F.col("claimants_a") + F.col("claimants_b"), F.col("shared_claimants")
@@ -118,20 +113,24 @@ def find_shared_claimants(
         split_join(*sides, "customerid")
         .where(F.col("provider_a") < F.col("provider_b"))
         .where(F.least("claimants_a", "claimants_b") >= enough)
-        .groupBy(*pair, F.least("frequent_a", "frequent_b").alias("missed_at_most"))
+        .groupBy("provider_a", "provider_b")
         .agg(F.count("*").alias("met"))
-        .where(F.col("met") + F.col("missed_at_most") >= enough)
     )
-    tail_ends = tails.where(F.col("place") == F.least("frequent", longest_tail))
+    tail_ends = tails.where(F.col("place") == F.least("frequent", longest_tail)).select(
+        "provider_id", F.struct("rarity", "customerid", "provider_id", "place").alias("tail_end")
+    )
+    lists = heads.select("provider_id", "size", "frequent").distinct()
+    lists = materialize(lists.join(tail_ends, "provider_id", "left"), "claimant-lists")
     for end in "ab":
-        summary = F.struct("rarity", "customerid", "provider_id", "place")
-        of_end = tail_ends.select("provider_id", summary).toDF(f"provider_{end}", f"of_{end}")
-        pairs = split_join(pairs, of_end, f"provider_{end}", "left")
+        provider, size, often = f"provider_{end}", f"claimants_{end}", f"frequent_{end}"
+        pairs = split_join(pairs, lists.toDF(provider, size, often, f"of_{end}"), provider)
+        pairs = pairs.where(F.col("met") + F.col(often) >= needed(F.col(size), 100))
 
-    # A common claimant whom the heads missed is in the tail that reaches the rarer visitors.
+    # A common claimant whom the heads missed is frequent, and in the tail that ends later.
     tail = F.greatest("of_a", "of_b")
+    missed_at_most = F.least(F.zeroifnull(tail["place"]), "frequent_a", "frequent_b")
     a_asks = tail["provider_id"] == F.col("provider_a")
-    candidates = pairs.where(F.col("met") + F.zeroifnull(tail["place"]) >= enough).select(
+    candidates = pairs.where(F.col("met") + missed_at_most >= enough).select(
         *pair,
         "met",
         F.when(a_asks, F.col("provider_a")).otherwise(F.col("provider_b")).alias("asking"),

@@ -3,6 +3,7 @@
 import random
 import re
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -15,7 +16,8 @@ from riskledger.plans.billing import (
     provider_peer_comparison,
     provider_shared_claimants,
 )
-from tests.support import assert_matches_sql, frame, rows_of, settings, write_tables
+from riskledger.sources.scratch import materialize
+from tests.support import assert_matches_sql, frame, physical_plan, rows_of, settings, write_tables
 
 DAY = date(2021, 5, 1)
 
@@ -106,7 +108,11 @@ def test_a_customer_of_all_providers_counts_without_pairing_them(spark):
     ]
 
 
-def test_a_chain_s_claimants_are_not_looked_up_in_providers_too_small_to_match(spark, capsys):
+@pytest.mark.parametrize("few_visits", [0, 32])
+def test_a_chain_s_claimants_are_not_looked_up_in_providers_too_small_to_match(
+    spark, capsys, monkeypatch, few_visits
+):
+    monkeypatch.setattr("riskledger.operators.providers.FEW_VISITS", few_visits)
     chain = [(0, f"{n:04d}") for n in range(2000)]
     small = [(1 + n // 10, f"{n:04d}") for n in range(1800)]
     tenth = [(500, f"{n:04d}") for n in range(1800, 2000)]
@@ -134,6 +140,16 @@ def test_customers_of_few_providers_are_not_looked_up_again(spark, capsys):
     assert max(map(float, shuffled)) < claimants.count() / 10
 
 
+def test_pairs_are_counted_without_their_sizes(spark):
+    rows = [(provider, name) for provider in (1, 2) for name in "xyz"]
+    claimants = spark.createDataFrame(rows, "provider_id BIGINT, customerid STRING")
+    with mock.patch("riskledger.operators.providers.materialize", wraps=materialize) as store:
+        assert rows_of(find_shared_claimants(claimants)) == [(1, 2, 3, 3, 3, 1.0)]
+    plans = "".join(physical_plan(call.args[0]) for call in store.call_args_list)
+    keys = re.findall(r"keys=\[(provider_a[^\]]*)", plans)
+    assert keys and not any("claimants" in key for key in keys)
+
+
 @pytest.mark.parametrize("few_visits", [1, 32])
 def test_pairs_are_exact_on_odd_rows_whoever_counts_as_frequent(
     spark, folder, monkeypatch, few_visits
